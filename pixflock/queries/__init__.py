@@ -5,7 +5,21 @@ the tables in :mod:`pixflock.sources.tables`; whatever they write goes to a new
 ``spark.checkpoint.dir``.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+
+def by_name() -> dict[str, Callable]:
+    """Every query of this package under its name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs"]
+    return {
+        name: query
+        for module in (import_module(f"{__package__}.{name}") for name in names)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def sql(name: str) -> str:
