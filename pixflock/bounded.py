@@ -6,7 +6,7 @@ import pickle
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,13 @@ class TooLarge(ValueError):
     """Something that has to be as small as a model is not."""
 
 
+class _Pickled(bytes):
+    """Pickled bytes that arrive as the object they hold."""
+
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized table. Fails, rather than cutting it short, beyond ``limit`` rows."""
     rows = frame.limit(limit + 1).collect()
@@ -27,11 +34,11 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast model parameters after checking their size."""
-    size = len(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))
-    if size > MAX_MODEL_BYTES:
-        raise TooLarge(f"Model parameters take {size} bytes, more than {MAX_MODEL_BYTES}")
-    return spark.sparkContext.broadcast(model)
+    """Broadcast a model after checking its size. It may hold lambdas or classes defined in a script."""
+    content = cloudpickle.dumps(model)
+    if len(content) > MAX_MODEL_BYTES:
+        raise TooLarge(f"The model takes {len(content)} bytes, more than {MAX_MODEL_BYTES}")
+    return spark.sparkContext.broadcast(_Pickled(content))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

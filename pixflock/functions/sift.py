@@ -14,10 +14,10 @@ EDGE_THRESHOLD = 10
 BORDER = 5
 
 _CUBE = np.mgrid[-1:2, -1:2, -1:2].reshape(3, -1).T
-# Sample places around a keypoint as complex numbers, in units of its scale. A descriptor cell is 3 wide.
-_DIRECTION_GRID = (np.arange(-4, 5) + 1j * np.arange(-4, 5)[:, None]).ravel().astype(np.complex64)
-_STEPS = (np.arange(16) - 7.5) * 0.75
-_DESCRIPTOR_GRID = (_STEPS + 1j * _STEPS[:, None]).ravel().astype(np.complex64)
+# Gradients are sampled on a 16 x 16 grid, in units of the keypoint's scale. A descriptor cell is 3 wide.
+_PATCH_STEPS = (np.arange(17, dtype=np.float32) - 8) * 0.75
+_STEPS = (_PATCH_STEPS[1:] + _PATCH_STEPS[:-1]) / 2
+_DIRECTION_WEIGHTS = np.exp(-np.add.outer(_STEPS**2, _STEPS**2) / (2 * 1.5**2)).ravel()
 _CELL_SHARES = np.maximum(1 - np.abs(_STEPS / 3 - (np.arange(4) - 1.5)[:, None]), 0) * np.exp(-(_STEPS**2) / 72)
 _CELL_WEIGHTS = np.kron(_CELL_SHARES, _CELL_SHARES).astype(np.float32)
 
@@ -32,10 +32,9 @@ def find_keypoints(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(layer):
             continue
         centre, scale = column + 1j * row, SIGMA * 2 ** (layer / LAYERS)
-        owner, angle = _directions(*_gradients(stack, layer, centre, scale, _DIRECTION_GRID))
+        owner, angle = _directions(*_gradients(stack, layer, centre, scale))
         layer, centre, scale = layer[owner], centre[owner], scale[owner]
-        length, direction = _gradients(stack, layer, centre, scale * np.exp(1j * angle), _DESCRIPTOR_GRID)
-        descriptors.append(_describe(length, direction - angle[:, None].astype(np.float32)))
+        descriptors.append(_describe(*_gradients(stack, layer, centre, scale * np.exp(1j * angle))))
         in_pixels = np.column_stack([centre.real, centre.imag, 2 * scale]) * 2.0 ** (octave - 1)
         places.append(np.column_stack([in_pixels, np.degrees(angle) % 360]))
     return np.concatenate(places), np.concatenate(descriptors)
@@ -106,20 +105,23 @@ def _central_differences() -> tuple[np.ndarray, np.ndarray]:
 _SLOPE, _CURVATURE = _central_differences()
 
 
-def _gradients(stack: np.ndarray, layer: np.ndarray, centre: np.ndarray, frame: np.ndarray, grid: np.ndarray):
-    """Length and direction of the gradient on ``grid``, scaled and turned by each keypoint's ``frame``."""
+def _gradients(stack: np.ndarray, layer: np.ndarray, centre: np.ndarray, frame: np.ndarray):
+    """Gradient lengths and directions in each keypoint's patch, scaled and turned by its complex ``frame``."""
     _, height, width = stack.shape
-    places = centre.astype(np.complex64)[:, None] + frame.astype(np.complex64)[:, None] * grid
-    row, column = np.rint(places.imag).astype(np.int32), np.rint(places.real).astype(np.int32)
-    inside = (row > 0) & (row < height - 1) & (column > 0) & (column < width - 1)
-    at = np.rint(layer).astype(np.int64)[:, None] * height * width + np.where(inside, row * width + column, width)
-    down, across = stack.take(at + width) - stack.take(at - width), stack.take(at + 1) - stack.take(at - 1)
-    return np.sqrt(down**2 + across**2) * inside, np.arctan2(down, across)
+    grid = _PATCH_STEPS + 1j * _PATCH_STEPS[:, None]
+    places = np.complex64(centre)[:, None, None] + np.complex64(frame)[:, None, None] * grid
+    (below, row), (beside, column) = np.modf(places.imag.clip(0, height - 1.01)), np.modf(places.real.clip(0, width - 1.01))
+    at = (np.rint(layer).astype(int)[:, None, None] * height + row.astype(int)) * width + column.astype(int)
+    upper, lower = (stack.take(start) * (1 - beside) + stack.take(start + 1) * beside for start in (at, at + width))
+    patch = upper + (lower - upper) * below
+    falling, rising = patch[:, 1:, 1:] - patch[:, :-1, :-1], patch[:, :-1, 1:] - patch[:, 1:, :-1]
+    down, across = (falling - rising).reshape(len(at), -1), (falling + rising).reshape(len(at), -1)
+    return np.sqrt(down**2 + across**2), np.arctan2(down, across)
 
 
 def _directions(length: np.ndarray, direction: np.ndarray, bins: int = 36) -> tuple[np.ndarray, np.ndarray]:
     """(keypoint, angle) for every peak of a keypoint's direction histogram within 80% of its highest."""
-    weight = length * np.exp(-np.abs(_DIRECTION_GRID) ** 2 / (2 * 1.5**2))
+    weight = length * _DIRECTION_WEIGHTS
     slot = np.rint(direction * bins / (2 * np.pi)).astype(np.int64) % bins + bins * np.arange(len(length))[:, None]
     votes = np.bincount(slot.ravel(), weight.ravel(), bins * len(length)).reshape(-1, bins)
     for _ in range(2):

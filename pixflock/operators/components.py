@@ -36,7 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
         parent = F.min_by("root", F.struct("rank", "root")).over(Window.partitionBy("space", "id"))
         pieces = materialize(pieces.select("space", "id", "root", parent.alias("parent")))
         chosen = F.col("root") == F.col("parent")
-        levels.append(pieces.where(chosen).select("space", "id", "parent"))
+        levels.append(pieces.where(chosen).select("space", "id", "parent").distinct())
         edges = pieces.where(~chosen).select("space", F.col("root").alias("src"), F.col("parent").alias("dst")).distinct()
 
     own = nodes.select("space", "id", F.col("id").alias("parent"))

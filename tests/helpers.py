@@ -140,3 +140,14 @@ def blobs(sizes, width, spread=0.1, seed=0):
 def files_in(folder):
     """Every file below a folder with its time of change, to tell whether anything was rewritten."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def write_files(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return folder
