@@ -12,7 +12,7 @@ import numpy as np
 
 from pixflock.functions.distances import chunks, nearest_center, nearest_mask, squared_norms
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
-from pixflock.operators.seeding import SEEDINGS, Counts, Start, all_starts, draw_rows, starts_by_space
+from pixflock.operators.seeding import SEEDINGS, Counts, Seeding, Start, all_starts, draw_rows, starts_by_space
 
 Model = TypeVar("Model")
 
@@ -52,21 +52,25 @@ def fit_kmeans(
     blocks: VectorBlocks,
     counts: Counts,
     starts: int = 20,
-    init: str = "k-means++",
+    init: str | Seeding = "k-means++",
     stop: Stop = CENTERS_SETTLE,
     seed: int = DEFAULT_SEED,
 ) -> dict[tuple[str, int], KMeansModel]:
-    """The start of lowest inertia for each space and each cluster count in ``counts``."""
+    """The start of lowest inertia for each space and each cluster count in ``counts``.
+
+    ``init`` is ``k-means++``, ``random`` or a seeding function.
+    """
     return best_starts(fit_starts(blocks, counts, starts, init, stop, seed), lambda model: model.inertia)
 
 
 def fit_starts(
-    blocks: VectorBlocks, counts: Counts, starts: int, init: str, stop: Stop, seed: int
+    blocks: VectorBlocks, counts: Counts, starts: int, init: str | Seeding, stop: Stop, seed: int
 ) -> dict[Start, KMeansModel]:
     """The outcome of every start. Clusters that run empty restart at random rows."""
-    if init not in SEEDINGS:
+    seeding = SEEDINGS.get(init, init)
+    if not callable(seeding):
         raise ValueError(f"Unknown way to start k-means: {init!r}; choose from {', '.join(SEEDINGS)}")
-    seeds = SEEDINGS[init](blocks, all_starts(blocks, counts, starts), seed)
+    seeds = seeding(blocks, all_starts(blocks, counts, starts), seed)
     return lloyd(blocks, {start: drawn.centers for start, drawn in seeds.items()}, stop, restart_seed=seed)
 
 
@@ -132,4 +136,12 @@ def _cluster_sums(matrix: np.ndarray, stacks: Sequence[np.ndarray]) -> np.ndarra
     masks = (
         nearest_mask(matrix, stack[part]) for stack in stacks for part in chunks(len(stack), stack.shape[1] * len(matrix))
     )
-    return np.concatenate([mask.reshape(-1, len(matrix)).astype(np.float64) @ moments for mask in masks])
+    return np.concatenate([_sum_marked(mask, moments) for mask in masks])
+
+
+def _sum_marked(mask: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Add up the rows that each centre marks: by one dense product if centres are few, else by gathering."""
+    marks = mask.reshape(-1, len(rows))
+    if mask.shape[1] <= 64:
+        return marks.astype(np.float64) @ rows
+    return np.array([rows[marked].sum(axis=0) for marked in marks])

@@ -21,7 +21,7 @@ from pixflock.functions.distances import chunks, nearest_mask, squared_norms
 from pixflock.operators.centers import MAX_CENTERS
 from pixflock.operators.kmeans import Stop, best_starts, fit_starts
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
-from pixflock.operators.seeding import Start, starts_by_space
+from pixflock.operators.seeding import Start, seed_greedy, starts_by_space
 from pixflock.tasks import replace_vectors
 
 ADDED_VARIANCE = 1e-6
@@ -89,7 +89,7 @@ def fit_mixtures(
 
     Each start begins at a k-means fit and ends when its mean log-likelihood moves less than ``tolerance``.
     """
-    clustered = fit_starts(blocks, counts, starts, "k-means++", KMEANS_STOP, seed)
+    clustered = fit_starts(blocks, counts, starts, seed_greedy, KMEANS_STOP, seed)
     first = _step(blocks, {start: model.centers for start, model in clustered.items()}, _hard_shares, full)
     running = {start: mixture for start, (mixture, _) in first.items()}
     scored: dict[Start, Mixture] = {}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixflock.bounded import collect_bounded
 from pixflock.functions import draws
 from pixflock.functions.distances import closest_rows
-from pixflock.operators.points import MAX_SPACES, Shape, by_space, space_shapes
+from pixflock.operators.points import MAX_SPACES, Shape, by_space, hashed_slot, space_shapes
 from pixflock.operators.skew import join_lookup, top_per_group
 from pixflock.operators.tiles import TILE_ROWS, Tile, Tiling, make_tiles
 from pixflock.storage import materialize
@@ -114,11 +114,10 @@ def _further_copies(
     copies = join_lookup(points, last_copies, ["space", "vector"], spread_by=["id"])
     copies = materialize(copies.where(F.col("id") > F.col("src")))
     tiles = {space: math.ceil(shape.rows / tile_rows) for space, shape in space_shapes(copies).items()}
-    firsts = dict(zip(tiles, np.cumsum([first_tile, *tiles.values()]).tolist()))
     lists = found.join(last_copies, ["space", "src"], "left_semi")
     return (
         join_lookup(copies.drop("vector"), lists, ["space", "src"], spread_by=["id"])
-        .withColumn("src_tile", (by_space(firsts) + F.pmod(F.xxhash64("id"), by_space(tiles))).cast("int"))
+        .withColumn("src_tile", hashed_slot(tiles, first_tile))
         .withColumn("src", F.col("id"))
         .drop("id")
     )

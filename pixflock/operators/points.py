@@ -7,6 +7,7 @@ thus hold several features of the same images, and each Spark job then advances
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any, NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql.types import FloatType
 
 from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.functions.vectors import is_usable
+from pixflock.storage import materialize
 from pixflock.tasks import (
     Batches,
     Columns,
@@ -69,6 +71,12 @@ def by_space(values: Mapping[str, int | float]) -> Column:
     return F.create_map(*(F.lit(part) for item in values.items() for part in item))[F.col("space")]
 
 
+def hashed_slot(counts: Mapping[str, int], first: int = 0) -> Column:
+    """A number for each point, by its id, when each space has a range of ``counts[space]`` numbers of its own."""
+    firsts = dict(zip(counts, itertools.accumulate(counts.values(), initial=first)))
+    return (by_space(firsts) + F.pmod(F.xxhash64("id"), by_space(counts))).cast("int")
+
+
 def sum_by_space(
     frame: DataFrame,
     partitions: int,
@@ -102,8 +110,9 @@ def sum_by_space(
 class VectorBlocks:
     """A point table packed into cached matrices, for algorithms that pass over it many times.
 
-    Use it as a context manager. Blocks depend on the points alone, not on their order, and the cache
-    keeps its lineage, so a lost executor's blocks are simply rebuilt.
+    Use it as a context manager. Blocks depend on the points alone, not on their order. The cache is backed
+    by a checkpoint, so a lost executor's blocks are simply read again. A partition holds one space, and
+    so sends back sums for that space's models only.
     """
 
     def __init__(self, points: DataFrame, shapes: Mapping[str, Shape] | None = None):
@@ -111,7 +120,9 @@ class VectorBlocks:
         self.shapes = space_shapes(points) if shapes is None else dict(shapes)
         rows = sum(shape.rows for shape in self.shapes.values())
         width = max((shape.width for shape in self.shapes.values()), default=1)
-        self._partitions = task_count(self.spark, rows, least=256, most=PARTITION_VALUES / width)
+        tasks = task_count(self.spark, rows, least=256, most=PARTITION_VALUES / width)
+        shares = {space: max(1, round(tasks * shape.rows / rows)) for space, shape in self.shapes.items()}
+        self._partitions = max(1, sum(shares.values()))
         single = points.schema["vector"].dataType.elementType == FloatType()
         self._dtype = dtype = np.float32 if single else np.float64
 
@@ -124,10 +135,10 @@ class VectorBlocks:
 
         ordered = (
             points.select("space", F.col("id").cast("long"), "vector")
-            .repartition(self._partitions, "id")
+            .repartitionById(self._partitions, hashed_slot(shares))
             .sortWithinPartitions("space", "id")
         )
-        self._blocks = map_batches(ordered, pack, "space string, ids binary, matrix binary")
+        self._blocks = materialize(map_batches(ordered, pack, "space string, ids binary, matrix binary"))
 
     def __enter__(self) -> VectorBlocks:
         self._blocks.persist()

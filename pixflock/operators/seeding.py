@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 from pixflock.functions import draws
-from pixflock.functions.distances import nearest_center, squared_norms
+from pixflock.functions.distances import nearest_center, squared_distances, squared_norms
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
 
 ENTRANTS_PER_CENTER = 8
@@ -82,6 +82,39 @@ def seed_kmeanspp(blocks: VectorBlocks, starts: Iterable[Start], seed: int = DEF
     The first row is drawn uniformly, and each further one in proportion to its squared distance from
     the nearest row drawn so far. Once all such distances are 0, draws are uniform again.
     """
+    return _seed_by_distance(blocks, starts, seed, _run_race)
+
+
+def seed_greedy(blocks: VectorBlocks, starts: Iterable[Start], seed: int = DEFAULT_SEED) -> dict[Start, Seeds]:
+    """Greedy k-means++: of a few weighted draws, each step keeps the one that lowers the inertia most.
+
+    It misses far fewer groups, which matters where there are few starts or many centres.
+    """
+    return _seed_by_distance(blocks, starts, seed, _pick_greedily)
+
+
+Seeding = Callable[[VectorBlocks, Iterable[Start], int], dict[Start, Seeds]]
+SEEDINGS = {"k-means++": seed_kmeanspp, "random": seed_random}
+
+
+def draw_rows(blocks: VectorBlocks, wanted: Mapping[Start, int], salt: tuple) -> dict[Start, np.ndarray]:
+    """For each start, up to the wanted number of different rows, as records with ``id`` and ``vector``."""
+    drawn = {}
+    for doubling in itertools.count():
+        horizons = {
+            start: 2**doubling * (count + 6 * math.sqrt(count) + 10) / blocks.shapes[start.space].rows
+            for start, count in wanted.items()
+            if start not in drawn
+        }
+        if not horizons:
+            return drawn
+        for start, entrants in _entrants(blocks, horizons, {}, salt).items():
+            if len(entrants) >= min(wanted[start], blocks.shapes[start.space].rows):
+                drawn[start] = entrants[: wanted[start]]
+
+
+def _seed_by_distance(blocks: VectorBlocks, starts: Iterable[Start], seed: int, pick: Callable) -> dict[Start, Seeds]:
+    """Fetch entrants by their squared distance to the seeds so far, and ``pick`` from them, until there are k."""
     seeds = {start: Seeds() for start in starts}
     for start, rows in draw_rows(blocks, dict.fromkeys(seeds, 1), (seed, "first")).items():
         seeds[start].add(rows[0], None)
@@ -98,7 +131,7 @@ def seed_kmeanspp(blocks: VectorBlocks, starts: Iterable[Start], seed: int = DEF
         if not racing:
             break
         for start, entrants in _entrants(blocks, horizons, centers, (seed, "weighted", heat)).items():
-            _run_race(seeds[start], start.k, entrants, horizons[start])
+            pick(seeds[start], start.k, entrants, horizons[start])
 
     missing = {start: start.k - len(drawn.ids) for start, drawn in seeds.items() if len(drawn.ids) < start.k}
     for start, rows in draw_rows(blocks, missing, (seed, "rest")).items():
@@ -107,25 +140,6 @@ def seed_kmeanspp(blocks: VectorBlocks, starts: Iterable[Start], seed: int = DEF
     return seeds
 
 
-SEEDINGS = {"k-means++": seed_kmeanspp, "random": seed_random}
-
-
-def draw_rows(blocks: VectorBlocks, wanted: Mapping[Start, int], salt: tuple) -> dict[Start, np.ndarray]:
-    """For each start, up to the wanted number of different rows, as records with ``id`` and ``vector``."""
-    drawn = {}
-    for doubling in itertools.count():
-        horizons = {
-            start: 2**doubling * (count + 6 * math.sqrt(count) + 10) / blocks.shapes[start.space].rows
-            for start, count in wanted.items()
-            if start not in drawn
-        }
-        if not horizons:
-            return drawn
-        for start, entrants in _entrants(blocks, horizons, {}, salt).items():
-            if len(entrants) >= min(wanted[start], blocks.shapes[start.space].rows):
-                drawn[start] = entrants[: wanted[start]]
-
-
 def _total_weights(blocks: VectorBlocks, centers: Mapping[Start, np.ndarray]) -> dict[Start, float]:
     if not centers:
         return {}
@@ -184,3 +198,16 @@ def _run_race(seeds: Seeds, k: int, entrants: np.ndarray, horizon: float) -> Non
         seeds.add(entrants[winner], float(weights[winner]))
         budgets = budgets - waits[winner] * weights
         weights = np.minimum(weights, squared_norms(entrants["vector"] - entrants["vector"][winner]))
+
+
+def _pick_greedily(seeds: Seeds, k: int, entrants: np.ndarray, horizon: float) -> None:
+    """Pick until there are ``k`` seeds, or so little weight is left that the entrants no longer represent it."""
+    vectors, weights = np.ascontiguousarray(entrants["vector"]), entrants["weight"]
+    stands_for = -1 / np.expm1(-horizon * weights)
+    least = stands_for @ weights / ENTRANTS_PER_CENTER
+    rng = np.random.default_rng(entrants["id"][:4].astype(np.uint64))
+    while len(seeds.ids) < k and (left := stands_for @ weights) > least:
+        trials = rng.choice(len(weights), 2 + int(math.log(k)), p=stands_for * weights / left)
+        winner = trials[(np.minimum(squared_distances(vectors[trials], vectors), weights) @ stands_for).argmin()]
+        seeds.add(entrants[winner], float(weights[winner]))
+        weights = np.minimum(weights, squared_norms(vectors - vectors[winner]))

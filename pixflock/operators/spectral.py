@@ -23,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixflock.bounded import broadcast_model
+from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.functions import draws
 from pixflock.operators.kmeans import fit_kmeans
 from pixflock.operators.neighbours import GRAPH_NEIGHBOURS, graph_listings
-from pixflock.operators.points import DEFAULT_SEED, VectorBlocks, label_points, sum_by_space
+from pixflock.operators.points import DEFAULT_SEED, MAX_SPACES, VectorBlocks, label_points, sum_by_space
+from pixflock.operators.seeding import seed_greedy
 from pixflock.storage import materialize
 from pixflock.tasks import Columns, map_cogroups, map_packed, rows_of, task_count
 
@@ -48,8 +49,8 @@ def spectral_embedding(
     divided by the root of its degree. No eigenvector's residual exceeds ``tolerance``.
     """
     listings = materialize(listings.select("space", "src", "dst", "src_tile", "dst_tile"))
-    tiles = listings.agg(F.max("src_tile") + 1).first()[0] or 0
-    tasks = task_count(listings.sparkSession, tiles, least=1, most=8)
+    tiles = dict(collect_bounded(listings.groupBy("space").agg(F.count_distinct("src_tile")), MAX_SPACES, "spaces"))
+    tasks = task_count(listings.sparkSession, sum(tiles.values()), least=1, most=8)
     graph = materialize(_graph_tiles(listings, tasks))
     width = dimensions + max(16, dimensions * 3 // 4)
 
@@ -60,7 +61,7 @@ def spectral_embedding(
 
     state, solutions, finished = map_packed(graph, start, _STATE), {}, []
     for attempt in range(1, MAX_FILTERS + 1):
-        state = materialize(_filter(state, graph, solutions, tasks))
+        state = materialize(_filter(state, graph, solutions, tiles, tasks))
         grams = sum_by_space(state.select("space", "gram"), tasks, _gram_pieces, None)
         solutions = {space: _solve(gram, dimensions, tolerance) for space, gram in grams.items()}
         done = {space: one for space, one in solutions.items() if not one.degree or attempt == MAX_FILTERS}
@@ -100,7 +101,7 @@ def spectral_clusters(
     )
     with VectorBlocks(truncated) as blocks:
         own_count = {space: [int(space.partition(":")[0])] for space in blocks.shapes}
-        models = fit_kmeans(blocks, own_count, starts, seed=seed)
+        models = fit_kmeans(blocks, own_count, starts, seed_greedy, seed=seed)
     return label_points(truncated, models).select(F.col("origin").alias("space"), "k", "id", "cluster")
 
 
@@ -165,45 +166,57 @@ def _graph_tiles(listings: DataFrame, tasks: int) -> DataFrame:
     return map_cogroups(own, served, "tile", pack, _GRAPH, tasks)
 
 
-def _filter(state: DataFrame, graph: DataFrame, solutions: Mapping[str, _Solution], tasks: int) -> DataFrame:
+def _filter(
+    state: DataFrame, graph: DataFrame, solutions: Mapping[str, _Solution], tiles: Mapping[str, int], tasks: int
+) -> DataFrame:
     """Turn the block to its best eigenvectors, damp all eigenvalues above the cutoff, and measure it."""
-    shared = broadcast_model(state.sparkSession, {space: one.rotation for space, one in solutions.items()})
-    filters = {space: (one.cutoff, one.degree) for space, one in solutions.items()}
+    shared = broadcast_model(state.sparkSession, dict(solutions))
 
     def begin(row):
-        tile = _GraphTile.unpack(row)
+        tile, solution = _GraphTile.unpack(row), shared.value.get(row["space"])
         basis = _block(row["basis"], len(tile.ids))
-        if row["space"] in shared.value:
-            basis = (basis @ shared.value[row["space"]]).astype(np.float32)
-        return _send(row["tile"], tile, basis, basis)
+        if solution:
+            basis = (basis @ solution.rotation).astype(np.float32)
+        messages = _send(row["tile"], tile, basis, basis)
+        # A space's only tile writes to nobody else, and need not wait for shuffles.
+        for step in range(solution.degree if solution and tiles[row["space"]] == 1 else 0):
+            messages = _advance(row, pa.table(messages), solution, step)
+        yield messages
 
     def advance(messages, own, step):
         (row,) = own.to_pylist()
-        tile = _GraphTile.unpack(row)
-        current, previous, walked = _receive(tile, messages)
-        cutoff, degree = filters[row["space"]]
-        if step < degree:
-            stretched = (walked + cutoff / 2 * current) / (1 - cutoff / 2)
-            current, previous = 2 * stretched - previous if step else stretched, current
-        return _send(row["tile"], tile, current, previous)
-
-    def measure(messages, own):
-        (row,) = own.to_pylist()
-        tile = _GraphTile.unpack(row)
-        basis, _, walked = _receive(tile, messages)
-        root = np.sqrt(tile.degrees)[:, None]
-        before, after = basis * root, walked * root
-        marked = before * draws.uniform(tile.ids, "mark")[:, None]
-        gram = np.array([before.T @ before, before.T @ after, after.T @ after, before.T @ marked])
-        yield {**row, "basis": basis.tobytes(), "gram": gram.tobytes()}
+        step = step if tiles[row["space"]] > 1 else MAX_DEGREE
+        yield _advance(row, messages, shared.value[row["space"]], step)
 
     messages = map_packed(state, begin, _MESSAGE)
-    for step in range(max((degree for _, degree in filters.values()), default=0)):
+    for step in range(max((one.degree for space, one in solutions.items() if tiles[space] > 1), default=0)):
         messages = map_cogroups(messages, graph, "tile", partial(advance, step=step), _MESSAGE, tasks)
-    return map_cogroups(messages, graph, "tile", measure, _STATE, tasks)
+    return map_cogroups(messages, graph, "tile", _measure, _STATE, tasks)
+
+
+def _advance(row: Mapping, messages: pa.Table, solution: _Solution, step: int) -> Columns:
+    """One step of the Chebyshev recurrence. Past the filter's degree, the block is passed on as it is."""
+    tile = _GraphTile.unpack(row)
+    current, previous, walked = _receive(tile, messages)
+    if step < solution.degree:
+        stretched = (walked + solution.cutoff / 2 * current) / (1 - solution.cutoff / 2)
+        current, previous = (2 * stretched - previous if step else stretched), current
+    return _send(row["tile"], tile, current, previous)
+
+
+def _measure(messages: pa.Table, own: pa.Table) -> Iterator[Columns]:
+    """The tile with its part of the block, and its share of the Gram matrices that :func:`_solve` needs."""
+    (row,) = own.to_pylist()
+    tile = _GraphTile.unpack(row)
+    basis, _, walked = _receive(tile, messages)
+    root = np.sqrt(tile.degrees)[:, None]
+    before, after = basis * root, walked * root
+    marked = before * draws.uniform(tile.ids, "mark")[:, None]
+    gram = np.array([before.T @ before, before.T @ after, after.T @ after, before.T @ marked])
+    yield {**row, "basis": basis.tobytes(), "gram": gram.tobytes()}
 
 
-def _send(number: int, tile: _GraphTile, current: np.ndarray, previous: np.ndarray) -> Iterator[Columns]:
+def _send(number: int, tile: _GraphTile, current: np.ndarray, previous: np.ndarray) -> Columns:
     """To each tile: the entries of the points it lists, and sums over the points that list its own."""
     order = tile.lists.ravel().argsort(kind="stable")
     starts = np.searchsorted(tile.lists.ravel()[order], np.arange(len(tile.listed_tiles)))
@@ -211,8 +224,8 @@ def _send(number: int, tile: _GraphTile, current: np.ndarray, previous: np.ndarr
     peers = np.union1d(tile.listed_tiles, tile.served_tiles)
     entries = np.split(current[tile.served_rows], np.searchsorted(tile.served_tiles, peers[1:]))
     sums = np.split(sums, np.searchsorted(tile.listed_tiles, peers[1:]))
-    yield {
-        "tile": [number, *peers],
+    return {
+        "tile": [number, *peers.tolist()],
         "sender": [_MEMORY, *[number] * len(peers)],
         "entries": [part.tobytes() for part in (current, *entries)],
         "sums": [part.tobytes() for part in (previous, *sums)],

@@ -31,6 +31,7 @@ TILE_ROWS = 2048
 MAX_TILE_ROWS = 16_384
 MAX_PIVOT_VALUES = 1 << 21
 SMALLEST_CELL = 32
+PIVOT_STOP = Stop(max_iter=4, min_gain=0.03)
 
 _PACKED = "ids binary, sizes binary, matrix binary"
 
@@ -160,18 +161,14 @@ def make_tiles(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int =
 
 
 def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int) -> dict[str, Cells]:
-    """Pivots from two Lloyd steps on random rows, and enough tiles for the points nearest to each."""
-    starts = [
-        Start(space, min(math.ceil(rows / max(tile_rows / 3, math.sqrt(rows))), MAX_PIVOT_VALUES // width), 0)
-        for space, (rows, width) in shapes.items()
-        if rows > tile_rows
-    ]
-    large = {start.space: shapes[start.space] for start in starts}
+    """Pivots from a few Lloyd steps on random rows, and enough tiles for the points nearest to each."""
+    large = {space: shape for space, shape in shapes.items() if shape.rows > tile_rows}
+    starts = [Start(space, _cell_count(shape, tile_rows), 0) for space, shape in large.items()]
     models = {}
     if large:
         with VectorBlocks(points.where(F.col("space").isin(list(large))), large) as blocks:
             seeds = {start: drawn.centers for start, drawn in seed_random(blocks, starts).items()}
-            models = {start.space: model for start, model in lloyd(blocks, seeds, Stop(max_iter=2)).items()}
+            models = {start.space: model for start, model in lloyd(blocks, seeds, PIVOT_STOP).items()}
 
     cells, next_tile = {}, 0
     for space, (rows, width) in shapes.items():
@@ -179,13 +176,19 @@ def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int
         if space in models:
             sizes = models[space].sizes
             kept = sizes >= min(SMALLEST_CELL, tile_rows / 8, sizes.max())
-            capacity = max(tile_rows, min(math.isqrt(4 * rows), MAX_TILE_ROWS))
+            capacity = max(tile_rows, min(3 * rows // len(sizes), MAX_TILE_ROWS))
             pivots, pieces = models[space].centers[kept], -(-sizes[kept] // capacity)
         cells[space] = Cells(pivots, next_tile + np.concatenate([[0], pieces.cumsum()]))
         next_tile += int(pieces.sum())
     return cells
 
 
+def _cell_count(shape: Shape, tile_rows: int) -> int:
+    """Enough cells to share the work out, but large ones, as those leave fewer partners across a border."""
+    cell_rows = max(tile_rows / 3, min(shape.rows / 24, 2 * tile_rows), math.sqrt(shape.rows))
+    return max(1, min(math.ceil(shape.rows / cell_rows), MAX_PIVOT_VALUES // shape.width))
+
+
 def _reached_cells(
     matrix: np.ndarray, radii: np.ndarray, pivots: np.ndarray, home: int, max_depth: float
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -11,6 +11,7 @@ Every cluster is then a range of positions, and a cut is just a short list of bo
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from pixflock.functions.distances import closest_rows
 from pixflock.operators.points import Shape, space_shapes
 from pixflock.operators.skew import join_lookup, top_per_group, with_position
-from pixflock.operators.tiles import TILE_ROWS, Tile, Tiling, make_tiles
-from pixflock.storage import materialize
+from pixflock.operators.tiles import MAX_TILE_ROWS, TILE_ROWS, Tile, Tiling, make_tiles
+from pixflock.storage import materialize, scratch_folder, write_table
 from pixflock.tasks import Columns, map_cogroups, map_packed
 
+log = logging.getLogger(__name__)
+
 # Other tiles are searched for partners that cost up to twice a cluster's 16th cheapest one at home.
 # This only decides how many merges one step can prove; the hierarchy is exact for any choice.
 LOOKAHEAD_PARTNERS = 16
@@ -40,7 +43,7 @@ _STEP = (
 _MERGE = ("left_id", "size", "cost", "level")
 
 
-def ward_tree(points: DataFrame, exact: bool = True, tile_rows: int = TILE_ROWS) -> DataFrame:
+def ward_tree(points: DataFrame, exact: bool = True, tile_rows: int | None = None) -> DataFrame:
     """The hierarchy of each space, with one row per point.
 
     ``left_id``, ``size`` and ``cost`` describe the merge in which the cluster named ``id`` joined a
@@ -66,10 +69,13 @@ def ward_tree(points: DataFrame, exact: bool = True, tile_rows: int = TILE_ROWS)
     clusters = copies.where(~later).select("space", "id", F.col("group_size").alias("size"), "vector")
     while True:
         shapes = space_shapes(clusters)
+        tile_rows = tile_rows or _default_tile_rows(shapes, exact)
+        log.debug("Ward step %d starts with %s", len(steps), shapes)
         tiling = make_tiles(clusters, shapes, tile_rows)
         last = all(cells.tile_count == 1 for cells in tiling.cells.values())
         step = _exact_step(tiling) if exact and not last else _local_step(tiling, shapes, tile_rows)
-        steps.append(materialize(step))
+        # A checkpoint would keep the plan's size estimate, which the joins of each step raise to a power.
+        steps.append(write_table(step, scratch_folder(points.sparkSession, "merges")))
         if last:
             return materialize(_assemble(steps, exact))
         clusters = steps[-1].where(F.col("left_id").isNull())
@@ -107,6 +113,12 @@ class _Merges(NamedTuple):
     cost: np.ndarray
 
 
+def _default_tile_rows(shapes: Mapping[str, Shape], exact: bool) -> int:
+    """An exact step proves more merges the fewer partners lie across a border, so it takes large tiles."""
+    rows = max((shape.rows for shape in shapes.values()), default=0)
+    return min(max(TILE_ROWS, rows // 3), MAX_TILE_ROWS) if exact else TILE_ROWS
+
+
 def _local_step(tiling: Tiling, shapes: Mapping[str, Shape], tile_rows: int) -> DataFrame:
     """Every tile carries out its cheapest merges on its own; a space's only tile carries out all."""
     shares = {

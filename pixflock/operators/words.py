@@ -16,6 +16,7 @@ from pixflock.functions.vectors import is_usable
 from pixflock.operators.centers import Centers, assign_clusters
 from pixflock.operators.kmeans import Stop, fit_kmeans
 from pixflock.operators.points import DEFAULT_SEED, DEFAULT_SPACE, VectorBlocks
+from pixflock.operators.seeding import seed_greedy
 
 VOCABULARY_SIZE = 200
 COLOR_WEIGHT = 2.0
@@ -36,7 +37,7 @@ def visual_vocabulary(
         F.lit(DEFAULT_SPACE).alias("space"), F.xxhash64(key, "kp").alias("id"), F.col("descriptor").alias("vector")
     )
     with VectorBlocks(points) as blocks:
-        model = fit_kmeans(blocks, [size], starts, stop=VOCABULARY_STOP, seed=seed).get((DEFAULT_SPACE, size))
+        model = fit_kmeans(blocks, [size], starts, seed_greedy, VOCABULARY_STOP, seed).get((DEFAULT_SPACE, size))
     return Centers.numbered(np.unique(model.centers, axis=0) if model else np.zeros((0, DESCRIPTOR_WIDTH)))
 
 

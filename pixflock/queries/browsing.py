@@ -35,6 +35,11 @@ def cluster_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.cluster_pages(inputs.assignments(spark, data_dir), "image_id").drop("n_members")
 
 
+def cluster_page(spark: SparkSession, data_dir: str, page: int = 1, page_size: int = 12) -> DataFrame:
+    """One requested gallery page of every cluster; a cluster with fewer pages shows its last."""
+    return browse.cluster_page(inputs.assignments(spark, data_dir), "image_id", page, page_size).drop("n_members")
+
+
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each member's image file is still there, and its size."""
     members, files = inputs.assignments(spark, data_dir, "image_path"), read_table(spark, data_dir, "image_files")

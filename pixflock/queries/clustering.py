@@ -16,6 +16,7 @@ from pixflock.operators.labels import class_count
 from pixflock.operators.points import VectorBlocks, as_points
 from pixflock.operators.preparation import l2_normalize
 from pixflock.operators.skew import join_lookup
+from pixflock.plans.models import GRAPH_RECALL, cluster_points
 from pixflock.plans.sweep import SWEEP_COUNTS
 from pixflock.plans.table_runs import fit_and_predict
 from pixflock.queries import inputs
@@ -94,6 +95,12 @@ def gmm_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mixture(spark, data_dir, full=True)
 
 
+def gmm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's most probable component of the diagonal mixture that ``gmm_diag_fit`` returns."""
+    points = inputs.points(spark, data_dir, "label")
+    return cluster_points(points, "gmm_diag", [class_count(points)]).select(F.col("id").alias("image_id"), "cluster")
+
+
 def mixture_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's likeliest component of the stored mixture, how sure that is, and its log density."""
     model, ids = mixture.load_mixture(read_table(spark, data_dir, "stored_centers"))
@@ -141,7 +148,8 @@ def spectral_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster by the neighbour graph, which finds groups of any shape."""
     points = inputs.points(spark, data_dir, "label")
-    return spectral.spectral_clusters(points, [class_count(points)]).select(F.col("id").alias("image_id"), "cluster")
+    clusters = spectral.spectral_clusters(points, [class_count(points)], recall=GRAPH_RECALL)
+    return clusters.select(F.col("id").alias("image_id"), "cluster")
 
 
 def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:

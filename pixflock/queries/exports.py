@@ -23,6 +23,11 @@ def load_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("path", "record_no", *RUN, *RECORD_COLUMNS)
 
 
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw fields of every exported record that loading leaves out, so that it can be repaired."""
+    return result_files.rejected_records(inputs.result_files(spark, data_dir))
+
+
 def validate_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each exported assignment file has the columns and values that browsing needs."""
     return result_files.validate_results(inputs.result_files(spark, data_dir)).drop("modified_at")

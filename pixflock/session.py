@@ -48,17 +48,17 @@ def ship_package(spark: SparkSession) -> None:
         }
         # There are no loose sources when the package itself came from an archive given to --py-files.
         if sources:
-            context.addPyFile(publish_archive(spark, "pixflock-sources.zip", sources))
+            context.addPyFile(publish_archive(spark, "zip", sources))
         _shipped.add(context)
 
 
-def publish_archive(spark: SparkSession, name: str, files: Mapping[str, bytes]) -> str:
+def publish_archive(spark: SparkSession, extension: str, files: Mapping[str, bytes]) -> str:
     """Zip ``files`` into the shared folder and return the archive's path."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for member, data in files.items():
             archive.writestr(member, data)
-    path = f"{scratch_folder(spark, 'code')}/{name}"
+    path = f"{scratch_folder(spark, 'code')}.{extension}"
     write_bytes(spark, path, content.getvalue())
     return path
 

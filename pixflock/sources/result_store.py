@@ -5,7 +5,7 @@ reading a run touches only its own, and writing a run replaces that run and no o
 
     assignments/feature=hog/model=kmeans/*.csv
     metrics/feature=hog/model=kmeans/*.csv
-    sweeps/feature=hog/model=kmeans/*.txt      one JSON object from cluster count to silhouette
+    sweeps/feature=hog/model=kmeans/*.json     one JSON object from cluster count to silhouette
     ledger/feature=hog/model=kmeans/*.json     whether the run is finished, and by which attempt
     points/space=hog/*.parquet                 the prepared vectors that a feature's runs clustered
 """
@@ -70,10 +70,9 @@ class ResultStore:
 
     def write_sweeps(self, points: DataFrame, runs: Iterable[Run]) -> None:
         """Replace the sweeps of ``runs`` by their rows of ``k`` and ``silhouette``, even if they have none."""
-        scores = F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col("k") > 0, F.struct("k", "silhouette")))))
         named = small_table(self.spark, runs, _RUN_FIELDS).unionByName(points, allowMissingColumns=True)
-        sweeps = named.groupBy(*RUN).agg(F.to_json(scores).alias("content"))
-        replacing(self._conform(sweeps, "content string"), RUN).text(f"{self.folder}/sweeps")
+        sweeps = named.groupBy(*(F.lower(name).alias(name) for name in RUN)).pivot("k").max("silhouette")
+        replacing(sweeps, RUN).json(f"{self.folder}/sweeps", ignoreNullFields=True)
 
     def record(self, runs: Sequence[Run], attempt: int, finished: bool) -> None:
         """Note in the ledger that ``runs`` are finished, or that they are being rewritten."""

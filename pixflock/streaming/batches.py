@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixflock.session import ship_package
 from pixflock.storage import cached, read_or_empty
 
 BATCH_BYTES = 32 << 30
@@ -27,6 +28,8 @@ def for_each_batch(
     stream: DataFrame, output: str, process: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that computes each batch once and hands it to ``process``, with its progress kept in ``output``."""
+    # Files added from within a stream would belong to that stream's session alone.
+    ship_package(stream.sparkSession)
 
     def run(batch: DataFrame, number: int) -> None:
         with cached(batch):

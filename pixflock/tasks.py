@@ -6,8 +6,11 @@ gives an array column), a list, an Arrow array, or one scalar that holds for all
 
 from __future__ import annotations
 
+import gc
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,9 +128,20 @@ def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     sized = [len(values) for values in columns.values() if not _is_scalar(values)]
     length = sized[0] if sized else 1
     arrays = [_to_array(columns[field.name], field.type, length) for field in schema]
+    _freeze_imports(len(sys.modules))
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+@cache
+def _freeze_imports(_module_count: int) -> None:
+    """Exempt the modules imported so far from garbage collection.
+
+    Spark runs a full collection after every task. Walking NumPy, pandas and Arrow each time takes about
+    50 ms, which is more than a task of an iterative fit needs for its own work.
+    """
+    gc.freeze()
+
+
 def _is_scalar(values: object) -> bool:
     return values is None or np.isscalar(values)
 

@@ -125,6 +125,14 @@ def test_mixture_has_converged_to_a_likely_fit(folder, full):
         assert likelihood >= plain.mixture(data.matrix, data.k, full)[1] - (6 if full and len(data.ids) < 5000 else 1.5)
 
 
+def test_mixture_clusters_are_those_of_the_fitted_mixture(folder):
+    data = folder.vectors
+    fitted = in_order(folder.run(clustering.gmm_diag_fit), "component", range(data.k))
+    shares, _ = plain.mixture_shares(data.matrix, [(row.weight, row.mean, np.diag(row.variances)) for row in fitted])
+    rows = in_order(folder.run(clustering.gmm_clusters), "image_id", data.ids)
+    assert (column(rows, "cluster") == shares.argmax(axis=0)).all()
+
+
 def test_approximate_neighbours_are_mostly_true_ones(folder):
     data = folder.vectors
     lists, distances = plain.neighbour_lists(data.matrix, 20)

@@ -90,6 +90,17 @@ def test_records_are_typed_and_numbered(folder):
     assert_same_rows(folder.run(exports.load_run_results), expected, 0)
 
 
+def test_every_other_record_is_rejected(folder):
+    expected = [
+        (file.path, record_no, fields)
+        for file in clustering_files(folder)
+        if {"cluster", "x", "y", "z"} <= set(file.header)
+        for record_no, fields in enumerate(file.records, 1)
+        if all(one.record_no != record_no for one in file.kept)
+    ]
+    assert_same_rows(folder.run(exports.rejected_records), expected)
+
+
 def test_validation(folder):
     expected = []
     for file in clustering_files(folder):
