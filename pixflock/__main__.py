@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pixflock import queries
-from pixflock.operators.archive import SCORES
-from pixflock.operators.browse import RUN
+from pixflock.names import RUN, SCORES
 from pixflock.operators.features import FEATURES, NETWORK_INPUTS
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
 from pixflock.plans.grid import GridOptions

@@ -110,7 +110,8 @@ def _gradients(stack: np.ndarray, layer: np.ndarray, centre: np.ndarray, frame:
     _, height, width = stack.shape
     grid = _PATCH_STEPS + 1j * _PATCH_STEPS[:, None]
     places = np.complex64(centre)[:, None, None] + np.complex64(frame)[:, None, None] * grid
-    (below, row), (beside, column) = np.modf(places.imag.clip(0, height - 1.01)), np.modf(places.real.clip(0, width - 1.01))
+    below, row = np.modf(places.imag.clip(0, height - 1.01))
+    beside, column = np.modf(places.real.clip(0, width - 1.01))
     at = (np.rint(layer).astype(int)[:, None, None] * height + row.astype(int)) * width + column.astype(int)
     upper, lower = (stack.take(start) * (1 - beside) + stack.take(start + 1) * beside for start in (at, at + width))
     patch = upper + (lower - upper) * below

@@ -9,16 +9,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixflock.functions.text import tidy_path
 from pixflock.functions.vectors import mean_vector, squared_distance
+from pixflock.names import RUN, is_run
 from pixflock.operators.skew import join_lookup, top_per_group, with_position
 
 log = logging.getLogger(__name__)
 
-RUN = ("feature", "model")
 PAGE_SIZES = (6, 9, 12, 15)
 DEFAULT_PAGE_SIZE = 9
 
@@ -40,11 +40,6 @@ def list_clusters(members: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     return sizes.select(*run, "cluster", position.alias("position"), "n_members", "n_labels", share.alias("share"))
 
 
-def is_run(feature: str, model: str) -> Column:
-    """Whether a row belongs to the requested run. Stored names are lower case; requests may be in any."""
-    return (F.col("feature") == feature.lower()) & (F.col("model") == model.lower())
-
-
 def cluster_members(members: DataFrame, feature: str, model: str, cluster: int | None = None) -> DataFrame:
     """The rows of one cluster, by default the run's lowest, with its ``cluster_size``.
 

@@ -14,7 +14,7 @@ from pixflock.functions.vectors import mean_vector, squared_distance
 from pixflock.operators.kmeans import NO_ROW_MOVES, Stop, lloyd
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
 from pixflock.operators.seeding import Start
-from pixflock.tasks import Columns, map_batches, to_matrix
+from pixflock.tasks import Columns, columns_of, map_batches, to_matrix
 
 MAX_CENTERS = 65_536
 
@@ -53,7 +53,7 @@ def assign_clusters(
 
     def assign(batches):
         for batch in filter(len, batches):
-            yield {**dict(zip(batch.column_names, batch.columns)), **shared.value.nearest(to_matrix(batch[vector]))}
+            yield {**columns_of(batch), **shared.value.nearest(to_matrix(batch[vector]))}
 
     kept = rows if keep_vector else rows.drop(vector)
     added = {"center_id": F.lit(None).cast("long"), "d2": F.lit(None).cast("double")}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +25,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     named by a random rank, so each level removes a constant share of the nodes even of a long chain
     (Lacki, Mirrokni and Wlodarczyk 2018).
     """
+    roots = None
+    own = nodes.select("space", "id", F.col("id").alias("parent"))
+    for parents in reversed([own, *_contract(edges, edges_per_task)]):
+        if roots is not None:
+            above = roots.select("space", F.col("id").alias("parent"), F.col("parent").alias("top"))
+            parents = join_lookup(parents, above, ["space", "parent"], spread_by=["id"], how="left")
+            parents = parents.select("space", "id", F.coalesce("top", "parent").alias("parent"))
+        roots = parents
+    names = roots.groupBy("space", "parent").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    return join_lookup(roots, names, ["space", "parent"], spread_by=["id"]).drop("parent")
+
+
+def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
+    """For each level until no edge is left: the ``parent`` that stands for each node ``id`` in the next."""
     edges = materialize(edges.select("space", "src", "dst"))
-    levels = []
     for level in itertools.count():
         edge_count = edges.count()
         if not edge_count:
-            break
+            return
         tasks = task_count(edges.sparkSession, edge_count, least=edges_per_task / 128, most=edges_per_task)
         pieces = map_batches(_spread(edges, level, tasks), _pieces, "space string, id bigint, root bigint, rank bigint")
         # A node is seen at most once per task, so this window is small even for a hub.
         parent = F.min_by("root", F.struct("rank", "root")).over(Window.partitionBy("space", "id"))
         pieces = materialize(pieces.select("space", "id", "root", parent.alias("parent")))
         chosen = F.col("root") == F.col("parent")
-        levels.append(pieces.where(chosen).select("space", "id", "parent").distinct())
-        edges = pieces.where(~chosen).select("space", F.col("root").alias("src"), F.col("parent").alias("dst")).distinct()
-
-    own = nodes.select("space", "id", F.col("id").alias("parent"))
-    roots = None
-    for parents in [*reversed(levels), own]:
-        if roots is not None:
-            above = roots.select("space", F.col("id").alias("parent"), F.col("parent").alias("top"))
-            parents = join_lookup(parents, above, ["space", "parent"], spread_by=["id"], how="left")
-            parents = parents.select("space", "id", F.coalesce("top", "parent").alias("parent"))
-        roots = parents
-    names = roots.groupBy("space", "parent").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return join_lookup(roots, names, ["space", "parent"], spread_by=["id"]).drop("parent")
+        yield pieces.where(chosen).select("space", "id", "parent").distinct()
+        edges = pieces.where(~chosen).select("space", "root", "parent").toDF("space", "src", "dst").distinct()
 
 
 def _spread(edges: DataFrame, level: int, tasks: int) -> DataFrame:
@@ -62,16 +65,21 @@ def _pieces(batches: Batches):
     """Each node of a task's edges with the lowest-ranked node that these edges connect it to."""
     batches = list(batches)
     for space, edges in split_by([pa.concat_batches(batches)] if batches else [], "space"):
-        ids, first, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_index=True, return_inverse=True)
+        listed = np.concatenate([edges["src"], edges["dst"]])
+        ids, first, ends = np.unique(listed, return_index=True, return_inverse=True)
         ranks = np.concatenate([edges["src_rank"], edges["dst_rank"]])[first]
-        order = ranks.argsort(kind="stable")
-        ids, ranks, ends = ids[order], ranks[order], order.argsort()[ends].reshape(2, -1)
-
-        root = np.arange(len(ids))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield {"space": space, "id": ids, "root": ids[root], "rank": ranks[root]}
+        by_rank = ranks.argsort(kind="stable")
+        root = by_rank[_lowest_connected(len(ids), by_rank.argsort()[ends].reshape(2, -1))]
+        yield {"space": space, "id": ids[by_rank], "root": ids[root], "rank": ranks[root]}
+
+
+def _lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the lowest one that the edges ``ends[0]`` to ``ends[1]`` connect it to."""
+    root = np.arange(count)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root

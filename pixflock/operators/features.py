@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from pixflock.functions import descriptors, networks, pixels, sift
 from pixflock.functions.descriptors import TEXTURE_STATISTICS, WORKING_SIZE
 from pixflock.functions.networks import Network
 from pixflock.operators.images import BATCH_SIZE, PICTURE_COLUMNS, Picture, check_levels, map_image_batches, map_images
-from pixflock.tasks import map_batches
+from pixflock.tasks import Columns, map_batches, slices
 
 FEATURES = ("resnet50", "dinov2", "gray_histogram", "hog", "sift", "glcm")
 NETWORK_INPUTS = {"resnet50": pixels.CNN_INPUT, "dinov2": pixels.VIT_INPUT}
@@ -102,22 +103,21 @@ def unpack_keypoints(packed: DataFrame) -> DataFrame:
     kept = packed.drop("places", "keypoints").schema
     place_names = ("x", "y", "diameter", "angle") if "places" in packed.columns else ()
 
-    def unpack(batches):
-        for batch in batches:
-            for start in range(0, len(batch), BATCH_SIZE):
-                rows = batch.slice(start, BATCH_SIZE)
-                contents = rows["keypoints"].to_pylist()
-                owner = np.repeat(range(len(rows)), [len(one) // sift.DESCRIPTOR_WIDTH for one in contents])
-                columns = {name: rows[name].take(owner) for name in kept.names}
-                columns["kp"] = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                values = np.frombuffer(b"".join(contents), np.uint8).astype(np.float32)
-                columns["descriptor"] = values.reshape(-1, sift.DESCRIPTOR_WIDTH)
-                if place_names:
-                    columns.update(zip(place_names, np.frombuffer(b"".join(rows["places"].to_pylist())).reshape(-1, 4).T))
-                yield columns
+    def unpack(rows: pa.RecordBatch) -> Columns:
+        contents = rows["keypoints"].to_pylist()
+        owner = np.repeat(range(len(rows)), [len(one) // sift.DESCRIPTOR_WIDTH for one in contents])
+        columns = {name: rows[name].take(owner) for name in kept.names}
+        columns["kp"] = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        values = np.frombuffer(b"".join(contents), np.uint8).astype(np.float32)
+        columns["descriptor"] = values.reshape(-1, sift.DESCRIPTOR_WIDTH)
+        if place_names:
+            places = np.frombuffer(b"".join(rows["places"].to_pylist())).reshape(-1, len(place_names))
+            columns.update(zip(place_names, places.T))
+        return columns
 
     added = ["kp bigint", *(f"{name} double" for name in place_names), "descriptor array<float>"]
-    return map_batches(packed, unpack, ", ".join([kept.toDDL(), *added]))
+    schema = ", ".join([kept.toDDL(), *added])
+    return map_batches(packed, lambda batches: map(unpack, slices(batches, BATCH_SIZE)), schema)
 
 
 def cnn_embedding(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixflock.functions import pixels
-from pixflock.tasks import map_batches, split_by
+from pixflock.tasks import columns_of, map_batches, slices, split_by
 
 PICTURE_COLUMNS = ("height", "width", "channels", "pixels")
 PICTURE_SCHEMA = "height int, width int, channels int, pixels binary"
@@ -57,11 +57,9 @@ def map_image_batches(
     kept, added = images.drop(*PICTURE_COLUMNS).schema, StructType.fromDDL(schema)
 
     def run(batches):
-        for sound, rows in split_by(batches, "_sound"):
-            for start in range(0, len(rows), batch_size):
-                batch = rows.slice(start, batch_size)
-                values = describe(_pictures(batch)) if sound else [[None] * len(batch)] * len(added)
-                yield {name: batch[name] for name in kept.names} | dict(zip(added.names, values, strict=True))
+        for sound, batch in split_by(slices(batches, batch_size), "_sound"):
+            values = describe(_pictures(batch)) if sound else [None] * len(added)
+            yield columns_of(batch) | dict(zip(added.names, values, strict=True))
 
     flagged = images.withColumn("_sound", flaw().isNull())
     return map_batches(flagged if keep_unsound else flagged.where("_sound"), run, StructType([*kept, *added]))

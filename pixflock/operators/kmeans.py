@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -14,6 +14,9 @@ from pixflock.functions.distances import chunks, nearest_center, nearest_mask, s
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
 from pixflock.operators.seeding import SEEDINGS, Counts, Seeding, Start, all_starts, draw_rows, starts_by_space
 
+# Bounds what one pass broadcasts and collects.
+MAX_CENTER_VALUES = 1 << 21
+
 Model = TypeVar("Model")
 
 
@@ -70,8 +73,11 @@ def fit_starts(
     seeding = SEEDINGS.get(init, init)
     if not callable(seeding):
         raise ValueError(f"Unknown way to start k-means: {init!r}; choose from {', '.join(SEEDINGS)}")
-    seeds = seeding(blocks, all_starts(blocks, counts, starts), seed)
-    return lloyd(blocks, {start: drawn.centers for start, drawn in seeds.items()}, stop, restart_seed=seed)
+    models = {}
+    for group in _bounded_groups(blocks, all_starts(blocks, counts, starts)):
+        centers = {start: drawn.centers for start, drawn in seeding(blocks, group, seed).items()}
+        models |= lloyd(blocks, centers, stop, restart_seed=seed)
+    return models
 
 
 def lloyd(
@@ -110,6 +116,19 @@ def best_starts(models: Mapping[Start, Model], loss: Callable[[Model], float]) -
     return best
 
 
+def _bounded_groups(blocks: VectorBlocks, starts: Sequence[Start]) -> Iterator[list[Start]]:
+    """As many starts at a time as have ``MAX_CENTER_VALUES`` between them, which is usually all."""
+    group, values = [], 0
+    for start in starts:
+        size = start.k * blocks.shapes[start.space].width
+        if group and values + size > MAX_CENTER_VALUES:
+            yield group
+            group, values = [], 0
+        group.append(start)
+        values += size
+    yield group
+
+
 def _assign(
     blocks: VectorBlocks, centers: Mapping[Start, np.ndarray]
 ) -> dict[Start, tuple[KMeansModel, np.ndarray]]:
@@ -133,10 +152,12 @@ def _assign(
 def _cluster_sums(matrix: np.ndarray, stacks: Sequence[np.ndarray]) -> np.ndarray:
     """For every centre of every model: the sum of its rows, their number and their summed squared lengths."""
     moments = np.column_stack([matrix, np.ones(len(matrix)), squared_norms(matrix)])
-    masks = (
-        nearest_mask(matrix, stack[part]) for stack in stacks for part in chunks(len(stack), stack.shape[1] * len(matrix))
-    )
-    return np.concatenate([_sum_marked(mask, moments) for mask in masks])
+    sums = [
+        _sum_marked(nearest_mask(matrix, stack[part]), moments)
+        for stack in stacks
+        for part in chunks(len(stack), stack.shape[1] * len(matrix))
+    ]
+    return np.concatenate(sums)
 
 
 def _sum_marked(mask: np.ndarray, rows: np.ndarray) -> np.ndarray:

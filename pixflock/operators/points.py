@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any, NamedTuple
 
@@ -23,10 +24,12 @@ from pixflock.storage import materialize
 from pixflock.tasks import (
     Batches,
     Columns,
+    columns_of,
     map_batches,
     map_groups,
-    map_packed,
+    map_rows,
     rows_of,
+    slices,
     split_by,
     task_count,
     to_matrix,
@@ -37,7 +40,8 @@ DEFAULT_SEED = 42
 MAX_SPACES = 10_000
 BLOCK_ROWS = 2048
 PARTITION_VALUES = 1 << 23
-COLLECTED_PARTITIONS = 16
+COLLECTED_PARTITIONS = 64
+COLLECTED_BYTES = 128 << 20
 MERGE_FAN_IN = 256
 
 
@@ -82,11 +86,12 @@ def sum_by_space(
     partitions: int,
     measure: Callable[[Batches, Any], Iterable[tuple[str, np.ndarray]]],
     model: Any,
+    sum_bytes: int,
 ) -> dict[str, np.ndarray]:
     """One pass that adds up the model-sized arrays which ``measure(batches, model)`` yields per space.
 
-    Each task sends one flat sum per space. Those of many tasks are merged on the executors first, so
-    what is collected grows neither with the data nor with the cluster.
+    Each task sends one flat sum per space, about ``sum_bytes`` in all. Many or large ones are merged on
+    the executors first, so what is collected grows neither with the data nor with the cluster.
     """
     shared = broadcast_model(frame.sparkSession, model)
 
@@ -97,7 +102,7 @@ def sum_by_space(
         return _sum_rows(_add_up(_sum_pieces(rows_of(batches))))
 
     sums = map_batches(frame, in_task, "space string, sums binary")
-    while partitions > COLLECTED_PARTITIONS:
+    while partitions > max(1, min(COLLECTED_PARTITIONS, COLLECTED_BYTES // max(1, sum_bytes))):
         partitions = math.ceil(partitions / MERGE_FAN_IN)
         grouped = sums.withColumn("group", F.spark_partition_id() % partitions).repartitionById(partitions, "group")
         sums = map_groups(grouped, ["group"], merge, "space string, sums binary")
@@ -127,11 +132,9 @@ class VectorBlocks:
         self._dtype = dtype = np.float32 if single else np.float64
 
         def pack(batches):
-            for space, batch in split_by(batches, "space"):
-                for start in range(0, len(batch), BLOCK_ROWS):
-                    block = batch.slice(start, BLOCK_ROWS)
-                    matrix = to_matrix(block["vector"]).astype(dtype)
-                    yield {"space": space, "ids": block["id"].to_numpy().tobytes(), "matrix": matrix.tobytes()}
+            for space, block in split_by(slices(batches, BLOCK_ROWS), "space"):
+                matrix = to_matrix(block["vector"]).astype(dtype)
+                yield {"space": space, "ids": block["id"].to_numpy().tobytes(), "matrix": matrix.tobytes()}
 
         ordered = (
             points.select("space", F.col("id").cast("long"), "vector")
@@ -150,7 +153,10 @@ class VectorBlocks:
     def total(
         self, measure: Callable[[np.ndarray, Any], np.ndarray], models: Mapping[str, Any]
     ) -> dict[str, np.ndarray]:
-        """The flat sum of ``measure(matrix, models[space])`` over each listed space's blocks."""
+        """The flat sum of ``measure(matrix, models[space])`` over each listed space's blocks.
+
+        A sum is taken to be about as large as its model.
+        """
         dtype = self._dtype
 
         def pieces(batches, shared):
@@ -158,7 +164,8 @@ class VectorBlocks:
                 if block["space"] in shared:
                     yield block["space"], measure(_unpack(block, dtype)[1], shared[block["space"]])
 
-        return sum_by_space(self._blocks, self._partitions, pieces, dict(models))
+        largest = max((len(pickle.dumps(model)) for model in models.values()), default=0)
+        return sum_by_space(self._blocks, self._partitions, pieces, dict(models), sum_bytes=largest)
 
     def map(
         self,
@@ -174,7 +181,7 @@ class VectorBlocks:
                 for columns in transform(*_unpack(block, dtype), shared.value[block["space"]]):
                     yield {"space": block["space"], **columns}
 
-        return map_packed(self._blocks, run, f"space string, {schema}")
+        return map_rows(self._blocks, run, f"space string, {schema}")
 
 
 def label_points(points: DataFrame, models: Mapping[tuple[str, int], Any]) -> DataFrame:
@@ -183,7 +190,7 @@ def label_points(points: DataFrame, models: Mapping[tuple[str, int], Any]) -> Da
 
     def run(batches):
         for space, batch in split_by(batches, "space"):
-            matrix, columns = to_matrix(batch["vector"]), dict(zip(batch.column_names, batch.columns))
+            matrix, columns = to_matrix(batch["vector"]), columns_of(batch)
             for (fitted_space, k), model in shared.value.items():
                 if fitted_space == space:
                     yield {**columns, "k": k, "cluster": model.predict(matrix)}

@@ -144,7 +144,8 @@ def fit_projection(rows: DataFrame, standardized: bool, components: int | None)
     partitions = vectors.rdd.getNumPartitions()
 
     def covariance_times(block: np.ndarray | None) -> np.ndarray:
-        total = sum_by_space(vectors, partitions, _scatter, (scaling, block))[DEFAULT_SPACE]
+        size = mean.nbytes * len(mean) if block is None else block.nbytes
+        total = sum_by_space(vectors, partitions, _scatter, (scaling, block), size)[DEFAULT_SPACE]
         return total.reshape(len(mean), -1) / (count - 1)
 
     if len(mean) <= max(MAX_COVARIANCE_WIDTH, MAX_KRYLOV_PASSES * (kept + 32)):

@@ -39,25 +39,22 @@ def join_lookup(
 def with_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Number the rows of each group from 0 by ``order``, without moving a group into one task.
 
-    Adds ``position``, ``group_size`` and ``group_first``, the group's least ``order`` value. Rows are
-    sorted into ranges, so a large group spans many; only the count per group and range is accumulated.
-    Keys must not be null, and ``order`` must be unique within a group. No keys means one group.
+    Adds ``position`` and ``group_size``. Rows are sorted into ranges, so a large group spans many; only
+    the count per group and range is accumulated. Keys must not be null, and ``order`` must be unique
+    within a group. No keys means one group.
     """
     ranged = materialize(
         rows.repartitionByRange(*keys, order)
         .sortWithinPartitions(*keys, order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    spans = ranged.groupBy(*keys, "_range").agg(
-        F.count("*").alias("_count"), F.min("_row").alias("_row"), F.min(order).alias("_first")
-    )
+    spans = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_count"), F.min("_row").alias("_row"))
     group = Window.partitionBy(*keys)
     offsets = spans.select(
         *keys,
         "_range",
         (F.sum("_count").over(group.orderBy("_range")) - F.col("_count") - F.col("_row")).alias("_shift"),
         F.sum("_count").over(group).alias("group_size"),
-        F.min("_first").over(group).alias("group_first"),
     )
     return (
         join_lookup(ranged, offsets, [*keys, "_range"], spread_by=["_range"])

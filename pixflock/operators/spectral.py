@@ -30,7 +30,7 @@ from pixflock.operators.neighbours import GRAPH_NEIGHBOURS, graph_listings
 from pixflock.operators.points import DEFAULT_SEED, MAX_SPACES, VectorBlocks, label_points, sum_by_space
 from pixflock.operators.seeding import seed_greedy
 from pixflock.storage import materialize
-from pixflock.tasks import Columns, map_cogroups, map_packed, rows_of, task_count
+from pixflock.tasks import Columns, map_cogroups, map_rows, rows_of, task_count
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +59,10 @@ def spectral_embedding(
         basis = np.column_stack([draws.uniform(ids, seed, "basis", column) - 0.5 for column in range(width)])
         yield {**row, "basis": basis.astype(np.float32).tobytes(), "gram": None}
 
-    state, solutions, finished = map_packed(graph, start, _STATE), {}, []
+    state, solutions, finished = map_rows(graph, start, _STATE), {}, []
     for attempt in range(1, MAX_FILTERS + 1):
         state = materialize(_filter(state, graph, solutions, tiles, tasks))
-        grams = sum_by_space(state.select("space", "gram"), tasks, _gram_pieces, None)
+        grams = sum_by_space(state.select("space", "gram"), tasks, _gram_pieces, None, 32 * width**2 * len(tiles))
         solutions = {space: _solve(gram, dimensions, tolerance) for space, gram in grams.items()}
         done = {space: one for space, one in solutions.items() if not one.degree or attempt == MAX_FILTERS}
         if any(one.degree for one in done.values()):
@@ -188,7 +188,7 @@ def _filter(
         step = step if tiles[row["space"]] > 1 else MAX_DEGREE
         yield _advance(row, messages, shared.value[row["space"]], step)
 
-    messages = map_packed(state, begin, _MESSAGE)
+    messages = map_rows(state, begin, _MESSAGE)
     for step in range(max((one.degree for space, one in solutions.items() if tiles[space] > 1), default=0)):
         messages = map_cogroups(messages, graph, "tile", partial(advance, step=step), _MESSAGE, tasks)
     return map_cogroups(messages, graph, "tile", _measure, _STATE, tasks)
@@ -291,4 +291,4 @@ def _coordinates(state: DataFrame, solutions: Mapping[str, _Solution], dimension
         yield {"space": row["space"], "id": ids, "vector": vectors, "eigenvalues": eigenvalues}
 
     schema = "space string, id bigint, vector array<double>, eigenvalues array<double>"
-    return map_packed(state.where(F.col("space").isin(list(solutions))), unpack, schema)
+    return map_rows(state.where(F.col("space").isin(list(solutions))), unpack, schema)

@@ -25,7 +25,7 @@ from pixflock.operators.kmeans import Stop, lloyd
 from pixflock.operators.points import Shape, VectorBlocks
 from pixflock.operators.seeding import Start, seed_random
 from pixflock.storage import materialize
-from pixflock.tasks import map_batches, map_groups, map_packed, split_by, task_count, to_matrix
+from pixflock.tasks import columns_of, map_batches, map_groups, map_rows, split_by, task_count, to_matrix
 
 TILE_ROWS = 2048
 MAX_TILE_ROWS = 16_384
@@ -122,9 +122,9 @@ class Tiling:
                 "depth": np.frombuffer(row["depths"])[src],
             }
 
-        probes = map_packed(self.tiles, probe, f"tile int, home int, {_PACKED}, limits binary, depths binary")
+        probes = map_rows(self.tiles, probe, f"tile int, home int, {_PACKED}, limits binary, depths binary")
         corpus = self.tiles.select("space", "tile", F.struct(*Tile._fields).alias("corpus"))
-        return map_packed(
+        return map_rows(
             probes.join(corpus.hint("merge"), "tile"),
             answer,
             "space string, src bigint, dst bigint, cost double, src_tile int, dst_tile int, depth double",
@@ -146,7 +146,7 @@ def make_tiles(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int =
             pivots, first_tiles = shared.value[space]
             cell = nearest_center(to_matrix(batch["vector"]), pivots)[0]
             piece = draws.uniform(batch["id"].to_numpy(), "tile", shapes[space].rows) * np.diff(first_tiles)[cell]
-            yield {**dict(zip(batch.column_names, batch.columns)), "tile": first_tiles[cell] + piece.astype(int)}
+            yield {**columns_of(batch), "tile": first_tiles[cell] + piece.astype(int)}
 
     def pack(key, batches):
         rows = pa.Table.from_batches(batches)

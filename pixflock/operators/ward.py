@@ -24,8 +24,9 @@ from pixflock.functions.distances import closest_rows
 from pixflock.operators.points import Shape, space_shapes
 from pixflock.operators.skew import join_lookup, top_per_group, with_position
 from pixflock.operators.tiles import MAX_TILE_ROWS, TILE_ROWS, Tile, Tiling, make_tiles
+from pixflock.session import concurrent_jobs
 from pixflock.storage import materialize, scratch_folder, write_table
-from pixflock.tasks import Columns, map_cogroups, map_packed
+from pixflock.tasks import Columns, map_cogroups, map_rows
 
 log = logging.getLogger(__name__)
 
@@ -53,32 +54,16 @@ def ward_tree(points: DataFrame, exact: bool = True, tile_rows: int | None = Non
     Without ``exact``, tiles merge without regard to each other until one tile holds all that is left.
     That takes linear time, and is still exact for a space that fits one tile.
     """
-    copies = with_position(points.select("space", "id", "vector"), ["space", "vector"], "id")
-    later = F.col("position") > 0
-    steps = [
-        copies.select(
-            "space",
-            "id",
-            F.col("group_first").alias("parent"),
-            F.col("position").alias("offset"),
-            F.when(later, F.col("group_first")).alias("left_id"),
-            (F.col("position") + 1).alias("size"),
-            F.lit(0.0).alias("cost"),
-        )
-    ]
-    clusters = copies.where(~later).select("space", "id", F.col("group_size").alias("size"), "vector")
-    while True:
-        shapes = space_shapes(clusters)
-        tile_rows = tile_rows or _default_tile_rows(shapes, exact)
-        log.debug("Ward step %d starts with %s", len(steps), shapes)
-        tiling = make_tiles(clusters, shapes, tile_rows)
-        last = all(cells.tile_count == 1 for cells in tiling.cells.values())
-        step = _exact_step(tiling) if exact and not last else _local_step(tiling, shapes, tile_rows)
-        # A checkpoint would keep the plan's size estimate, which the joins of each step raise to a power.
-        steps.append(write_table(step, scratch_folder(points.sparkSession, "merges")))
-        if last:
-            return materialize(_assemble(steps, exact))
-        clusters = steps[-1].where(F.col("left_id").isNull())
+    points = points.select("space", "id", "vector")
+    distinct = materialize(points.groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("size")))
+    with concurrent_jobs(points.sparkSession) as submit:
+        copies = submit(_merge_copies, points, distinct)
+        tree = materialize(_assemble(_merge_steps(distinct, exact, tile_rows), exact))
+
+    firsts = tree.join(distinct.where(F.col("size") > 1), ["space", "id"], "left_semi")
+    starts = firsts.select("space", F.col("id").alias("left_id"), F.col("position").alias("start"))
+    placed = join_lookup(copies.result(), starts, ["space", "left_id"], spread_by=["id"])
+    return tree.unionByName(placed.withColumn("position", F.col("start") + F.col("size") - 1).drop("start"))
 
 
 def cut_tree(tree: DataFrame, counts: Sequence[int]) -> DataFrame:
@@ -113,6 +98,32 @@ class _Merges(NamedTuple):
     cost: np.ndarray
 
 
+def _merge_copies(points: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The free merges in which the copies of a vector join its lowest id, one after the other."""
+    repeated = distinct.where(F.col("size") > 1).select("space", "vector", F.col("id").alias("left_id"))
+    copies = join_lookup(points, repeated, ["space", "vector"], spread_by=["id"]).where(F.col("id") > F.col("left_id"))
+    ranked = with_position(copies.drop("vector"), ["space", "left_id"], "id")
+    merge = {"size": F.col("position") + 2, "cost": F.lit(0.0), "level": F.lit(0)}
+    return ranked.withColumns(merge).select("space", "id", *_MERGE)
+
+
+def _merge_steps(clusters: DataFrame, exact: bool, tile_rows: int | None) -> list[DataFrame]:
+    """Merge until each space is one cluster. A step's table tells what became of each cluster it began with."""
+    steps = []
+    while True:
+        shapes = space_shapes(clusters)
+        log.debug("Ward step %d starts with %s", len(steps) + 1, shapes)
+        tile_rows = tile_rows or _default_tile_rows(shapes, exact)
+        tiling = make_tiles(clusters, shapes, tile_rows)
+        last = all(cells.tile_count == 1 for cells in tiling.cells.values())
+        step = _exact_step(tiling) if exact and not last else _local_step(tiling, shapes, tile_rows)
+        # A checkpoint would keep the plan's size estimate, which the joins of each step raise to a power.
+        steps.append(write_table(step, scratch_folder(clusters.sparkSession, "merges")))
+        if last:
+            return steps
+        clusters = steps[-1].where(F.col("left_id").isNull())
+
+
 def _default_tile_rows(shapes: Mapping[str, Shape], exact: bool) -> int:
     """An exact step proves more merges the fewer partners lie across a border, so it takes large tiles."""
     rows = max((shape.rows for shape in shapes.values()), default=0)
@@ -139,7 +150,7 @@ def _local_step(tiling: Tiling, shapes: Mapping[str, Shape], tile_rows: int) ->
         chosen = _Merges(*(values[cheapest] for values in merges))
         return _step_rows(row["space"], tile, chosen, tile.ids, np.zeros(count))
 
-    return map_packed(tiling.tiles, merge, _STEP)
+    return map_rows(tiling.tiles, merge, _STEP)
 
 
 def _exact_step(tiling: Tiling) -> DataFrame:
@@ -183,8 +194,8 @@ def _agglomerate(tile: Tile, bounds: np.ndarray, rivals: np.ndarray) -> tuple[_M
     nearest, cost = alive.copy(), np.full(len(alive), np.inf)
     done = [_Merges(*[alive[:0]] * 4, cost[:0])]
     while len(alive) > 1:
-        own = np.searchsorted(alive, stale)
-        _, partner, cost[stale] = closest_rows(means[stale], means[alive], 1, own=own, sizes=(sizes[stale], sizes[alive]))
+        own, weights = np.searchsorted(alive, stale), (sizes[stale], sizes[alive])
+        _, partner, cost[stale] = closest_rows(means[stale], means[alive], 1, own=own, sizes=weights)
         nearest[stale] = alive[partner]
         wins_tie = (sizes == tile.sizes) & ((rivals == tile.ids) | (tile.ids[nearest] < rivals))
         free = (cost < bounds) | ((cost == bounds) & wins_tie)
@@ -269,13 +280,12 @@ def _merge_straddling(step: DataFrame) -> DataFrame:
 def _assemble(steps: Sequence[DataFrame], exact: bool) -> DataFrame:
     """Walk from the last step back to the points, adding up offsets and collecting each name's merge."""
     tree = None
-    for level, step in reversed(list(enumerate(steps))):
-        step = step.withColumn("level", F.lit(0 if exact else level))
+    for level, step in reversed(list(enumerate(steps, 1))):
+        step = step.withColumn("level", F.lit(1 if exact else level))
         position, merge = F.col("offset"), F.when(F.col("left_id").isNotNull(), F.struct(*_MERGE))
         if tree is not None:
-            above, keys = tree.withColumnRenamed("id", "parent"), ["space", "parent"]
-            # Only the copies of one vector can be too many for one task; other steps are bounded by a tile.
-            step = step.join(above, keys) if level else join_lookup(step, above, keys, spread_by=["id"])
+            # No parent has more children in one step than a tile has rows.
+            step = step.join(tree.withColumnRenamed("id", "parent"), ["space", "parent"])
             position, merge = F.col("position") + position, F.coalesce(merge, "merge")
         tree = step.select("space", "id", position.alias("position"), merge.alias("merge"))
     return tree.select("space", "id", "position", "merge.*")

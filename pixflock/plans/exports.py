@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixflock.operators.browse import DEFAULT_PAGE_SIZE, RUN, gallery_pages
+from pixflock.names import RUN
+from pixflock.operators.browse import DEFAULT_PAGE_SIZE, gallery_pages
 from pixflock.operators.skew import join_lookup, latest_per_key
 from pixflock.session import concurrent_jobs
 from pixflock.sources.image_files import dataset_files
@@ -60,7 +61,8 @@ def publish_runs(files: DataFrame, folder: str) -> None:
 
     A run is replaced as a whole, and only by a newer file that has a sound record.
     """
-    candidates = validate_results(files).where(F.col("n_kept") > 0).select(*RUN, *FILE_ORDER, F.lit(False).alias("stored"))
+    sound = validate_results(files).where(F.col("n_kept") > 0)
+    candidates = sound.select(*RUN, *FILE_ORDER, F.lit(False).alias("stored"))
     stored = published_runs(files.sparkSession, folder).select(*RUN, *FILE_ORDER, F.lit(True).alias("stored"))
     newest = latest_per_key(candidates.unionByName(stored), RUN, [*FILE_ORDER, "stored"])
     winners = join_lookup(files, newest.where(~F.col("stored")).select("path"), ["path"], spread_by=["path"])

@@ -36,9 +36,13 @@ def extract_features(
 
     tables = []
     if direct := sorted(set(features) - {"sift"}):
-        tables.append(describe_images(photos, direct, networks).unpivot(["photo_id", "label"], direct, "feature", "vector"))
+        described = describe_images(photos, direct, networks)
+        tables.append(described.unpivot(["photo_id", "label"], direct, "feature", "vector"))
     if "sift" in features:
-        sift = sift_color_descriptor(color_histogram(photos), *vocabulary, "photo_id") if vocabulary else sift_from_pixels(photos, "photo_id")
+        if vocabulary is None:
+            sift = sift_from_pixels(photos, "photo_id")
+        else:
+            sift = sift_color_descriptor(color_histogram(photos), *vocabulary, "photo_id")
         tables.append(sift.withColumns({"feature": F.lit("sift"), "vector": F.col("vector").cast("array<float>")}))
     replacing(reduce(DataFrame.unionByName, tables), ["feature"]).parquet(f"{output}/features")
     return read_features(photos.sparkSession, output)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pixflock.functions.networks import Network
 from pixflock.functions.vectors import is_usable
 from pixflock.operators.centers import Centers, assign_clusters
-from pixflock.operators.features import describe_images
+from pixflock.operators.features import check_features, describe_images
 from pixflock.operators.images import unsound_images
 from pixflock.operators.kmeans import fit_kmeans
 from pixflock.operators.labels import class_count
 from pixflock.operators.points import VectorBlocks
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
 from pixflock.plans.feature_table import with_own_words
-from pixflock.plans.grid import FULL_GRID, GridOptions, Prepared, prepare_features, run_grid
+from pixflock.plans.grid import FULL_GRID, GridOptions, Prepared, features_left, prepare_features, run_grid
 from pixflock.sources.models import load_centers, save_centers
 from pixflock.sources.result_store import ResultStore
 from pixflock.storage import materialize, set_aside
@@ -32,7 +32,9 @@ def prepare_photos(
 ) -> Prepared:
     """Describe the sound photos and prepare each feature by its recipe. ``photo_id`` becomes ``id``."""
     photos = photos.withColumnRenamed("photo_id", "id")
-    described = materialize(describe_images(photos, features, networks, find_keypoints="sift" in features, precision="double"))
+    described = materialize(
+        describe_images(photos, features, networks, find_keypoints="sift" in features, precision="double")
+    )
     kept = described.drop(*features, "keypoints").columns
     descriptors = {feature: described.select(*kept, F.col(feature).alias("vector")) for feature in features}
     if "sift" in features:
@@ -49,10 +51,11 @@ def cluster_photos(
     networks: Mapping[str, Network] | None = None,
 ) -> ResultStore:
     """Run the grid on a table of decoded photos. Unsound ones are set aside."""
-    prepared = prepare_photos(photos, features, components, networks)
-    set_aside(unsound_images(photos), output, "unsound_photos")
+    check_features(features, networks)
     store = ResultStore(photos.sparkSession, output)
-    run_grid(prepared, store, options)
+    if features := features_left(store, features, options):
+        set_aside(unsound_images(photos), output, "unsound_photos")
+        run_grid(prepare_photos(photos, features, components, networks), store, options)
     return store
 
 
@@ -76,13 +79,16 @@ def cluster_descriptors(
 def fit_and_predict(points: DataFrame, training: Column, model_folder: str, init: str = "k-means++") -> DataFrame:
     """Fit k-means to the ``training`` points of one space, store it, and assign all points with the stored model.
 
-    k is the number of classes among the training points. Without any of those, there are no rows.
+    Gives each point's ``cluster`` and squared distance ``d2``. k is the number of classes among the training
+    points; without any of those, there are no rows.
     """
     spark, learnt = points.sparkSession, points.where(training)
     with VectorBlocks(learnt) as blocks:
         models = fit_kmeans(blocks, [class_count(learnt)], init=init)
-    if not models:
-        return assign_clusters(learnt, Centers.numbered([]))
-    (model,) = models.values()
-    save_centers(spark, Centers.numbered(model.centers), model_folder, model.inertia)
-    return assign_clusters(points, load_centers(spark, model_folder))
+    if models:
+        (model,) = models.values()
+        save_centers(spark, Centers.numbered(model.centers), model_folder, model.inertia)
+        assigned = assign_clusters(points, load_centers(spark, model_folder))
+    else:
+        assigned = assign_clusters(learnt, Centers.numbered([]))
+    return assigned.withColumn("cluster", F.col("center_id").cast("int")).drop("center_id")

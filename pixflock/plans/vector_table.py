@@ -11,6 +11,8 @@ from pixflock.storage import set_aside
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
+_SCHEMA = "image_id bigint, label string, vector array<float>, deleted boolean, changed_at timestamp, change_id bigint"
+
 
 def is_valid_change(width: int) -> Column:
     """Whether a change is a delete or brings a usable vector."""
@@ -23,13 +25,12 @@ class VectorTable:
     def __init__(self, spark: SparkSession, folder: str, width: int):
         self.folder = folder
         self.width = width
-        schema = "image_id bigint, label string, vector array<float>, deleted boolean, changed_at timestamp, change_id bigint"
-        self._rows = KeyedTable(spark, f"{folder}/vectors", schema, key=["image_id"], version=CHANGE_ORDER)
+        self._rows = KeyedTable(spark, f"{folder}/vectors", _SCHEMA, key=["image_id"], version=CHANGE_ORDER)
 
     def start(self, vectors: DataFrame) -> None:
         """Load the usable rows of ``image_id, label, vector``, as older than any change."""
-        unchanged = {"deleted": F.lit(False), "changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
-        self.merge(vectors.withColumns(unchanged), "start")
+        oldest = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
+        self.merge(vectors.withColumns({"deleted": F.lit(False), **oldest}), "start")
 
     def merge(self, changes: DataFrame, load: str) -> None:
         """Apply one load of the log. Its invalid rows are set aside under the name ``load``."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixflock.names import RUN
 from pixflock.operators import browse
-from pixflock.operators.browse import RUN
 from pixflock.queries import inputs
 from pixflock.sources.result_store import ResultStore
 from pixflock.sources.tables import read_table

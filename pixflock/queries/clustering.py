@@ -40,8 +40,8 @@ def seed_kmeanspp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's nearest stored centre and its squared distance from it."""
-    assigned = centers.assign_clusters(inputs.points(spark, data_dir).drop("space"), inputs.stored_centers(spark, data_dir))
-    return assigned.withColumnRenamed("id", "image_id")
+    rows = inputs.points(spark, data_dir).select(F.col("id").alias("image_id"), "vector")
+    return centers.assign_clusters(rows, inputs.stored_centers(spark, data_dir))
 
 
 def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,21 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly the stored centres fit the vectors, each and in total."""
-    return centers.cluster_inertia(inputs.points(spark, data_dir), inputs.stored_centers(spark, data_dir)).drop("center")
+    stored = inputs.stored_centers(spark, data_dir)
+    return centers.cluster_inertia(inputs.points(spark, data_dir), stored).drop("center")
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster under the best of 20 k-means starts, with as many clusters as classes."""
     assigned = fit_and_predict(inputs.points(spark, data_dir, "label"), F.lit(True), scratch_folder(spark, "kmeans"))
-    return assigned.select(F.col("id").alias("image_id"), F.col("center_id").cast("int").alias("cluster"), "d2")
+    return assigned.select(F.col("id").alias("image_id"), "cluster", "d2")
 
 
 def kmeans_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster under a k-means model that was fitted on the training split and stored."""
     points = inputs.points(spark, data_dir, "label", "split").withColumn("is_train", F.col("split").eqNullSafe("train"))
     assigned = fit_and_predict(points, F.col("is_train"), scratch_folder(spark, "kmeans"))
-    return assigned.select(F.col("id").alias("image_id"), "is_train", F.col("center_id").cast("int").alias("cluster"), "d2")
+    return assigned.select(F.col("id").alias("image_id"), "is_train", "cluster", "d2")
 
 
 def kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_cluster_makeup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels make up each k-means cluster of the embeddings, when it starts from the lowest ids."""
-    points = l2_normalize(as_points(read_table(spark, data_dir, "embeddings"), "vec_id", WIDTHS["embeddings"], "embedding"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    points = l2_normalize(as_points(embeddings, "vec_id", WIDTHS["embeddings"], "embedding"))
     first = collect_bounded(points.orderBy("id").limit(class_count(points)), MAX_CENTERS, "centres")
     fitted = centers.refit(points, Centers.numbered([row.vector for row in first]))
     members = centers.assign_clusters(points.select("label", "vector"), fitted)
@@ -161,8 +163,10 @@ def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster when the exact Ward hierarchy is cut at the number of classes."""
     points = inputs.points(spark, data_dir, "label")
-    cut = ward.cut_tree(ward.ward_tree(points), [class_count(points)]).select("id", F.col("cluster_name").alias("cluster"))
-    sized = join_lookup(cut, cut.groupBy("cluster").agg(F.count("*").alias("cluster_size")), ["cluster"], spread_by=["id"])
+    cut = ward.cut_tree(ward.ward_tree(points), [class_count(points)])
+    named = cut.select("id", F.col("cluster_name").alias("cluster"))
+    sizes = named.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    sized = join_lookup(named, sizes, ["cluster"], spread_by=["id"])
     return points.join(sized, "id").select(F.col("id").alias("image_id"), "label", "cluster", "cluster_size")
 
 

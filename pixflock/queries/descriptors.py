@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixflock.functions.descriptors import TEXTURE_STATISTICS
 from pixflock.operators import features, words
-from pixflock.operators.centers import cluster_inertia
+from pixflock.operators.centers import Centers, cluster_inertia
 from pixflock.plans import feature_table
 from pixflock.queries import inputs
 from pixflock.queries.pictures import TEXTURE_LEVELS
@@ -80,14 +80,13 @@ def visual_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stored visual word occurs among each photo's stored keypoints."""
     photos = read_table(spark, data_dir, "photos").select("photo_id")
-    bags = words.bag_of_words(photos, inputs.keypoints(spark, data_dir), inputs.visual_words(spark, data_dir), "photo_id")
-    return bags.withColumnRenamed("words", "vector")
+    return words.bag_of_words(photos, *_stored_words(spark, data_dir), "photo_id").withColumnRenamed("words", "vector")
 
 
 def sift_color_descriptor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's bag of stored words followed by its colour histogram, weighted double."""
     colors = features.color_histogram(inputs.photos(spark, data_dir, "label"))
-    return words.sift_color_descriptor(colors, inputs.keypoints(spark, data_dir), inputs.visual_words(spark, data_dir), "photo_id")
+    return words.sift_color_descriptor(colors, *_stored_words(spark, data_dir), "photo_id")
 
 
 def sift_features_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +100,12 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.photos(spark, data_dir, "label"),
         scratch_folder(spark, "features"),
         networks=inputs.networks(spark, data_dir),
-        vocabulary=(inputs.keypoints(spark, data_dir), inputs.visual_words(spark, data_dir)),
+        vocabulary=_stored_words(spark, data_dir),
     )
     return stored.select("photo_id", "feature", "label", "vector")
+
+
+def _stored_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Centers]:
+    """The stored keypoints and the stored vocabulary for them."""
+    vocabulary = Centers.load(read_table(spark, data_dir, "visual_words"), key="word_id")
+    return read_table(spark, data_dir, "keypoints", spread=True), vocabulary

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixflock.names import RUN
 from pixflock.operators import archive
-from pixflock.operators.browse import RUN
 from pixflock.operators.features import FEATURES
 from pixflock.plans import exports
 from pixflock.plans.models import GRID_MODELS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixflock.functions.networks import Network
 from pixflock.functions.vectors import is_usable
-from pixflock.operators.browse import RUN
+from pixflock.names import RUN
 from pixflock.operators.centers import Centers
 from pixflock.operators.images import PICTURE_COLUMNS
 from pixflock.operators.points import as_points
@@ -66,13 +66,5 @@ def stored_centers(spark: SparkSession, data_dir: str) -> Centers:
     return Centers.load(read_table(spark, data_dir, "stored_centers"))
 
 
-def visual_words(spark: SparkSession, data_dir: str) -> Centers:
-    return Centers.load(read_table(spark, data_dir, "visual_words"), key="word_id")
-
-
-def keypoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "keypoints", spread=True)
-
-
 def networks(spark: SparkSession, data_dir: str) -> dict[str, Network]:
     return load_networks(read_table(spark, data_dir, "net_weights"))

@@ -21,27 +21,23 @@ def stream_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving vector's nearest stored centre, once per change."""
-    output = _replayed(_log(spark, data_dir), "logged_at", changes.assign_changes, inputs.stored_centers(spark, data_dir))
-    return changes.assigned_changes(spark, output)
+    return changes.assigned_changes(spark, _replayed_changes(spark, data_dir, changes.assign_changes))
 
 
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored centres fit each day's arriving vectors."""
-    output = _replayed(_log(spark, data_dir), "logged_at", changes.score_days, inputs.stored_centers(spark, data_dir))
-    return changes.daily_scores(spark, output)
+    return changes.daily_scores(spark, _replayed_changes(spark, data_dir, changes.score_days))
 
 
 def stream_current_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each remaining image's cluster after all replacements and deletes have arrived."""
-    output = _replayed(_log(spark, data_dir), "logged_at", changes.track_clusters, inputs.stored_centers(spark, data_dir))
-    return changes.current_clusters(spark, output)
+    return changes.current_clusters(spark, _replayed_changes(spark, data_dir, changes.track_clusters))
 
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centres after they have learnt from every arriving vector, without rereading any."""
-    centers = inputs.stored_centers(spark, data_dir)
-    output = _replayed(_log(spark, data_dir), "logged_at", changes.learn_centers, centers)
-    return changes.learnt_centers(spark, centers, output)
+    output = _replayed_changes(spark, data_dir, changes.learn_centers)
+    return changes.learnt_centers(spark, inputs.stored_centers(spark, data_dir), output)
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +46,9 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.latest_metrics(spark, output)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vector_changes")
+def _replayed_changes(spark: SparkSession, data_dir: str, job: Callable) -> str:
+    log = read_table(spark, data_dir, "vector_changes")
+    return _replayed(log, "logged_at", job, inputs.stored_centers(spark, data_dir))
 
 
 def _replayed(table: DataFrame, time: str, job: Callable, *arguments) -> str:

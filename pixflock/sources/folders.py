@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from pixflock.storage import folder_path
+from pixflock.bounded import small_table
+from pixflock.storage import locate_folder
+from pixflock.tasks import Columns, map_rows
 
+log = logging.getLogger(__name__)
 
-def read_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """All files at any depth below ``folder``, which must exist; as a stream if ``files_per_batch`` is given.
+# The names that Spark's file sources take for bookkeeping, at any depth.
+_HIDDEN = re.compile(r"(\A|/)(\.|_[^=/]*(/|\Z))|\._COPYING_(/|\Z)")
 
-    Like every Spark file source, this passes over empty files and names that start with ``_`` or ``.``.
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files at any depth below ``folder``, which must exist.
+
+    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, although cameras
+    write names like ``_DSC0001.JPG``. The executors fetch those through Arrow's file systems.
     """
-    root = folder_path(spark, folder).rstrip("/")
-    reader = spark.read if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    origin, root = locate_folder(spark, folder)
+    files = _binary_files(spark.read, folder, root)
+    try:
+        system, start = fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + quote(root))
+    except (OSError, ValueError) as error:
+        log.warning("Empty files and names starting with _ or . in %s are not read: %s", folder, error)
+        return files
+    return files.unionByName(_passed_over(spark, system, start))
+
+
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that appear below ``folder``, except empty ones and names that start with ``_`` or ``.``."""
+    _, root = locate_folder(spark, folder)
+    return _binary_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, root)
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str, root: str) -> DataFrame:
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -24,6 +52,32 @@ def read_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
         .load(re.sub(r"([\\*?\[\]{}])", r"\\\1", folder))
     )
     absolute = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
-    return files.select(
-        F.substr(absolute, F.lit(len(root) + 2)).alias("path"), F.col("modificationTime").alias("modified_at"), "content"
-    )
+    relative = F.substr(absolute, F.lit(len(root) + 2))
+    return files.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+
+
+def _passed_over(spark: SparkSession, system: fs.FileSystem, root: str) -> DataFrame:
+    """The empty and hidden files. Each folder in the root is listed by a task, and reading is spread again."""
+
+    def entries(row: dict) -> Iterator[Columns]:
+        if not row["folder"]:
+            yield row
+            return
+        below_root = row["path"] != root
+        wanted = [
+            entry
+            for entry in system.get_file_info(fs.FileSelector(row["path"], recursive=below_root))
+            if (not entry.size or _HIDDEN.search(entry.path[len(root) :]) if entry.is_file else not below_root)
+        ]
+        yield {"path": [entry.path for entry in wanted], "folder": [not entry.is_file for entry in wanted]}
+
+    def read(row: dict) -> Iterator[Columns]:
+        with system.open_input_stream(row["path"], compression=None) as file:
+            modified = system.get_file_info(row["path"]).mtime
+            yield {"path": row["path"][len(root) + 1 :], "modified_at": [modified], "content": file.read()}
+
+    schema = "path string, folder boolean"
+    listed = small_table(spark, [(root, True)], schema)
+    for _ in range(2):
+        listed = map_rows(listed, entries, schema).repartition(spark.sparkContext.defaultParallelism, "path")
+    return map_rows(listed, read, "path string, modified_at timestamp, content binary")

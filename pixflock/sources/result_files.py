@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixflock.functions.text import csv_header, csv_records, finite_number, sweep_points, whole_number
-from pixflock.operators.browse import RUN, is_run
+from pixflock.names import RUN, is_run
 from pixflock.sources.folders import read_folder
 
 log = logging.getLogger(__name__)
@@ -110,8 +110,8 @@ def read_metrics(files: DataFrame) -> DataFrame:
     def entry(name: Column, at: Column) -> Column:
         first_of_name = F.array_position("header", name) == at + 1
         numeric = F.forall("records", lambda fields: (fields[at] == "") | finite_number(fields[at]).isNotNull())
-        value = finite_number(F.get(F.get("records", 0), at))
-        return F.when((F.size("records") > 0) & first_of_name & ~name.isin(*NOT_METRICS) & numeric, F.struct(name, value))
+        is_metric = (F.size("records") > 0) & first_of_name & ~name.isin(*NOT_METRICS) & numeric
+        return F.when(is_metric, F.struct(name, finite_number(F.get(F.get("records", 0), at))))
 
     scored = _once(parsed, scores=F.map_from_entries(F.array_compact(F.transform("header", entry))))
     return scored.where(F.size("scores") > 0).select("path", "modified_at", *RUN, "scores")

@@ -19,14 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixflock.bounded import collect_bounded, small_table
-from pixflock.operators.browse import RUN, is_run
+from pixflock.names import RUN, Run, is_run
 from pixflock.sources.result_files import sweep_curve
 from pixflock.storage import read_or_empty, replacing
 
 log = logging.getLogger(__name__)
 
-Run = tuple[str, str]
-
 ASSIGNMENT_FIELDS = "image_id bigint, x double, y double, z double, label string, cluster int, image_path string"
 METRIC_FIELDS = (
     "ami double, ari double, silhouette double, homogeneity double, completeness double, v_measure double, "
@@ -76,7 +74,8 @@ class ResultStore:
 
     def record(self, runs: Sequence[Run], attempt: int, finished: bool) -> None:
         """Note in the ledger that ``runs`` are finished, or that they are being rewritten."""
-        entries = small_table(self.spark, [(*run, attempt, finished) for run in runs], f"{_RUN_FIELDS}, {_LEDGER_FIELDS}")
+        rows = [(*run, attempt, finished) for run in runs]
+        entries = small_table(self.spark, rows, f"{_RUN_FIELDS}, {_LEDGER_FIELDS}")
         replacing(self._conform(entries, _LEDGER_FIELDS), RUN).json(f"{self.folder}/ledger")
 
     def assignments(self, feature: str | None = None, model: str | None = None) -> DataFrame:

@@ -84,12 +84,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def folder_path(spark: SparkSession, folder: str) -> str:
-    """The absolute path of an existing folder, without scheme or host."""
+def locate_folder(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The ``scheme://host`` and the absolute path of a folder, which must exist."""
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         raise FileNotFoundError(f"No such folder: {folder}")
-    return system.makeQualified(location).toUri().getPath()
+    address = system.makeQualified(location).toUri()
+    return f"{address.getScheme()}://{address.getAuthority() or ''}", address.getPath().rstrip("/")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -114,7 +114,8 @@ def _brings_vector(centers: Centers) -> Column:
 
 
 def _days(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "day date, n bigint, mean_d2 double, n_labelled bigint, homogeneity double, completeness double, v_measure double"
+    scores = "homogeneity double, completeness double, v_measure double"
+    schema = f"day date, n bigint, mean_d2 double, n_labelled bigint, {scores}"
     return KeyedTable(spark, f"{output}/daily_scores", schema, key=["day"], version=["n"])
 
 

@@ -46,5 +46,6 @@ def class_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "label string, n_images bigint, n_unreadable bigint, n_pixels bigint, last_modified timestamp, batch bigint"
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    schema = f"label string, {counts}, last_modified timestamp, batch bigint"
     return KeyedTable(spark, f"{output}/class_totals", schema, key=["label"], version=["batch"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pixflock.operators.browse import RUN
+from pixflock.names import RUN
 from pixflock.sources.keyed_table import KeyedTable
 from pixflock.sources.result_files import read_metrics
 from pixflock.streaming.batches import for_each_batch
@@ -16,7 +16,8 @@ BOARD_SCORES = ("ari", "ami", "silhouette", "v_measure")
 
 def track_metrics(files: DataFrame, output: str) -> DataStreamWriter:
     """Count each run's sound metric files, and keep the scores of the one modified last."""
-    newest = F.max(F.struct("modified_at", "path", *(F.try_element_at("scores", F.lit(name)).alias(name) for name in BOARD_SCORES)))
+    scores = [F.try_element_at("scores", F.lit(name)).alias(name) for name in BOARD_SCORES]
+    newest = F.max(F.struct("modified_at", "path", *scores))
     runs = read_metrics(files).groupBy(*RUN).agg(F.count("*").alias("n_files"), newest.alias("newest"))
 
     def process(changed: DataFrame, _: int) -> None:

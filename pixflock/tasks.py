@@ -38,8 +38,8 @@ def map_batches(
     return frame.mapInArrow(run, struct)
 
 
-def map_packed(frame: DataFrame, transform: Callable[[dict], Iterable[Columns]], schema: str) -> DataFrame:
-    """Run ``transform`` on each row of a table whose rows each pack many vectors."""
+def map_rows(frame: DataFrame, transform: Callable[[dict], Iterable[Columns]], schema: str) -> DataFrame:
+    """Run ``transform`` on each row of a table whose rows are large units of work, such as packed blocks."""
     return map_batches(frame, lambda batches: (out for row in rows_of(batches) for out in transform(row)), schema)
 
 
@@ -94,11 +94,22 @@ def map_cogroups(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, struct)
 
 
+def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.column_names, batch.columns))
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def split_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[object, pa.RecordBatch]]:
     """Cut each batch into parts that have one value of ``column``."""
     for batch in batches:

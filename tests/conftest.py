@@ -37,13 +37,20 @@ def built(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty(spark, tmp_path_factory):
+def empty(request, spark, tmp_path_factory):
     """Stored models, and no rows in any other table."""
-    return Folder(spark, write_empty_tables(tmp_path_factory.mktemp("empty")))
+    return made_ready(Folder(spark, write_empty_tables(tmp_path_factory.mktemp("empty"))), request)
 
 
 @pytest.fixture(scope="session")
 def folder(request, spark):
     if request.param == "built":
-        return request.getfixturevalue("built")
-    return Folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+        return made_ready(request.getfixturevalue("built"), request)
+    return made_ready(Folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param)), request)
+
+
+def made_ready(tables, request):
+    """Run all queries at once if most of them are going to be tested."""
+    if sum(request.fixturename in test.fixturenames for test in request.session.items) > 80:
+        tables.run_all()
+    return tables

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow.parquet as pq
 
+from pixflock import queries
 from pixflock.bounded import small_table
 
 
@@ -17,9 +19,19 @@ class Folder:
 
     def __init__(self, spark, path):
         self.spark, self.path = spark, str(path)
+        self._results = {}
+
+    def run_all(self):
+        """Run every query ahead of the tests. Small jobs mostly wait, so side by side is much quicker."""
+        with ThreadPoolExecutor(4) as pool:
+            self._results = {query: pool.submit(self._compute, query) for query in queries.by_name().values()}
 
     def run(self, query):
-        return rows_of(query(self.spark, self.path))
+        table = self._results[query].result() if query in self._results else self._compute(query)
+        return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+    def _compute(self, query):
+        return query(self.spark, self.path).toArrow()
 
     def table(self, name):
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.path}/{name}.parquet").to_pylist()]
@@ -30,7 +42,9 @@ class Folder:
         ids = sorted(rows)
         matrix = np.array([getattr(rows[one], column) for one in ids], dtype=np.float64)
         labels = [rows[one].label for one in ids]
-        return SimpleNamespace(rows=[rows[one] for one in ids], ids=ids, matrix=matrix, labels=labels, k=class_count(labels))
+        return SimpleNamespace(
+            rows=[rows[one] for one in ids], ids=ids, matrix=matrix, labels=labels, k=class_count(labels)
+        )
 
     @cached_property
     def vectors(self):
@@ -134,7 +148,8 @@ def blobs(sizes, width, spread=0.1, seed=0):
     """Points around well separated centres, and the number of each one's centre."""
     rng = np.random.default_rng(seed)
     truth = rng.permutation(np.repeat(range(len(sizes)), sizes))
-    return 5 * rng.standard_normal((len(sizes), width))[truth] + spread * rng.standard_normal((len(truth), width)), truth
+    centres = 5 * rng.standard_normal((len(sizes), width))
+    return centres[truth] + spread * rng.standard_normal((len(truth), width)), truth
 
 
 def files_in(folder):

@@ -24,7 +24,9 @@ def write_odd_tables(spark, folder):
         "photos": _photos(rng),
         "keypoints": _keypoints(rng),
         "descriptors": _vectors(rng, 384),
-        "vectors": [(key, label, ["train", "train", "test", None, "Train"][key % 5], v) for key, label, v in _vectors(rng, 32)],
+        "vectors": [
+            (key, label, ["train", "train", "test", None, "Train"][key % 5], v) for key, label, v in _vectors(rng, 32)
+        ],
         "embeddings": [(key, vector, label and len(label)) for key, label, vector in _vectors(rng, 64) if label != ""],
         "vector_changes": _changes(rng),
         "assignments": _assignments(rng, [path for path, _, _ in files]),
@@ -49,7 +51,8 @@ def _picture(rng, kind, height=None, width=None):
     """Noisy stripes whose brightness, colour and spacing go by ``kind``."""
     rows, columns = np.mgrid[: height or rng.integers(12, 40), : width or rng.integers(12, 40)]
     stripes = 50 * np.sin((columns if kind % 2 else rows) / (1 + kind))[..., None]
-    return (40 + 35 * kind + np.roll([30, 0, -30], kind) + stripes + rng.normal(0, 9, (*rows.shape, 3))).clip(0, 255).astype(np.uint8)
+    color = 40 + 35 * kind + np.roll([30, 0, -30], kind)
+    return (color + stripes + rng.normal(0, 9, (*rows.shape, 3))).clip(0, 255).astype(np.uint8)
 
 
 def _image_files(spark, rng):
@@ -90,7 +93,10 @@ def _photos(rng):
     pictures += [np.full((9, 5, 3), 128, np.uint8), _picture(rng, 1, 7, 1), _picture(rng, 2, 1, 1)]
     pictures += [_picture(rng, 3, 128, 128), _picture(rng, 4, 301, 250), _picture(rng, 0, 2, 300)]
     labels = [*LABELS, None, ""]
-    rows = [(3 * at - 9, f"p/{at}" if at % 4 else None, labels[at % 7], *one.shape, one.tobytes()) for at, one in enumerate(pictures)]
+    rows = [
+        (3 * at - 9, f"p/{at}" if at % 4 else None, labels[at % 7], *one.shape, one.tobytes())
+        for at, one in enumerate(pictures)
+    ]
     unsound = [
         (2, 2, 1, bytes(4)),
         (2, 2, 4, bytes(16)),
@@ -149,7 +155,9 @@ def _changes(rng):
 
 
 def _assignments(rng, paths):
-    paths = [*paths[:9], None, "", ".", "./pear//dot.png/", "x/../pear/dot.png", "/pear/dot.png", "//a/../..", "../../a/.."]
+    paths = [
+        *paths[:9], None, "", ".", "./pear//dot.png/", "x/../pear/dot.png", "/pear/dot.png", "//a/../..", "../../a/.."
+    ]
     paths += ["PEAR/DOT.PNG", "pear\\dot.png", ' a,"b"\\\n\r\nc\r ', "a/..", "..a/...", "\\"]
     labels = [*LABELS, None, ""]
     clusterings = {
@@ -166,7 +174,9 @@ def _assignments(rng, paths):
         for at in range(1, 12 if run == ("sift", "kmeans") else 110):
             place = [None, 1e-300, -0.0] if at % 10 == 0 else rng.standard_normal(3).tolist()
             rows.append((at, *run, *place, labels[at % 7], cluster(at), paths[at % len(paths)]))
-    rows += [(1, "one", "row", 0.0, math.inf, math.nan, "pear", 0, None), (2, "no", "label", 0.0, 0.0, 0.0, None, 0, None)]
+    rows += [
+        (1, "one", "row", 0.0, math.inf, math.nan, "pear", 0, None), (2, "no", "label", 0.0, 0.0, 0.0, None, 0, None)
+    ]
     return rows + rows[::9] + [(999, "no", "members", 0.0, 0.0, 0.0, "pear", 0, None)]
 
 
@@ -194,11 +204,15 @@ def _result_files():
         "save_clustering__hog__kmeans.csv": header + many,
         "d/notes.txt": "nothing here",
         "a/save_metric__hog__kmeans.csv": scores + "0.5,0.25,-1e-2,0.5,HOG,kmeans,hog,kmeans,\n",
-        "b/save_metric__HOG__kmeans.csv": "Unnamed: 0,ari,ari,inertia,ami,model,\r\n1\r\n0,0.75,x,12,0.1,3,4\r\n1,0.5,1,,nan,3,4\r\n",
+        "b/save_metric__HOG__kmeans.csv": (
+            "Unnamed: 0,ari,ari,inertia,ami,model,\r\n1\r\n0,0.75,x,12,0.1,3,4\r\n1,0.5,1,,nan,3,4\r\n"
+        ),
         "c/save_metric__hog__kmeans.csv": scores,
         "a/save_metric__sift__kmeans.csv": scores + "0.5,,0.125,0.5,SIFT,kmeans,sift,kmeans,0.9",
         "b/save_metric__sift__kmeans.csv": "remark\nfine\n",
-        "a/sweep_silhouette__hog__kmeans.json": '{\n  "10": 0.5,\n  "5": 0.5,\r\n\t"25": null, "10": 2.5E-1, "\\u0037": -1\n}\n',
+        "a/sweep_silhouette__hog__kmeans.json": (
+            '{\n  "10": 0.5,\n  "5": 0.5,\r\n\t"25": null, "10": 2.5E-1, "\\u0037": -1\n}\n'
+        ),
         "b/sweep_silhouette__hog__kmeans.json": '{"5":0.1,"10":0.3,"999999999":0.3}',
     }
     broken = ["", "{}", "[1]", '{"5": 0.1', '{"5": 0.1,}', '{"5": 0.1} x', '{"05": 0.1}', '{"5": "0.1"}', '{"5": NaN}']
@@ -224,5 +238,7 @@ def _models(rng):
     return {
         "stored_centers": [(40 - 7 * at, one, rng.uniform(0.01, 0.02, 32), 1.0 + at) for at, one in enumerate(centers)],
         "visual_words": [(5 - 3 * at, word) for at, word in enumerate(words)],
-        "net_weights": [(name, shape, rng.normal(0, 0.05, math.prod(shape)).tolist()) for name, shape in shapes.items()],
+        "net_weights": [
+            (name, shape, rng.normal(0, 0.05, math.prod(shape)).tolist()) for name, shape in shapes.items()
+        ],
     }

@@ -17,7 +17,9 @@ def ids_of(rows):
     return sorted(row.id for row in rows.collect())
 
 
-@pytest.mark.parametrize(("page", "size", "ids"), [(-3, 9, range(9)), (1, 6, range(6, 12)), (99, 9, [18, 19]), (1, 15, range(15, 20))])
+@pytest.mark.parametrize(
+    ("page", "size", "ids"), [(-3, 9, range(9)), (1, 6, range(6, 12)), (99, 9, [18, 19]), (1, 15, range(15, 20))]
+)
 def test_a_page_out_of_range_gives_the_nearest(members, page, size, ids):
     assert ids_of(browse.cluster_page(members, "id", page, size)) == [*ids, 20, 21]
 

@@ -43,7 +43,8 @@ def test_a_tie_goes_to_the_lowest_id(spark):
 
 
 def test_restarts_are_null_once_the_rows_run_out(spark):
-    rows = update_centroids(point_table(spark, [0, 1]), Centers.numbered([[0], [50], [60], [70]])).orderBy("center_id").collect()
+    moved = update_centroids(point_table(spark, [0, 1]), Centers.numbered([[0], [50], [60], [70]]))
+    rows = moved.orderBy("center_id").collect()
     assert [row.restart_id is None for row in rows] == [True, False, False, True]
 
 

@@ -10,7 +10,9 @@ from tests.helpers import assert_same_rows, plan_of
 def hot(spark):
     """Half of the rows share one key. Partitions are not merged, so that small data shows the spreading."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield spark.range(4000).select(F.xxhash64("id").alias("id"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 301).alias("key"))
+    yield spark.range(4000).select(
+        F.xxhash64("id").alias("id"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 301).alias("key")
+    )
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -32,12 +34,14 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, hot, how):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_positions_equal_a_window_but_spread_the_hot_group(hot, keys):
     group = Window.partitionBy(*keys)
-    expected = hot.select("id", F.row_number().over(group.orderBy("id")) - 1, F.count("*").over(group), F.min("id").over(group))
+    expected = hot.select("id", F.row_number().over(group.orderBy("id")) - 1, F.count("*").over(group))
     numbered = with_position(hot, keys, "id")
-    assert_same_rows(numbered.select("id", "position", "group_size", "group_first").collect(), expected.collect())
+    assert_same_rows(numbered.select("id", "position", "group_size").collect(), expected.collect())
     assert largest_share(numbered) < 0.2
 
 
 def test_a_null_version_is_the_oldest(spark):
-    rows = spark.createDataFrame([(1, None, "old"), (1, -5, None), (2, None, "only")], "key int, version int, value string")
+    rows = spark.createDataFrame(
+        [(1, None, "old"), (1, -5, None), (2, None, "only")], "key int, version int, value string"
+    )
     assert_same_rows(latest_per_key(rows, ["key"], ["version"]).collect(), [(1, -5, None), (2, None, "only")])

@@ -28,7 +28,9 @@ def test_cuts_go_by_cost_and_not_by_the_order_of_discovery(spark):
 
 def test_hierarchy_is_exact_across_many_tiles(spark):
     spaces = {"copies": with_many_copies(), "ties": np.arange(128.0)[:, None]}
-    tree = ward_tree(point_table(spark, spaces["copies"], "copies").union(point_table(spark, spaces["ties"], "ties")), tile_rows=80)
+    tree = ward_tree(
+        point_table(spark, spaces["copies"], "copies").union(point_table(spark, spaces["ties"], "ties")), tile_rows=80
+    )
     for space, matrix in spaces.items():
         own, merges = tree.where(tree.space == space), plain.ward(matrix)
         assert_same_rows(merges_of(own), merges)
@@ -38,4 +40,6 @@ def test_hierarchy_is_exact_across_many_tiles(spark):
 
 def test_approximate_hierarchy_stays_close_across_many_tiles(spark):
     matrix, _ = blobs([500, 400, 300, 200, 100], 8, spread=2)
-    laws.assert_near_ward(matrix, cuts_of(ward_tree(point_table(spark, matrix), exact=False, tile_rows=160), [2, 5, 20]))
+    laws.assert_near_ward(
+        matrix, cuts_of(ward_tree(point_table(spark, matrix), exact=False, tile_rows=160), [2, 5, 20])
+    )

@@ -10,7 +10,8 @@ PNG_START = b"\x89PNG\r\n\x1a\n"
 
 def exif(orientation, order="<"):
     """A TIFF block with an unrelated tag and the orientation."""
-    entries = struct.pack(order + "HHIHH", 0x0100, 3, 1, 7, 0) + struct.pack(order + "HHIHH", 0x0112, 3, 1, orientation, 0)
+    tags = {0x0100: 7, 0x0112: orientation}
+    entries = b"".join(struct.pack(order + "HHIHH", tag, 3, 1, value, 0) for tag, value in tags.items())
     return (b"II" if order == "<" else b"MM") + struct.pack(order + "HIH", 42, 8, 2) + entries + bytes(4)
 
 
@@ -40,7 +41,9 @@ def recode(spark, picture, kind):
     """The picture as a file of another format, written by the JDK."""
     java = spark._jvm
     written = java.java.io.ByteArrayOutputStream()
-    java.javax.imageio.ImageIO.write(java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(png(picture))), kind, written)
+    java.javax.imageio.ImageIO.write(
+        java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(png(picture))), kind, written
+    )
     return bytes(written.toByteArray())
 
 
@@ -78,7 +81,7 @@ def stored_size(content):
 
 def turned(picture, orientation):
     """The eight EXIF orientations as a mirroring followed by quarter turns against the clock."""
-    mirrored, turns = {1: (0, 0), 2: (1, 0), 3: (0, 2), 4: (1, 2), 5: (1, 1), 6: (0, 3), 7: (1, 3), 8: (0, 1)}[orientation]
+    mirrored, turns = orientation in (2, 4, 5, 7), [0, 0, 2, 2, 1, 3, 3, 1][orientation - 1]
     return np.rot90(np.fliplr(picture) if mirrored else picture, turns)
 
 

@@ -59,7 +59,9 @@ def cnn_tensor(picture):
 
 def vit_tensor(picture, a=-0.5):
     def cubic(x):
-        return np.select([x <= 1, x < 2], [(a + 2) * x**3 - (a + 3) * x**2 + 1, a * x**3 - 5 * a * x**2 + 8 * a * x - 4 * a])
+        return np.select(
+            [x <= 1, x < 2], [(a + 2) * x**3 - (a + 3) * x**2 + 1, a * x**3 - 5 * a * x**2 + 8 * a * x - 4 * a]
+        )
 
     return tensor(picture, 224, cubic)
 
@@ -69,7 +71,9 @@ def cnn_embedding(picture, weights):
     for kernels, bias, stride in ((weights["conv1"], weights["bias1"], 8), (weights["conv2"], weights["bias2"], 2)):
         side = (values.shape[1] - kernels.shape[2]) // stride + 1
         taps = itertools.product(range(kernels.shape[2]), repeat=2)
-        total = sum(np.tensordot(kernels[:, :, r, c], values[:, r::stride, c::stride][:, :side, :side], 1) for r, c in taps)
+        total = sum(
+            np.tensordot(kernels[:, :, r, c], values[:, r::stride, c::stride][:, :side, :side], 1) for r, c in taps
+        )
         values = np.maximum(0, total + bias[:, None, None])
     return values.mean(axis=(1, 2))
 

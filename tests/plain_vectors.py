@@ -41,7 +41,9 @@ def lloyd(matrix, centers):
         clusters, before = nearest(matrix, centers)[0], clusters
         if np.array_equal(clusters, before):
             break
-        centers = np.array([matrix[clusters == c].mean(axis=0) if c in clusters else old for c, old in enumerate(centers)])
+        centers = np.array(
+            [matrix[clusters == c].mean(axis=0) if c in clusters else old for c, old in enumerate(centers)]
+        )
     return centers
 
 
@@ -125,7 +127,9 @@ def spectral_coordinates(weights):
 
 
 def mean_leak(weights, clusters):
-    return np.mean([1 - weights[clusters == c][:, clusters == c].sum() / weights[clusters == c].sum() for c in set(clusters)])
+    return np.mean(
+        [1 - weights[clusters == c][:, clusters == c].sum() / weights[clusters == c].sum() for c in set(clusters)]
+    )
 
 
 def components(linked):

@@ -20,7 +20,9 @@ QUICK = GridOptions(models=["kmeans", "gmm_diag"], sweep_counts=[2, 3], layout=F
 
 @pytest.fixture
 def prepared(spark):
-    points = point_table(spark, MATRIX, "hog").withColumn("label", F.get(F.lit(list(map(str, TRUTH))), F.col("id").cast("int")))
+    points = point_table(spark, MATRIX, "hog").withColumn(
+        "label", F.get(F.lit(list(map(str, TRUTH))), F.col("id").cast("int"))
+    )
     return Prepared(points, {"hog": 0.5})
 
 
@@ -68,7 +70,7 @@ def test_finished_runs_survive_a_failure_and_a_restart_does_the_rest(prepared, s
     run_grid(prepared, store, replace(QUICK, resume=True))
     assert store.finished_runs() == {("hog", "kmeans"): 1, ("hog", "gmm_diag"): 2}
     assert first.items() <= files_in(store.folder).items()
-    assert {(row.ari, row.explained_variance_sum, row.descriptor) for row in store.metrics().collect()} == {(1, 0.5, "HOG")}
+    assert store.metrics().select("ari", "explained_variance_sum", "descriptor").collect() == [(1, 0.5, "HOG")] * 2
     assert (store.scored_assignments().count(), store.sweeps().count()) == (120, 4)
 
     complete = files_in(store.folder)
@@ -97,11 +99,19 @@ def test_unknown_names_and_missing_folders_fail_before_any_work(spark, tmp_path)
 
 
 def test_the_command_line_clusters_a_folder_of_two_images(spark, tmp_path, store):
-    files = {"dark/a.png": png(np.full((4, 4), 10)), "light/b.png": png(np.full((4, 4), 240)), "light/notes.txt": b"hello"}
-    main(["cluster", "-d", str(write_files(tmp_path / "data", files)), "-o", store.folder, "--features", "gray_histogram"])
+    files = {
+        "dark/a.png": png(np.full((4, 4), 10)), "light/b.png": png(np.full((4, 4), 240)), "light/notes.txt": b"hello"
+    }
+    data = write_files(tmp_path / "data", files)
+    command = ["cluster", "-d", str(data), "-o", store.folder, "--features", "gray_histogram"]
+    main(command)
+    written = files_in(store.folder)
+    main([*command, "--resume"])
+    assert files_in(store.folder) == written
     assert dict(store.metrics().select("model", "ari").collect()) == dict.fromkeys(models.GRID_MODELS, 1)
     assert store.assignments().dropna().count() == 8
-    assert sorted(spark.read.parquet(f"{store.folder}/class_counts").collect()) == [("dark", 1, 1, 1), ("light", 2, 2, 1)]
+    counts = spark.read.parquet(f"{store.folder}/class_counts")
+    assert sorted(counts.collect()) == [("dark", 1, 1, 1), ("light", 2, 2, 1)]
     assert spark.read.parquet(f"{store.folder}/rejected/skipped_files").first().path == "light/notes.txt"
 
 

@@ -113,7 +113,9 @@ def test_streaming_kmeans_sees_each_vector_once(folder):
 @pytest.mark.parametrize("full", [False, True])
 def test_mixture_has_converged_to_a_likely_fit(folder, full):
     data = folder.vectors
-    rows = in_order(folder.run(clustering.gmm_full_fit if full else clustering.gmm_diag_fit), "component", range(data.k))
+    rows = in_order(
+        folder.run(clustering.gmm_full_fit if full else clustering.gmm_diag_fit), "component", range(data.k)
+    )
     spreads = [np.reshape(row.covariance, (32, 32)) if full else np.diag(row.variances) for row in rows]
     assert all((spread == spread.T).all() and np.linalg.eigvalsh(spread).min() >= 0.999e-6 for spread in spreads)
     assert column(rows, "weight").sum() == pytest.approx(1)
@@ -189,4 +191,6 @@ def test_approximate_ward_cuts_are_nested_and_tight(folder):
     data = folder.vectors
     cuts = grouped(folder.run(clustering.approx_ward_cuts), "k")
     assert sorted(cuts) == [5, 10, 15, 20, 25]
-    laws.assert_near_ward(data.matrix, {k: column(in_order(rows, "image_id", data.ids), "cluster") for k, rows in cuts.items()})
+    laws.assert_near_ward(
+        data.matrix, {k: column(in_order(rows, "image_id", data.ids), "cluster") for k, rows in cuts.items()}
+    )

@@ -36,17 +36,19 @@ def test_loaded_images_are_upright_and_exact(folder):
 
 def test_every_other_file_is_reported(folder):
     rows = folder.run(dataset.skipped_files)
-    expected = [
-        (file.path, file.label, "misplaced" if not file.label else "unreadable" if file.content else "empty", len(file.content))
-        for file in listed_files(folder)
-        if not file.loads
-    ]
+    expected = []
+    for file in listed_files(folder):
+        reason = "misplaced" if not file.label else "unreadable" if file.content else "empty"
+        expected += [] if file.loads else [(file.path, file.label, reason, len(file.content))]
     assert_same_rows([(row.path, row.label, row.reason, row.size_bytes) for row in rows], expected)
     assert all(row.detail for row in rows)
 
 
 def test_class_counts(folder):
-    expected = [(label, at, len(files), sum(file.loads for file in files)) for at, (label, files) in enumerate(classes(folder), 1)]
+    expected = [
+        (label, at, len(files), sum(file.loads for file in files))
+        for at, (label, files) in enumerate(classes(folder), 1)
+    ]
     assert_same_rows(folder.run(dataset.class_counts), expected)
 
 

@@ -21,7 +21,9 @@ def texture_at_offsets(picture):
 
 def keypoints(folder):
     """The photo and the descriptor of each usable keypoint."""
-    rows = {(row.photo_id, row.kp): row.descriptor for row in folder.table("keypoints") if is_usable(row.descriptor, 128)}
+    rows = {
+        (row.photo_id, row.kp): row.descriptor for row in folder.table("keypoints") if is_usable(row.descriptor, 128)
+    }
     return np.array([photo_id for photo_id, _ in rows]), np.array(list(rows.values()))
 
 
@@ -50,7 +52,9 @@ def test_descriptor_of_each_photo(folder, query, describe, tolerance):
 
 def test_cooccurrence_cells(folder):
     expected = [
-        (photo_id, *pair, p) for photo_id, photo in folder.photos.items() for pair, p in plain.glcm(plain.gray(photo.picture)).items()
+        (photo_id, *pair, p)
+        for photo_id, photo in folder.photos.items()
+        for pair, p in plain.glcm(plain.gray(photo.picture)).items()
     ]
     assert_same_rows(folder.run(descriptors.glcm_matrix), expected)
 

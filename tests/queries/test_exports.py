@@ -47,7 +47,9 @@ def clustering_files(folder):
             cluster = int(fields["cluster"]) if re.fullmatch(r"[+-]?\d+", fields.get("cluster", "")) else 2**31
             if len(values) == len(file.header) and None not in (x, y, z) and -(2**31) <= cluster < 2**31:
                 label, image_path = fields.get("label") or None, fields.get("image_path") or None
-                file.kept.append(SimpleNamespace(record_no=record_no, values=(x, y, z, label, cluster, image_path), cluster=cluster))
+                file.kept.append(
+                    SimpleNamespace(record_no=record_no, values=(x, y, z, label, cluster, image_path), cluster=cluster)
+                )
         yield file
 
 
@@ -86,7 +88,9 @@ def tidy(path):
 
 
 def test_records_are_typed_and_numbered(folder):
-    expected = [(file.path, one.record_no, *file.run, *one.values) for file in clustering_files(folder) for one in file.kept]
+    expected = [
+        (file.path, one.record_no, *file.run, *one.values) for file in clustering_files(folder) for one in file.kept
+    ]
     assert_same_rows(folder.run(exports.load_run_results), expected, 0)
 
 
@@ -105,9 +109,15 @@ def test_validation(folder):
     expected = []
     for file in clustering_files(folder):
         missing = [name for name in ("cluster", "x", "y", "z") if name not in file.header]
-        faults = {"missing_columns": missing, "no_records": not file.records, "bad_records": len(file.kept) < len(file.records)}
+        faults = {
+            "missing_columns": missing,
+            "no_records": not file.records,
+            "bad_records": len(file.kept) < len(file.records),
+        }
         status = next((name for name, applies in faults.items() if applies), "ok")
-        expected.append((file.path, *file.run, status, missing, "Unnamed: 0" in file.header, len(file.records), len(file.kept)))
+        expected.append(
+            (file.path, *file.run, status, missing, "Unnamed: 0" in file.header, len(file.records), len(file.kept))
+        )
     assert_same_rows(folder.run(exports.validate_run_results), expected)
 
 
@@ -125,7 +135,9 @@ def test_gallery_pages(folder):
 
 def test_image_lookup(folder):
     sizes = {file.path: len(file.content) for file in folder.table("image_files")}
-    members = {(row.feature, row.model, row.image_id, row.cluster, tidy(row.image_path)) for row in folder.table("assignments")}
+    members = {
+        (row.feature, row.model, row.image_id, row.cluster, tidy(row.image_path)) for row in folder.table("assignments")
+    }
     expected = [(*member, member[-1] in sizes, sizes.get(member[-1])) for member in members]
     assert_same_rows(folder.run(browsing.attach_images), expected)
 
@@ -139,16 +151,23 @@ def test_newest_sound_export_is_published(folder):
 
 
 def test_metric_profiles(folder):
-    expected = [(file.path, name, *file.run, value) for file in metric_files(folder) for name, value in file.scores.items()]
+    expected = [
+        (file.path, name, *file.run, value) for file in metric_files(folder) for name, value in file.scores.items()
+    ]
     assert_same_rows(folder.run(exports.metric_profiles), expected, 0)
 
 
 def test_leaderboard(folder):
     by_run, expected = grouped(metric_files(folder), "run"), []
     for name in SCORES:
-        values = {run: [file.scores[name] for file in files if file.scores.get(name) is not None] for run, files in by_run.items()}
+        values = {
+            run: [file.scores[name] for file in files if file.scores.get(name) is not None]
+            for run, files in by_run.items()
+        }
         ranked = sorted((-round(mean(own), 9), run, own) for run, own in values.items() if own)
-        expected += [(name, *run, len(own), mean(own), min(own), max(own), at) for at, (_, run, own) in enumerate(ranked, 1)]
+        expected += [
+            (name, *run, len(own), mean(own), min(own), max(own), at) for at, (_, run, own) in enumerate(ranked, 1)
+        ]
     assert_same_rows(folder.run(exports.run_leaderboard), expected)
 
 
@@ -162,7 +181,11 @@ def test_streamed_board_of_newest_scores(folder):
 
 
 def test_sweep_curves(folder):
-    expected = [(file.path, k, *file.run, at, score) for file in sweep_files(folder) for at, (k, score) in enumerate(file.curve, 1)]
+    expected = [
+        (file.path, k, *file.run, at, score)
+        for file in sweep_files(folder)
+        for at, (k, score) in enumerate(file.curve, 1)
+    ]
     assert_same_rows(folder.run(exports.sweep_curves), expected, 0)
 
 

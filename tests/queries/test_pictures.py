@@ -26,7 +26,8 @@ def test_converted_bytes_are_exact(folder, query, name, convert):
     for row, picture in with_pictures(folder, query):
         expected = convert(picture)
         assert getattr(row, name) == expected.astype(np.uint8).tobytes()
-        for extra, value in {"height": len(picture), "width": picture.shape[1], "n_levels": len(np.unique(expected))}.items():
+        extras = {"height": len(picture), "width": picture.shape[1], "n_levels": len(np.unique(expected))}
+        for extra, value in extras.items():
             assert getattr(row, extra, value) == value
 
 
@@ -37,7 +38,9 @@ def test_scaling_loses_nothing(folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "tensor"), [(pictures.cnn_input_tensors, plain.cnn_tensor), (pictures.vit_input_tensors, plain.vit_tensor)]
+    ("query", "tensor"), [
+        (pictures.cnn_input_tensors, plain.cnn_tensor), (pictures.vit_input_tensors, plain.vit_tensor)
+    ]
 )
 def test_network_inputs(folder, query, tensor):
     by_photo = grouped(folder.run(query), "photo_id")

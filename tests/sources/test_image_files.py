@@ -3,7 +3,10 @@ import pytest
 
 from pixflock.plans.image_folder import load_image_folder
 from pixflock.sources import image_files
-from tests.helpers import plan_of, write_files
+from pixflock.sources.folders import stream_folder
+from pixflock.sources.tables import read_table
+from pixflock.streaming.images import class_totals, ingest_images
+from tests.helpers import assert_same_rows, plan_of, write_files
 from tests.picture_files import exif, jpeg, png, turned
 
 RAMP = np.dstack(np.broadcast_arrays(np.arange(24)[:, None] * 5, np.arange(40) * 3, 200)).astype(np.uint8)
@@ -11,16 +14,31 @@ RAMP = np.dstack(np.broadcast_arrays(np.arange(24)[:, None] * 5, np.arange(40) *
 
 def test_a_real_folder_loads_and_reports(spark, tmp_path):
     # The files, including the damaged ones, are made up for this test.
-    good = {"a/one.png": png(RAMP), "hot dog+%20/two [1].jpg": png(RAMP[:3]), "k=v/no extension": png(RAMP[..., 0])}
-    bad = {"a/broken.jpg": b"\xff\xd8\xff\xe0", "a/notes.txt": b"hello", "stray.png": png(RAMP), "a/deeper/x.png": png(RAMP)}
-    data = write_files(tmp_path / "my {data} *", good | bad)
+    names = ["a/one.png", "hot dog+%20/two [1].jpg", "k=v/no extension", "a/_DSC1.gz", "_b/c", "a/.d", "_e=f/g"]
+    bad = {
+        "a/broken.jpg": (b"\xff\xd8\xff\xe0", "unreadable"),
+        "a/notes.txt": (b"hello", "unreadable"),
+        "a/nothing.png": (b"", "empty"),
+        "stray.png": (png(RAMP), "misplaced"),
+        ".stray": (b"hello", "misplaced"),
+        "a/deeper/x.png": (png(RAMP), "misplaced"),
+    }
+    contents = dict.fromkeys(names, png(RAMP)) | {name: content for name, (content, _) in bad.items()}
+    data = write_files(tmp_path / "my {data} *%41", contents)
     (data / "no files").mkdir()
 
-    loaded = load_image_folder(spark, f"{data}/", str(tmp_path / "out")).collect()
-    assert {(row.path, row.label) for row in loaded} == {(path, path.split("/")[0]) for path in good}
+    loaded = load_image_folder(spark, f"{data}/", str(tmp_path / "out"))
+    assert_same_rows(loaded.select("path", "label").collect(), [(name, name.split("/")[0]) for name in names])
     skipped = spark.read.parquet(str(tmp_path / "out/rejected/skipped_files"))
-    assert dict(skipped.select("path", "reason").collect()) == dict(zip(bad, ["unreadable"] * 2 + ["misplaced"] * 2))
-    assert image_files.scan_images(image_files.dataset_files(spark, f"file://{data}")).count() == 5
+    assert_same_rows(skipped.select("path", "reason").collect(), [(name, why) for name, (_, why) in bad.items()])
+    assert image_files.scan_images(image_files.dataset_files(spark, f"file://{data}")).count() == len(names) + 3
+
+
+def test_a_real_folder_is_ingested_as_a_stream(spark, tmp_path):
+    data, output = write_files(tmp_path / "data", {f"a b/{at}": png(RAMP) for at in range(2)}), str(tmp_path / "out")
+    writer = ingest_images(stream_folder(spark, str(data), files_per_batch=1), output)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert class_totals(spark, output).select("label", "n_images").collect() == [("a b", 2)]
 
 
 def test_a_missing_folder_fails(spark, tmp_path):
@@ -29,7 +47,9 @@ def test_a_missing_folder_fails(spark, tmp_path):
 
 
 def test_jpeg_pictures_are_close_and_upright(spark, tmp_path):
-    data = write_files(tmp_path / "data", {f"a/{turn}": jpeg(spark, RAMP, exif(turn, "<>"[turn % 2])) for turn in range(1, 9)})
+    data = write_files(
+        tmp_path / "data", {f"a/{turn}": jpeg(spark, RAMP, exif(turn, "<>"[turn % 2])) for turn in range(1, 9)}
+    )
     oriented = image_files.orient_images(image_files.decode_images(image_files.dataset_files(spark, str(data))))
     rows = image_files.loaded_images(oriented).collect()
     assert sorted(row.orientation for row in rows) == list(range(1, 9))
@@ -38,7 +58,7 @@ def test_jpeg_pictures_are_close_and_upright(spark, tmp_path):
         assert np.abs(picture.astype(int) - turned(RAMP, row.orientation)).mean() < 2
 
 
-def test_each_file_is_decoded_once_and_never_shuffled(spark, tmp_path):
-    files = image_files.dataset_files(spark, str(write_files(tmp_path, {"a/one.png": png(RAMP)})))
+def test_each_file_is_decoded_once_and_never_shuffled(spark, built):
+    files = read_table(spark, built.path, "image_files")
     plan = plan_of(image_files.skipped_files(image_files.decode_images(files)))
     assert plan.count("pixflock_decode_picture") == 1 and "Exchange" not in plan

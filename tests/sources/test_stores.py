@@ -30,7 +30,9 @@ def test_writing_a_run_replaces_only_that_run(spark, store):
 
 
 def test_every_text_survives_the_csv_files(spark, store):
-    labels = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "\t", "é\U0001f35e"]
+    labels = [
+        None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "\t", "é\U0001f35e"
+    ]
     store.write_assignments(assignments(spark, "hog", labels))
     assert [row.label for row in store.assignments().orderBy("image_id").collect()] == labels
 

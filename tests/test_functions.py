@@ -57,7 +57,9 @@ def test_a_flat_picture_has_no_shapes_texture_or_keypoints():
 
 def test_texture_of_the_textbook_example():
     picture = colored(85 * np.array([[0, 0, 1, 1], [0, 0, 1, 1], [0, 2, 2, 2], [2, 2, 3, 3]]))
-    assert_close(descriptors.texture(picture, levels=4), [0.583333, 0.416667, 0.808333, 0.381881, 0.719533, 0.145833], 1e-6)
+    assert_close(
+        descriptors.texture(picture, levels=4), [0.583333, 0.416667, 0.808333, 0.381881, 0.719533, 0.145833], 1e-6
+    )
 
 
 def test_gradients_of_one_edge():
@@ -69,7 +71,10 @@ def spots(shift=0):
     rng, (rows, columns) = np.random.default_rng(3), np.mgrid[:128, :128]
     centres = rng.uniform(30, 98, (25, 2)) + shift
     heights, widths = rng.choice([-70, 70], 25), rng.uniform(2, 4, 25)
-    bumps = [h * np.exp(-((columns - x) ** 2 + (rows - y) ** 2) / (2 * w**2)) for (x, y), h, w in zip(centres, heights, widths)]
+    bumps = [
+        height * np.exp(-((columns - x) ** 2 + (rows - y) ** 2) / (2 * width**2))
+        for (x, y), height, width in zip(centres, heights, widths)
+    ]
     return (128 + sum(bumps)).clip(0, 255).astype(np.uint8), centres
 
 
@@ -116,7 +121,9 @@ def test_embedding_prefers_class_token_then_patches_then_raw_output():
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.integers(0, 10_000), st.sampled_from([2.0**-80, 1.0, 2.0**100]), st.sampled_from([0, 2**20]), st.integers(1, 6))
+@given(
+    st.integers(0, 10_000), st.sampled_from([2.0**-80, 1.0, 2.0**100]), st.sampled_from([0, 2**20]), st.integers(1, 6)
+)
 def test_nearest_search_is_exact_at_any_magnitude_and_with_ties(seed, scale, offset, count):
     rng = np.random.default_rng(seed)
     rows, others = ((rng.integers(-3, 4, (size, 3)) + offset) * scale for size in (30, 40))
@@ -148,6 +155,7 @@ def test_very_long_texts_parse_whole(spark):
 
 
 def test_every_short_path_is_tidied_as_by_posixpath(spark):
-    paths = ["/".join(steps) for length in range(1, 6) for steps in itertools.product(["", ".", "..", "a", "..b"], repeat=length)]
+    names = ["", ".", "..", "a", "..b"]
+    paths = ["/".join(steps) for length in range(1, 6) for steps in itertools.product(names, repeat=length)]
     for path, tidied in applied(spark, text.tidy_path, [None, *paths]).items():
         assert tidied == (posixpath.normpath(re.sub("/+", "/", path)) if path else None)

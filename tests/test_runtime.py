@@ -13,7 +13,9 @@ from pixflock.session import concurrent_jobs
 def session_on(master, configured=None):
     """Just enough of a session to choose a shared folder."""
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
 
 
