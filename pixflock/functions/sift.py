@@ -122,11 +122,9 @@ def _gradients(stack: np.ndarray, layer: np.ndarray, centre: np.ndarray, frame:
 
 def _directions(length: np.ndarray, direction: np.ndarray, bins: int = 36) -> tuple[np.ndarray, np.ndarray]:
     """(keypoint, angle) for every peak of a keypoint's direction histogram within 80% of its highest."""
-    weight = length * _DIRECTION_WEIGHTS
-    slot = np.rint(direction * bins / (2 * np.pi)).astype(np.int64) % bins + bins * np.arange(len(length))[:, None]
-    votes = np.bincount(slot.ravel(), weight.ravel(), bins * len(length)).reshape(-1, bins)
-    for _ in range(2):
-        votes = np.roll(votes, 1, axis=1) + 2 * votes + np.roll(votes, -1, axis=1)
+    votes = _DIRECTION_WEIGHTS @ _votes(length, direction, bins)
+    for _ in range(6):
+        votes = np.roll(votes, 1, axis=1) + votes + np.roll(votes, -1, axis=1)
     before, after = np.roll(votes, 1, axis=1), np.roll(votes, -1, axis=1)
     peak = (votes > before) & (votes >= after) & (votes >= 0.8 * votes.max(axis=1, keepdims=True))
     owner, place = np.nonzero(peak)
@@ -136,14 +134,19 @@ def _directions(length: np.ndarray, direction: np.ndarray, bins: int = 36) -> tu
 
 def _describe(length: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """Spread the samples over 4 x 4 cells of 8 directions; normalise, cap at 0.2 and scale to bytes."""
-    place = direction.ravel() * np.float32(4 / np.pi)
-    lower = np.floor(place)
-    upper_share = length.ravel() * (place - lower)
-    sample, lower = np.arange(0, 8 * length.size, 8), lower.astype(np.int32)
-    votes = np.zeros(8 * length.size, dtype=np.float32)
-    votes[sample + (lower & 7)] = length.ravel() - upper_share
-    votes[sample + (lower + 1 & 7)] = upper_share
-    values = (_CELL_WEIGHTS @ votes.reshape(*length.shape, 8)).reshape(-1, DESCRIPTOR_WIDTH)
+    values = (_CELL_WEIGHTS @ _votes(length, direction, 8)).reshape(-1, DESCRIPTOR_WIDTH)
     values = np.minimum(values, 0.2 * np.linalg.norm(values, axis=1, keepdims=True))
     values *= 512 / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-12)
     return np.rint(np.minimum(values, 255)).astype(np.uint8)
+
+
+def _votes(length: np.ndarray, direction: np.ndarray, bins: int) -> np.ndarray:
+    """``[keypoint, sample, bin]``: each gradient's length, shared between its two nearest direction bins."""
+    place = direction.ravel() * np.float32(bins / (2 * np.pi))
+    lower = np.floor(place)
+    upper_share = length.ravel() * (place - lower)
+    sample, lower = np.arange(0, bins * length.size, bins), lower.astype(np.int32)
+    votes = np.zeros(bins * length.size, dtype=np.float32)
+    votes[sample + lower % bins] = length.ravel() - upper_share
+    votes[sample + (lower + 1) % bins] = upper_share
+    return votes.reshape(*length.shape, bins)

@@ -13,7 +13,7 @@ reading a run touches only its own, and writing a run replaces that run and no o
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +66,10 @@ class ResultStore:
         """Replace the row of scores of the runs in ``rows``."""
         replacing(self._conform(rows, METRIC_FIELDS), RUN).csv(f"{self.folder}/metrics", **_CSV)
 
-    def write_sweeps(self, points: DataFrame, runs: Iterable[Run]) -> None:
+    def write_sweeps(self, points: DataFrame, runs: Sequence[Run]) -> None:
         """Replace the sweeps of ``runs`` by their rows of ``k`` and ``silhouette``, even if they have none."""
+        if not runs:
+            return
         named = small_table(self.spark, runs, _RUN_FIELDS).unionByName(points, allowMissingColumns=True)
         sweeps = named.groupBy(*(F.lower(name).alias(name) for name in RUN)).pivot("k").max("silhouette")
         replacing(sweeps, RUN).json(f"{self.folder}/sweeps", ignoreNullFields=True)
