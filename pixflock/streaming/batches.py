@@ -1,22 +1,33 @@
 """What all streaming jobs share: restartable micro-batch sinks, and replaying a stored log as a stream.
 
-Each job takes a streaming DataFrame and an output folder, and returns a writer that the caller starts
-with a trigger of their choice. Sinks are idempotent per batch, so a job that is started again on the
-same folder carries on without losing or doubling a row.
+Each job takes a streaming DataFrame and an output folder, and returns a writer; give it a trigger and
+:func:`start` it. Sinks are idempotent per batch, so a job that is started again on the same folder
+carries on without losing or doubling a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixflock.session import ship_package
 from pixflock.storage import cached, read_or_empty
+from pixflock.tasks import task_count
 
 BATCH_BYTES = 32 << 30
+STATE_ROWS_PER_PARTITION = 5_000_000
+
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -38,6 +49,22 @@ def for_each_batch(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress").foreachBatch(run)
 
 
+def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int) -> StreamingQuery:
+    """Start a job with its state in RocksDB, off the heap, and cut into ``state_partitions``.
+
+    Spark takes both from the session when a stream first starts and keeps them for good, so they are
+    set only for that moment.
+    """
+    settings = {**_STATE_STORE, "spark.sql.shuffle.partitions": state_partitions}
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _configure(spark, settings)
+            return writer.start()
+        finally:
+            _configure(spark, before)
+
+
 def write_batch(rows: DataFrame, folder: str, number: int) -> None:
     """Append a batch to a table, as a partition of its own that a repeat of the batch replaces."""
     rows.write.mode("overwrite").parquet(f"{folder}/batch={number}")
@@ -66,8 +93,17 @@ def replay(
     The log lands in ``count`` deliveries. After each, the job resumes from its checkpoint, works off
     what has arrived and stops, as it would under a scheduler.
     """
-    writer = None
+    spark, writer = log.sparkSession, None
+    partitions = task_count(spark, log.count(), least=2500, most=STATE_ROWS_PER_PARTITION)
     for delivery in deliveries(log, time, count):
         delivery.write.mode("append").parquet(landing)
-        writer = writer or job(read_stream(log.sparkSession, landing, log.schema.toDDL())).trigger(availableNow=True)
-        writer.start().awaitTermination()
+        writer = writer or job(read_stream(spark, landing, log.schema.toDDL())).trigger(availableNow=True)
+        start(spark, writer, partitions).awaitTermination()
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, object]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -1,7 +1,7 @@
 """Streaming jobs over a log of vector changes and a stored k-means model.
 
 A change can be delivered again after any delay, so jobs that count changes remember every ``change_id``
-and use no watermark. That state is hash-partitioned; on a cluster, keep it in the RocksDB state store.
+and use no watermark. That state holds only the ids, and is hash-partitioned and kept on disk.
 """
 
 from __future__ import annotations
