@@ -24,6 +24,12 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", vectors, vectors)
 
 
+def central_point(matrix: np.ndarray) -> np.ndarray:
+    """A point amid the rows, whatever their outliers. Products lose least precision with it as the origin."""
+    some = np.sort(matrix[:: max(1, len(matrix) // 16)], axis=0)
+    return some[len(some) // 2]
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """Squared distances between the rows of two matrices by one product; tiny ones may be negative."""
     with np.errstate(over="ignore", invalid="ignore"):
@@ -67,7 +73,7 @@ def closest_rows(
     The cost is the squared distance, or Ward's merge cost if the ``sizes`` of both sides are given.
     Partners dearer than a query's entry in ``limits`` are left out, and so is its ``own`` corpus row.
     """
-    origin = queries.mean(axis=0)
+    origin = central_point(queries)
     shifted_queries, shifted_corpus = queries - origin, corpus - origin
     found = []
     for part in chunks(len(queries), len(corpus) // 4):

@@ -93,8 +93,7 @@ def lloyd(
             before = models[start].inertia if start in models else math.inf
             models[start] = model
             # With no inertia left there are fewer distinct points than centres, and restarts cannot help.
-            splittable = model.inertia > 1e-13 * (model.sizes @ squared_norms(model.centers))
-            restart = restart_seed is not None and splittable and not model.sizes.all()
+            restart = restart_seed is not None and model.inertia > 0 and not model.sizes.all()
             settled = np.allclose(means, model.centers, rtol=stop.relative, atol=stop.absolute)
             stalled = stop.min_gain is not None and model.inertia > (1 - stop.min_gain) * before
             if iteration < stop.max_iter and (restart or not (settled or stalled)):
@@ -143,9 +142,11 @@ def _assign(
         ends = np.cumsum([start.k for start in grouped[space]])
         for start, part in zip(grouped[space], np.split(total.reshape(ends[-1], -1), ends[:-1])):
             old, sums, sizes, squares = centers[start], part[:, :-2], part[:, -2], part[:, -1]
-            inertia = squares.sum() - 2 * np.vdot(sums, old) + sizes @ squared_norms(old)
+            errors = squares - 2 * (sums * old).sum(axis=1) + sizes * squared_norms(old)
+            # For a cluster of copies or a far outlier, only rounding error is left of these terms.
+            inertia = float(errors[errors > 1e-13 * squares].sum())
             means = np.divide(sums, sizes[:, None], out=old.copy(), where=sizes[:, None] > 0)
-            outcome[start] = KMeansModel(old, sizes.astype(np.int64), max(0.0, float(inertia))), means
+            outcome[start] = KMeansModel(old, sizes.astype(np.int64), inertia), means
     return outcome
 
 

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -42,11 +43,12 @@ class Mixture:
     def full(self) -> bool:
         return self.covariances.ndim == 3
 
-    def log_terms(self, matrix: np.ndarray) -> np.ndarray:
+    def log_terms(self, matrix: np.ndarray, components: np.ndarray | slice = slice(None)) -> np.ndarray:
         """``[component, row]``: the log of the component's weight times its density at the row."""
         whiten = np.matmul if self.full else np.multiply
-        distances = [squared_norms(whiten(matrix - mean, factor)) for mean, factor in zip(self.means, self._factors)]
-        return self._log_peaks[:, None] - np.array(distances) / 2
+        chosen = zip(self.means[components], self._factors[components])
+        distances = np.array([squared_norms(whiten(matrix - mean, factor)) for mean, factor in chosen])
+        return self._log_peaks[components, None] - distances / 2
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         return self.log_terms(matrix).argmax(axis=0)
@@ -96,8 +98,8 @@ def fit_mixtures(
     for _ in range(max_iter + 1):
         if not running:
             break
-        coefficients = {start: mixture.coefficients() for start, mixture in running.items()}
-        for start, (better, likelihood) in _step(blocks, coefficients, _soft_shares, full).items():
+        scorers = {start: _Scorer.of(mixture) for start, mixture in running.items()}
+        for start, (better, likelihood) in _step(blocks, scorers, _soft_shares, full).items():
             before = scored[start].log_likelihood if start in scored else -math.inf
             scored[start] = replace(running.pop(start), log_likelihood=likelihood)
             if abs(likelihood - before) >= tolerance:
@@ -138,8 +140,25 @@ def posteriors(rows: DataFrame, mixture: Mixture, ids: np.ndarray | None = None)
     return replace_vectors(rows, score, "component bigint, probability double, log_density double")
 
 
+class _Scorer(NamedTuple):
+    """A mixture as tasks need it.
+
+    The moments of a narrow component ``far`` from the origin cancel, so it is scored by the ``mixture`` itself.
+    """
+
+    coefficients: np.ndarray
+    far: np.ndarray
+    mixture: Mixture | None
+
+    @classmethod
+    def of(cls, mixture: Mixture) -> _Scorer:
+        coefficients = mixture.coefficients()
+        far = np.flatnonzero(coefficients[:, 0] < -1e9)
+        return cls(coefficients, far, mixture if len(far) else None)
+
+
 def _step(
-    blocks: VectorBlocks, parameters: Mapping[Start, np.ndarray], shares: Callable, full: bool
+    blocks: VectorBlocks, parameters: Mapping[Start, np.ndarray | _Scorer], shares: Callable, full: bool
 ) -> dict[Start, tuple[Mixture, float]]:
     """One pass: each start's next mixture, and the mean log-likelihood under its present parameters."""
     grouped = starts_by_space(parameters)
@@ -154,9 +173,9 @@ def _step(
     return outcome
 
 
-def _moment_sums(matrix: np.ndarray, models: Sequence[np.ndarray], shares: Callable, full: bool) -> np.ndarray:
+def _moment_sums(matrix: np.ndarray, models: Sequence, shares: Callable, full: bool) -> np.ndarray:
     """Each model's summed log density, followed by every component's weighted sums of the moments."""
-    i, j = np.triu_indices(matrix.shape[1]) if full else np.diag_indices(matrix.shape[1])
+    i, j = _product_indices(matrix.shape[1], full)
     total = 0.0
     for part in chunks(len(matrix), len(i)):
         rows = matrix[part]
@@ -170,9 +189,12 @@ def _hard_shares(rows: np.ndarray, _: np.ndarray, centers: Sequence[np.ndarray])
     return ((nearest_mask(rows, model[None])[0].astype(np.float64), 0.0) for model in centers)
 
 
-def _soft_shares(_: np.ndarray, moments: np.ndarray, coefficients: Sequence[np.ndarray]):
+def _soft_shares(rows: np.ndarray, moments: np.ndarray, scorers: Sequence[_Scorer]):
+    coefficients = [scorer.coefficients for scorer in scorers]
     ends = np.cumsum([len(model) for model in coefficients])
-    for terms in np.split(np.concatenate(coefficients) @ moments.T, ends[:-1]):
+    for scorer, terms in zip(scorers, np.split(np.concatenate(coefficients) @ moments.T, ends[:-1])):
+        if scorer.mixture:
+            terms[scorer.far] = scorer.mixture.log_terms(rows, scorer.far)
         shares, densities = _normalise(terms)
         yield shares, densities.sum()
 
@@ -186,13 +208,20 @@ def _normalise(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _maximise(sums: np.ndarray, width: int, full: bool) -> Mixture:
-    mass = sums[:, 0] + 10 * np.finfo(np.float64).eps
+    mass = np.maximum(sums[:, 0], 1e-15)
     means, products = np.split(sums[:, 1:] / mass[:, None], [width], axis=1)
+    i, j = _product_indices(width, full)
+    centred = products - means[:, i] * means[:, j]
+    centred[np.abs(centred) <= 1e-14 * np.abs(products)] = 0
     if not full:
-        return Mixture(mass / mass.sum(), means, np.maximum(products - means**2, 0) + ADDED_VARIANCE)
-    i, j = np.triu_indices(width)
+        return Mixture(mass / mass.sum(), means, np.maximum(centred, 0) + ADDED_VARIANCE)
     covariances = np.empty((len(mass), width, width))
-    covariances[:, i, j] = covariances[:, j, i] = products - means[:, i] * means[:, j]
-    # Far from the origin, rounding in the line above could outweigh the added variance.
-    added = np.maximum(ADDED_VARIANCE, 1e-13 * products[:, i == j].sum(axis=1))
+    covariances[:, i, j] = covariances[:, j, i] = centred
+    # Far from the origin, rounding in the centring could outweigh the added variance.
+    added = np.maximum(ADDED_VARIANCE, 1e-12 * np.abs(products * (centred != 0)).max(axis=1))
     return Mixture(mass / mass.sum(), means, covariances + added[:, None, None] * np.eye(width))
+
+
+def _product_indices(width: int, full: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which two values are multiplied for each second moment."""
+    return np.triu_indices(width) if full else np.diag_indices(width)

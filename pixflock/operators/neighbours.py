@@ -36,7 +36,9 @@ def nearest_neighbours(
         raise ValueError("count must be at least 1, and recall above 0 and at most 1")
     points = points.select("space", "id", "vector")
     # Among equal vectors only the lowest ids can be anyone's neighbours, so the rest need no search.
-    searched = materialize(top_per_group(points, ["space", "vector"], ["id"], count + 1))
+    # The hash spares the sort most comparisons of whole vectors.
+    hashed = points.withColumn("hash", F.xxhash64("vector"))
+    searched = materialize(top_per_group(hashed, ["hash", "space", "vector"], ["id"], count + 1))
     shapes = space_shapes(searched)
     tiling = make_tiles(searched.withColumn("size", F.lit(1)), shapes, tile_rows)
     depths = _calibrate(tiling, shapes, count, recall) if recall < 1 else None

@@ -25,7 +25,7 @@ from pixflock.operators.points import Shape, space_shapes
 from pixflock.operators.skew import join_lookup, top_per_group, with_position
 from pixflock.operators.tiles import MAX_TILE_ROWS, TILE_ROWS, Tile, Tiling, make_tiles
 from pixflock.session import concurrent_jobs
-from pixflock.storage import materialize, scratch_folder, write_table
+from pixflock.storage import materialize, scratch_table
 from pixflock.tasks import Columns, map_cogroups, map_rows
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,7 @@ def _merge_steps(clusters: DataFrame, exact: bool, tile_rows: int | None) -> lis
         last = all(cells.tile_count == 1 for cells in tiling.cells.values())
         step = _exact_step(tiling) if exact and not last else _local_step(tiling, shapes, tile_rows)
         # A checkpoint would keep the plan's size estimate, which the joins of each step raise to a power.
-        steps.append(write_table(step, scratch_folder(clusters.sparkSession, "merges")))
+        steps.append(scratch_table(step, "merges"))
         if last:
             return steps
         clusters = steps[-1].where(F.col("left_id").isNull())

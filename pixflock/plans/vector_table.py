@@ -25,7 +25,7 @@ class VectorTable:
     def __init__(self, spark: SparkSession, folder: str, width: int):
         self.folder = folder
         self.width = width
-        self._rows = KeyedTable(spark, f"{folder}/vectors", _SCHEMA, key=["image_id"], version=CHANGE_ORDER)
+        self._rows = KeyedTable(spark, f"{folder}/vectors", _SCHEMA, key=["image_id"], order=CHANGE_ORDER)
 
     def start(self, vectors: DataFrame) -> None:
         """Load the usable rows of ``image_id, label, vector``, as older than any change."""

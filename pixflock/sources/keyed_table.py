@@ -1,4 +1,4 @@
-"""A Parquet table in which the row with the greatest version of each key is the current one."""
+"""A Parquet table in which each key's current row is its last by the ``order`` columns."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pixflock.bounded import small_table
 from pixflock.operators.skew import latest_per_key
-from pixflock.storage import child_names, exists, stored_bytes
+from pixflock.storage import exists, latest_version, read_or_empty, stored_bytes, write_version
 
 SMALLEST_COMPACTION_BYTES = 64 << 20
 
@@ -19,9 +19,9 @@ class KeyedTable:
     """Upserts on plain Parquet, for one writer at a time.
 
     A merge appends only the rows that beat the stored ones, so its writes grow with the load and not
-    with the table. Once those outweigh the base, the current rows become the base of a new generation.
+    with the table. Once those outweigh the base, the current rows become a new version of the base.
     Nothing is ever changed in place, so a merge can be cut off or repeated at any point without harm.
-    Generations before the newest are no longer read, and may be expired by the folder's owner.
+    Versions before the newest are no longer read, and may be expired by the folder's owner.
 
     A delete is a row like any other, marked by a column of the caller's choice; it must stay in the
     table so that an older row which arrives later cannot bring the key back.
@@ -33,53 +33,43 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
-        version: Sequence[str],
+        order: Sequence[str],
         compaction_bytes: int = SMALLEST_COMPACTION_BYTES,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
-        self.version = list(version)
+        self.order = list(order)
         self.compaction_bytes = compaction_bytes
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        generation = self._generation()
-        if generation is None:
+        base = latest_version(self.spark, self.folder)
+        if base is None:
             return small_table(self.spark, [], self.schema)
-        rows = self._stored(generation)
-        return latest_per_key(rows, self.key, self.version) if len(self._parts(generation)) > 1 else rows
+        rows = self._stored(base)
+        return latest_per_key(rows, self.key, self.order) if exists(self.spark, _changes(base)) else rows
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new keys, and replace the rows of known keys by those of a greater version."""
-        newest = latest_per_key(rows.to(StructType.fromDDL(self.schema)), self.key, self.version)
-        generation = self._generation()
-        if generation is None:
-            self._start_generation(0, newest)
+        """Insert new keys, and replace the rows of known keys by later ones."""
+        newest = latest_per_key(rows.to(StructType.fromDDL(self.schema)), self.key, self.order)
+        base = latest_version(self.spark, self.folder)
+        if base is None:
+            write_version(newest, self.folder)
             return
 
-        key, version = F.struct(*self.key), F.struct(*self.version)
-        stored = self._stored(generation).select(key.alias("_key"), version.alias("_version"))
-        winners = newest.join(stored, (key == F.col("_key")) & (version <= F.col("_version")), "left_anti")
-        base, changes = self._path(generation, "base"), self._path(generation, "changes")
-        winners.write.mode("append").parquet(changes)
-        if stored_bytes(self.spark, changes) > max(stored_bytes(self.spark, base), self.compaction_bytes):
-            self._start_generation(generation + 1, self.read())
+        key, order = F.struct(*self.key), F.struct(*self.order)
+        stored = self._stored(base).select(key.alias("_key"), order.alias("_order"))
+        winners = newest.join(stored, (key == F.col("_key")) & (order <= F.col("_order")), "left_anti")
+        winners.write.mode("append").parquet(_changes(base))
+        if stored_bytes(self.spark, _changes(base)) > max(stored_bytes(self.spark, base), self.compaction_bytes):
+            write_version(self.read(), self.folder)
 
-    def _start_generation(self, generation: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._path(generation, "base"))
+    def _stored(self, base: str) -> DataFrame:
+        changes = read_or_empty(self.spark, _changes(base), self.schema)
+        return self.spark.read.schema(self.schema).parquet(base).unionByName(changes)
 
-    def _generation(self) -> int | None:
-        """The newest generation whose base was written completely."""
-        numbers = [int(name) for name in child_names(self.spark, self.folder) if name.isdigit()]
-        return next((n for n in reversed(numbers) if exists(self.spark, self._path(n, "base/_SUCCESS"))), None)
 
-    def _parts(self, generation: int) -> list[str]:
-        return [path for part in ("base", "changes") if exists(self.spark, path := self._path(generation, part))]
-
-    def _stored(self, generation: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._parts(generation))
-
-    def _path(self, generation: int, part: str) -> str:
-        return f"{self.folder}/{generation:08d}/{part}"
+def _changes(base: str) -> str:
+    return f"{base}-changes"

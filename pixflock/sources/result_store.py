@@ -123,4 +123,6 @@ class ResultStore:
         return rows.select(*(F.lower(name).alias(name) for name in RUN), *columns)
 
     def _read(self, table: str, source: str, fields: str, **options) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/{table}", f"{fields}, {_RUN_FIELDS}", source, **options)
+        rows = read_or_empty(self.spark, f"{self.folder}/{table}", f"{fields}, {_RUN_FIELDS}", source, **options)
+        # Spark reads an empty partition value as null.
+        return rows.fillna("", list(RUN))

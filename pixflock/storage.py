@@ -1,4 +1,7 @@
-"""Storage that every executor can reach: the shared folder, checkpoints and small file operations."""
+"""Storage that every executor can reach: the shared folder, checkpoints and versioned tables.
+
+Nothing here deletes a path. A table either gains a new version, or has single partitions replaced by Spark.
+"""
 
 from __future__ import annotations
 
@@ -52,12 +55,30 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def write_table(frame: DataFrame, folder: str) -> DataFrame:
-    """Store ``frame`` as the Parquet table at ``folder`` and return the stored table."""
-    frame.write.mode("overwrite").parquet(folder)
+def scratch_table(frame: DataFrame, name: str) -> DataFrame:
+    """As :func:`materialize`, but as Parquet: readers get only their columns, and Spark knows the true size."""
+    folder = scratch_folder(frame.sparkSession, name)
+    frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def write_version(frame: DataFrame, folder: str) -> DataFrame:
+    """Store ``frame`` as the next version of the table at ``folder``, and return it as stored.
+
+    Earlier versions are left alone, so a write that breaks off never costs the last good one.
+    """
+    spark = frame.sparkSession
+    path = f"{folder}/version={max(_versions(spark, folder), default=0) + 1}"
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest version that was written completely, if there is one."""
+    paths = (f"{folder}/version={number}" for number in sorted(_versions(spark, folder), reverse=True))
+    return next((path for path in paths if exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def replacing(frame: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the partitions which ``frame`` has rows for, and leaves all others alone."""
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
@@ -73,7 +94,7 @@ def read_or_empty(spark: SparkSession, folder: str, schema: str, source: str = "
 def set_aside(rows: DataFrame, output: str, name: str) -> int:
     """Keep rows that a job cannot use under ``output/rejected/name`` and log how many there are."""
     folder = f"{output}/rejected/{name}"
-    count = write_table(rows, folder).count()
+    count = write_version(rows, folder).count()
     if count:
         log.warning("Set aside %d rows in %s", count, folder)
     return count
@@ -93,14 +114,6 @@ def locate_folder(spark: SparkSession, folder: str) -> tuple[str, str]:
     return f"{address.getScheme()}://{address.getAuthority() or ''}", address.getPath().rstrip("/")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``; 0 if it is missing."""
     system, location = _locate(spark, path)
@@ -117,6 +130,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    system, location = _locate(spark, folder)
+    names = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    return [int(found[1]) for name in names if (found := re.fullmatch(r"version=([0-9]+)", name))]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixflock.session import ship_package
-from pixflock.storage import cached, read_or_empty
+from pixflock.storage import cached, read_or_empty, replacing
 from pixflock.tasks import task_count
 
 BATCH_BYTES = 32 << 30
@@ -67,7 +67,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int)
 
 def write_batch(rows: DataFrame, folder: str, number: int) -> None:
     """Append a batch to a table, as a partition of its own that a repeat of the batch replaces."""
-    rows.write.mode("overwrite").parquet(f"{folder}/batch={number}")
+    replacing(rows.withColumn("batch", F.lit(number)), ["batch"]).parquet(folder)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:

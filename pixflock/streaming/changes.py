@@ -15,11 +15,11 @@ from pixflock.operators.agreement import v_measure
 from pixflock.operators.centers import Centers, assign_clusters, cluster_means
 from pixflock.plans.vector_table import CHANGE_ORDER
 from pixflock.sources.keyed_table import KeyedTable
-from pixflock.storage import child_names, exists
+from pixflock.storage import latest_version, write_version
 from pixflock.streaming.batches import for_each_batch, read_batches, write_batch
 
 _ASSIGNED = "change_id bigint, image_id bigint, changed_at timestamp, center_id bigint, d2 double"
-_MODEL = "center_id bigint, center array<double>, n_seen bigint"
+_MODEL = "center_id bigint, center array<double>, n_seen bigint, batch bigint"
 
 
 def assign_changes(changes: DataFrame, centers: Centers, output: str) -> DataStreamWriter:
@@ -66,7 +66,7 @@ def daily_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 def track_clusters(changes: DataFrame, centers: Centers, output: str) -> DataStreamWriter:
-    """Keep each image's cluster under its newest valid change. Versions make repeats harmless, so no state is kept."""
+    """Keep each image's cluster under its newest valid change. Repeats change nothing, so no state is kept."""
 
     def process(batch: DataFrame, _: int) -> None:
         assigned = assign_clusters(batch.where(_brings_vector(centers)), centers)
@@ -83,30 +83,35 @@ def current_clusters(spark: SparkSession, output: str) -> DataFrame:
 def learn_centers(changes: DataFrame, centers: Centers, output: str) -> DataStreamWriter:
     """Streaming k-means: each vector goes for good to the then nearest centre, which is the mean of its vectors.
 
-    The model is stored after every batch, and always derived from that of an earlier batch.
+    The model is stored after every batch with that batch's number, so a repeated batch is not learnt twice.
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        model = learnt_centers(batch.sparkSession, centers, output, before=number)
-        seen, arrived = F.col("n_seen"), F.col("n")
+        model = _latest_model(batch.sparkSession, centers, output)
+        seen = F.col("n_seen")
+        arrived = F.when(F.col("batch") < number, F.col("n"))
         mean = F.zip_with("center", "mean", lambda old, new: (seen * old + arrived * new) / (seen + arrived))
         learnt = model.join(cluster_means(batch, Centers.load(model)), "center_id", "left").select(
-            "center_id", F.coalesce(mean, "center").alias("center"), F.coalesce(seen + arrived, seen).alias("n_seen")
+            "center_id",
+            F.when(arrived > 0, mean).otherwise(F.col("center")).alias("center"),
+            F.coalesce(seen + arrived, seen).alias("n_seen"),
+            F.lit(number).cast("long").alias("batch"),
         )
-        write_batch(learnt, f"{output}/model", number)
+        write_version(learnt, f"{output}/model")
 
     vectors = changes.where(_brings_vector(centers)).select("change_id", "vector")
     return for_each_batch(vectors.dropDuplicates(["change_id"]), output, process)
 
 
-def learnt_centers(spark: SparkSession, initial: Centers, output: str, before: int | None = None) -> DataFrame:
-    """The newest completely stored model (of a batch ``before`` the given one), else the initial centres."""
-    folder = f"{output}/model"
-    numbers = [int(name.removeprefix("batch=")) for name in child_names(spark, folder) if name.startswith("batch=")]
-    for number in sorted(numbers, reverse=True):
-        if (before is None or number < before) and exists(spark, f"{folder}/batch={number}/_SUCCESS"):
-            return spark.read.schema(_MODEL).parquet(f"{folder}/batch={number}")
-    return initial.table(spark).withColumn("n_seen", F.lit(0).cast("long"))
+def learnt_centers(spark: SparkSession, initial: Centers, output: str) -> DataFrame:
+    """The newest stored centres with their ``n_seen``, or the initial ones before the first batch."""
+    return _latest_model(spark, initial, output).drop("batch")
+
+
+def _latest_model(spark: SparkSession, initial: Centers, output: str) -> DataFrame:
+    if path := latest_version(spark, f"{output}/model"):
+        return spark.read.schema(_MODEL).parquet(path)
+    return initial.table(spark).withColumns({"n_seen": F.lit(0).cast("long"), "batch": F.lit(-1)})
 
 
 def _brings_vector(centers: Centers) -> Column:
@@ -116,9 +121,9 @@ def _brings_vector(centers: Centers) -> Column:
 def _days(spark: SparkSession, output: str) -> KeyedTable:
     scores = "homogeneity double, completeness double, v_measure double"
     schema = f"day date, n bigint, mean_d2 double, n_labelled bigint, {scores}"
-    return KeyedTable(spark, f"{output}/daily_scores", schema, key=["day"], version=["n"])
+    return KeyedTable(spark, f"{output}/daily_scores", schema, key=["day"], order=["n"])
 
 
 def _memberships(spark: SparkSession, output: str) -> KeyedTable:
     schema = "image_id bigint, change_id bigint, label string, center_id bigint, deleted boolean, changed_at timestamp"
-    return KeyedTable(spark, f"{output}/memberships", schema, key=["image_id"], version=CHANGE_ORDER)
+    return KeyedTable(spark, f"{output}/memberships", schema, key=["image_id"], order=CHANGE_ORDER)

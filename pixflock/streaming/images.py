@@ -28,7 +28,7 @@ def ingest_images(files: DataFrame, output: str) -> DataStreamWriter:
             F.col("modified_at").alias("last_modified"),
             F.lit(number).cast("long").alias("batch"),
         )
-        # A total that already includes this batch has its number as version, so a repeat cannot replace it.
+        # A total that already includes this batch carries its number, so a repeat cannot replace it.
         sums = [F.sum(name).alias(name) for name in _COUNTS]
         latest = [F.max(name).alias(name) for name in ("last_modified", "batch")]
         totals.merge(arrived.unionByName(totals.read()).groupBy("label").agg(*sums, *latest))
@@ -48,4 +48,4 @@ def class_totals(spark: SparkSession, output: str) -> DataFrame:
 def _totals(spark: SparkSession, output: str) -> KeyedTable:
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     schema = f"label string, {counts}, last_modified timestamp, batch bigint"
-    return KeyedTable(spark, f"{output}/class_totals", schema, key=["label"], version=["batch"])
+    return KeyedTable(spark, f"{output}/class_totals", schema, key=["label"], order=["batch"])

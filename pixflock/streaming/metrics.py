@@ -33,4 +33,4 @@ def latest_metrics(spark: SparkSession, output: str) -> DataFrame:
 def _board(spark: SparkSession, output: str) -> KeyedTable:
     scores = ", ".join(f"{name} double" for name in BOARD_SCORES)
     schema = f"feature string, model string, n_files bigint, path string, modified_at timestamp, {scores}"
-    return KeyedTable(spark, f"{output}/board", schema, key=RUN, version=["n_files"])
+    return KeyedTable(spark, f"{output}/board", schema, key=RUN, order=["n_files"])

@@ -175,7 +175,7 @@ def _assignments(rng, paths):
             place = [None, 1e-300, -0.0] if at % 10 == 0 else rng.standard_normal(3).tolist()
             rows.append((at, *run, *place, labels[at % 7], cluster(at), paths[at % len(paths)]))
     rows += [
-        (1, "one", "row", 0.0, math.inf, math.nan, "pear", 0, None), (2, "no", "label", 0.0, 0.0, 0.0, None, 0, None)
+        (1, "one", "row", 0.0, math.inf, math.nan, "pear", 0, None), (2, "", "no label", 0.0, 0.0, 0.0, None, 0, None)
     ]
     return rows + rows[::9] + [(999, "no", "members", 0.0, 0.0, 0.0, "pear", 0, None)]
 

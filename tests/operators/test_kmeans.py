@@ -104,6 +104,18 @@ def test_mixtures_recover_their_components(spark, full):
         assert_close(model.covariances[at], covariance if full else np.diag(covariance), 1e-6)
 
 
+@pytest.mark.parametrize("full", [False, True])
+def test_far_outliers_do_not_blur_the_fit(spark, full):
+    matrix, _ = blobs([60, 40], 3)
+    matrix[:2] *= [[1e7], [1e30]]
+    with VectorBlocks(point_table(spark, matrix)) as blocks:
+        (clustered,) = fit_kmeans(blocks, [4]).values()
+        (model,) = fit_mixtures(blocks, [4], full).values()
+    assert clustered.inertia == pytest.approx(plain.nearest(matrix, clustered.centers)[1].sum())
+    components = plain.estimate_mixture(matrix, plain.one_hot(model.predict(matrix)), full)
+    assert model.log_likelihood == pytest.approx(plain.mixture_shares(matrix, components)[1])
+
+
 def test_posteriors_stay_finite_far_from_every_component(spark):
     model = Mixture(np.array([1.0, 3.0]), np.array([[0.0], [1.0]]), np.array([[1e-6], [1e-6]]))
     row = posteriors(point_table(spark, [1e9]), model).first()

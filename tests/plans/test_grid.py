@@ -110,7 +110,7 @@ def test_the_command_line_clusters_a_folder_of_two_images(spark, tmp_path, store
     assert files_in(store.folder) == written
     assert dict(store.metrics().select("model", "ari").collect()) == dict.fromkeys(models.GRID_MODELS, 1)
     assert store.assignments().dropna().count() == 8
-    counts = spark.read.parquet(f"{store.folder}/class_counts")
+    counts = spark.read.parquet(f"{store.folder}/class_counts/version=1")
     assert sorted(counts.collect()) == [("dark", 1, 1, 1), ("light", 2, 2, 1)]
     assert spark.read.parquet(f"{store.folder}/rejected/skipped_files").first().path == "light/notes.txt"
 

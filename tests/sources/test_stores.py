@@ -33,6 +33,7 @@ def test_every_text_survives_the_csv_files(spark, store):
     labels = [
         None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "\t", "é\U0001f35e"
     ]
+    labels += ["a\0b", "\0", "\ufeff", "\u2028"]
     store.write_assignments(assignments(spark, "hog", labels))
     assert [row.label for row in store.assignments().orderBy("image_id").collect()] == labels
 
@@ -71,11 +72,11 @@ def test_the_greatest_version_wins_whatever_the_order(spark, tmp_path, compactio
     for load in loads + loads[:1]:
         table.merge(small_table(spark, load, ENTRY))
     assert_same_rows(table.read().collect(), [("a", 2, "x"), ("b", 3, None), ("c", 1, "new")])
-    assert (len(list(tmp_path.iterdir())) > 1) == (compaction_bytes == 0)
+    assert (tmp_path / "version=2").exists() == (compaction_bytes == 0)
 
 
-def test_a_half_written_generation_is_ignored(spark, tmp_path):
+def test_a_half_written_version_is_ignored(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], ["version"])
     table.merge(small_table(spark, [("a", 1, "x")], ENTRY))
-    write_files(tmp_path, {"00000001/base/part-0.parquet": b"PAR1"})
+    write_files(tmp_path, {"version=2/part-0.parquet": b"PAR1"})
     assert table.read().collect() == [("a", 1, "x")]
