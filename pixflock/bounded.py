@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_MODEL_BYTES = 512 << 20
+INLINE_BYTES = 256 << 10
 
 
 class TooLarge(ValueError):
@@ -25,6 +27,15 @@ class _Pickled(bytes):
         return pickle.loads, (bytes(self),)
 
 
+class _Inline(NamedTuple):
+    """Stands in for the broadcast of a model so small that it is quicker to send along with each task."""
+
+    value: object
+
+    def destroy(self) -> None:
+        """There is nothing to free."""
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized table. Fails, rather than cutting it short, beyond ``limit`` rows."""
     rows = frame.limit(limit + 1).collect()
@@ -33,12 +44,12 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast | _Inline:
     """Broadcast a model after checking its size. It may hold lambdas or classes defined in a script."""
     content = cloudpickle.dumps(model)
     if len(content) > MAX_MODEL_BYTES:
         raise TooLarge(f"The model takes {len(content)} bytes, more than {MAX_MODEL_BYTES}")
-    return spark.sparkContext.broadcast(_Pickled(content))
+    return _Inline(model) if len(content) <= INLINE_BYTES else spark.sparkContext.broadcast(_Pickled(content))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pixflock.tasks import replace_vectors
 
 ADDED_VARIANCE = 1e-6
 # The k-means fits only give the mixtures somewhere to start, so they need not settle to the last row.
-KMEANS_STOP = Stop(min_gain=1e-4)
+KMEANS_STOP = Stop(min_gain=1e-3)
 
 
 @dataclass(frozen=True)

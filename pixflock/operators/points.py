@@ -125,7 +125,7 @@ class VectorBlocks:
         self.shapes = space_shapes(points) if shapes is None else dict(shapes)
         rows = sum(shape.rows for shape in self.shapes.values())
         width = max((shape.width for shape in self.shapes.values()), default=1)
-        tasks = task_count(self.spark, rows, least=256, most=PARTITION_VALUES / width)
+        tasks = task_count(self.spark, rows, least=BLOCK_ROWS / 2, most=PARTITION_VALUES / width)
         shares = {space: max(1, round(tasks * shape.rows / rows)) for space, shape in self.shapes.items()}
         self._partitions = max(1, sum(shares.values()))
         single = points.schema["vector"].dataType.elementType == FloatType()

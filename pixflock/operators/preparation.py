@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.bounded import broadcast_model, small_table
-from pixflock.functions.distances import squared_norms
+from pixflock.functions.distances import CHUNK_VALUES, squared_norms
 from pixflock.functions.vectors import norm, vector_moments
 from pixflock.operators.points import DEFAULT_SEED, DEFAULT_SPACE, sum_by_space
-from pixflock.tasks import replace_vectors, to_matrix
+from pixflock.storage import cached
+from pixflock.tasks import map_batches, replace_vectors, rows_of, slices
 
 DEFAULT_COMPONENTS = 32
 # Beyond this width the covariance matrix is too large to form, and is only multiplied with.
@@ -141,17 +143,13 @@ def fit_projection(rows: DataFrame, standardized: bool, components: int | None)
     if kept < 2:
         return scaling if standardized else Projection()
 
-    partitions = vectors.rdd.getNumPartitions()
-
-    def covariance_times(block: np.ndarray | None) -> np.ndarray:
-        size = mean.nbytes * len(mean) if block is None else block.nbytes
-        total = sum_by_space(vectors, partitions, _scatter, (scaling, block), size)[DEFAULT_SPACE]
-        return total.reshape(len(mean), -1) / (count - 1)
-
+    packed = _packed(vectors, len(mean))
+    covariance_times = partial(_covariance_times, packed, vectors.rdd.getNumPartitions(), count, scaling)
     if len(mean) <= max(MAX_COVARIANCE_WIDTH, MAX_KRYLOV_PASSES * (kept + 32)):
         variances, directions = np.linalg.eigh(covariance_times(None))
     else:
-        variances, directions = _block_krylov(covariance_times, len(mean), kept)
+        with cached(packed):
+            variances, directions = _block_krylov(covariance_times, len(mean), kept)
     variances, directions = variances[::-1][:kept].clip(0), directions[:, ::-1][:, :kept]
     signs = np.sign(directions[np.abs(directions).round(12).argmax(axis=0), np.arange(kept)])
     return replace(
@@ -162,11 +160,32 @@ def fit_projection(rows: DataFrame, standardized: bool, components: int | None)
     )
 
 
-def _scatter(batches, model: tuple[Projection, np.ndarray | None]):
-    scaling, block = model
-    for batch in filter(len, batches):
-        centred = scaling.apply(to_matrix(batch["vector"]))
-        yield DEFAULT_SPACE, centred.T @ (centred if block is None else centred @ block)
+def _packed(vectors: DataFrame, width: int) -> DataFrame:
+    """The vectors as raw matrices, which reach NumPy many times faster than array columns do."""
+
+    def pack(batches):
+        for batch in slices(batches, max(1, 4 * CHUNK_VALUES // width)):
+            values = batch["vector"].flatten().to_numpy()
+            yield {"matrix": values.tobytes(), "dtype": values.dtype.str}
+
+    return map_batches(vectors, pack, "matrix binary, dtype string")
+
+
+def _covariance_times(
+    packed: DataFrame, partitions: int, count: int, scaling: Projection, block: np.ndarray | None
+) -> np.ndarray:
+    """One pass: the covariance matrix of the scaled vectors, times ``block`` if one is given."""
+    width = len(scaling.mean)
+
+    def scatter(batches, model):
+        projection, factor = model
+        for row in rows_of(batches):
+            centred = projection.apply(np.frombuffer(row["matrix"], row["dtype"]).reshape(-1, width))
+            yield DEFAULT_SPACE, centred.T @ (centred if factor is None else centred @ factor)
+
+    size = 8 * width**2 if block is None else block.nbytes
+    total = sum_by_space(packed, partitions, scatter, (scaling, block), size)[DEFAULT_SPACE]
+    return total.reshape(width, -1) / (count - 1)
 
 
 def _block_krylov(

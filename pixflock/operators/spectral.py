@@ -91,6 +91,13 @@ def spectral_clusters(
     Spaces of fewer than three points have no graph and give no rows.
     """
     embedding = spectral_embedding(graph_listings(points, neighbours, recall), max(counts, default=1), seed=seed)
+    return cluster_embedding(embedding, counts, starts, seed)
+
+
+def cluster_embedding(
+    embedding: DataFrame, counts: Sequence[int], starts: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``space, k, id, cluster`` by k-means on the first ``k`` coordinates. Each count is fitted as a space."""
     truncated = materialize(
         embedding.withColumn("count", F.explode(F.lit(sorted(set(counts))).cast("array<int>"))).select(
             F.concat_ws(":", "count", "space").alias("space"),

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
+from pixflock.operators.anchors import anchor_embedding
 from pixflock.operators.kmeans import fit_kmeans
 from pixflock.operators.mixture import fit_mixtures
 from pixflock.operators.points import VectorBlocks, label_points, space_shapes
-from pixflock.operators.spectral import spectral_clusters
+from pixflock.operators.spectral import cluster_embedding, spectral_clusters
 from pixflock.operators.ward import cut_tree, ward_tree
 from pixflock.storage import materialize
 
@@ -65,6 +66,10 @@ def _spectral(points: DataFrame, counts: Sequence[int], exact: bool) -> DataFram
     return labelled
 
 
+def _spectral_anchors(points: DataFrame, counts: Sequence[int], _exact: bool) -> DataFrame:
+    return points.join(cluster_embedding(anchor_embedding(points, max(counts)), counts), ["space", "id"])
+
+
 def _agglomerative(points: DataFrame, counts: Sequence[int], exact: bool) -> DataFrame:
     return points.join(cut_tree(ward_tree(points, exact), counts).drop("cluster_name"), ["space", "id"])
 
@@ -72,6 +77,7 @@ def _agglomerative(points: DataFrame, counts: Sequence[int], exact: bool) -> Dat
 MODELS = {
     "kmeans": partial(_fit_and_predict, fit_kmeans),
     "spectral": _spectral,
+    "spectral_anchors": _spectral_anchors,
     "gmm_diag": partial(_fit_and_predict, fit_mixtures),
     "gmm_full": partial(_fit_and_predict, partial(fit_mixtures, full=True)),
     "agglomerative": _agglomerative,

@@ -99,8 +99,7 @@ def gmm_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's most probable component of the diagonal mixture that ``gmm_diag_fit`` returns."""
-    points = inputs.points(spark, data_dir, "label")
-    return cluster_points(points, "gmm_diag", [class_count(points)]).select(F.col("id").alias("image_id"), "cluster")
+    return _one_cluster_per_class(spark, data_dir, "gmm_diag")
 
 
 def mixture_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +153,11 @@ def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.select(F.col("id").alias("image_id"), "cluster")
 
 
+def approx_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's spectral cluster by an anchor graph, in linear time and without a neighbour search."""
+    return _one_cluster_per_class(spark, data_dir, "spectral_anchors")
+
+
 def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merge of the exact Ward hierarchy; clusters are named by their lowest image."""
     merges = ward.ward_tree(inputs.points(spark, data_dir)).where(F.col("left_id").isNotNull())
@@ -176,6 +180,11 @@ def approx_ward_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.select("k", F.col("id").alias("image_id"), "cluster")
 
 
+def _one_cluster_per_class(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    points = inputs.points(spark, data_dir, "label")
+    return cluster_points(points, model, [class_count(points)]).select(F.col("id").alias("image_id"), "cluster")
+
+
 def _seeds(spark: SparkSession, data_dir: str, draw: Callable) -> DataFrame:
     points = inputs.points(spark, data_dir, "label")
     with VectorBlocks(points) as blocks:

@@ -6,7 +6,8 @@ import pytest
 from pixflock.bounded import small_table
 from pixflock.operators import neighbours
 from pixflock.operators.components import connected_components
-from pixflock.operators.spectral import spectral_clusters, spectral_embedding
+from pixflock.operators.spectral import spectral_embedding
+from pixflock.plans.models import cluster_points
 from tests import laws
 from tests import plain_vectors as plain
 from tests.helpers import assert_close, blobs, column, grouped, in_order, point_table, rows_of
@@ -72,10 +73,11 @@ def test_embedding_across_tiles_with_hubs_and_repeated_eigenvalues(spark):
     assert_close(found["apart"][0].eigenvalues[:4], 0, 1e-5)
 
 
-def test_spectral_clustering_separates_rings_that_kmeans_cannot(spark):
+@pytest.mark.parametrize("model", ["spectral", "spectral_anchors"])
+def test_spectral_clustering_separates_rings_that_kmeans_cannot(spark, model):
     angles = np.linspace(0, 2 * np.pi, 200, endpoint=False)
     ring, truth = np.column_stack([np.cos(angles), np.sin(angles)]), [0] * 200 + [1] * 200
     rings = np.concatenate([ring, 5 * ring])
-    rows = in_order(rows_of(spectral_clusters(point_table(spark, rings), [2])), "id", range(400))
+    rows = in_order(rows_of(cluster_points(point_table(spark, rings), model, [2])), "id", range(400))
     assert plain.label_scores(truth, column(rows, "cluster"))["ari"] == 1
     assert plain.label_scores(truth, plain.kmeans(rings, 2)[0])["ari"] < 0.5

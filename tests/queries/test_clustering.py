@@ -174,6 +174,14 @@ def test_spectral_clusters_cut_the_graph_cleanly(folder):
     laws.assert_spectral(data.matrix, {data.k: column(rows, "cluster")})
 
 
+def test_anchor_clusters_recover_the_classes_about_as_well_as_the_full_graph(folder):
+    data = folder.vectors
+    clusters = column(in_order(folder.run(clustering.approx_spectral_clusters), "image_id", data.ids), "cluster")
+    exact = plain.kmeans(plain.spectral_coordinates(plain.graph(data.matrix))[:, : data.k], data.k)[0]
+    assert set(clusters) == set(range(data.k))
+    assert plain.label_scores(data.labels, clusters)["ari"] >= plain.label_scores(data.labels, exact)["ari"] - 0.1
+
+
 def test_ward_hierarchy_is_exact(folder):
     ids = folder.vectors.ids
     expected = [(ids[right], ids[left], size, cost) for left, right, size, cost in plain.ward(folder.vectors.matrix)]
