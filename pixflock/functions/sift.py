@@ -12,12 +12,14 @@ SIGMA = 1.6
 CONTRAST_THRESHOLD = 0.04
 EDGE_THRESHOLD = 10
 BORDER = 5
+DIRECTION_BINS = 36
 
 _CUBE = np.mgrid[-1:2, -1:2, -1:2].reshape(3, -1).T
 # Gradients are sampled on a 16 x 16 grid, in units of the keypoint's scale. A descriptor cell is 3 wide.
 _PATCH_STEPS = (np.arange(17, dtype=np.float32) - 8) * 0.75
 _STEPS = (_PATCH_STEPS[1:] + _PATCH_STEPS[:-1]) / 2
 _DIRECTION_WEIGHTS = np.exp(-np.add.outer(_STEPS**2, _STEPS**2) / (2 * 1.5**2)).ravel()
+_SMOOTHING = np.linalg.matrix_power(sum(np.roll(np.eye(DIRECTION_BINS), shift, axis=0) for shift in (-1, 0, 1)), 6)
 _CELL_SHARES = np.maximum(1 - np.abs(_STEPS / 3 - (np.arange(4) - 1.5)[:, None]), 0) * np.exp(-(_STEPS**2) / 72)
 _CELL_WEIGHTS = np.kron(_CELL_SHARES, _CELL_SHARES).astype(np.float32)
 
@@ -120,16 +122,14 @@ def _gradients(stack: np.ndarray, layer: np.ndarray, centre: np.ndarray, frame:
     return np.sqrt(down**2 + across**2), np.arctan2(down, across)
 
 
-def _directions(length: np.ndarray, direction: np.ndarray, bins: int = 36) -> tuple[np.ndarray, np.ndarray]:
+def _directions(length: np.ndarray, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(keypoint, angle) for every peak of a keypoint's direction histogram within 80% of its highest."""
-    votes = _DIRECTION_WEIGHTS @ _votes(length, direction, bins)
-    for _ in range(6):
-        votes = np.roll(votes, 1, axis=1) + votes + np.roll(votes, -1, axis=1)
+    votes = _DIRECTION_WEIGHTS @ _votes(length, direction, DIRECTION_BINS) @ _SMOOTHING
     before, after = np.roll(votes, 1, axis=1), np.roll(votes, -1, axis=1)
     peak = (votes > before) & (votes >= after) & (votes >= 0.8 * votes.max(axis=1, keepdims=True))
     owner, place = np.nonzero(peak)
     vertex = (before - after)[peak] / (before - 2 * votes + after)[peak] / 2
-    return owner, (place + vertex) * 2 * np.pi / bins
+    return owner, (place + vertex) * 2 * np.pi / DIRECTION_BINS
 
 
 def _describe(length: np.ndarray, direction: np.ndarray) -> np.ndarray:

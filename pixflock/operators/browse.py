@@ -95,20 +95,18 @@ def attach_images(members: DataFrame, files: DataFrame, key: Sequence[str], with
 
     ``key`` tells members apart, and spreads those that share a path. ``with_content`` adds the bytes.
     """
-    rows = members.withColumn("clean_path", tidy_path(F.col("image_path")))
-    known = files.select(
-        F.col("path").alias("clean_path"), F.length("content").cast("long").alias("size_bytes"), "content"
-    )
-    known = known.join(rows.select("clean_path").distinct(), "clean_path") if with_content else known.drop("content")
-    attached = join_lookup(rows, known, ["clean_path"], spread_by=key, how="left")
-    return attached.withColumn("found", F.col("size_bytes").isNotNull())
+    known = files.select("path", F.length("content").cast("long").alias("size_bytes"), "content")
+    if with_content:
+        wanted = members.select(tidy_path(F.col("image_path")).alias("path")).distinct()
+        return _look_up(members, join_lookup(known, wanted, ["path"], spread_by=["path"]), key)
+    return _look_up(members, known.drop("content"), key)
 
 
 def gallery_pages(records: DataFrame, files: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One row per result file, cluster and page of its records, with ``captions`` and ``n_missing`` images."""
     caption = F.when(F.col("has_labels"), F.coalesce("label", F.lit(""))).otherwise("unknown")
     rows = records.select("path", *RUN, "cluster", "record_no", caption.alias("caption"), "image_path")
-    attached = attach_images(rows, files, ["path", "record_no"]).drop("image_path", "clean_path", "size_bytes")
+    attached = _look_up(rows, files.select("path"), ["path", "record_no"]).drop("image_path", "clean_path")
     return (
         cluster_pages(attached, "record_no", page_size, run=["path"])
         .groupBy("path", *RUN, "cluster", "page", "n_members", "n_pages")
@@ -131,3 +129,10 @@ def cluster_representatives(members: DataFrame, count: int = DEFAULT_PAGE_SIZE,
     """The ``count`` members nearest to each cluster's mean, with their ``d2`` and ``rank``."""
     # Rounding lets members that are equally far in exact arithmetic tie, as the two of a pair are.
     return top_per_group(distances_to_means(members, run), [*run, "cluster"], [F.round("d2", 9), "id"], count)
+
+
+def _look_up(members: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each member's ``clean_path``, whether it is ``found`` in ``known``, and that file's other columns."""
+    rows = members.withColumn("clean_path", tidy_path(F.col("image_path")))
+    known = known.withColumnRenamed("path", "clean_path").withColumn("found", F.lit(True))
+    return join_lookup(rows, known, ["clean_path"], spread_by=key, how="left").fillna(False, "found")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import math
 import pickle
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -104,7 +104,8 @@ def sum_by_space(
     sums = map_batches(frame, in_task, "space string, sums binary")
     while partitions > max(1, min(COLLECTED_PARTITIONS, COLLECTED_BYTES // max(1, sum_bytes))):
         partitions = math.ceil(partitions / MERGE_FAN_IN)
-        grouped = sums.withColumn("group", F.spark_partition_id() % partitions).repartitionById(partitions, "group")
+        group = F.floor(F.spark_partition_id() / MERGE_FAN_IN).cast("int")
+        grouped = sums.withColumn("group", group).repartitionById(partitions, "group")
         sums = map_groups(grouped, ["group"], merge, "space string, sums binary")
     try:
         return _add_up(_sum_pieces(sums.collect()))
@@ -161,11 +162,10 @@ class VectorBlocks:
 
         def pieces(batches, shared):
             for block in rows_of(batches):
-                if block["space"] in shared:
-                    yield block["space"], measure(_unpack(block, dtype)[1], shared[block["space"]])
+                yield block["space"], measure(_unpack(block, dtype)[1], shared[block["space"]])
 
         largest = max((len(pickle.dumps(model)) for model in models.values()), default=0)
-        return sum_by_space(self._blocks, self._partitions, pieces, dict(models), sum_bytes=largest)
+        return sum_by_space(self._of(models), self._partitions, pieces, dict(models), sum_bytes=largest)
 
     def map(
         self,
@@ -177,11 +177,14 @@ class VectorBlocks:
         dtype, shared = self._dtype, broadcast_model(self.spark, dict(models))
 
         def run(block):
-            if block["space"] in shared.value:
-                for columns in transform(*_unpack(block, dtype), shared.value[block["space"]]):
-                    yield {"space": block["space"], **columns}
+            for columns in transform(*_unpack(block, dtype), shared.value[block["space"]]):
+                yield {"space": block["space"], **columns}
 
-        return map_rows(self._blocks, run, f"space string, {schema}")
+        return map_rows(self._of(models), run, f"space string, {schema}")
+
+    def _of(self, spaces: Collection[str]) -> DataFrame:
+        wanted = F.col("space").isin(list(spaces))
+        return self._blocks if len(spaces) == len(self.shapes) else self._blocks.where(wanted)
 
 
 def label_points(points: DataFrame, models: Mapping[tuple[str, int], Any]) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixflock.bounded import small_table
-from pixflock.operators.skew import latest_per_key
+from pixflock.operators.skew import join_lookup, latest_per_key
 from pixflock.storage import exists, latest_version, read_or_empty, stored_bytes, write_version
 
-SMALLEST_COMPACTION_BYTES = 64 << 20
+# Up to this size, neither compacting a table nor sparing it a shuffle is worth the extra jobs.
+SMALL_BYTES = 64 << 20
 
 
 class KeyedTable:
@@ -34,14 +35,14 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         order: Sequence[str],
-        compaction_bytes: int = SMALLEST_COMPACTION_BYTES,
+        small_bytes: int = SMALL_BYTES,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
         self.order = list(order)
-        self.compaction_bytes = compaction_bytes
+        self.small_bytes = small_bytes
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -61,9 +62,12 @@ class KeyedTable:
 
         key, order = F.struct(*self.key), F.struct(*self.order)
         stored = self._stored(base).select(key.alias("_key"), order.alias("_order"))
+        if stored_bytes(self.spark, base) > self.small_bytes:
+            # A large table is only scanned for the load's keys, and not shuffled for every small load.
+            stored = join_lookup(stored, newest.select(key.alias("_key")), ["_key"], spread_by=["_key"])
         winners = newest.join(stored, (key == F.col("_key")) & (order <= F.col("_order")), "left_anti")
         winners.write.mode("append").parquet(_changes(base))
-        if stored_bytes(self.spark, _changes(base)) > max(stored_bytes(self.spark, base), self.compaction_bytes):
+        if stored_bytes(self.spark, _changes(base)) > max(stored_bytes(self.spark, base), self.small_bytes):
             write_version(self.read(), self.folder)
 
     def _stored(self, base: str) -> DataFrame:

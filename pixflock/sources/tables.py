@@ -28,7 +28,14 @@ SCHEMAS = {
 }
 # The number of values in a usable vector of each table.
 WIDTHS = {"descriptors": 384, "vectors": 32, "vector_changes": 32, "embeddings": 64}
-SMALL_TABLE_BYTES = 512 << 20
+# The size up to which a table is worth spreading; the more work each of its bytes causes, the higher.
+SPREAD_BYTES = {
+    "image_files": 512 << 20,
+    "photos": 512 << 20,
+    "result_files": 64 << 20,
+    "keypoints": 16 << 20,
+    "descriptors": 16 << 20,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -39,6 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread and stored_bytes(spark, path) < SMALL_TABLE_BYTES:
+    if spread and stored_bytes(spark, path) < SPREAD_BYTES[name]:
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table

@@ -62,14 +62,14 @@ def scratch_table(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def write_version(frame: DataFrame, folder: str) -> DataFrame:
+def write_version(frame: DataFrame, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as the next version of the table at ``folder``, and return it as stored.
 
     Earlier versions are left alone, so a write that breaks off never costs the last good one.
     """
     spark = frame.sparkSession
     path = f"{folder}/version={max(_versions(spark, folder), default=0) + 1}"
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).partitionBy(*partitions).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

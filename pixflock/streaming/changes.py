@@ -6,6 +6,7 @@ and use no watermark. That state holds only the ids, and is hash-partitioned and
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +18,7 @@ from pixflock.plans.vector_table import CHANGE_ORDER
 from pixflock.sources.keyed_table import KeyedTable
 from pixflock.storage import latest_version, write_version
 from pixflock.streaming.batches import for_each_batch, read_batches, write_batch
+from pixflock.tasks import columns_of, map_batches
 
 _ASSIGNED = "change_id bigint, image_id bigint, changed_at timestamp, center_id bigint, d2 double"
 _MODEL = "center_id bigint, center array<double>, n_seen bigint, batch bigint"
@@ -31,7 +33,7 @@ def assign_changes(changes: DataFrame, centers: Centers, output: str) -> DataStr
         write_batch(assign_clusters(vectors, centers), f"{output}/assignments", number)
         write_batch(batch.where(~usable), f"{output}/rejected/unusable_vectors", number)
 
-    return for_each_batch(changes.where(~F.col("deleted")).dropDuplicates(["change_id"]), output, process)
+    return for_each_batch(_each_once(changes.where(~F.col("deleted"))), output, process)
 
 
 def assigned_changes(spark: SparkSession, output: str) -> DataFrame:
@@ -43,8 +45,7 @@ def score_days(changes: DataFrame, centers: Centers, output: str) -> DataStreamW
     day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int"))
     vectors = changes.where(_brings_vector(centers)).select("change_id", day.alias("day"), "label", "vector")
     cells = (
-        assign_clusters(vectors, centers)
-        .dropDuplicates(["change_id"])
+        _each_once(assign_clusters(vectors, centers))
         .groupBy("day", "label", F.col("center_id").alias("cluster"))
         .agg(F.count("*").alias("changes"), F.sum("d2").alias("inertia"))
     )
@@ -100,7 +101,7 @@ def learn_centers(changes: DataFrame, centers: Centers, output: str) -> DataStre
         write_version(learnt, f"{output}/model")
 
     vectors = changes.where(_brings_vector(centers)).select("change_id", "vector")
-    return for_each_batch(vectors.dropDuplicates(["change_id"]), output, process)
+    return for_each_batch(_each_once(vectors), output, process)
 
 
 def learnt_centers(spark: SparkSession, initial: Centers, output: str) -> DataFrame:
@@ -114,6 +115,16 @@ def _latest_model(spark: SparkSession, initial: Centers, output: str) -> DataFra
     return initial.table(spark).withColumns({"n_seen": F.lit(0).cast("long"), "batch": F.lit(-1)})
 
 
+def _each_once(changes: DataFrame) -> DataFrame:
+    """Drop changes seen before. Tasks thin out their own repeats first, so an often repeated one is no hot key."""
+
+    def thin(batches):
+        for batch in batches:
+            yield columns_of(batch.take(np.unique(batch["change_id"], return_index=True)[1]))
+
+    return map_batches(changes, thin, changes.schema).dropDuplicates(["change_id"])
+
+
 def _brings_vector(centers: Centers) -> Column:
     return ~F.col("deleted") & is_usable("vector", centers.matrix.shape[1])
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pixflock.sources.image_files import IMAGE_SCHEMA, decode_images, loaded_images, orient_images, skipped_files
+from pixflock.sources.image_files import (
+    IMAGE_SCHEMA,
+    decode_images,
+    is_loaded,
+    loaded_images,
+    orient_images,
+    skipped_files,
+)
 from pixflock.sources.keyed_table import KeyedTable
 from pixflock.streaming.batches import for_each_batch, read_batches, write_batch
 
@@ -22,8 +29,8 @@ def ingest_images(files: DataFrame, output: str) -> DataStreamWriter:
         totals = _totals(oriented.sparkSession, output)
         arrived = oriented.where(F.col("label").isNotNull()).select(
             "label",
-            F.isnull("reason").cast("long").alias("n_images"),
-            F.isnotnull("reason").cast("long").alias("n_unreadable"),
+            is_loaded().cast("long").alias("n_images"),
+            (~is_loaded()).cast("long").alias("n_unreadable"),
             F.coalesce(F.col("height").cast("long") * F.col("width"), F.lit(0)).alias("n_pixels"),
             F.col("modified_at").alias("last_modified"),
             F.lit(number).cast("long").alias("batch"),

@@ -64,15 +64,15 @@ def test_a_metric_profile_keeps_nulls(spark, store):
     assert len(values) == 7 and values["ari"] == 0.5 and values["explained_variance_sum"] is None
 
 
-@pytest.mark.parametrize("compaction_bytes", [0, 10**9])
-def test_the_greatest_version_wins_whatever_the_order(spark, tmp_path, compaction_bytes):
-    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], ["version"], compaction_bytes)
+@pytest.mark.parametrize("small_bytes", [0, 10**9])
+def test_the_greatest_version_wins_whatever_the_order(spark, tmp_path, small_bytes):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], ["version"], small_bytes)
     assert table.read().count() == 0
     loads = [[("a", 2, "x"), ("b", 1, "x")], [("a", 1, "late"), ("b", 3, None), ("b", 2, "y"), ("c", 1, "new")]]
     for load in loads + loads[:1]:
         table.merge(small_table(spark, load, ENTRY))
     assert_same_rows(table.read().collect(), [("a", 2, "x"), ("b", 3, None), ("c", 1, "new")])
-    assert (tmp_path / "version=2").exists() == (compaction_bytes == 0)
+    assert (tmp_path / "version=2").exists() == (small_bytes == 0)
 
 
 def test_a_half_written_version_is_ignored(spark, tmp_path):
