@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pixflock.bounded import MAX_MODEL_BYTES, TooLarge
 from pixflock.functions import draws
 from pixflock.functions.distances import nearest_center, squared_distances, squared_norms
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
@@ -59,6 +60,9 @@ def all_starts(blocks: VectorBlocks, counts: Counts, starts: int) -> list[Start]
     fits = sorted({(space, k) for space in blocks.shapes for k in counts[space]})
     if starts < 1 or any(k < 1 for _, k in fits):
         raise ValueError("Cluster counts and the number of starts must be at least 1")
+    for space, k in fits:
+        if 8 * ENTRANTS_PER_CENTER * k * blocks.shapes[space].width > MAX_MODEL_BYTES:
+            raise TooLarge(f"{k} centres are too many to draw for {space}")
     return [Start(space, k, number) for space, k in fits for number in range(starts)]
 
 

@@ -3,8 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pixflock.operators import kmeans, seeding
 from pixflock.operators import points as point_tables
-from pixflock.operators import seeding
 from pixflock.operators.centers import Centers, assign_clusters, update_centroids
 from pixflock.operators.kmeans import Stop, fit_kmeans, lloyd
 from pixflock.operators.mixture import Mixture, fit_mixtures, posteriors
@@ -62,6 +62,8 @@ def test_bad_settings_fail(spark):
             fit_kmeans(blocks, [2], init="farthest")
         with pytest.raises(ValueError, match="at least 1"):
             fit_kmeans(blocks, [0])
+        with pytest.raises(ValueError, match="too many"):
+            fit_kmeans(blocks, [10**9])
     with pytest.raises(ValueError, match="differ in length"):
         VectorBlocks(point_table(spark, [[1]]).union(point_table(spark, [[1, 2]])))
 
@@ -86,12 +88,29 @@ def test_a_fit_depends_neither_on_partitions_nor_on_other_spaces(spark, monkeypa
     monkeypatch.setattr(point_tables, "PARTITION_VALUES", 1000)
     monkeypatch.setattr(point_tables, "COLLECTED_PARTITIONS", 1)
     monkeypatch.setattr(point_tables, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(kmeans, "MAX_CENTER_VALUES", 60)
     backwards = point_table(spark, matrix[::-1], ids=range(899, -1, -1), partitions=7)
     with VectorBlocks(backwards.union(point_table(spark, LINE, "other"))) as blocks:
         together = fit_kmeans(blocks, [2, 3], starts=3)["vectors", 3]
     assert_close(together.centers, alone.centers)
 
 
+def test_a_fit_survives_losing_its_cache_and_shuffle_output_before_every_pass(spark, monkeypatch):
+    matrix, _ = blobs([900, 800, 700], 4)
+    with VectorBlocks(point_table(spark, matrix)) as blocks:
+        undisturbed, total = fit_kmeans(blocks, [3], starts=2)["vectors", 3], blocks.total
+
+        def after_a_loss(*arguments):
+            environment = spark._jvm.org.apache.spark.SparkEnv.get()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            return total(*arguments)
+
+        monkeypatch.setattr(blocks, "total", after_a_loss)
+        assert (fit_kmeans(blocks, [3], starts=2)["vectors", 3].centers == undisturbed.centers).all()
+
+
 @pytest.mark.parametrize("full", [False, True])
 def test_mixtures_recover_their_components(spark, full):
     matrix, truth = blobs([300, 200, 100], 3, spread=0.3)
