@@ -100,10 +100,10 @@ def fit_mixtures(
             break
         scorers = {start: _Scorer.of(mixture) for start, mixture in running.items()}
         for start, (better, likelihood) in _step(blocks, scorers, _soft_shares, full).items():
-            before = scored[start].log_likelihood if start in scored else -math.inf
-            scored[start] = replace(running.pop(start), log_likelihood=likelihood)
-            if abs(likelihood - before) >= tolerance:
-                running[start] = better
+            current = replace(running.pop(start), log_likelihood=likelihood)
+            # A start that ends keeps the mixture which one more step has been seen not to improve.
+            if start not in scored or abs(likelihood - scored[start].log_likelihood) >= tolerance:
+                scored[start], running[start] = current, better
     return best_starts(scored, lambda mixture: -mixture.log_likelihood)
 
 

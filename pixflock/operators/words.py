@@ -10,13 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixflock.bounded import broadcast_model
 from pixflock.functions.descriptors import HISTOGRAM_EPSILON
+from pixflock.functions.distances import nearest_center
 from pixflock.functions.sift import DESCRIPTOR_WIDTH
 from pixflock.functions.vectors import is_usable
 from pixflock.operators.centers import Centers, assign_clusters
 from pixflock.operators.kmeans import Stop, fit_kmeans
 from pixflock.operators.points import DEFAULT_SEED, DEFAULT_SPACE, VectorBlocks
 from pixflock.operators.seeding import seed_greedy
+from pixflock.tasks import columns_of, map_batches
 
 VOCABULARY_SIZE = 200
 COLOR_WEIGHT = 2.0
@@ -41,12 +44,10 @@ def visual_vocabulary(
     return Centers.numbered(np.unique(model.centers, axis=0) if model else np.zeros((0, DESCRIPTOR_WIDTH)))
 
 
-def bag_of_words(
-    images: DataFrame, keypoints: DataFrame, words: Centers, key: str, size: int | None = None
-) -> DataFrame:
+def bag_of_words(images: DataFrame, keypoints: DataFrame, words: Centers, key: str) -> DataFrame:
     """Add ``n_keypoints`` and the share of them nearest to each word, ``words``, to every row of ``images``.
 
-    Unusable and repeated keypoints are left out. ``size`` pads a short vocabulary with zeros.
+    Unusable and repeated keypoints are left out.
     """
     width = words.matrix.shape[1] if len(words.ids) else -1
     usable = keypoints.where(is_usable("descriptor", width)).select(key, "kp", "descriptor")
@@ -60,16 +61,37 @@ def bag_of_words(
     )
     total = F.coalesce("n_keypoints", F.lit(0))
     shares = F.transform(
-        F.array_repeat(F.lit(0), len(words.ids) if size is None else size),
+        F.array_repeat(F.lit(0), len(words.ids)),
         lambda none, word: F.coalesce(F.try_element_at("words", word), none) / (total + HISTOGRAM_EPSILON),
     )
     return images.join(bags, key, "left").withColumns({"n_keypoints": total, "words": shares})
 
 
-def sift_color_descriptor(
-    colors: DataFrame, keypoints: DataFrame, words: Centers, key: str, size: int | None = None
-) -> DataFrame:
+def bag_of_packed_words(images: DataFrame, words: Centers, size: int) -> DataFrame:
+    """Replace the ``keypoints`` that pictures carry with them by ``words``, without a shuffle.
+
+    A vocabulary of fewer than ``size`` words is padded with zeros.
+    """
+    shared = broadcast_model(images.sparkSession, words.matrix)
+
+    def shares(packed: bytes) -> np.ndarray:
+        descriptors = np.frombuffer(packed, np.uint8).reshape(-1, DESCRIPTOR_WIDTH).astype(np.float64)
+        nearest, _ = nearest_center(descriptors, shared.value)
+        return np.bincount(nearest, minlength=size) / (len(nearest) + HISTOGRAM_EPSILON)
+
+    def count(batches):
+        for batch in batches:
+            yield columns_of(batch) | {"words": [shares(packed) for packed in batch["keypoints"].to_pylist()]}
+
+    return map_batches(images, count, f"{images.drop('keypoints').schema.toDDL()}, words array<double>")
+
+
+def sift_color_descriptor(colors: DataFrame, keypoints: DataFrame, words: Centers, key: str) -> DataFrame:
     """Put each picture's bag of words before its colour histogram ``vector``, which counts double."""
+    return with_colors(bag_of_words(colors, keypoints, words, key).drop("n_keypoints"))
+
+
+def with_colors(bags: DataFrame) -> DataFrame:
+    """Join a table's ``words`` and its weighted colour histogram ``vector`` into one ``vector``."""
     weighted = F.transform("vector", lambda share: share * COLOR_WEIGHT)
-    bags = bag_of_words(colors, keypoints, words, key, size)
-    return bags.withColumn("vector", F.concat("words", weighted)).select(*colors.columns)
+    return bags.withColumn("vector", F.concat("words", weighted)).drop("words")

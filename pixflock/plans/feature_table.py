@@ -12,7 +12,13 @@ from pixflock.functions.networks import Network
 from pixflock.operators.centers import Centers
 from pixflock.operators.features import FEATURES, check_features, color_histogram, describe_images, unpack_keypoints
 from pixflock.operators.images import PICTURE_COLUMNS, unsound_images
-from pixflock.operators.words import VOCABULARY_SIZE, sift_color_descriptor, visual_vocabulary
+from pixflock.operators.words import (
+    VOCABULARY_SIZE,
+    bag_of_packed_words,
+    sift_color_descriptor,
+    visual_vocabulary,
+    with_colors,
+)
 from pixflock.storage import materialize, replacing, set_aside
 
 FEATURE_SCHEMA = "photo_id bigint, label string, vector array<float>, feature string"
@@ -65,6 +71,5 @@ def with_own_words(colors: DataFrame, key: str, words: int = VOCABULARY_SIZE) ->
 
     If too few descriptors differ to fill the vocabulary, the missing words count zero.
     """
-    keypoints = unpack_keypoints(colors.select(key, "keypoints"))
-    vocabulary = visual_vocabulary(keypoints, key, words)
-    return materialize(sift_color_descriptor(colors.drop("keypoints"), keypoints, vocabulary, key, words))
+    vocabulary = visual_vocabulary(unpack_keypoints(colors.select(key, "keypoints")), key, words)
+    return materialize(with_colors(bag_of_packed_words(colors, vocabulary, words)))
