@@ -1,4 +1,4 @@
-"""The command line: ``python -m pixflock cluster|query ...``, or the same through ``spark-submit``."""
+"""The command line: ``python -m pixflock cluster|browse|query ...``, or the same through ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 from pixflock import queries
 from pixflock.names import RUN, SCORES
+from pixflock.operators.browse import DEFAULT_PAGE_SIZE, PAGE_SIZES
 from pixflock.operators.features import FEATURES, NETWORK_INPUTS
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
 from pixflock.plans.grid import GridOptions
 from pixflock.plans.image_folder import cluster_image_folder
 from pixflock.plans.models import GRID_MODELS, MODELS
+from pixflock.plans.run_view import view_run
 from pixflock.session import build_session
+from pixflock.sources.decoder import DEFAULT_FORMATS, SIGNATURES
 from pixflock.sources.models import load_onnx
+from pixflock.sources.result_store import ResultStore
 
 SHOWN_ROWS = 50
 
@@ -39,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster = commands.add_parser("cluster", help="cluster a folder of class folders with every feature and model")
     cluster.add_argument("-d", "--data", required=True, help="the dataset: one folder of images per class")
     cluster.add_argument("-o", "--output", required=True, help="the folder for assignments, scores and sweeps")
+    cluster.add_argument("--formats", nargs="+", choices=SIGNATURES, default=DEFAULT_FORMATS)
     cluster.add_argument("--features", nargs="+", choices=FEATURES, help="default: all that have what they need")
     cluster.add_argument("--models", nargs="+", choices=MODELS, default=GRID_MODELS)
     cluster.add_argument("--components", type=int, default=DEFAULT_COMPONENTS, help="0 switches the reduction off")
@@ -49,6 +54,15 @@ def _parser() -> argparse.ArgumentParser:
         cluster.add_argument(f"--{feature}", metavar="ONNX_FILE", help=f"the network for the feature {feature}")
     cluster.set_defaults(run=_cluster)
 
+    browse = commands.add_parser("browse", help="show a finished run's scores, clusters and one page of members")
+    browse.add_argument("feature")
+    browse.add_argument("model")
+    browse.add_argument("-o", "--output", required=True, help="the folder that the cluster command wrote")
+    browse.add_argument("--cluster", type=int, help="default: the lowest")
+    browse.add_argument("--page", type=int, default=0)
+    browse.add_argument("--page-size", type=int, choices=PAGE_SIZES, default=DEFAULT_PAGE_SIZE)
+    browse.set_defaults(run=_browse)
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("-d", "--data", required=True, help="the folder that holds the tables")
@@ -61,10 +75,20 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     networks = {feature: load_onnx(spark, path) for feature in NETWORK_INPUTS if (path := getattr(options, feature))}
     features = options.features or [name for name in FEATURES if name in networks or name not in NETWORK_INPUTS]
     grid = GridOptions(options.models, options.clusters, exact=options.exact, resume=options.resume)
-    store = cluster_image_folder(spark, options.data, options.output, features, grid, options.components, networks)
+    store = cluster_image_folder(
+        spark, options.data, options.output, features, grid, options.components, networks, options.formats
+    )
     store.metrics().select(*RUN, *SCORES).orderBy(*RUN).show(SHOWN_ROWS)
 
 
+def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = ResultStore(spark, options.output)
+    view = view_run(store, options.feature, options.model, options.cluster, options.page, options.page_size)
+    for title, table in view._asdict().items():
+        print(title)
+        table.drop(*RUN).show(SHOWN_ROWS, truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = queries.by_name()[options.name](spark, options.data)
     if options.output:

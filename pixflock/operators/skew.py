@@ -49,6 +49,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     spans = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_count"), F.min("_row").alias("_row"))
+    # A group has at most one span per range here, however many rows it has.
     group = Window.partitionBy(*keys)
     offsets = spans.select(
         *keys,

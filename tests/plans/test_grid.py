@@ -8,7 +8,9 @@ from pixflock.__main__ import main
 from pixflock.plans import models
 from pixflock.plans.grid import GridOptions, Prepared, run_grid
 from pixflock.plans.image_folder import cluster_image_folder
+from pixflock.plans.run_view import view_run
 from pixflock.plans.sweep import silhouette_sweep
+from pixflock.sources.folders import read_folder
 from pixflock.sources.result_store import ResultStore
 from tests import plain_vectors as plain
 from tests.helpers import blobs, column, files_in, in_order, point_table, rows_of, write_files
@@ -98,7 +100,7 @@ def test_unknown_names_and_missing_folders_fail_before_any_work(spark, tmp_path)
     assert not files_in(tmp_path)
 
 
-def test_the_command_line_clusters_a_folder_of_two_images(spark, tmp_path, store):
+def test_the_command_line_clusters_and_browses_a_folder_of_two_images(spark, tmp_path, store, capsys):
     files = {
         "dark/a.png": png(np.full((4, 4), 10)), "light/b.png": png(np.full((4, 4), 240)), "light/notes.txt": b"hello"
     }
@@ -114,6 +116,13 @@ def test_the_command_line_clusters_a_folder_of_two_images(spark, tmp_path, store
     assert sorted(counts.collect()) == [("dark", 1, 1, 1), ("light", 2, 2, 1)]
     assert spark.read.parquet(f"{store.folder}/rejected/skipped_files").first().path == "light/notes.txt"
 
+    main(["browse", "GRAY_HISTOGRAM", "Agglomerative", "-o", store.folder, "--cluster", "1", "--page", "7"])
+    assert "light/b.png" in capsys.readouterr().out
+    (shown,) = view_run(store, "gray_histogram", "agglomerative", files=read_folder(spark, str(data))).page.collect()
+    assert shown.content == files["dark/a.png"]
+    with pytest.raises(FileNotFoundError, match="no finished run"):
+        view_run(store, "hog", "kmeans")
+
 
 def test_the_command_line_stores_a_query(spark, built, tmp_path):
     main(["query", "dataset_summary", "-d", built.path, "-o", str(tmp_path / "summary")])

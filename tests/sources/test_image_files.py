@@ -7,7 +7,7 @@ from pixflock.sources.folders import stream_folder
 from pixflock.sources.tables import read_table
 from pixflock.streaming.images import class_totals, ingest_images
 from tests.helpers import assert_same_rows, plan_of, write_files
-from tests.picture_files import exif, jpeg, png, turned
+from tests.picture_files import exif, jpeg, png, recode, turned
 
 RAMP = np.dstack(np.broadcast_arrays(np.arange(24)[:, None] * 5, np.arange(40) * 3, 200)).astype(np.uint8)
 
@@ -58,6 +58,14 @@ def test_jpeg_pictures_are_close_and_upright(spark, tmp_path):
         assert np.abs(picture.astype(int) - turned(RAMP, row.orientation)).mean() < 2
 
 
+def test_further_formats_load_when_asked_for(spark, tmp_path):
+    """Six rows fit a GIF palette. With two to four, the JDK does not read its own interlaced GIF files back."""
+    files = {f"a/{kind}": recode(spark, RAMP[:6], kind) for kind in ("gif", "tiff", "bmp")}
+    data = write_files(tmp_path / "data", files)
+    loaded = load_image_folder(spark, str(data), str(tmp_path / "out"), formats=["gif", "tiff"])
+    assert dict(loaded.select("format", "pixels").collect()) == dict.fromkeys(["gif", "tiff"], RAMP[:6].tobytes())
+
+
 def test_each_file_is_decoded_once_and_never_shuffled(spark, built):
     files = read_table(spark, built.path, "image_files")
     plan = plan_of(image_files.skipped_files(image_files.decode_images(files)))
