@@ -11,41 +11,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixflock.operators.skew import join_lookup
-from pixflock.storage import materialize
+from pixflock.storage import materialize, scratch_table
 from pixflock.tasks import Batches, map_batches, split_by, task_count
 
 EDGES_PER_TASK = 2_000_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each node (``space, id``) with the lowest id it is connected to, ``component``, and ``component_size``.
+    """Each node (``space, id``) with the lowest id it is connected to, ``component``, and ``component_size``."""
+    own = nodes.select("space", "id", F.col("id").alias("parent"))
+    roots = _follow(own, component_roots(edges, edges_per_task))
+    names = roots.groupBy("space", "parent").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    return join_lookup(roots, names, ["space", "parent"], spread_by=["id"]).drop("parent")
+
+
+def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each end (``space, id``) of the edges (``space, src, dst``) with a ``parent`` that its whole component shares.
 
     Every task collapses the pieces of the graph that it sees into one node each. Nodes seen by several
     tasks tie those pieces together, which gives a much smaller graph for the next level. Pieces are
     named by a random rank, so each level removes a constant share of the nodes even of a long chain
     (Lacki, Mirrokni and Wlodarczyk 2018).
     """
-    roots = None
-    own = nodes.select("space", "id", F.col("id").alias("parent"))
-    for parents in reversed([own, *_contract(edges, edges_per_task)]):
-        if roots is not None:
-            above = roots.select("space", F.col("id").alias("parent"), F.col("parent").alias("top"))
-            parents = join_lookup(parents, above, ["space", "parent"], spread_by=["id"], how="left")
-            parents = parents.select("space", "id", F.coalesce("top", "parent").alias("parent"))
-        roots = parents
-    names = roots.groupBy("space", "parent").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return join_lookup(roots, names, ["space", "parent"], spread_by=["id"]).drop("parent")
+    *lower, roots = _contract(edges, edges_per_task)
+    for parents in reversed(lower):
+        roots = _follow(parents, roots)
+    return roots
+
+
+def _follow(parents: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each parent by its own root, where it has one."""
+    above = roots.select("space", F.col("id").alias("parent"), F.col("parent").alias("top"))
+    parents = join_lookup(parents, above, ["space", "parent"], spread_by=["id"], how="left")
+    return parents.select("space", "id", F.coalesce("top", "parent").alias("parent"))
 
 
 def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
-    """For each level until no edge is left: the ``parent`` that stands for each node ``id`` in the next."""
-    edges = materialize(edges.select("space", "src", "dst"))
+    """For each level until the rest fits one task: the ``parent`` that stands for each node ``id`` in the next."""
+    edges = scratch_table(edges.select("space", "src", "dst"), "edges")
     for level in itertools.count():
-        edge_count = edges.count()
-        if not edge_count:
-            return
-        tasks = task_count(edges.sparkSession, edge_count, least=edges_per_task / 128, most=edges_per_task)
+        tasks = task_count(edges.sparkSession, edges.count(), least=edges_per_task / 8, most=edges_per_task)
         pieces = map_batches(_spread(edges, level, tasks), _pieces, "space string, id bigint, root bigint, rank bigint")
+        if tasks == 1:
+            yield pieces.select("space", "id", F.col("root").alias("parent"))
+            return
         # A node is seen at most once per task, so this window is small even for a hub.
         parent = F.min_by("root", F.struct("rank", "root")).over(Window.partitionBy("space", "id"))
         pieces = materialize(pieces.select("space", "id", "root", parent.alias("parent")))
@@ -58,6 +67,8 @@ def _spread(edges: DataFrame, level: int, tasks: int) -> DataFrame:
     """Even ranges of edges, in which a node's edges to lower ranks lie together unless they are too many."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in ("src", "dst")})
     ranks = ("src_rank", "dst_rank")
+    if tasks == 1:
+        return ranked.coalesce(1)
     return ranked.repartitionByRange(tasks, "space", F.greatest(*ranks), F.least(*ranks))
 
 
@@ -69,11 +80,11 @@ def _pieces(batches: Batches):
         ids, first, ends = np.unique(listed, return_index=True, return_inverse=True)
         ranks = np.concatenate([edges["src_rank"], edges["dst_rank"]])[first]
         by_rank = ranks.argsort(kind="stable")
-        root = by_rank[_lowest_connected(len(ids), by_rank.argsort()[ends].reshape(2, -1))]
+        root = by_rank[lowest_connected(len(ids), by_rank.argsort()[ends].reshape(2, -1))]
         yield {"space": space, "id": ids[by_rank], "root": ids[root], "rank": ranks[root]}
 
 
-def _lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the lowest one that the edges ``ends[0]`` to ``ends[1]`` connect it to."""
     root = np.arange(count)
     while ends.size:

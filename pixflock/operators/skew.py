@@ -7,31 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixflock.storage import materialize
+from pixflock.storage import materialize, measured_table, scratch_table
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 SALTS = 1024
 
 
+def join_side(lookup: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+    """Store one side of a join without hot keys. It is marked for broadcast only if it turns out small."""
+    lookup, small = _measure(lookup, broadcast_bytes)
+    return F.broadcast(lookup) if small else lookup.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, with a ``lookup`` that has few rows per key.
 
-    The lookup is measured, and broadcast only if it is small. Otherwise the rows are salted by
+    The lookup is stored, and broadcast only if its files are small. Otherwise the rows are salted by
     ``spread_by``, and a lookup row is copied only to the salts that ask for it: a hot key is spread
     over all of them, while a rare key costs no more copies than it has rows.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    lookup, small = _measure(lookup, broadcast_bytes)
+    if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    salted = scratch_table(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))), "salted")
     copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -77,3 +82,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     """The row with the greatest ``version`` for each key, combined map-side."""
     latest = F.max_by(F.struct(*rows.columns), F.struct(*version))
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
+
+
+def _measure(lookup: DataFrame, broadcast_bytes: int | None) -> tuple[DataFrame, bool]:
+    """The stored lookup, and whether it is small enough for a broadcast."""
+    stored, size = measured_table(lookup, "lookup")
+    return stored, size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)

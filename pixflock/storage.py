@@ -58,10 +58,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def scratch_table(frame: DataFrame, name: str) -> DataFrame:
     """As :func:`materialize`, but as Parquet: readers get only their columns, and Spark knows the true size."""
     folder = scratch_folder(frame.sparkSession, name)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def measured_table(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """A scratch table and its size in bytes. It is stored without compression, so its files tell that size."""
+    folder = scratch_folder(frame.sparkSession, name)
+    frame.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder), stored_bytes(frame.sparkSession, folder)
+
+
 def write_version(frame: DataFrame, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as the next version of the table at ``folder``, and return it as stored.
 

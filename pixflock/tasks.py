@@ -7,6 +7,7 @@ gives an array column), a list, an Arrow array, or one scalar that holds for all
 from __future__ import annotations
 
 import gc
+import itertools
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -103,6 +104,13 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def gathered(rows: Iterable[Sequence], names: Sequence[str], batch_rows: int = 4096) -> Iterator[Columns]:
+    """Turn single output rows into batches of columns."""
+    rows = iter(rows)
+    while batch := list(itertools.islice(rows, batch_rows)):
+        yield dict(zip(names, map(list, zip(*batch)), strict=True))
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
     """The same rows in batches of at most ``rows``."""
     for batch in batches:
