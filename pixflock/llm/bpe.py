@@ -158,12 +158,13 @@ def _repair_joins(token_at: np.ndarray, encoder: Encoder, text: arrays.Text, joi
         if not low.size:
             return
         low, high = arrays.union_of_spans((low - margin).clip(0), (high + margin).clip(max=len(cuts) - 1))
-        starts, ends = cuts[low], cuts[high]
-        window = arrays.ranges(starts, ends - starts)
+        sizes, words = cuts[high] - cuts[low], arrays.ranges(low, high - low)
+        window = arrays.ranges(cuts[low], sizes)
         before = token_at[window]
         token_at[window] = _NO_TOKEN
-        _place(token_at, encoder, starts, *_encode_stretches(encoder, text, starts, ends))
-        changed = arrays.sums(token_at[window] != before, arrays.bounds_of(ends - starts)) > 0
+        # Word by word, because a window may reach into the next text.
+        _place(token_at, encoder, cuts[words], *_encode_stretches(encoder, text, cuts[words], cuts[words + 1]))
+        changed = arrays.sums(token_at[window] != before, arrays.bounds_of(sizes)) > 0
         low, high = low[changed], high[changed]
 
 
