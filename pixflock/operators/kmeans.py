@@ -137,8 +137,8 @@ def _assign(
         space: [np.array([centers[s] for s in same_k]) for _, same_k in itertools.groupby(group, lambda s: s.k)]
         for space, group in grouped.items()
     }
-    outcome = {}
-    for space, total in blocks.total(_cluster_sums, stacks).items():
+    outcome, values = {}, sum(model.size + 2 * len(model) for model in centers.values())
+    for space, total in blocks.total(_cluster_sums, stacks, values).items():
         ends = np.cumsum([start.k for start in grouped[space]])
         for start, part in zip(grouped[space], np.split(total.reshape(ends[-1], -1), ends[:-1])):
             old, sums, sizes, squares = centers[start], part[:, :-2], part[:, -2], part[:, -1]

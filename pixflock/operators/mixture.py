@@ -86,12 +86,14 @@ def fit_mixtures(
     max_iter: int = 300,
     tolerance: float = 1e-3,
     seed: int = DEFAULT_SEED,
+    kmeans_stop: Stop = KMEANS_STOP,
 ) -> dict[tuple[str, int], Mixture]:
     """The likeliest start for each space and component count.
 
-    Each start begins at a k-means fit and ends when its mean log-likelihood moves less than ``tolerance``.
+    Each start begins at a k-means fit, which runs until ``kmeans_stop``; ``Stop()`` lets its centres settle
+    fully. The start ends when its mean log-likelihood moves less than ``tolerance``.
     """
-    clustered = fit_starts(blocks, counts, starts, seed_greedy, KMEANS_STOP, seed)
+    clustered = fit_starts(blocks, counts, starts, seed_greedy, kmeans_stop, seed)
     first = _step(blocks, {start: model.centers for start, model in clustered.items()}, _hard_shares, full)
     running = {start: mixture for start, (mixture, _) in first.items()}
     scored: dict[Start, Mixture] = {}
@@ -163,8 +165,9 @@ def _step(
     """One pass: each start's next mixture, and the mean log-likelihood under its present parameters."""
     grouped = starts_by_space(parameters)
     models = {space: [parameters[start] for start in group] for space, group in grouped.items()}
-    outcome = {}
-    for space, total in blocks.total(partial(_moment_sums, shares=shares, full=full), models).items():
+    widest = max(shape.width for shape in blocks.shapes.values()) if parameters else 0
+    outcome, values = {}, sum(start.k for start in parameters) * (2 + widest + len(_product_indices(widest, full)[0]))
+    for space, total in blocks.total(partial(_moment_sums, shares=shares, full=full), models, values).items():
         group, shape = grouped[space], blocks.shapes[space]
         ends = np.cumsum([start.k for start in group])
         sums = np.split(total[len(group) :].reshape(ends[-1], -1), ends[:-1])

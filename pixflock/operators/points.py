@@ -7,9 +7,9 @@ thus hold several features of the same images, and each Spark job then advances
 
 from __future__ import annotations
 
+import copy
 import itertools
 import math
-import pickle
 from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from pixflock.bounded import broadcast_model, collect_bounded
+from pixflock.bounded import TooLarge, broadcast_model, collect_bounded
 from pixflock.functions.vectors import is_usable
 from pixflock.storage import materialize
 from pixflock.tasks import (
@@ -122,7 +122,7 @@ class VectorBlocks:
     """
 
     def __init__(self, points: DataFrame, shapes: Mapping[str, Shape] | None = None):
-        self.spark = points.sparkSession
+        self.spark, self.points = points.sparkSession, points
         self.shapes = space_shapes(points) if shapes is None else dict(shapes)
         rows = sum(shape.rows for shape in self.shapes.values())
         width = max((shape.width for shape in self.shapes.values()), default=1)
@@ -152,20 +152,29 @@ class VectorBlocks:
         self._blocks.unpersist()
 
     def total(
-        self, measure: Callable[[np.ndarray, Any], np.ndarray], models: Mapping[str, Any]
+        self, measure: Callable[[np.ndarray, Any], np.ndarray], models: Mapping[str, Any], values: int
     ) -> dict[str, np.ndarray]:
         """The flat sum of ``measure(matrix, models[space])`` over each listed space's blocks.
 
-        A sum is taken to be about as large as its model.
+        No space's sum may have more than ``values`` numbers; that decides how many are collected at once.
         """
         dtype = self._dtype
 
         def pieces(batches, shared):
             for block in rows_of(batches):
-                yield block["space"], measure(_unpack(block, dtype)[1], shared[block["space"]])
-
-        largest = max((len(pickle.dumps(model)) for model in models.values()), default=0)
-        return sum_by_space(self._of(models), self._partitions, pieces, dict(models), sum_bytes=largest)
+                piece = np.asarray(measure(_unpack(block, dtype)[1], shared[block["space"]]))
+                if piece.size > values:
+                    raise TooLarge(f"A sum has {piece.size} values, more than the {values} announced")
+                yield block["space"], piece
+
+        return sum_by_space(self._of(models), self._partitions, pieces, dict(models), sum_bytes=8 * values)
+
+    def only(self, spaces: Collection[str]) -> VectorBlocks:
+        """A view of some spaces that shares the cached blocks."""
+        view = copy.copy(self)
+        view.shapes, view._blocks = {space: self.shapes[space] for space in sorted(spaces)}, self._of(spaces)
+        view.points = self.points.where(F.col("space").isin(list(spaces)))
+        return view
 
     def map(
         self,

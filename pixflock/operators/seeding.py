@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pixflock.bounded import MAX_MODEL_BYTES, TooLarge
+from pixflock.bounded import MAX_MODEL_BYTES, TooLarge, collect_bounded
 from pixflock.functions import draws
 from pixflock.functions.distances import nearest_center, squared_distances, squared_norms
 from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
@@ -151,6 +151,7 @@ def _total_weights(blocks: VectorBlocks, centers: Mapping[Start, np.ndarray]) ->
     totals = blocks.total(
         lambda matrix, models: [nearest_center(matrix, model)[1].sum() for model in models],
         {space: [centers[start] for start in group] for space, group in grouped.items()},
+        values=len(centers),
     )
     return {start: total for space, group in grouped.items() for start, total in zip(group, totals[space])}
 
@@ -160,8 +161,8 @@ def _entrants(
 ) -> dict[Start, np.ndarray]:
     """The rows that run out of budget within each start's horizon, earliest first.
 
-    Their expected number is at most horizon times total weight, whatever the size of the table.
-    A start without centres gives every row weight 1.
+    Their expected number is at most horizon times total weight, whatever the size of the table, and a
+    block without any sends nothing. A start without centres gives every row weight 1.
     """
     grouped = starts_by_space(horizons)
 
@@ -173,10 +174,13 @@ def _entrants(
             rows = np.flatnonzero(budgets <= horizon * weights)
             columns = [np.full(len(rows), index), ids[rows], budgets[rows], weights[rows], matrix[rows]]
             found.append(np.rec.fromarrays(columns, _entrant_type(matrix.shape[1])).tobytes())
-        yield {"entrants": b"".join(found)}
+        if content := b"".join(found):
+            yield {"entrants": content}
 
     races = {space: [(s, horizons[s], centers.get(s)) for s in group] for space, group in grouped.items()}
-    fetched = blocks.map(select, races, "entrants binary").collect()
+    most = sum(16 * ENTRANTS_PER_CENTER * start.k + 1000 for start in horizons)
+    # With an order, Spark applies the bound in one job instead of trying a few partitions first.
+    fetched = collect_bounded(blocks.map(select, races, "entrants binary").orderBy("space"), most, "entrants")
     entrants = {}
     for space, group in grouped.items():
         content = b"".join(row.entrants for row in fetched if row.space == space)

@@ -33,14 +33,22 @@ def usable_keypoints(keypoints: DataFrame, key: str, width: int = DESCRIPTOR_WID
 
 
 def visual_vocabulary(
-    keypoints: DataFrame, key: str, size: int = VOCABULARY_SIZE, starts: int = 5, seed: int = DEFAULT_SEED
+    keypoints: DataFrame,
+    key: str,
+    size: int = VOCABULARY_SIZE,
+    starts: int = 5,
+    seed: int = DEFAULT_SEED,
+    stop: Stop = VOCABULARY_STOP,
 ) -> Centers:
-    """``size`` words by k-means over :func:`usable_keypoints`; fewer if fewer descriptors differ."""
+    """``size`` words by k-means over :func:`usable_keypoints`; fewer if fewer descriptors differ.
+
+    With ``stop=Stop()`` the words settle fully.
+    """
     points = keypoints.select(
         F.lit(DEFAULT_SPACE).alias("space"), F.xxhash64(key, "kp").alias("id"), F.col("descriptor").alias("vector")
     )
     with VectorBlocks(points) as blocks:
-        model = fit_kmeans(blocks, [size], starts, seed_greedy, VOCABULARY_STOP, seed).get((DEFAULT_SPACE, size))
+        model = fit_kmeans(blocks, [size], starts, seed_greedy, stop, seed).get((DEFAULT_SPACE, size))
     return Centers.numbered(np.unique(model.centers, axis=0) if model else np.zeros((0, DESCRIPTOR_WIDTH)))
 
 

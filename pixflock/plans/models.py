@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.errors import PythonException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
 from pixflock.operators.anchors import anchor_embedding
 from pixflock.operators.kmeans import fit_kmeans
 from pixflock.operators.mixture import fit_mixtures
-from pixflock.operators.points import VectorBlocks, label_points, space_shapes
+from pixflock.operators.points import VectorBlocks, label_points
 from pixflock.operators.spectral import cluster_embedding, spectral_clusters
 from pixflock.operators.ward import cut_tree, ward_tree
 from pixflock.storage import materialize
@@ -31,21 +30,15 @@ def cluster_points(points: DataFrame, model: str, counts: Sequence[int], exact:
     ``exact`` asks for the exact neighbour graph and Ward hierarchy, whose cost can grow quadratically.
     """
     check_models([model])
-    if not counts:
-        return small_table(points.sparkSession, [], f"{points.schema.toDDL()}, k int, cluster int")
-    return materialize(MODELS[model](points, counts, exact))
+    with VectorBlocks(points) as blocks:
+        return cluster_blocks(blocks, model, counts, exact)
 
 
-def cluster_what_fits(points: DataFrame, model: str, counts: Sequence[int], exact: bool = False) -> DataFrame:
-    """As :func:`cluster_points`, but a ``k`` whose fit fails is logged and left out."""
-    check_models([model])
-    try:
-        return cluster_points(points, model, counts, exact)
-    except (ArithmeticError, ValueError, PythonException) as error:
-        if len(counts) > 1:
-            return reduce(DataFrame.unionByName, (cluster_what_fits(points, model, [k], exact) for k in counts))
-        log.warning("Left out k = %d of %s, because its fit failed: %s", counts[0], model, error)
-        return cluster_points(points, model, [])
+def cluster_blocks(blocks: VectorBlocks, model: str, counts: Sequence[int], exact: bool = False) -> DataFrame:
+    """As :func:`cluster_points`, for points that have been counted and packed once for several models."""
+    if not counts:
+        return small_table(blocks.spark, [], f"{blocks.points.schema.toDDL()}, k int, cluster int")
+    return materialize(MODELS[model](blocks, counts, exact))
 
 
 def check_models(models: Sequence[str]) -> None:
@@ -54,24 +47,26 @@ def check_models(models: Sequence[str]) -> None:
             raise ValueError(f"Unknown model: {model!r}; choose from {', '.join(MODELS)}")
 
 
-def _fit_and_predict(fit, points: DataFrame, counts: Sequence[int], _exact: bool) -> DataFrame:
-    with VectorBlocks(points) as blocks:
-        return label_points(points, fit(blocks, counts))
+def _fit_and_predict(fit, blocks: VectorBlocks, counts: Sequence[int], _exact: bool) -> DataFrame:
+    return label_points(blocks.points, fit(blocks, counts))
 
 
-def _spectral(points: DataFrame, counts: Sequence[int], exact: bool) -> DataFrame:
-    labelled = points.join(spectral_clusters(points, counts, recall=1.0 if exact else GRAPH_RECALL), ["space", "id"])
-    if graphless := [space for space, shape in space_shapes(points).items() if shape.rows < 3]:
-        return labelled.unionByName(MODELS["kmeans"](points.where(F.col("space").isin(graphless)), counts, exact))
-    return labelled
+def _spectral(blocks: VectorBlocks, counts: Sequence[int], exact: bool) -> DataFrame:
+    clusters = spectral_clusters(blocks.points, counts, recall=1.0 if exact else GRAPH_RECALL, shapes=blocks.shapes)
+    if graphless := [space for space, shape in blocks.shapes.items() if shape.rows < 3]:
+        log.warning("Too few points for a graph in %s: each is its own cluster, as far as k allows", graphless)
+        place = F.row_number().over(Window.partitionBy("space", "k").orderBy("id"))
+        few = blocks.only(graphless).points.select("space", "id", F.explode(F.lit(sorted(set(counts)))).alias("k"))
+        clusters = clusters.unionByName(few.withColumn("cluster", F.least(place, F.col("k")) - 1))
+    return blocks.points.join(clusters, ["space", "id"])
 
 
-def _spectral_anchors(points: DataFrame, counts: Sequence[int], _exact: bool) -> DataFrame:
-    return points.join(cluster_embedding(anchor_embedding(points, max(counts)), counts), ["space", "id"])
+def _spectral_anchors(blocks: VectorBlocks, counts: Sequence[int], _exact: bool) -> DataFrame:
+    return blocks.points.join(cluster_embedding(anchor_embedding(blocks, max(counts)), counts), ["space", "id"])
 
 
-def _agglomerative(points: DataFrame, counts: Sequence[int], exact: bool) -> DataFrame:
-    return points.join(cut_tree(ward_tree(points, exact), counts).drop("cluster_name"), ["space", "id"])
+def _agglomerative(blocks: VectorBlocks, counts: Sequence[int], exact: bool) -> DataFrame:
+    return blocks.points.join(cut_tree(ward_tree(blocks.points, exact), counts).drop("cluster_name"), ["space", "id"])
 
 
 MODELS = {
