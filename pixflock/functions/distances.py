@@ -24,6 +24,13 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", vectors, vectors)
 
 
+def narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in single precision if that changes no value, which halves what a shuffle moves."""
+    with np.errstate(over="ignore"):
+        single = matrix.astype(np.float32)
+    return single if (single == matrix).all() else matrix
+
+
 def central_point(matrix: np.ndarray) -> np.ndarray:
     """A point amid the rows, whatever their outliers. Products lose least precision with it as the origin."""
     some = np.sort(matrix[:: max(1, len(matrix) // 16)], axis=0)

@@ -9,16 +9,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixflock.bounded import collect_bounded
-from pixflock.functions import draws
-from pixflock.functions.distances import closest_rows
-from pixflock.operators.points import MAX_SPACES, Shape, by_space, hashed_slot, space_shapes
+from pixflock.operators.messages import tile_and_row
+from pixflock.operators.neighbour_lists import Lists, find_lists
+from pixflock.operators.points import Shape, by_space, hashed_slot, space_shapes
 from pixflock.operators.skew import join_lookup, top_per_group
-from pixflock.operators.tiles import TILE_ROWS, Tile, Tiling, make_tiles
+from pixflock.operators.tiles import TILE_ROWS, Tile
 from pixflock.storage import materialize
+from pixflock.tasks import map_rows
 
 GRAPH_NEIGHBOURS = 20
-CALIBRATION_POINTS = 2000
+_LISTING = "space string, src bigint, rank int, dst bigint, distance double, src_tile int, dst_tile int"
 
 
 def nearest_neighbours(
@@ -26,9 +26,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's ``count`` nearest other points (all others if there are fewer), ties to the lower id.
 
-    With a ``recall`` below 1, the search skips cells that a point barely reaches into. How deep it must
-    look to find that share of the true neighbours is measured on the data itself. Every point still gets
-    a full list, with true distances.
+    With a ``recall`` below 1, a point visits a few cells and then the neighbours of its neighbours, until
+    that share of the true neighbours is measured on the data itself. Every point still gets a full list,
+    with true distances.
 
     Returns ``space, src, rank, dst, distance`` and the tiles of both ends, ``src_tile`` and ``dst_tile``.
     """
@@ -39,12 +39,8 @@ def nearest_neighbours(
     # The hash spares the sort most comparisons of whole vectors.
     hashed = points.withColumn("hash", F.xxhash64("vector"))
     searched = materialize(top_per_group(hashed, ["hash", "space", "vector"], ["id"], count + 1))
-    shapes = space_shapes(searched)
-    tiling = make_tiles(searched.withColumn("size", F.lit(1)), shapes, tile_rows)
-    depths = _calibrate(tiling, shapes, count, recall) if recall < 1 else None
-    found = _nearest(tiling, count, dict.fromkeys(shapes, 1.0), depths).select(
-        "space", "src", "rank", "dst", F.sqrt("cost").alias("distance"), "src_tile", "dst_tile"
-    )
+    tiling = find_lists(searched, space_shapes(searched), count, recall, tile_rows)
+    found = map_rows(tiling.tiles, _listings, _LISTING)
 
     last_copies = searched.where(F.col("rank") == count + 1).select("space", "vector", F.col("id").alias("src"))
     if last_copies.isEmpty():
@@ -55,13 +51,18 @@ def nearest_neighbours(
 
 
 def graph_listings(
-    points: DataFrame, neighbours: int = GRAPH_NEIGHBOURS, recall: float = 1.0, tile_rows: int = TILE_ROWS
+    points: DataFrame,
+    neighbours: int = GRAPH_NEIGHBOURS,
+    recall: float = 1.0,
+    tile_rows: int = TILE_ROWS,
+    shapes: Mapping[str, Shape] | None = None,
 ) -> DataFrame:
     """The directed edges of the neighbour graph, as :func:`nearest_neighbours` returns them.
 
     Among N points each has ``min(neighbours, N - 1)`` neighbours, of which it is itself the first.
+    ``shapes`` spares counting the points again.
     """
-    longest = by_space({space: shape.rows - 2 for space, shape in space_shapes(points).items()})
+    longest = by_space({space: shape.rows - 2 for space, shape in (shapes or space_shapes(points)).items()})
     return nearest_neighbours(points, neighbours - 1, recall, tile_rows).where(F.col("rank") <= longest)
 
 
@@ -79,34 +80,18 @@ def knn_graph(points: DataFrame, neighbours: int = GRAPH_NEIGHBOURS, tile_rows:
     return edges.select("space", both_ways, "weight", "distance")
 
 
-def _nearest(
-    tiling: Tiling, count: int, shares: Mapping[str, float], depths: Mapping[str, float] | None = None
-) -> DataFrame:
-    """The ranked neighbours of the given share of each space's points."""
-
-    def limits(space: str, tile: Tile) -> np.ndarray:
-        asking = np.flatnonzero(draws.uniform(tile.ids, "calibration") < shares.get(space, 0))
-        farthest = np.full(len(tile.ids), -1.0)
-        farthest[asking] = np.inf
-        if len(asking) and len(tile.ids) > count:
-            farthest[asking] = closest_rows(tile.matrix[asking], tile.matrix, count, own=asking)[2][count - 1 :: count]
-        return farthest
-
-    return top_per_group(tiling.search(count, limits, depths=depths), ["space", "src"], ["cost", "dst"], count)
-
-
-def _calibrate(tiling: Tiling, shapes: Mapping[str, Shape], count: int, recall: float) -> dict[str, float]:
-    """The depth within which the share ``recall`` of the exact neighbours of some test points lies.
-
-    Spaces in which the test would cost nearly as much as the search are searched exactly instead.
-    """
-    shares = {
-        space: CALIBRATION_POINTS / shape.rows for space, shape in shapes.items() if shape.rows > 4 * CALIBRATION_POINTS
+def _listings(row: dict):
+    lists = Lists.unpack(row)
+    rows, places = filled = np.nonzero(np.isfinite(lists.costs))
+    yield {
+        "space": row["space"],
+        "src": Tile.unpack(row).ids[rows],
+        "rank": places + 1,
+        "dst": lists.ids[filled],
+        "distance": np.sqrt(lists.costs[filled]),
+        "src_tile": row["tile"],
+        "dst_tile": tile_and_row(lists.addresses[filled])[0],
     }
-    if not shares:
-        return {}
-    needed = _nearest(tiling, count, shares).groupBy("space").agg(F.percentile("depth", recall))
-    return {space: max(depth, 1e-6) for space, depth in collect_bounded(needed, MAX_SPACES, "spaces")}
 
 
 def _further_copies(

@@ -11,7 +11,6 @@ point that a great many others list is sent once to each of their tiles and gets
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,12 +26,10 @@ from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.functions import draws
 from pixflock.operators.kmeans import fit_kmeans
 from pixflock.operators.neighbours import GRAPH_NEIGHBOURS, graph_listings
-from pixflock.operators.points import DEFAULT_SEED, MAX_SPACES, VectorBlocks, label_points, sum_by_space
+from pixflock.operators.points import DEFAULT_SEED, MAX_SPACES, Shape, VectorBlocks, label_points, sum_by_space
 from pixflock.operators.seeding import seed_greedy
 from pixflock.storage import materialize
-from pixflock.tasks import Columns, map_cogroups, map_rows, rows_of, task_count
-
-log = logging.getLogger(__name__)
+from pixflock.tasks import Columns, dealt_out, map_cogroups, map_rows, rows_of, task_count
 
 MAX_FILTERS = 200
 MAX_DEGREE = 24
@@ -41,12 +38,17 @@ MAX_AMPLIFICATION = 3000
 
 
 def spectral_embedding(
-    listings: DataFrame, dimensions: int, tolerance: float = 5e-4, seed: int = DEFAULT_SEED
+    listings: DataFrame,
+    dimensions: int,
+    tolerance: float = 5e-4,
+    seed: int = DEFAULT_SEED,
+    max_filters: int = MAX_FILTERS,
 ) -> DataFrame:
     """Embed the graph of :func:`graph_listings` by the lowest eigenvectors of its normalised Laplacian.
 
     Returns ``space, id, vector, eigenvalues``. ``vector`` holds the point's entries in the eigenvectors,
-    divided by the root of its degree. No eigenvector's residual exceeds ``tolerance``.
+    divided by the root of its degree. No eigenvector's residual exceeds ``tolerance``; if ``max_filters``
+    do not get there, ``ArithmeticError`` is raised.
     """
     listings = materialize(listings.select("space", "src", "dst", "src_tile", "dst_tile"))
     tiles = dict(collect_bounded(listings.groupBy("space").agg(F.count_distinct("src_tile")), MAX_SPACES, "spaces"))
@@ -60,21 +62,20 @@ def spectral_embedding(
         yield {**row, "basis": basis.astype(np.float32).tobytes(), "gram": None}
 
     state, solutions, finished = map_rows(graph, start, _STATE), {}, []
-    for attempt in range(1, MAX_FILTERS + 1):
-        state = materialize(_filter(state, graph, solutions, tiles, tasks))
-        grams = sum_by_space(state.select("space", "gram"), tasks, _gram_pieces, None, 32 * width**2 * len(tiles))
-        solutions = {space: _solve(gram, dimensions, tolerance) for space, gram in grams.items()}
-        done = {space: one for space, one in solutions.items() if not one.degree or attempt == MAX_FILTERS}
-        if any(one.degree for one in done.values()):
-            log.warning("The spectral embedding has not reached its tolerance after %d filters", attempt)
-        if done or not solutions:
-            finished.append(_coordinates(state, done, dimensions))
-        solutions = {space: one for space, one in solutions.items() if space not in done}
-        if not solutions:
-            break
-        if done:
-            state, graph = (frame.where(F.col("space").isin(list(solutions))) for frame in (state, graph))
-    return reduce(DataFrame.unionByName, finished)
+    with dealt_out(graph, "tile", tasks) as graph:
+        for _ in range(max_filters):
+            state = materialize(_filter(state, graph, solutions, tiles, tasks))
+            grams = sum_by_space(state.select("space", "gram"), tasks, _gram_pieces, None, 32 * width**2 * len(tiles))
+            solutions = {space: _solve(gram, dimensions, tolerance) for space, gram in grams.items()}
+            done = {space: one for space, one in solutions.items() if not one.degree}
+            if done or not solutions:
+                finished.append(_coordinates(state, done, dimensions))
+            solutions = {space: one for space, one in solutions.items() if space not in done}
+            if not solutions:
+                return reduce(DataFrame.unionByName, finished)
+            if done:
+                state, graph = (frame.where(F.col("space").isin(list(solutions))) for frame in (state, graph))
+    raise ArithmeticError(f"The embedding of {', '.join(solutions)} has not converged after {max_filters} filters")
 
 
 def spectral_clusters(
@@ -84,14 +85,15 @@ def spectral_clusters(
     recall: float = 1.0,
     starts: int = 10,
     seed: int = DEFAULT_SEED,
+    shapes: Mapping[str, Shape] | None = None,
 ) -> DataFrame:
     """``space, k, id, cluster`` for each ``k`` in ``counts``: k-means on the first ``k`` coordinates.
 
     One graph and one embedding serve all counts. A ``recall`` below 1 builds the graph approximately.
     Spaces of fewer than three points have no graph and give no rows.
     """
-    embedding = spectral_embedding(graph_listings(points, neighbours, recall), max(counts, default=1), seed=seed)
-    return cluster_embedding(embedding, counts, starts, seed)
+    listings = graph_listings(points, neighbours, recall, shapes=shapes)
+    return cluster_embedding(spectral_embedding(listings, max(counts, default=1), seed=seed), counts, starts, seed)
 
 
 def cluster_embedding(
@@ -197,8 +199,8 @@ def _filter(
 
     messages = map_rows(state, begin, _MESSAGE)
     for step in range(max((one.degree for space, one in solutions.items() if tiles[space] > 1), default=0)):
-        messages = map_cogroups(messages, graph, "tile", partial(advance, step=step), _MESSAGE, tasks)
-    return map_cogroups(messages, graph, "tile", _measure, _STATE, tasks)
+        messages = map_cogroups(messages, graph, "tile", partial(advance, step=step), _MESSAGE, tasks, True)
+    return map_cogroups(messages, graph, "tile", _measure, _STATE, tasks, right_is_dealt=True)
 
 
 def _advance(row: Mapping, messages: pa.Table, solution: _Solution, step: int) -> Columns:

@@ -2,30 +2,32 @@
 
 Points go to the Voronoi cell of their nearest pivot, and a crowded cell is split by id into several
 tiles. A point is then sent only to those other cells whose border is nearer to it than the partners it
-already has at home. The search is exact, no task holds more than two tiles, and the only pairs that
-become rows are candidates which improve on the home tile.
+already has at home, or only to its nearest few cells. Visitors are streamed past each tile, so no task
+holds more than two tiles, and pairs of points never become rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.bounded import broadcast_model
 from pixflock.functions import draws
-from pixflock.functions.distances import chunks, closest_rows, nearest_center, squared_norms, ward_factor
+from pixflock.functions.distances import chunks, closest_rows, narrowed, nearest_center, squared_norms
 from pixflock.operators.kmeans import Stop, lloyd
+from pixflock.operators.messages import MESSAGE, Post, address, addressed, by_value, deliver, relay
 from pixflock.operators.points import Shape, VectorBlocks
 from pixflock.operators.seeding import Start, seed_random
 from pixflock.storage import materialize
-from pixflock.tasks import columns_of, map_batches, map_groups, map_rows, split_by, task_count, to_matrix
+from pixflock.tasks import Columns, columns_of, map_batches, map_groups, map_rows, split_by, task_count, to_matrix
 
 TILE_ROWS = 2048
 MAX_TILE_ROWS = 16_384
@@ -33,7 +35,7 @@ MAX_PIVOT_VALUES = 1 << 21
 SMALLEST_CELL = 32
 PIVOT_STOP = Stop(max_iter=4, min_gain=0.03)
 
-_PACKED = "ids binary, sizes binary, matrix binary"
+TILE = "space string, tile int, ids binary, sizes binary, matrix binary"
 
 
 class Tile(NamedTuple):
@@ -52,16 +54,52 @@ class Tile(NamedTuple):
         return {name: values[rows].tobytes() for name, values in self._asdict().items()}
 
 
+class Found(NamedTuple):
+    """Partners in one tile for some ``rows`` of another, and how many pairs were ``compared`` to find them."""
+
+    rows: np.ndarray
+    addresses: np.ndarray
+    ids: np.ndarray
+    costs: np.ndarray
+    compared: int
+
+
+# Cells, each with the rows that are to visit it.
+Visits = Iterable[tuple[int, np.ndarray]]
+
+
 class Cells(NamedTuple):
     """The cells of one space. Cell ``c`` is made of the tiles ``first_tiles[c]`` to ``first_tiles[c + 1] - 1``."""
 
     pivots: np.ndarray
     first_tiles: np.ndarray
+    fitted_rows: int
 
     @property
     def tile_count(self) -> int:
         return int(self.first_tiles[-1] - self.first_tiles[0])
 
+    def reached(self, home_tile: int, matrix: np.ndarray, radii: np.ndarray) -> Visits:
+        """The cells that the rows' balls of squared radius ``radii`` reach into; a negative one reaches none.
+
+        Every point of another cell lies beyond the plane halfway between its pivot and the home pivot.
+        """
+        home = self.pivots[np.searchsorted(self.first_tiles, home_tile, side="right") - 1]
+        asking = np.flatnonzero(radii >= 0)
+        offsets, directions = matrix[asking] - home, self.pivots - home
+        margin = 1e-9 * np.sqrt(squared_norms(offsets))
+        for part in chunks(len(directions), len(asking)):
+            lengths = np.sqrt(squared_norms(directions[part]))[:, None]
+            along = directions[part] @ offsets.T / np.where(lengths > 0, lengths, 1)
+            reached = np.maximum(lengths * (0.5 - 1e-9) - along - margin, 0) ** 2 <= radii[asking]
+            for cell in np.flatnonzero(reached.any(axis=1)):
+                yield part.start + cell, asking[reached[cell]]
+
+    def nearest(self, matrix: np.ndarray, ranks: range) -> Visits:
+        """Each row's cells of these ranks by the distance of their pivots; rank 0 is its own."""
+        cells = closest_rows(matrix, self.pivots, ranks.stop)[1].reshape(len(matrix), -1)[:, ranks.start :]
+        return ((cell, places // cells.shape[1]) for cell, places in by_value(cells.ravel()))
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -73,97 +111,82 @@ class Tiling:
 
     def search(
         self,
+        state: DataFrame,
+        ask: Callable[[dict, Tile, Cells], tuple[np.ndarray, Visits]],
         count: int,
-        limits: Callable[[str, Tile], np.ndarray],
-        *,
+        conclude: Callable[[dict, Iterator[Found]], Iterable[Columns]],
+        schema: str,
         ward: bool = False,
-        at_home: bool = True,
-        depths: Mapping[str, float] | None = None,
     ) -> DataFrame:
-        """Each point's ``count`` cheapest partners in every tile that has any within the point's limit.
-
-        ``limits(space, tile)`` gives the highest cost of interest for each point; a negative one skips
-        the point. Costs are squared distances, or merge costs with ``ward``. A row's ``depth`` is the cost
-        of reaching the partner's cell as a share of the limit; ``depths`` below 1 skip the deeper cells.
+        """Look for partners in other tiles, for the tiles in ``state``, whose rows may have further columns.
 
-        Returns ``space, src, dst, cost, src_tile, dst_tile, depth``.
+        ``ask`` gives the highest cost of interest for each point of a tile, and the cells to visit. Every
+        other tile of those cells sends back each visitor's ``count`` cheapest partners within that limit, and
+        ``conclude`` turns them into the result. Costs are squared distances, or merge costs with ``ward``.
         """
-        shared = broadcast_model(self.tiles.sparkSession, self.cells)
-        depths = dict(depths or {})
-
-        def probe(row):
-            space, home, tile = row["space"], row["tile"], Tile.unpack(row)
-            cells, limit = shared.value[space], limits(space, tile)
-            cell = np.searchsorted(cells.first_tiles, home, side="right") - 1
-            radii = limit / ward_factor(tile.sizes, 1) if ward else limit
-            for other, rows, depth in _reached_cells(tile.matrix, radii, cells.pivots, cell, depths.get(space, 1.0)):
-                packed = {**tile.pack(rows), "limits": limit[rows].tobytes(), "depths": depth.tobytes()}
-                for target in range(*cells.first_tiles[other : other + 2]):
-                    if at_home or target != home:
-                        yield {"tile": target, "home": home, **packed}
-
-        def answer(row):
-            asking, corpus = Tile.unpack(row), Tile.unpack(row["corpus"])
-            src, dst, cost = closest_rows(
-                asking.matrix,
-                corpus.matrix,
-                count,
-                limits=np.frombuffer(row["limits"]),
-                own=np.searchsorted(corpus.ids, asking.ids) if row["home"] == row["tile"] else None,
-                sizes=(asking.sizes, corpus.sizes) if ward else None,
-            )
-            yield {
-                "space": row["space"],
-                "src": asking.ids[src],
-                "dst": corpus.ids[dst],
-                "cost": cost,
-                "src_tile": row["home"],
-                "dst_tile": row["tile"],
-                "depth": np.frombuffer(row["depths"])[src],
-            }
-
-        probes = map_rows(self.tiles, probe, f"tile int, home int, {_PACKED}, limits binary, depths binary")
-        corpus = self.tiles.select("space", "tile", F.struct(*Tile._fields).alias("corpus"))
-        return map_rows(
-            probes.join(corpus.hint("merge"), "tile"),
-            answer,
-            "space string, src bigint, dst bigint, cost double, src_tile int, dst_tile int, depth double",
-        )
-
-
-def make_tiles(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int = TILE_ROWS) -> Tiling:
+        shared = broadcast_model(state.sparkSession, self.cells)
+
+        def visit(row: dict) -> Post:
+            tile, cells = Tile.unpack(row), shared.value[row["space"]]
+            limits, visits = ask(row, tile, cells)
+            matrix = narrowed(tile.matrix)
+            for cell, rows in visits:
+                for target in range(*cells.first_tiles[cell : cell + 2]):
+                    if target != row["tile"]:
+                        yield target, (rows, matrix[rows], tile.sizes[rows], limits[rows])
+
+        def answer(row: dict, post: Post) -> Post:
+            tile = Tile.unpack(row)
+            for sender, (rows, matrix, sizes, limits) in post:
+                weights = (sizes, tile.sizes) if ward else None
+                src, dst, costs = closest_rows(matrix.astype(np.float64), tile.matrix, count, limits, sizes=weights)
+                yield sender, Found(rows[src], address(row["tile"], dst), tile.ids[dst], costs, len(rows) * len(tile.ids))
+
+        visitors = map_rows(state, lambda row: addressed(row["tile"], visit(row)), MESSAGE)
+        answers = relay(self.tiles, visitors, answer, self.tasks)
+        return deliver(state, answers, lambda row, post: conclude(row, (found for _, found in post)), schema, self.tasks)
+
+
+def make_tiles(
+    points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int = TILE_ROWS, small_cells: bool = False
+) -> Tiling:
     """Tile a point table that has a ``size`` column. A space of up to ``tile_rows`` points is one tile.
 
     Tiles grow with the square root of very large spaces, which balances the work of finding a point's
-    cells against the work of searching them.
+    cells against the work of searching them. ``small_cells`` suits a search that visits only a few.
     """
+    unplaced = points.withColumn("tile", F.lit(None).cast("int"))
+    return fill_tiles(unplaced, _choose_cells(points, shapes, tile_rows, small_cells))
+
+
+def fill_tiles(points: DataFrame, cells: Mapping[str, Cells]) -> Tiling:
+    """Pack points into the tiles of given cells. A point stays in its ``tile``, or with a null finds its own."""
     spark = points.sparkSession
-    cells = _choose_cells(points, shapes, tile_rows)
     shared = broadcast_model(spark, cells)
 
     def route(batches):
         for space, batch in split_by(batches, "space"):
-            pivots, first_tiles = shared.value[space]
+            pivots, first_tiles, fitted_rows = shared.value[space]
             cell = nearest_center(to_matrix(batch["vector"]), pivots)[0]
-            piece = draws.uniform(batch["id"].to_numpy(), "tile", shapes[space].rows) * np.diff(first_tiles)[cell]
-            yield {**columns_of(batch), "tile": first_tiles[cell] + piece.astype(int)}
+            piece = draws.uniform(batch["id"].to_numpy(), "tile", fitted_rows) * np.diff(first_tiles)[cell]
+            found = pa.array(first_tiles[cell] + piece.astype(int), pa.int32())
+            yield {**columns_of(batch), "tile": pc.coalesce(batch["tile"], found)}
 
     def pack(key, batches):
         rows = pa.Table.from_batches(batches)
         tile = Tile(rows["id"].to_numpy(), rows["size"].to_numpy(), to_matrix(rows["vector"]))
         yield {"space": rows["space"][0].as_py(), "tile": key[0], **tile.pack(tile.ids.argsort())}
 
-    typed = points.select("space", F.col("id").cast("long"), F.col("size").cast("long"), "vector")
-    routed = map_batches(typed, route, f"{typed.schema.toDDL()}, tile int")
+    typed = points.select("space", F.col("id").cast("long"), F.col("size").cast("long"), "vector", "tile")
+    routed = map_batches(typed, route, typed.schema)
     tasks = task_count(spark, sum(space.tile_count for space in cells.values()), least=1, most=8)
-    tiles = map_groups(routed.repartitionById(tasks, "tile"), ["tile"], pack, f"space string, tile int, {_PACKED}")
-    return Tiling(materialize(tiles), cells, tasks)
+    return Tiling(materialize(map_groups(routed.repartitionById(tasks, "tile"), ["tile"], pack, TILE)), cells, tasks)
 
 
-def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int) -> dict[str, Cells]:
+def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int, small: bool) -> dict[str, Cells]:
     """Pivots from a few Lloyd steps on random rows, and enough tiles for the points nearest to each."""
     large = {space: shape for space, shape in shapes.items() if shape.rows > tile_rows}
-    starts = [Start(space, _cell_count(shape, tile_rows), 0) for space, shape in large.items()]
+    starts = [Start(space, _cell_count(shape, tile_rows, small), 0) for space, shape in large.items()]
     models = {}
     if large:
         with VectorBlocks(points.where(F.col("space").isin(list(large))), large) as blocks:
@@ -178,32 +201,12 @@ def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int
             kept = sizes >= min(SMALLEST_CELL, tile_rows / 8, sizes.max())
             capacity = max(tile_rows, min(3 * rows // len(sizes), MAX_TILE_ROWS))
             pivots, pieces = models[space].centers[kept], -(-sizes[kept] // capacity)
-        cells[space] = Cells(pivots, next_tile + np.concatenate([[0], pieces.cumsum()]))
+        cells[space] = Cells(pivots, next_tile + np.concatenate([[0], pieces.cumsum()]), rows)
         next_tile += int(pieces.sum())
     return cells
 
 
-def _cell_count(shape: Shape, tile_rows: int) -> int:
+def _cell_count(shape: Shape, tile_rows: int, small: bool) -> int:
     """Enough cells to share the work out, but large ones, as those leave fewer partners across a border."""
-    cell_rows = max(tile_rows / 3, min(shape.rows / 24, 2 * tile_rows), math.sqrt(shape.rows))
+    cell_rows = max(tile_rows / 3, 0 if small else min(shape.rows / 24, 2 * tile_rows), math.sqrt(shape.rows))
     return max(1, min(math.ceil(shape.rows / cell_rows), MAX_PIVOT_VALUES // shape.width))
-
-
-def _reached_cells(
-    matrix: np.ndarray, radii: np.ndarray, pivots: np.ndarray, home: int, max_depth: float
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(cell, rows, depths) for each cell that some rows' balls of squared radius ``radii`` reach into.
-
-    Every point of another cell lies beyond the plane halfway between its pivot and the home pivot.
-    """
-    asking = np.flatnonzero(radii >= 0)
-    offsets, directions = matrix[asking] - pivots[home], pivots - pivots[home]
-    margin = 1e-9 * np.sqrt(squared_norms(offsets))
-    for part in chunks(len(pivots), len(asking)):
-        lengths = np.sqrt(squared_norms(directions[part]))[:, None]
-        along = directions[part] @ offsets.T / np.where(lengths > 0, lengths, 1)
-        gaps = np.maximum(lengths * (0.5 - 1e-9) - along - margin, 0) ** 2
-        reached = gaps / max_depth <= radii[asking]
-        for cell in np.flatnonzero(reached.any(axis=1)):
-            rows = asking[reached[cell]]
-            yield part.start + cell, rows, gaps[cell, reached[cell]] / np.maximum(radii[rows], 1e-300)

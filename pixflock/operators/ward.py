@@ -3,7 +3,8 @@
 Merging two clusters that are each other's cheapest partner never makes another merge cheaper, so such
 pairs can be merged in any order and the hierarchy stays the same (Murtagh 1983). In each step the
 clusters are tiled, each learns the cost of its cheapest partner in another tile, and every tile merges
-for as long as it undercuts those costs. Pairs that straddle two tiles are merged afterwards.
+for as long as it undercuts those costs. Pairs that straddle two tiles are merged afterwards. The
+tiles are kept until half of the clusters are gone, and so is every outside partner that no merge has touched.
 
 A cluster is named by its lowest id, and merging puts the higher-named cluster's points behind the other's.
 Every cluster is then a range of positions, and a cut is just a short list of boundaries.
@@ -17,16 +18,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixflock.functions.distances import closest_rows
-from pixflock.operators.points import Shape, space_shapes
-from pixflock.operators.skew import join_lookup, top_per_group, with_position
-from pixflock.operators.tiles import MAX_TILE_ROWS, TILE_ROWS, Tile, Tiling, make_tiles
+from pixflock.functions.distances import closest_rows, ward_factor
+from pixflock.operators.points import MAX_SPACES, Shape, space_shapes
+from pixflock.operators.skew import BROADCAST_BYTES, join_lookup, top_per_group, with_position
+from pixflock.operators.tiles import MAX_TILE_ROWS, TILE, TILE_ROWS, Cells, Found, Tile, Tiling, fill_tiles, make_tiles
 from pixflock.session import concurrent_jobs
 from pixflock.storage import materialize, scratch_table
-from pixflock.tasks import Columns, map_cogroups, map_rows
+from pixflock.tasks import Columns, map_cogroups, map_rows, to_matrix
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,7 @@ SMALLEST_SHARE = 1 / 8
 
 _STEP = (
     "space string, id bigint, parent bigint, offset bigint, partner bigint, "
-    "left_id bigint, size bigint, cost double, vector array<double>"
+    "left_id bigint, size bigint, cost double, vector array<double>, tile int, rival bigint"
 )
 _MERGE = ("left_id", "size", "cost", "level")
 
@@ -81,11 +83,11 @@ def cut_tree(tree: DataFrame, counts: Sequence[int]) -> DataFrame:
         .where(F.size("heads") == F.col("k"))
     )
     cluster = F.size(F.filter("heads", lambda head: head.position <= F.col("position"))) - 1
-    return (
-        join_lookup(tree, heads, ["space"], spread_by=["id"])
-        .withColumn("cluster", cluster)
-        .select("space", "k", "id", "cluster", F.get("heads", "cluster").id.alias("cluster_name"))
-    )
+    # The usual cluster counts bound the heads so tightly that they need not be measured.
+    few = 16 * sum(counts) * MAX_SPACES <= BROADCAST_BYTES
+    cuts = tree.join(F.broadcast(heads), "space") if few else join_lookup(tree, heads, ["space"], spread_by=["id"])
+    name = F.get("heads", "cluster").id.alias("cluster_name")
+    return cuts.withColumn("cluster", cluster).select("space", "k", "id", "cluster", name)
 
 
 class _Merges(NamedTuple):
@@ -109,14 +111,19 @@ def _merge_copies(points: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _merge_steps(clusters: DataFrame, exact: bool, tile_rows: int | None) -> list[DataFrame]:
     """Merge until each space is one cluster. A step's table tells what became of each cluster it began with."""
-    steps = []
+    steps, cells = [], {}
     while True:
         shapes = space_shapes(clusters)
         log.debug("Ward step %d starts with %s", len(steps) + 1, shapes)
         tile_rows = tile_rows or _default_tile_rows(shapes, exact)
-        tiling = make_tiles(clusters, shapes, tile_rows)
-        last = all(cells.tile_count == 1 for cells in tiling.cells.values())
-        step = _exact_step(tiling) if exact and not last else _local_step(tiling, shapes, tile_rows)
+        same_tiles = bool(exact and steps) and all(_still_fit(cells[space], shapes[space], tile_rows) for space in shapes)
+        tiling = fill_tiles(clusters, cells) if same_tiles else make_tiles(clusters, shapes, tile_rows)
+        cells = tiling.cells
+        last = all(space.tile_count == 1 for space in cells.values())
+        if exact and not last:
+            step = _exact_step(tiling, _notes(steps[-1]) if same_tiles else None)
+        else:
+            step = _local_step(tiling, shapes, tile_rows)
         # A checkpoint would keep the plan's size estimate, which the joins of each step raise to a power.
         steps.append(scratch_table(step, "merges"))
         if last:
@@ -124,6 +131,10 @@ def _merge_steps(clusters: DataFrame, exact: bool, tile_rows: int | None) -> lis
         clusters = steps[-1].where(F.col("left_id").isNull())
 
 
+def _still_fit(cells: Cells, shape: Shape, tile_rows: int) -> bool:
+    return cells.tile_count == 1 or shape.rows > max(tile_rows, cells.fitted_rows / 2)
+
+
 def _default_tile_rows(shapes: Mapping[str, Shape], exact: bool) -> int:
     """An exact step proves more merges the fewer partners lie across a border, so it takes large tiles."""
     rows = max((shape.rows for shape in shapes.values()), default=0)
@@ -148,39 +159,77 @@ def _local_step(tiling: Tiling, shapes: Mapping[str, Shape], tile_rows: int) ->
             heights.append(height[left])
         cheapest = np.argsort(heights, kind="stable")[: count - max(1, math.floor(count * shares[row["space"]]))]
         chosen = _Merges(*(values[cheapest] for values in merges))
-        return _step_rows(row["space"], tile, chosen, tile.ids, np.zeros(count))
+        return _step_rows(row, tile, chosen, tile.ids, np.zeros(count), tile.ids)
 
     return map_rows(tiling.tiles, merge, _STEP)
 
 
-def _exact_step(tiling: Tiling) -> DataFrame:
+def _notes(step: DataFrame) -> DataFrame:
+    """What each tile may keep from a step, and what could undo it.
+
+    Those are the untouched clusters whose ``rival`` is untouched too, and the clusters made by merges
+    across the tile's border. Other merges cannot make any outside partner cheaper.
+    """
+    untouched = step.where(F.col("rival").isNotNull())
+    rivals = untouched.select("space", F.col("id").alias("rival"))
+    kept = untouched.join(rivals, ["space", "rival"], "left_semi").select("tile", "id", "rival", "cost")
+    straddlers = step.where(F.col("tile").isNull()).select(F.col("former_tile").alias("tile"), "size", "vector")
+    return kept.unionByName(straddlers, allowMissingColumns=True)
+
+
+def _exact_step(tiling: Tiling, notes: DataFrame | None) -> DataFrame:
     """Carry out every merge that is provably part of the exact hierarchy."""
     alone = {space for space, cells in tiling.cells.items() if cells.tile_count == 1}
 
-    def limits(space: str, tile: Tile) -> np.ndarray:
-        count = min(LOOKAHEAD_PARTNERS, len(tile.ids) - 1)
-        if space in alone or not count:
-            return np.full(len(tile.ids), np.inf)
-        rows = np.arange(len(tile.ids))
-        costs = closest_rows(tile.matrix, tile.matrix, count, own=rows, sizes=(tile.sizes, tile.sizes))[2]
-        return LOOKAHEAD_FACTOR * costs[count - 1 :: count]
-
-    def merge(own, outside):
-        (row,) = own.to_pylist()
+    def prepare(row: dict, noted: pa.Table | None = None):
         tile = Tile.unpack(row)
-        bounds, rivals = limits(row["space"], tile), tile.ids.copy()
-        rows = np.searchsorted(tile.ids, outside["src"])
-        bounds[rows], rivals[rows] = outside["cost"], outside["dst"]
-        merges, partners = _agglomerate(tile, bounds, rivals)
-        return _step_rows(row["space"], tile, merges, partners, bounds)
-
-    cheapest = (
-        tiling.search(1, limits, ward=True, at_home=False)
-        .groupBy(F.col("src_tile").alias("tile"), "src")
-        .agg(F.min(F.struct("cost", "dst")).alias("best"))
-        .select("tile", "src", "best.*")
-    )
-    return _merge_straddling(map_cogroups(tiling.tiles, cheapest, "tile", merge, _STEP, tiling.tasks))
+        count, rows = min(LOOKAHEAD_PARTNERS, len(tile.ids) - 1), np.arange(len(tile.ids))
+        at_home = np.full((len(rows), 1), np.inf)
+        if count and row["space"] not in alone:
+            costs = closest_rows(tile.matrix, tile.matrix, count, own=rows, sizes=(tile.sizes, tile.sizes))[2]
+            at_home = costs.reshape(len(rows), count)
+        bounds, rivals, unknown = LOOKAHEAD_FACTOR * at_home[:, -1], tile.ids.copy(), np.ones(len(rows), bool)
+        if noted is not None:
+            known, bound, rival = _still_known(tile, at_home[:, 0], noted)
+            bounds[known], rivals[known], unknown[known] = bound, rival, False
+        yield {**row, "bounds": bounds.tobytes(), "rivals": rivals.tobytes(), "unknown": unknown.tobytes()}
+
+    def prepare_noted(own: pa.Table, noted: pa.Table):
+        return (prepared for row in own.to_pylist() for prepared in prepare(row, noted))
+
+    schema = f"{TILE}, bounds binary, rivals binary, unknown binary"
+    if notes is None:
+        state = map_rows(tiling.tiles, prepare, schema)
+    else:
+        state = map_cogroups(tiling.tiles, notes, "tile", prepare_noted, schema, tiling.tasks)
+    return _merge_straddling(tiling.search(materialize(state), _ask_unknown, 1, _merge_provably, _STEP, ward=True))
+
+
+def _still_known(tile: Tile, cheapest_at_home: np.ndarray, noted: pa.Table) -> tuple[np.ndarray, ...]:
+    """The rows whose noted outside bound still holds and is still of use, with those bounds and their rivals."""
+    kept, straddlers = noted.filter(noted["id"].is_valid()), noted.filter(noted["id"].is_null())
+    rows, bounds, rivals = np.searchsorted(tile.ids, kept["id"]), kept["cost"].to_numpy(), kept["rival"].to_numpy()
+    holds = (rivals != tile.ids[rows]) | (cheapest_at_home[rows] < bounds)
+    if len(kept) and len(straddlers):
+        sizes = tile.sizes[rows], straddlers["size"].to_numpy()
+        holds[closest_rows(tile.matrix[rows], to_matrix(straddlers["vector"]), 1, bounds, sizes=sizes)[0]] = False
+    return rows[holds], bounds[holds], rivals[holds]
+
+
+def _ask_unknown(row: dict, tile: Tile, cells: Cells):
+    limits = np.where(np.frombuffer(row["unknown"], bool), np.frombuffer(row["bounds"]), -1)
+    return limits, cells.reached(row["tile"], tile.matrix, limits / ward_factor(tile.sizes, 1))
+
+
+def _merge_provably(row: dict, offers: Iterator[Found]) -> Iterator[Columns]:
+    tile = Tile.unpack(row)
+    bounds, rivals = np.frombuffer(row["bounds"]).copy(), np.frombuffer(row["rivals"], np.int64).copy()
+    for rows, _, ids, costs, _ in offers:
+        wins_tie = (rivals[rows] == tile.ids[rows]) | (ids < rivals[rows])
+        better = (costs < bounds[rows]) | (costs == bounds[rows]) & wins_tie
+        bounds[rows[better]], rivals[rows[better]] = costs[better], ids[better]
+    merges, partners = _agglomerate(tile, bounds, rivals)
+    return _step_rows(row, tile, merges, partners, bounds, rivals)
 
 
 def _agglomerate(tile: Tile, bounds: np.ndarray, rivals: np.ndarray) -> tuple[_Merges, np.ndarray]:
@@ -222,9 +271,12 @@ def _agglomerate(tile: Tile, bounds: np.ndarray, rivals: np.ndarray) -> tuple[_M
 
 
 def _step_rows(
-    space: str, tile: Tile, merges: _Merges, partners: np.ndarray, partner_costs: np.ndarray
+    row: dict, tile: Tile, merges: _Merges, partners: np.ndarray, partner_costs: np.ndarray, rivals: np.ndarray
 ) -> Iterator[Columns]:
-    """One row per cluster of the tile: the merge that absorbed it, or the cluster it has grown into."""
+    """One row per cluster of the tile: the merge that absorbed it, or the cluster it has grown into.
+
+    Only a cluster that no merge has touched keeps its ``rival``, the cheapest partner outside the tile.
+    """
     rows = np.arange(len(tile.ids))
     parent, offset = rows.copy(), np.zeros_like(rows)
     parent[merges.right], offset[merges.right] = merges.left, merges.left_size
@@ -235,7 +287,8 @@ def _step_rows(
     np.add.at(sums, parent, tile.matrix * tile.sizes[:, None])
 
     def place(chosen: np.ndarray) -> dict:
-        return {"space": space, "id": tile.ids[chosen], "parent": tile.ids[parent[chosen]], "offset": offset[chosen]}
+        where = {"id": tile.ids[chosen], "parent": tile.ids[parent[chosen]], "offset": offset[chosen]}
+        return {"space": row["space"], "tile": row["tile"], **where}
 
     yield place(merges.right) | {
         "partner": tile.ids[merges.right],
@@ -243,28 +296,27 @@ def _step_rows(
         "size": merges.size,
         "cost": merges.cost,
         "vector": None,
+        "rival": None,
     }
     kept = rows[parent == rows]
+    grown = sizes[kept] > tile.sizes[kept]
     yield place(kept) | {
         "partner": partners[kept],
         "left_id": None,
         "size": sizes[kept],
         "cost": partner_costs[kept],
-        "vector": sums[kept] / sizes[kept, None],
+        "vector": np.where(grown[:, None], sums[kept] / sizes[kept, None], tile.matrix[kept]),
+        "rival": pa.array(rivals[kept], mask=grown),
     }
 
 
 def _merge_straddling(step: DataFrame) -> DataFrame:
-    """Merge the clusters of different tiles that are left waiting for each other."""
+    """Merge the clusters of different tiles that are left waiting for each other. They need a new ``tile``."""
     pair = Window.partitionBy("space", F.least("id", "partner"), F.greatest("id", "partner")).orderBy("id")
-    paired = step.withColumns(
-        {
-            "lower": F.lag(F.struct("id", "size")).over(pair),
-            "higher": F.lead(F.struct("size", "vector")).over(pair),
-        }
-    )
-    own, other = F.col("size"), F.col("higher.size")
-    mean = F.zip_with("vector", "higher.vector", lambda x, y: (own * x + other * y) / (own + other))
+    cluster = F.struct("id", "size", "vector")
+    paired = step.withColumns({"lower": F.lag(cluster).over(pair), "higher": F.lead(cluster).over(pair)})
+    own, other = F.col("size"), F.coalesce("lower", "higher")
+    mean = F.zip_with("vector", other.vector, lambda x, y: (own * x + other["size"] * y) / (own + other["size"]))
     return paired.select(
         "space",
         "id",
@@ -272,8 +324,10 @@ def _merge_straddling(step: DataFrame) -> DataFrame:
         F.coalesce("lower.size", "offset").alias("offset"),
         F.coalesce("lower.id", "left_id").alias("left_id"),
         F.coalesce(mean, "vector").alias("vector"),
-        (own + F.coalesce("lower.size", other, F.lit(0))).alias("size"),
+        (own + F.coalesce(other["size"], F.lit(0))).alias("size"),
         "cost",
+        F.col("tile").alias("former_tile"),
+        *(F.when(other.isNull(), F.col(name)).alias(name) for name in ("tile", "rival")),
     )
 
 

@@ -11,6 +11,7 @@ import itertools
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixflock.session import ship_package
+from pixflock.storage import cached
 
 Columns = Mapping[str, object]
 Batches = Iterator[pa.RecordBatch]
@@ -73,6 +75,15 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(run, struct)
 
 
+@contextmanager
+def dealt_out(frame: DataFrame, key: str, tasks: int) -> Iterator[DataFrame]:
+    """Keep a table on the executors as :func:`map_cogroups` needs it, so that repeated steps never shuffle it."""
+    with cached(frame.repartitionById(tasks, key)) as dealt:
+        # Spark learns how a cached table is partitioned only once that is filled.
+        dealt.write.format("noop").mode("append").save()
+        yield dealt
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -80,14 +91,16 @@ def map_cogroups(
     transform: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
     tasks: int,
+    right_is_dealt: bool = False,
 ) -> DataFrame:
     """Run ``transform`` on the rows of both tables for each integer key, dealing keys out over ``tasks``.
 
-    Groups are held in memory, so their size must be bounded.
+    Groups are held in memory, so their size must be bounded. ``right_is_dealt`` is for :func:`dealt_out`.
     """
     struct, arrow = _prepare(left, schema)
     # Fresh aliases keep Spark from pruning the right side's columns when both sides share a source.
-    left, right = left.repartitionById(tasks, key), right.toDF(*right.columns).repartitionById(tasks, key)
+    left, right = left.repartitionById(tasks, key), right.toDF(*right.columns)
+    right = right if right_is_dealt else right.repartitionById(tasks, key)
 
     def run(left_rows, right_rows):
         return pa.Table.from_batches([_to_batch(out, arrow) for out in transform(left_rows, right_rows)], arrow)

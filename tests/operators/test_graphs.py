@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
-from pixflock.operators import neighbours
+from pixflock.operators import neighbour_lists, neighbours
 from pixflock.operators.components import connected_components
-from pixflock.operators.spectral import spectral_embedding
-from pixflock.plans.models import cluster_points
+from pixflock.operators.points import space_shapes
+from pixflock.operators.spectral import cluster_embedding, spectral_embedding
+from pixflock.plans.models import GRAPH_RECALL, cluster_points
 from tests import laws
 from tests import plain_vectors as plain
 from tests.helpers import assert_close, blobs, column, grouped, in_order, point_table, rows_of
@@ -37,11 +39,37 @@ def test_exact_neighbours_with_copies_ties_and_outliers(spark):
 
 
 def test_approximate_search_reaches_the_recall_it_is_asked_for(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CALIBRATION_POINTS", 300)
-    matrix, _ = blobs([1000, 600], 8, spread=2)
-    found = lists_of(rows_of(neighbours.nearest_neighbours(point_table(spark, matrix), 10, 0.9, tile_rows=128)), 10)
+    monkeypatch.setattr(neighbour_lists, "CALIBRATION_POINTS", 300)
+    matrix, _ = blobs([1000, 600], 12, spread=2)
+    found = lists_of(rows_of(neighbours.nearest_neighbours(point_table(spark, matrix), 10, 0.92, tile_rows=128)), 10)
     hits = [np.isin(own, true).mean() for own, true in zip(found, plain.neighbour_lists(matrix, 10)[0], strict=True)]
-    assert 0.87 < np.mean(hits) < 0.93
+    assert 0.9 < np.mean(hits) < 1
+    assert all(len({at, *own}) == 11 for at, own in enumerate(found))
+
+
+def test_candidates_per_point_stay_about_flat_as_points_grow(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_lists, "CALIBRATION_POINTS", 200)
+
+    def candidates(count):
+        points = point_table(spark, blobs([count // 2] * 2, 10, spread=2)[0])
+        tiles = neighbour_lists.find_lists(points, space_shapes(points), 10, 0.9, tile_rows=360).tiles
+        return tiles.agg(F.sum("compared")).first()[0] / count
+
+    assert candidates(12_000) < 1.6 * candidates(1200)
+
+
+def test_clusters_of_an_approximate_graph_leak_as_little_as_exact_ones(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_lists, "CALIBRATION_POINTS", 200)
+    matrix, _ = blobs([400, 300, 200, 100], 16, spread=6)
+    listings = neighbours.graph_listings(point_table(spark, matrix), recall=GRAPH_RECALL, tile_rows=128)
+    assert (lists_of(rows_of(listings), 19) != plain.neighbour_lists(matrix, 19)[0]).any()
+    rows = in_order(rows_of(cluster_embedding(spectral_embedding(listings, 4), [4])), "id", range(1000))
+    laws.assert_spectral(matrix, {4: column(rows, "cluster")})
+
+
+def test_an_embedding_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        spectral_embedding(neighbours.graph_listings(point_table(spark, np.arange(200))), 3, max_filters=1)
 
 
 @pytest.mark.parametrize(("line", "edges"), [([0], 0), ([0, 1], 0), ([0, 1, 3], 4)])

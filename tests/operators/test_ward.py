@@ -1,5 +1,6 @@
 import numpy as np
 
+from pixflock.operators import ward
 from pixflock.operators.ward import cut_tree, ward_tree
 from tests import laws
 from tests import plain_vectors as plain
@@ -38,6 +39,22 @@ def test_hierarchy_is_exact_across_many_tiles(spark):
             assert (names == plain.ward_cut(merges, k)).all()
 
 
+def test_clusters_that_no_merge_has_touched_are_not_searched_again(spark, monkeypatch):
+    searched, spared = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(row, tile, cells):
+        unknown = np.frombuffer(row["unknown"], bool)
+        searched.add(int(unknown.sum()))
+        spared.add(int((~unknown).sum()))
+        return ward._ask_unknown(row, tile, cells)
+
+    # Tasks import the module afresh, and so call the real function.
+    monkeypatch.setattr(ward, "_ask_unknown", counting)
+    matrix = np.random.default_rng(0).standard_normal((500, 24))
+    assert_same_rows(merges_of(ward_tree(point_table(spark, matrix), tile_rows=170)), plain.ward(matrix))
+    assert spared.value > 0.1 * (searched.value - len(matrix)) > 0
+
+
 def test_approximate_hierarchy_stays_close_across_many_tiles(spark):
     matrix, _ = blobs([500, 400, 300, 200, 100], 8, spread=2)
     laws.assert_near_ward(

@@ -8,6 +8,8 @@ import pytest
 
 from pixflock import bounded, storage
 from pixflock.session import concurrent_jobs
+from pixflock.tasks import dealt_out, map_cogroups
+from tests.helpers import plan_of
 
 
 def session_on(master, configured=None):
@@ -54,3 +56,15 @@ def test_a_failing_job_lets_the_others_finish(spark):
         submit(lambda: 1 / 0)
         submit(lambda: finished.append(time.sleep(0.1)))
     assert finished
+
+
+def test_a_table_that_is_dealt_out_is_not_shuffled_again(spark):
+    rows = spark.range(40).selectExpr("CAST(id % 10 AS INT) AS tile", "id")
+
+    def count(left, right):
+        yield {"left": len(left), "right": len(right)}
+
+    with dealt_out(rows.where("id < 10"), "tile", 4) as dealt:
+        counted = map_cogroups(rows, dealt, "tile", count, "left int, right int", 4, right_is_dealt=True)
+        assert plan_of(counted).partition("InMemoryRelation")[0].count("Exchange") == 1
+        assert counted.collect() == [(4, 1)] * 10
