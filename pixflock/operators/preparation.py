@@ -25,7 +25,9 @@ from pixflock.tasks import map_batches, replace_vectors, rows_of, slices
 DEFAULT_COMPONENTS = 32
 # Beyond this width the covariance matrix is too large to form, and is only multiplied with.
 MAX_COVARIANCE_WIDTH = 2048
-MAX_KRYLOV_PASSES = 12
+KRYLOV_BLOCKS, MAX_KRYLOV_PASSES = 12, 500
+# The largest residual of a component, as a share of the largest variance: for exact results, and for a quick fit.
+EXACT_TOLERANCE, LOOSE_TOLERANCE = 1e-9, 1e-3
 
 
 class Recipe(NamedTuple):
@@ -106,7 +108,7 @@ def explained_variance(rows: DataFrame, components: int | None = DEFAULT_COMPONE
 
 
 def preprocess(
-    rows: DataFrame, feature: str, components: int | None = DEFAULT_COMPONENTS
+    rows: DataFrame, feature: str, components: int | None = DEFAULT_COMPONENTS, tolerance: float = EXACT_TOLERANCE
 ) -> tuple[DataFrame, Projection]:
     """Prepare a feature's descriptors by its entry in ``RECIPES``, ending in unit length.
 
@@ -115,14 +117,17 @@ def preprocess(
     if feature not in RECIPES:
         raise ValueError(f"Unknown feature: {feature!r}; choose from {', '.join(RECIPES)}")
     recipe = RECIPES[feature]
-    fitted = fit_projection(rows, recipe.standardize, components if recipe.reduce else None)
+    fitted = fit_projection(rows, recipe.standardize, components if recipe.reduce else None, tolerance)
     return fitted.transform(rows, unit_length=True), fitted
 
 
-def fit_projection(rows: DataFrame, standardized: bool, components: int | None) -> Projection:
+def fit_projection(
+    rows: DataFrame, standardized: bool, components: int | None, tolerance: float = EXACT_TOLERANCE
+) -> Projection:
     """Fit the scaling and up to ``min(components, width, N - 1)`` components; none if that is below 2.
 
-    Each component is signed so that its entry of largest magnitude is positive.
+    Each component is signed so that its entry of largest magnitude is positive. Components of wide vectors
+    are found by iteration, until all residuals are within ``tolerance``; the default changes no result.
     """
     if not standardized and components is None:
         return Projection()
@@ -145,11 +150,11 @@ def fit_projection(rows: DataFrame, standardized: bool, components: int | None)
 
     packed = _packed(vectors, len(mean))
     covariance_times = partial(_covariance_times, packed, vectors.rdd.getNumPartitions(), count, scaling)
-    if len(mean) <= max(MAX_COVARIANCE_WIDTH, MAX_KRYLOV_PASSES * (kept + 32)):
+    if len(mean) <= max(MAX_COVARIANCE_WIDTH, KRYLOV_BLOCKS * (kept + 32)):
         variances, directions = np.linalg.eigh(covariance_times(None))
     else:
         with cached(packed):
-            variances, directions = _block_krylov(covariance_times, len(mean), kept)
+            variances, directions = _block_krylov(covariance_times, len(mean), kept, tolerance)
     variances, directions = variances[::-1][:kept].clip(0), directions[:, ::-1][:, :kept]
     signs = np.sign(directions[np.abs(directions).round(12).argmax(axis=0), np.arange(kept)])
     return replace(
@@ -189,18 +194,21 @@ def _covariance_times(
 
 
 def _block_krylov(
-    covariance_times: Callable[[np.ndarray], np.ndarray], width: int, kept: int
+    covariance_times: Callable[[np.ndarray], np.ndarray], width: int, kept: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Leading eigenpairs, in ascending order, from a few passes (Musco and Musco 2015)."""
-    block = np.random.default_rng(DEFAULT_SEED).standard_normal((width, kept + 32))
-    basis, products, captured = np.zeros((width, 0)), np.zeros((width, 0)), -1.0
+    """Leading eigenpairs in ascending order, by block Krylov iteration with thick restarts (Wu and Simon 2000)."""
+    size = kept + 32
+    block = np.random.default_rng(DEFAULT_SEED).standard_normal((width, size))
+    basis = products = np.zeros((width, 0))
     for _ in range(MAX_KRYLOV_PASSES):
-        for _ in range(2):
+        for _ in range(3):
             block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
-        basis, block = np.hstack([basis, block]), covariance_times(block)
-        products = np.hstack([products, block])
-        variances, directions = np.linalg.eigh(basis.T @ products)
-        before, captured = captured, variances[-kept:].sum()
-        if captured - before <= 1e-4 * captured:
-            break
-    return variances, basis @ directions
+        basis, products = np.hstack([basis, block]), np.hstack([products, covariance_times(block)])
+        variances, rotation = np.linalg.eigh(basis.T @ products)
+        directions = basis @ rotation[:, -size:]
+        block = products @ rotation[:, -size:] - directions * variances[-size:]
+        if np.linalg.norm(block[:, -kept:], axis=0).max() <= tolerance * variances[-1]:
+            return variances[-size:], directions
+        if basis.shape[1] >= KRYLOV_BLOCKS * size:
+            basis, products = basis @ rotation[:, -3 * size :], products @ rotation[:, -3 * size :]
+    raise ArithmeticError(f"The principal components have not converged after {MAX_KRYLOV_PASSES} passes")

@@ -63,8 +63,9 @@ def prepare_photo_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_hog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The photos' shape descriptors, standardised and reduced to 32 components of unit length."""
-    reduced, fitted = preparation.preprocess(materialize(hog_descriptor(inputs.photos(spark, data_dir))), "hog")
+    """The photos' shape descriptors, standardised and reduced to 32 approximate components of unit length."""
+    shapes = materialize(hog_descriptor(inputs.photos(spark, data_dir)))
+    reduced, fitted = preparation.preprocess(shapes, "hog", tolerance=preparation.LOOSE_TOLERANCE)
     return reduced.withColumn("explained_variance_sum", F.lit(fitted.explained_variance_sum).cast("double"))
 
 

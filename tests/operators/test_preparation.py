@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from pixflock.operators import preparation
+from tests import plain_vectors as plain
 from tests.helpers import assert_close, point_table
 
 
@@ -36,6 +37,17 @@ def test_nothing_varies(spark, width):
     assert {(row.variance, row.ratio) for row in preparation.explained_variance(points).collect()} == {(0, None)}
 
 
+def test_components_of_wide_vectors_with_a_flat_spectrum_equal_the_singular_vectors(spark):
+    matrix = np.random.default_rng(0).standard_normal((900, 2049))
+    assert_close(vectors_of(preparation.pca_project(point_table(spark, matrix))), plain.pca(matrix)[0], 1e-4)
+
+
+def test_components_that_have_not_converged_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_KRYLOV_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        preparation.pca_project(point_table(spark, np.random.default_rng(0).standard_normal((9, 2049))))
+
+
 def test_unknown_feature_fails(spark):
     with pytest.raises(ValueError, match="Unknown feature"):
         preparation.preprocess(point_table(spark, [1]), "surf")
