@@ -16,6 +16,7 @@ from pixflock.functions.text import tidy_path
 from pixflock.functions.vectors import mean_vector, squared_distance
 from pixflock.names import RUN, is_run
 from pixflock.operators.skew import join_lookup, top_per_group, with_position
+from pixflock.sources.folders import file_size
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ def attach_images(members: DataFrame, files: DataFrame, key: Sequence[str], with
 
     ``key`` tells members apart, and spreads those that share a path. ``with_content`` adds the bytes.
     """
-    known = files.select("path", F.length("content").cast("long").alias("size_bytes"), "content")
+    known = files.select("path", file_size(files).alias("size_bytes"), "content")
     if with_content:
         wanted = members.select(tidy_path(F.col("image_path")).alias("path")).distinct()
         return _look_up(members, join_lookup(known, wanted, ["path"], spread_by=["path"]), key)

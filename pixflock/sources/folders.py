@@ -1,83 +1,141 @@
-"""A real folder as a file table: ``path`` relative to it, ``modified_at`` and ``content``."""
+"""A real folder as a file table: ``path`` relative to it, ``modified_at``, ``size_bytes`` and ``content``.
+
+Contents are read only by queries that use them, and filters on the path skip whole files. Spark's file
+sources pass over empty files and names that start with ``_`` or ``.``, although cameras write names like
+``_DSC0001.JPG``. The executors list and fetch those through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
+import itertools
 import logging
+import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from typing import NamedTuple
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pixflock.bounded import small_table
-from pixflock.storage import locate_folder
-from pixflock.tasks import Columns, map_rows
+from pixflock.session import ship_package
+from pixflock.storage import locate_folder, materialize, read_or_empty
+from pixflock.tasks import Columns, gathered, map_rows
 
 log = logging.getLogger(__name__)
 
+# By default, a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 # The names that Spark's file sources take for bookkeeping, at any depth.
 _HIDDEN = re.compile(r"(\A|/)(\.|_[^=/]*(/|\Z))|\._COPYING_(/|\Z)")
+_LISTING = "path string, modified_at timestamp, size_bytes bigint"
+_ENTRIES_AT_ONCE = 4096
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files at any depth below ``folder``, which must exist.
+    """All files at any depth below ``folder``, which must exist."""
+    files, store = _binary_files(spark, spark.read, folder), _Store.of(spark, folder)
+    return files.unionByName(store.with_content(store.passed_over(spark))) if store else files
+
+
+def stream_folder(spark: SparkSession, folder: str, notes: str, files_per_batch: int) -> DataFrame:
+    """The files that appear below ``folder``, each once, however old their times are.
 
-    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, although cameras
-    write names like ``_DSC0001.JPG``. The executors fetch those through Arrow's file systems.
+    Empty and hidden files are those present at this call: the new ones are noted in the folder ``notes``,
+    which belongs with the stream's checkpoint. Those that appear later come with the next call.
     """
-    origin, root = locate_folder(spark, folder)
-    files = _binary_files(spark.read, folder, root)
-    try:
-        system, start = fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + quote(root))
-    except (OSError, ValueError) as error:
-        log.warning("Empty files and names starting with _ or . in %s are not read: %s", folder, error)
+
+    def reader(files: int) -> DataStreamReader:
+        return spark.readStream.options(maxFilesPerTrigger=files, **ANY_FILE_AGE)
+
+    files, store = _binary_files(spark, reader(files_per_batch), folder), _Store.of(spark, folder)
+    if not store:
         return files
-    return files.unionByName(_passed_over(spark, system, start))
+    new = materialize(store.passed_over(spark).join(read_or_empty(spark, notes, _LISTING), "path", "left_anti"))
+    new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(notes)
+    return files.unionByName(store.with_content(reader(1).schema(_LISTING).parquet(notes).repartition("path")))
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files that appear below ``folder``, except empty ones and names that start with ``_`` or ``.``."""
-    _, root = locate_folder(spark, folder)
-    return _binary_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, root)
+def file_size(files: DataFrame) -> Column:
+    """Each file's size in bytes; from its content only if the table has no ``size_bytes``."""
+    return F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content").cast("long")
 
 
-def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str, root: str) -> DataFrame:
+def _binary_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    _, root = locate_folder(spark, folder)
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
         .load(re.sub(r"([\\*?\[\]{}])", r"\\\1", folder))
     )
-    absolute = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
-    relative = F.substr(absolute, F.lit(len(root) + 2))
-    return files.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
-
-
-def _passed_over(spark: SparkSession, system: fs.FileSystem, root: str) -> DataFrame:
-    """The empty and hidden files. Each folder in the root is listed by a task, and reading is spread again."""
-
-    def entries(row: dict) -> Iterator[Columns]:
-        if not row["folder"]:
-            yield row
+    # Spark applies filters on file metadata before it opens a file.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.substr(F.regexp_replace(address, r"\A[^/]*:(//[^/]*)?", ""), F.lit(len(root) + 2))
+    return files.select(relative, "modificationTime", "length", "content").toDF("path", "modified_at", "size_bytes", "content")
+
+
+class _Store(NamedTuple):
+    """A folder as Arrow reaches it."""
+
+    system: fs.FileSystem
+    root: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> _Store | None:
+        origin, root = locate_folder(spark, folder)
+        try:
+            return cls(*fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + quote(root)))
+        except (OSError, ValueError) as error:
+            log.warning("Empty files and names starting with _ or . in %s are not read: %s", folder, error)
+            return None
+
+    def passed_over(self, spark: SparkSession) -> DataFrame:
+        """The empty and hidden files. One task lists the root, and one each folder in it; a folder has no size."""
+
+        def expand(row: dict) -> Iterator[Columns]:
+            if row["size_bytes"] is not None:
+                return gathered([row.values()], list(row))
+            entries = self._walk(f"{self.root}/{row['path']}".rstrip("/"), descend=bool(row["path"]))
+            listed = ((entry.path[len(self.root) + 1 :], entry.mtime, entry.size) for entry in entries)
+            return gathered((one for one in listed if not one[2] or _HIDDEN.search(one[0])), list(row), _ENTRIES_AT_ONCE)
+
+        listed = small_table(spark, [("", None, None)], _LISTING)
+        for _ in range(2):
+            listed = map_rows(listed, expand, _LISTING).repartition(spark.sparkContext.defaultParallelism, "path")
+        return listed
+
+    def with_content(self, listed: DataFrame) -> DataFrame:
+        """Add each listed file's ``content``; null if it has gone since, as temporary files do."""
+
+        def read(path: str, size: int) -> bytes | None:
+            with suppress(FileNotFoundError), self.system.open_input_stream(f"{self.root}/{path}", None) as file:
+                return file.read() if size else b""
+
+        def fetch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for paths, sizes in batches:
+                yield from (pa.array([one], pa.binary()) for one in map(read, paths.to_pylist(), sizes.to_pylist()))
+
+        ship_package(listed.sparkSession)
+        return listed.withColumn("content", F.arrow_udf(fetch, "binary")("path", "size_bytes"))
+
+    def _walk(self, folder: str, descend: bool) -> Iterator[fs.FileInfo]:
+        for entry in self._entries(folder):
+            if entry.type == fs.FileType.Directory and descend:
+                yield from self._walk(entry.path, descend)
+            elif entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry
+
+    def _entries(self, folder: str) -> Iterator[fs.FileInfo]:
+        """A folder's own entries. A mounted one is read in portions; Arrow lists a remote one only as a whole."""
+        if not isinstance(self.system, fs.LocalFileSystem):
+            yield from self.system.get_file_info(fs.FileSelector(folder))
             return
-        below_root = row["path"] != root
-        wanted = [
-            entry
-            for entry in system.get_file_info(fs.FileSelector(row["path"], recursive=below_root))
-            if (not entry.size or _HIDDEN.search(entry.path[len(root) :]) if entry.is_file else not below_root)
-        ]
-        yield {"path": [entry.path for entry in wanted], "folder": [not entry.is_file for entry in wanted]}
-
-    def read(row: dict) -> Iterator[Columns]:
-        with system.open_input_stream(row["path"], compression=None) as file:
-            modified = system.get_file_info(row["path"]).mtime
-            yield {"path": row["path"][len(root) + 1 :], "modified_at": [modified], "content": file.read()}
-
-    schema = "path string, folder boolean"
-    listed = small_table(spark, [(root, True)], schema)
-    for _ in range(2):
-        listed = map_rows(listed, entries, schema).repartition(spark.sparkContext.defaultParallelism, "path")
-    return map_rows(listed, read, "path string, modified_at timestamp, content binary")
+        with os.scandir(folder) as entries:
+            while paths := [entry.path for entry in itertools.islice(entries, _ENTRIES_AT_ONCE)]:
+                yield from self.system.get_file_info(paths)

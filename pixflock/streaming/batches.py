@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixflock.session import ship_package
+from pixflock.sources.folders import ANY_FILE_AGE
 from pixflock.storage import cached, read_or_empty, replacing
 from pixflock.tasks import task_count
 
@@ -31,8 +32,8 @@ _starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The Parquet files that land in ``folder``, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    """The Parquet files that land in ``folder``, however old their times, in batches of bounded size."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE).parquet(folder)
 
 
 def for_each_batch(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixflock.sources.folders import stream_folder
 from pixflock.sources.image_files import (
     IMAGE_SCHEMA,
     decode_images,
@@ -15,11 +16,21 @@ from pixflock.sources.image_files import (
     skipped_files,
 )
 from pixflock.sources.keyed_table import KeyedTable
-from pixflock.streaming.batches import for_each_batch, read_batches, write_batch
+from pixflock.streaming.batches import for_each_batch, read_batches, start, write_batch
 
 _COUNTS = ("n_images", "n_unreadable", "n_pixels")
 
 
+def ingest_folder(spark: SparkSession, folder: str, output: str, files_per_batch: int = 10_000) -> None:
+    """Ingest or report every file that has appeared in ``folder`` since the last call, and return.
+
+    Call it on a schedule. Old, hidden and empty files count like any other, each exactly once.
+    """
+    files = stream_folder(spark, folder, f"{output}/passed_over", files_per_batch)
+    writer = ingest_images(files, output).trigger(availableNow=True)
+    start(spark, writer, spark.sparkContext.defaultParallelism).awaitTermination()
+
+
 def ingest_images(files: DataFrame, output: str) -> DataStreamWriter:
     """Append each upright RGB image to the image table, set aside other files, and keep counts per class."""
 

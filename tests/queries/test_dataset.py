@@ -28,6 +28,8 @@ def test_loaded_images_are_upright_and_exact(folder):
         if file.content.startswith(b"\xff\xd8"):
             assert (row.height, row.width) == picture_files.stored_size(file.content)[:: -1 if orientation > 4 else 1]
             assert row.lossless_md5 is None
+            picture = picture_files.turned(picture_files.read_jpeg(folder.spark, file.content), orientation)
+            assert row.pixels == picture.tobytes()
         else:
             picture = picture_files.turned(picture_files.read_lossless(file.content), orientation)
             assert (row.height, row.width, row.pixels) == (*picture.shape[:2], picture.tobytes())

@@ -1,11 +1,16 @@
+import os
+import re
+import struct
+
 import numpy as np
 import pytest
 
+from pixflock.operators.browse import attach_images
 from pixflock.plans.image_folder import load_image_folder
 from pixflock.sources import image_files
-from pixflock.sources.folders import stream_folder
+from pixflock.sources.folders import read_folder
 from pixflock.sources.tables import read_table
-from pixflock.streaming.images import class_totals, ingest_images
+from pixflock.streaming.images import class_totals, ingest_folder, ingested_images
 from tests.helpers import assert_same_rows, plan_of, write_files
 from tests.picture_files import exif, jpeg, png, recode, turned
 
@@ -34,12 +39,48 @@ def test_a_real_folder_loads_and_reports(spark, tmp_path):
     assert image_files.scan_images(image_files.dataset_files(spark, f"file://{data}")).count() == len(names) + 3
 
 
-def test_a_real_folder_is_ingested_as_a_stream(spark, tmp_path):
+def test_a_streamed_folder_loses_no_old_hidden_or_empty_file(spark, tmp_path):
     data, output = write_files(tmp_path / "data", {f"a b/{at}": png(RAMP) for at in range(2)}), str(tmp_path / "out")
-    writer = ingest_images(stream_folder(spark, str(data), files_per_batch=1), output)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    ingest_folder(spark, str(data), output, files_per_batch=1)
     assert class_totals(spark, output).select("label", "n_images").collect() == [("a b", 2)]
 
+    write_files(data, {"a b/old.png": png(RAMP), "a b/_DSC1.png": png(RAMP), "a b/nothing.png": b""})
+    os.utime(data / "a b/old.png", (10**9, 10**9))
+    ingest_folder(spark, str(data), output)
+    write_files(data, {"a b/.alone": png(RAMP)})
+    for _ in range(2):
+        ingest_folder(spark, str(data), output)
+
+    names = sorted(row.path.removeprefix("a b/") for row in ingested_images(spark, output).collect())
+    assert names == [".alone", "0", "1", "_DSC1.png", "old.png"]
+    skipped = spark.read.parquet(f"{output}/rejected/skipped_files").select("path", "reason")
+    assert skipped.collect() == [("a b/nothing.png", "empty")]
+    assert class_totals(spark, output).select("n_images", "n_unreadable").collect() == [(5, 1)]
+
+
+def test_listing_and_attaching_read_no_content(spark, tmp_path):
+    files = read_folder(spark, str(write_files(tmp_path, {"a/one": b"12345", "a/_two": b"123", "b/three": b"1"})))
+    members = spark.createDataFrame([(1, "a/one"), (2, "a/_two"), (3, "b/three")], ["id", "image_path"])
+    for table in (image_files.scan_images(files), attach_images(members, files, ["id"])):
+        assert sorted(row.size_bytes for row in table.collect()) == [1, 3, 5]
+    for table in (image_files.scan_images(files), files.select("path", "size_bytes")):
+        assert "binaryFile" in plan_of(table) and not re.search("content|ArrowEvalPython", plan_of(table))
+
+
+def test_a_filter_on_the_path_opens_no_other_file(spark, tmp_path):
+    files = read_folder(spark, str(write_files(tmp_path, {"a/one": b"1", "a/two": b"2"})))
+    (tmp_path / "a/two").write_bytes(b"")
+    assert files.where("path = 'a/one'").select("content").collect() == [(b"1",)]
+
+
+def test_only_the_caller_limits_a_pictures_size(spark, tmp_path):
+    # The header of the second file is made up: it claims far more pixels than its bytes can hold.
+    boastful = png(RAMP)[:16] + struct.pack(">II", 20_000, 20_000) + png(RAMP)[24:]
+    files = read_folder(spark, str(write_files(tmp_path, {"a/real": png(RAMP), "a/boastful": boastful})))
+    for limit, status in ((None, "loaded"), (24 * 40, "loaded"), (24 * 40 - 1, "too_large")):
+        found = image_files.decode_images(files, max_pixels=limit).select("path", "status")
+        assert dict(found.collect()) == {"a/real": status, "a/boastful": "unreadable"}
+
 
 def test_a_missing_folder_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
