@@ -1,4 +1,4 @@
-"""The command line: ``python -m pixflock cluster|browse|query ...``, or the same through ``spark-submit``."""
+"""The command line: ``python -m pixflock cluster|browse|rank|query ...``, or the same through ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 from pixflock import queries
 from pixflock.names import RUN, SCORES
+from pixflock.operators.archive import best_cluster_count, run_leaderboard
 from pixflock.operators.browse import DEFAULT_PAGE_SIZE, PAGE_SIZES
-from pixflock.operators.features import FEATURES, NETWORK_INPUTS
+from pixflock.operators.features import FEATURES, NETWORK_INPUTS, USUAL_SETTINGS, FeatureSettings
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
 from pixflock.plans.grid import GridOptions
 from pixflock.plans.image_folder import cluster_image_folder
@@ -20,6 +21,7 @@ from pixflock.plans.run_view import view_run
 from pixflock.session import build_session
 from pixflock.sources.decoder import DEFAULT_FORMATS, SIGNATURES
 from pixflock.sources.models import load_onnx
+from pixflock.sources.result_files import metric_profiles, result_files, sweep_curves
 from pixflock.sources.result_store import ResultStore
 
 SHOWN_ROWS = 50
@@ -50,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--clusters", type=int, help="default: the number of classes")
     cluster.add_argument("--exact", action="store_true", help="exact graph, hierarchy and silhouettes")
     cluster.add_argument("--resume", action="store_true", help="keep the finished runs in the output folder")
+    cluster.add_argument("--max-pixels", type=int, help="report larger pictures instead of decoding them")
+    cluster.add_argument("--words", type=int, default=USUAL_SETTINGS.words, help="the size of the visual vocabulary")
+    cluster.add_argument("--sift-size", type=int, nargs=2, default=USUAL_SETTINGS.sift_size, metavar=("ROWS", "COLUMNS"))
+    cluster.add_argument("--network-size", type=int, default=USUAL_SETTINGS.network_size, help="a network's input side")
+    cluster.add_argument("--batch-size", type=int, default=USUAL_SETTINGS.batch_size, help="pictures per network call")
     for feature in NETWORK_INPUTS:
         cluster.add_argument(f"--{feature}", metavar="ONNX_FILE", help=f"the network for the feature {feature}")
     cluster.set_defaults(run=_cluster)
@@ -63,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     browse.add_argument("--page-size", type=int, choices=PAGE_SIZES, default=DEFAULT_PAGE_SIZE)
     browse.set_defaults(run=_browse)
 
+    rank = commands.add_parser("rank", help="compare the finished runs in a folder, or in all folders below it")
+    rank.add_argument("-o", "--output", required=True, help="what the cluster command wrote, or flat result files")
+    rank.set_defaults(run=_rank)
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("-d", "--data", required=True, help="the folder that holds the tables")
@@ -75,9 +86,11 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     networks = {feature: load_onnx(spark, path) for feature in NETWORK_INPUTS if (path := getattr(options, feature))}
     features = options.features or [name for name in FEATURES if name in networks or name not in NETWORK_INPUTS]
     grid = GridOptions(options.models, options.clusters, exact=options.exact, resume=options.resume)
-    store = cluster_image_folder(
-        spark, options.data, options.output, features, grid, options.components, networks, options.formats
+    settings = FeatureSettings(
+        options.words, sift_size=tuple(options.sift_size), network_size=options.network_size, batch_size=options.batch_size
     )
+    decoding = {"formats": options.formats, "settings": settings, "max_pixels": options.max_pixels}
+    store = cluster_image_folder(spark, options.data, options.output, features, grid, options.components, networks, **decoding)
     store.metrics().select(*RUN, *SCORES).orderBy(*RUN).show(SHOWN_ROWS)
 
 
@@ -89,6 +102,12 @@ def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
         table.drop(*RUN).show(SHOWN_ROWS, truncate=False)
 
 
+def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
+    files = result_files(spark, options.output)
+    run_leaderboard(metric_profiles(files)).orderBy("metric", "rank").show(len(SCORES) * SHOWN_ROWS)
+    best_cluster_count(sweep_curves(files)).where("recommended").orderBy(*RUN).show(SHOWN_ROWS)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = queries.by_name()[options.name](spark, options.data)
     if options.output:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ Run = tuple[str, str]
 def is_run(feature: str, model: str) -> Column:
     """Whether a row belongs to the requested run. Stored names are lower case; requests may be in any."""
     return (F.col("feature") == feature.lower()) & (F.col("model") == model.lower())
+
+
+def is_any_run(runs: Sequence[Run]) -> Column:
+    """Whether a row belongs to one of ``runs``, whatever the case of their names."""
+    return F.lower(F.concat_ws("/", *RUN)).isin(["/".join(run).lower() for run in runs])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,16 +16,42 @@ from pixflock.functions import descriptors, networks, pixels, sift
 from pixflock.functions.descriptors import TEXTURE_STATISTICS, WORKING_SIZE
 from pixflock.functions.networks import Network
 from pixflock.operators.images import BATCH_SIZE, PICTURE_COLUMNS, Picture, check_levels, map_image_batches, map_images
+from pixflock.operators.kmeans import Stop
+from pixflock.operators.words import VOCABULARY_SIZE, VOCABULARY_STOP
 from pixflock.tasks import Columns, map_batches, slices
 
 FEATURES = ("resnet50", "dinov2", "gray_histogram", "hog", "sift", "glcm")
 NETWORK_INPUTS = {"resnet50": pixels.CNN_INPUT, "dinov2": pixels.VIT_INPUT}
-_KERNELS = {
-    "gray_histogram": descriptors.gray_shares,
-    "hog": descriptors.gradient_histograms,
-    "sift": descriptors.color_shares,
-    "glcm": descriptors.texture,
-}
+
+
+@dataclass(frozen=True)
+class FeatureSettings:
+    """How whole jobs describe pictures.
+
+    ``sift`` has ``words`` visual words, fitted until ``words_stop``, and works on pictures of ``sift_size``.
+    Networks get ``batch_size`` pictures at a time, cropped to ``network_size`` pixels a side.
+    """
+
+    words: int = VOCABULARY_SIZE
+    words_stop: Stop = VOCABULARY_STOP
+    sift_size: tuple[int, int] = WORKING_SIZE
+    network_size: int = pixels.VIT_INPUT.crop
+    batch_size: int = BATCH_SIZE
+
+    def kernel(self, feature: str) -> Callable[[Picture], np.ndarray]:
+        return {
+            "gray_histogram": descriptors.gray_shares,
+            "hog": descriptors.gradient_histograms,
+            "sift": partial(descriptors.color_shares, size=self.sift_size),
+            "glcm": descriptors.texture,
+        }[feature]
+
+    def recipe(self, feature: str) -> pixels.TensorRecipe:
+        usual = NETWORK_INPUTS[feature]
+        return replace(usual, short_side=usual.short_side * self.network_size // usual.crop, crop=self.network_size)
+
+
+USUAL_SETTINGS = FeatureSettings()
 
 
 def gray_histogram(images: DataFrame, bins: int = 16) -> DataFrame:
@@ -158,6 +185,7 @@ def describe_images(
     find_keypoints: bool = False,
     keep_unsound: bool = False,
     precision: str = "float",
+    settings: FeatureSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Compute several features in one pass over the pixels, as one array column each.
 
@@ -170,14 +198,15 @@ def describe_images(
     def describe(pictures):
         for feature in features:
             if feature in NETWORK_INPUTS:
-                yield networks.embedding(shared.value[feature](_tensors(pictures, NETWORK_INPUTS[feature])))
+                yield networks.embedding(shared.value[feature](_tensors(pictures, settings.recipe(feature))))
             else:
-                yield np.array([_KERNELS[feature](picture) for picture in pictures])
+                yield np.array(list(map(settings.kernel(feature), pictures)))
         if find_keypoints:
-            yield [_keypoints(picture, WORKING_SIZE)[1].tobytes() for picture in pictures]
+            yield [_keypoints(picture, settings.sift_size)[1].tobytes() for picture in pictures]
 
     columns = [f"{feature} array<{precision}>" for feature in features] + ["keypoints binary"] * find_keypoints
-    return map_image_batches(images, describe, ", ".join(columns), keep_unsound=keep_unsound)
+    options = {"keep_unsound": keep_unsound, "batch_size": settings.batch_size}
+    return map_image_batches(images, describe, ", ".join(columns), **options)
 
 
 def _vectors(images: DataFrame, kernel: Callable[[Picture], np.ndarray], precision: str = "double", **options):

@@ -1,4 +1,4 @@
-"""Jobs over the flat result files of earlier jobs: loading, browsing and publishing them."""
+"""Jobs over the result files of earlier jobs: loading, browsing and publishing them."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pixflock.session import concurrent_jobs
 from pixflock.sources.image_files import dataset_files
 from pixflock.sources.result_files import (
     RECORD_COLUMNS,
+    export_name,
     files_lacking_columns,
+    files_of_run,
     read_results,
     rejected_records,
     result_files,
@@ -34,11 +36,11 @@ def load_exports(
 
     Files that lack columns and rejected records are set aside under ``output``.
     """
-    files = result_files(spark, source)
+    files = files_of_run(result_files(spark, source), feature, model)
     with concurrent_jobs(spark) as submit:
         submit(set_aside, files_lacking_columns(files), output, "files_lacking_columns")
         submit(set_aside, rejected_records(files), output, "rejected_records")
-    return read_results(files, feature, model)
+    return read_results(files)
 
 
 def browse_exports(
@@ -51,9 +53,9 @@ def browse_exports(
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """The gallery pages of all runs, or of one. Files that lack columns are set aside under ``output``."""
-    files = result_files(spark, source)
+    files = files_of_run(result_files(spark, source), feature, model)
     set_aside(files_lacking_columns(files), output, "files_lacking_columns")
-    return gallery_pages(read_results(files, feature, model), dataset_files(spark, dataset), page_size)
+    return gallery_pages(read_results(files), dataset_files(spark, dataset), page_size)
 
 
 def publish_runs(files: DataFrame, folder: str) -> None:
@@ -65,7 +67,8 @@ def publish_runs(files: DataFrame, folder: str) -> None:
     candidates = sound.select(*RUN, *FILE_ORDER, F.lit(False).alias("stored"))
     stored = published_runs(files.sparkSession, folder).select(*RUN, *FILE_ORDER, F.lit(True).alias("stored"))
     newest = latest_per_key(candidates.unionByName(stored), RUN, [*FILE_ORDER, "stored"])
-    winners = join_lookup(files, newest.where(~F.col("stored")).select("path"), ["path"], spread_by=["path"])
+    export = export_name().alias("export")
+    winners = join_lookup(files.select("*", export), newest.where("NOT stored").select(export), ["export"], ["path"])
     records = read_results(winners).select("record_no", "path", "modified_at", *RECORD_COLUMNS, *RUN)
     replacing(records, RUN).parquet(folder)
 

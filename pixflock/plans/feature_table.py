@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from pixflock.functions.networks import Network
 from pixflock.operators.centers import Centers
-from pixflock.operators.features import FEATURES, check_features, color_histogram, describe_images, unpack_keypoints
-from pixflock.operators.images import PICTURE_COLUMNS, unsound_images
-from pixflock.operators.words import (
-    VOCABULARY_SIZE,
-    bag_of_packed_words,
-    sift_color_descriptor,
-    visual_vocabulary,
-    with_colors,
+from pixflock.operators.features import (
+    FEATURES,
+    USUAL_SETTINGS,
+    FeatureSettings,
+    check_features,
+    color_histogram,
+    describe_images,
+    unpack_keypoints,
 )
+from pixflock.operators.images import PICTURE_COLUMNS, unsound_images
+from pixflock.operators.words import bag_of_packed_words, sift_color_descriptor, visual_vocabulary, with_colors
 from pixflock.storage import materialize, replacing, set_aside
 
 FEATURE_SCHEMA = "photo_id bigint, label string, vector array<float>, feature string"
@@ -30,6 +32,7 @@ def extract_features(
     features: Sequence[str] = FEATURES,
     networks: Mapping[str, Network] | None = None,
     vocabulary: tuple[DataFrame, Centers] | None = None,
+    settings: FeatureSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Store the chosen features of all sound photos in ``output/features``, replacing only those features.
 
@@ -42,13 +45,13 @@ def extract_features(
 
     tables = []
     if direct := sorted(set(features) - {"sift"}):
-        described = describe_images(photos, direct, networks)
+        described = describe_images(photos, direct, networks, settings=settings)
         tables.append(described.unpivot(["photo_id", "label"], direct, "feature", "vector"))
     if "sift" in features:
         if vocabulary is None:
-            sift = sift_from_pixels(photos, "photo_id")
+            sift = sift_from_pixels(photos, "photo_id", settings)
         else:
-            sift = sift_color_descriptor(color_histogram(photos), *vocabulary, "photo_id")
+            sift = sift_color_descriptor(color_histogram(photos, size=settings.sift_size), *vocabulary, "photo_id")
         tables.append(sift.withColumns({"feature": F.lit("sift"), "vector": F.col("vector").cast("array<float>")}))
     replacing(reduce(DataFrame.unionByName, tables), ["feature"]).parquet(f"{output}/features")
     return read_features(photos.sparkSession, output)
@@ -60,16 +63,17 @@ def read_features(spark: SparkSession, output: str, feature: str | None = None)
     return table if feature is None else table.where(F.col("feature") == feature)
 
 
-def sift_from_pixels(images: DataFrame, key: str, words: int = VOCABULARY_SIZE) -> DataFrame:
-    """``vector``: each picture's bag of ``words`` learnt from these pictures, followed by its colours."""
-    described = describe_images(images, ["sift"], find_keypoints=True, precision="double")
-    return with_own_words(materialize(described.withColumnRenamed("sift", "vector")), key, words)
+def sift_from_pixels(images: DataFrame, key: str, settings: FeatureSettings = USUAL_SETTINGS) -> DataFrame:
+    """``vector``: each picture's bag of words learnt from these pictures, followed by its colours."""
+    described = describe_images(images, ["sift"], find_keypoints=True, precision="double", settings=settings)
+    return with_own_words(materialize(described.withColumnRenamed("sift", "vector")), key, settings)
 
 
-def with_own_words(colors: DataFrame, key: str, words: int = VOCABULARY_SIZE) -> DataFrame:
+def with_own_words(colors: DataFrame, key: str, settings: FeatureSettings = USUAL_SETTINGS) -> DataFrame:
     """Learn words from the packed ``keypoints`` of a stored table, and put each bag before the colour ``vector``.
 
     If too few descriptors differ to fill the vocabulary, the missing words count zero.
     """
-    vocabulary = visual_vocabulary(unpack_keypoints(colors.select(key, "keypoints")), key, words)
-    return materialize(with_colors(bag_of_packed_words(colors, vocabulary, words)))
+    keypoints = unpack_keypoints(colors.select(key, "keypoints"))
+    vocabulary = visual_vocabulary(keypoints, key, settings.words, stop=settings.words_stop)
+    return materialize(with_colors(bag_of_packed_words(colors, vocabulary, settings.words)))

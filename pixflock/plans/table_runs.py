@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixflock.functions.networks import Network
 from pixflock.functions.vectors import is_usable
 from pixflock.operators.centers import Centers, assign_clusters
-from pixflock.operators.features import check_features, describe_images
+from pixflock.operators.features import USUAL_SETTINGS, FeatureSettings, check_features, describe_images
 from pixflock.operators.images import unsound_images
 from pixflock.operators.kmeans import fit_kmeans
 from pixflock.operators.labels import class_count
@@ -29,16 +29,17 @@ def prepare_photos(
     features: Sequence[str],
     components: int | None = DEFAULT_COMPONENTS,
     networks: Mapping[str, Network] | None = None,
+    settings: FeatureSettings = USUAL_SETTINGS,
 ) -> Prepared:
     """Describe the sound photos and prepare each feature by its recipe. ``photo_id`` becomes ``id``."""
     photos = photos.withColumnRenamed("photo_id", "id")
-    described = materialize(
-        describe_images(photos, features, networks, find_keypoints="sift" in features, precision="double")
-    )
+    options = {"find_keypoints": "sift" in features, "precision": "double", "settings": settings}
+    described = materialize(describe_images(photos, features, networks, **options))
     kept = described.drop(*features, "keypoints").columns
     descriptors = {feature: described.select(*kept, F.col(feature).alias("vector")) for feature in features}
     if "sift" in features:
-        descriptors["sift"] = with_own_words(described.select(*kept, F.col("sift").alias("vector"), "keypoints"), "id")
+        colors = described.select(*kept, F.col("sift").alias("vector"), "keypoints")
+        descriptors["sift"] = with_own_words(colors, "id", settings)
     return prepare_features(descriptors, components)
 
 
@@ -49,13 +50,14 @@ def cluster_photos(
     options: GridOptions = FULL_GRID,
     components: int | None = DEFAULT_COMPONENTS,
     networks: Mapping[str, Network] | None = None,
+    settings: FeatureSettings = USUAL_SETTINGS,
 ) -> ResultStore:
     """Run the grid on a table of decoded photos. Unsound ones are set aside."""
     check_features(features, networks)
     store = ResultStore(photos.sparkSession, output)
     if features := features_left(store, features, options):
         set_aside(unsound_images(photos), output, "unsound_photos")
-        run_grid(prepare_photos(photos, features, components, networks), store, options)
+        run_grid(prepare_photos(photos, features, components, networks, settings), store, options)
     return store
 
 

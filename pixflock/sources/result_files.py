@@ -1,4 +1,4 @@
-"""Reading flat result files, as single-machine jobs export them: three per feature and model.
+"""Reading result files: the three flat ones per run that single-machine jobs export, and those of a result store.
 
 The functions take a file table (``path``, ``modified_at``, text ``content``); :func:`result_files` makes
 one of a real folder. Files are parsed by column expressions, each within its own row, so there is no
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pixflock.functions.text import csv_header, csv_records, finite_number, sweep_points, whole_number
 from pixflock.names import RUN, is_run
+from pixflock.operators.skew import join_lookup
 from pixflock.sources.folders import read_folder
 
 log = logging.getLogger(__name__)
@@ -23,15 +24,22 @@ log = logging.getLogger(__name__)
 class FileKind(NamedTuple):
     prefix: str
     extension: str
+    table: str
 
     def name(self, feature: str, model: str) -> str:
         return f"{self.prefix}__{feature}__{model}{self.extension}"
 
 
-# How the three files of a run are named.
-CLUSTERING = FileKind("save_clustering", ".csv")
-METRIC = FileKind("save_metric", ".csv")
-SWEEP = FileKind("sweep_silhouette", ".json")
+# How the three files of a run are named, and which table of a result store holds the same.
+CLUSTERING = FileKind("save_clustering", ".csv", "assignments")
+METRIC = FileKind("save_metric", ".csv", "metrics")
+SWEEP = FileKind("sweep_silhouette", ".json", "sweeps")
+# The output folder, table, feature and model of a result store's file.
+_STORED = r"(?s)\A(.*)/(assignments|metrics|sweeps|ledger)/feature=([^/]+)/model=([^/]+)/part-[^/]*\.(?:csv|json)\z"
+# The output folder of anything that a job keeps beside those, such as checksums, vectors and rejected rows.
+_IN_STORE = (
+    r"(?s)\A(.*?)/(?:assignments|metrics|sweeps|ledger|points|class_counts|rejected/\w+)/(?:(?:feature|space|version)=|[._])"
+)
 
 # The column that pandas adds when a table is saved with its index.
 INDEX_COLUMN = "Unnamed: 0"
@@ -41,32 +49,73 @@ RECORD_COLUMNS = ("x", "y", "z", "label", "cluster", "image_path")
 
 
 def result_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The file table of results that are given as a folder or already as a table."""
+    """The file table of results that are given as a folder or already as a table.
+
+    In a folder, the files of a stored run that its ledger does not list as finished are ``unfinished``.
+    """
     if isinstance(source, DataFrame):
         return source
     folder = F.lit(source.rstrip("/").rpartition("/")[2] + "/")
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_folder(spark, source).withColumns({"path": F.concat(folder, "path"), "content": text})
+    files = read_folder(spark, source).withColumns({"path": F.concat(folder, "path"), "content": text})
+    stored_run = F.when(_is_stored(), F.concat_ws("/", _stored(1), _stored(3), _stored(4))).alias("stored_run")
+    ledger = files.where(_stored(2) == "ledger")
+    finished = ledger.select(stored_run, F.from_json("content", "finished boolean").finished.alias("finished"))
+    finished = finished.groupBy("stored_run").agg(F.bool_and("finished").alias("finished"))
+    marked = join_lookup(files.select("*", stored_run), finished, ["stored_run"], spread_by=["path"], how="left")
+    return marked.select(*files.columns, (_is_stored() & ~F.col("finished").eqNullSafe(True)).alias("unfinished"))
 
 
 def file_name() -> Column:
-    return F.lower(F.substring_index("path", "/", -1))
+    """The file's lower-cased name; for a result store's file, the name that a flat file of its run would have."""
+    names = [
+        F.when(_stored(2) == kind.table, F.format_string(kind.name("%s", "%s"), _stored(3), _stored(4)))
+        for kind in (CLUSTERING, METRIC, SWEEP)
+    ]
+    return F.lower(F.coalesce(F.when(_is_stored(), F.coalesce(*names)), F.substring_index("path", "/", -1)))
+
+
+def output_folder() -> Column:
+    """The folder of the job that wrote the file."""
+    return F.coalesce(F.nullif(F.regexp_extract("path", _IN_STORE, 1), F.lit("")), _parent())
+
+
+def export_name() -> Column:
+    """What the files of one export of a run have in common: a flat file's path, or the folder of a store's parts."""
+    return F.when(_is_stored(), _parent()).otherwise(F.col("path"))
+
+
+def is_finished(files: DataFrame) -> Column:
+    """Whether a file may be taken for a result."""
+    return ~F.col("unfinished") if "unfinished" in files.columns else F.lit(True)
 
 
 def run_files(files: DataFrame, kind: FileKind) -> DataFrame:
     """The files of one kind, in any case, with the lower-cased ``feature`` and ``model`` of their name."""
     part = "((?:(?!__).)+?)"
     pattern = rf"(?s)\A{kind.prefix}__{part}__{part}\{kind.extension}\z"
-    named = files.where(F.col("path").contains("/") & file_name().rlike(pattern))
+    named = files.where(F.col("path").contains("/") & file_name().rlike(pattern) & is_finished(files))
     return named.withColumns({name: F.regexp_extract(file_name(), pattern, at) for at, name in enumerate(RUN, 1)})
 
 
+def files_of_run(files: DataFrame, feature: str | None, model: str | None) -> DataFrame:
+    """All files, or only the clustering files of the named run. A run that has none is logged."""
+    if (feature is None) != (model is None):
+        raise ValueError("Name a run by both feature and model")
+    if feature is None:
+        return files
+    chosen = run_files(files, CLUSTERING).where(is_run(feature, model)).select(files.columns)
+    if chosen.isEmpty():
+        log.warning("There is no file %s", CLUSTERING.name(feature.lower(), model.lower()))
+    return chosen
+
+
 def read_results(files: DataFrame, feature: str | None = None, model: str | None = None) -> DataFrame:
     """The sound records of all clustering files, or of one run's, typed and with their ``record_no``.
 
     Columns go by name and others are dropped. A requested run that has no file is logged.
     """
-    return _records(_clustering_files(files, feature, model)).where("kept").drop("kept", "fields")
+    return _records(_clustering_files(files_of_run(files, feature, model))).where("kept").drop("kept", "fields")
 
 
 def rejected_records(files: DataFrame) -> DataFrame:
@@ -151,15 +200,20 @@ def _once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _clustering_files(files: DataFrame, feature: str | None = None, model: str | None = None) -> DataFrame:
-    chosen = run_files(files, CLUSTERING)
-    if (feature is None) != (model is None):
-        raise ValueError("Name a run by both feature and model")
-    if feature is not None:
-        chosen = chosen.where(is_run(feature, model))
-        if chosen.isEmpty():
-            log.warning("There is no file %s", CLUSTERING.name(feature.lower(), model.lower()))
-    parsed = _once(chosen, header=csv_header(F.col("content")))
+def _is_stored() -> Column:
+    return F.col("path").contains("/model=") & F.col("path").rlike(_STORED)
+
+
+def _stored(part: int) -> Column:
+    return F.regexp_extract("path", _STORED, part)
+
+
+def _parent() -> Column:
+    return F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+
+
+def _clustering_files(files: DataFrame) -> DataFrame:
+    parsed = _once(run_files(files, CLUSTERING), header=csv_header(F.col("content")))
     return parsed.withColumn("missing_columns", F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header"))
 
 

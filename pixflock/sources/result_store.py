@@ -6,20 +6,20 @@ reading a run touches only its own, and writing a run replaces that run and no o
     assignments/feature=hog/model=kmeans/*.csv
     metrics/feature=hog/model=kmeans/*.csv
     sweeps/feature=hog/model=kmeans/*.json     one JSON object from cluster count to silhouette
-    ledger/feature=hog/model=kmeans/*.json     whether the run is finished, and by which attempt
+    ledger/feature=hog/model=kmeans/*.json     whether the run is finished, by which attempt, on how many components
     points/space=hog/*.parquet                 the prepared vectors that a feature's runs clustered
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixflock.bounded import collect_bounded, small_table
-from pixflock.names import RUN, Run, is_run
+from pixflock.names import RUN, Run, is_any_run, is_run
 from pixflock.sources.result_files import sweep_curve
 from pixflock.storage import read_or_empty, replacing
 
@@ -43,7 +43,7 @@ _CSV = {
 # Empty fields are null in any case; naming another null text keeps quoted empty texts empty.
 _CSV_READING = {**_CSV, "multiLine": True, "nullValue": "\0null\0"}
 _RUN_FIELDS = "feature string, model string"
-_LEDGER_FIELDS = "attempt int, finished boolean"
+_LEDGER_FIELDS = "attempt int, finished boolean, n_components int"
 
 
 class ResultStore:
@@ -66,17 +66,24 @@ class ResultStore:
         """Replace the row of scores of the runs in ``rows``."""
         replacing(self._conform(rows, METRIC_FIELDS), RUN).csv(f"{self.folder}/metrics", **_CSV)
 
-    def write_sweeps(self, points: DataFrame, runs: Sequence[Run]) -> None:
-        """Replace the sweeps of ``runs`` by their rows of ``k`` and ``silhouette``, even if they have none."""
+    def write_sweeps(self, points: DataFrame, runs: Sequence[Run], counts: Sequence[int] | None = None) -> None:
+        """Replace the sweeps of ``runs`` by their rows of ``k`` and ``silhouette``, even if they have none.
+
+        Naming the ``counts`` that may occur spares a pass to find them.
+        """
         if not runs:
             return
-        named = small_table(self.spark, runs, _RUN_FIELDS).unionByName(points, allowMissingColumns=True)
-        sweeps = named.groupBy(*(F.lower(name).alias(name) for name in RUN)).pivot("k").max("silhouette")
+        named = small_table(self.spark, runs, _RUN_FIELDS)
+        named = named.unionByName(points.where(is_any_run(runs)), allowMissingColumns=True)
+        by_run = named.groupBy(*(F.lower(name).alias(name) for name in RUN))
+        sweeps = by_run.pivot("k", sorted(set(counts)) if counts else None).max("silhouette")
         replacing(sweeps, RUN).json(f"{self.folder}/sweeps", ignoreNullFields=True)
 
-    def record(self, runs: Sequence[Run], attempt: int, finished: bool) -> None:
-        """Note in the ledger that ``runs`` are finished, or that they are being rewritten."""
-        rows = [(*run, attempt, finished) for run in runs]
+    def record(
+        self, runs: Sequence[Run], attempt: int, finished: bool, components: Mapping[str, int | None] | None = None
+    ) -> None:
+        """Note in the ledger that ``runs`` are finished or being rewritten, with their features' ``components``."""
+        rows = [(feature, model, attempt, finished, (components or {}).get(feature)) for feature, model in runs]
         entries = small_table(self.spark, rows, f"{_RUN_FIELDS}, {_LEDGER_FIELDS}")
         replacing(self._conform(entries, _LEDGER_FIELDS), RUN).json(f"{self.folder}/ledger")
 

@@ -5,11 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixflock.__main__ import main
-from pixflock.plans import models
+from pixflock.operators import archive
+from pixflock.operators.features import FeatureSettings
+from pixflock.plans import exports, models, sweep
 from pixflock.plans.grid import GridOptions, Prepared, run_grid
 from pixflock.plans.image_folder import cluster_image_folder
 from pixflock.plans.run_view import view_run
 from pixflock.plans.sweep import silhouette_sweep
+from pixflock.plans.table_runs import prepare_photos
+from pixflock.queries import inputs
+from pixflock.sources import result_files
 from pixflock.sources.folders import read_folder
 from pixflock.sources.result_store import ResultStore
 from tests import plain_vectors as plain
@@ -25,7 +30,7 @@ def prepared(spark):
     points = point_table(spark, MATRIX, "hog").withColumn(
         "label", F.get(F.lit(list(map(str, TRUTH))), F.col("id").cast("int"))
     )
-    return Prepared(points, {"hog": 0.5})
+    return Prepared(points, {"hog": 0.5}, {"hog": 8})
 
 
 @pytest.fixture
@@ -33,14 +38,14 @@ def store(spark, tmp_path):
     return ResultStore(spark, str(tmp_path / "output"))
 
 
-def break_model(monkeypatch, name, at_k):
-    """Make one model fail whenever it is asked for ``at_k`` clusters."""
+def break_model(monkeypatch, name, at_k, feature="hog", error=np.linalg.LinAlgError):
+    """Make one model fail whenever it is asked for ``at_k`` clusters of a feature."""
     working = models.MODELS[name]
 
-    def fit(points, counts, *rest):
-        if at_k in counts:
-            raise np.linalg.LinAlgError("made to fail")
-        return working(points, counts, *rest)
+    def fit(blocks, counts, *rest):
+        if at_k in counts and feature in blocks.shapes:
+            raise error("made to fail")
+        return working(blocks, counts, *rest)
 
     monkeypatch.setitem(models.MODELS, name, fit)
 
@@ -62,6 +67,73 @@ def test_a_sweep_peaks_at_the_true_count_and_omits_what_it_cannot_score(prepared
     assert "Left out k = 4" in caplog.text and "no silhouette at k = 1" in caplog.text
 
 
+def test_a_failing_score_omits_only_its_own_count(prepared, store, monkeypatch, caplog):
+    working = sweep.estimate_silhouette
+
+    def score(members, run):
+        return working(members, run) if members.where("k = 3").isEmpty() else 1 / 0
+
+    monkeypatch.setattr(sweep, "estimate_silhouette", score)
+    silhouette_sweep(prepared.points, "kmeans", store, [2, 3, 4])
+    assert sorted(row.k for row in store.sweeps().collect()) == [2, 4] and "its score failed" in caplog.text
+
+
+@pytest.mark.parametrize(("error", "raised"), [(ValueError, RuntimeError), (MemoryError, MemoryError)])
+def test_a_sweep_in_which_everything_fails_keeps_the_earlier_one(spark, prepared, store, monkeypatch, error, raised):
+    earlier = spark.createDataFrame([("hog", "kmeans", 2, 0.5)], ["feature", "model", "k", "silhouette"])
+    store.write_sweeps(earlier, [("hog", "kmeans")])
+    written = files_in(store.folder)
+    break_model(monkeypatch, "kmeans", at_k=3, error=error)
+    with pytest.raises(raised):
+        silhouette_sweep(prepared.points, "kmeans", store, [3])
+    assert files_in(store.folder) == written
+
+
+def test_a_failing_feature_costs_no_run_of_another(prepared, store, monkeypatch):
+    both = replace(prepared, points=prepared.points.union(prepared.points.withColumn("space", F.lit("glcm"))))
+    options = replace(QUICK, models=["kmeans"], sweep_counts=[], resume=True)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="clusters of glcm"):
+        break_model(patch, "kmeans", at_k=3, feature="glcm", error=RuntimeError)
+        run_grid(both, store, options)
+    assert store.finished_runs() == {("hog", "kmeans"): 1}
+    first = {path: changed for path, changed in files_in(store.folder).items() if "=hog" in path}
+
+    run_grid(both, store, options)
+    assert store.finished_runs() == {("hog", "kmeans"): 1, ("glcm", "kmeans"): 2}
+    assert first.items() <= files_in(store.folder).items()
+
+
+def test_the_archive_reports_read_what_a_grid_wrote(spark, prepared, store, tmp_path, capsys):
+    run_grid(prepared, store, replace(QUICK, layout=True))
+    assert {row.n_components for row in store.ledger().collect()} == {8}
+    store.record([("hog", "gmm_diag")], attempt=2, finished=False)
+
+    files = result_files.result_files(spark, store.folder)
+    board = archive.run_leaderboard(result_files.metric_profiles(files)).where("metric = 'ari'")
+    assert board.select("model", "mean_value", "rank").collect() == [("kmeans", 1, 1)]
+    best = archive.best_cluster_count(result_files.sweep_curves(files)).where("recommended")
+    assert best.select("model", "k").collect() == [("kmeans", 3)]
+    open_runs = archive.unfinished_runs(files, ["hog"], ["kmeans", "gmm_diag", "spectral"])
+    assert sorted(open_runs.select("folder", "model", "status").collect()) == [
+        ("output", "gmm_diag", "partial"),
+        ("output", "spectral", "missing"),
+    ]
+    exports.publish_runs(files, str(tmp_path / "published"))
+    assert exports.published_runs(spark, str(tmp_path / "published")).groupBy("model").count().collect() == [("kmeans", 60)]
+    main(["rank", "-o", store.folder])
+    assert "recommended" in capsys.readouterr().out
+
+
+def test_descriptor_settings_reach_whole_jobs(spark, built):
+    def network(tensors):
+        assert len(tensors) <= 3 and tensors.shape[1:] == (3, 28, 28)
+        return tensors.mean(axis=(2, 3))
+
+    settings = FeatureSettings(words=7, sift_size=(40, 32), network_size=28, batch_size=3)
+    prepared = prepare_photos(inputs.photos(spark, built.path), ["sift", "dinov2"], None, {"dinov2": network}, settings)
+    assert set(prepared.points.select("space", F.size("vector")).collect()) == {("sift", 7 + 96), ("dinov2", 3)}
+
+
 def test_finished_runs_survive_a_failure_and_a_restart_does_the_rest(prepared, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="gmm_diag could not"):
         break_model(patch, "gmm_diag", at_k=3)
