@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import cached_property, lru_cache
 from itertools import islice
@@ -24,6 +25,10 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# A word of Latin-1 letters and the punctuation after it: two parts that every supported tokenizer splits apart.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = re.compile(f"( ?[{_LETTERS}]+)([.,;:!?]*)")
+_UNPLAIN = re.compile(f"[^{_LETTERS}.,;:!?]")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -45,6 +50,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._merge = self.tokenizer.model.tokenize
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._plain_forms = self._forms() if all(_UNPLAIN.search(token.content) for token in added) else None
 
     def encode(self, text: arrays.Text) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -74,15 +82,27 @@ class Encoder:
         if len(self._known) > REMEMBERED_WORDS:
             # Frequent words turn up early, so the older entries are the ones worth keeping.
             self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 2 // 3))
-        ids = list(map(self._known.get, words))
-        new = [at for at, found in enumerate(ids) if found is None]
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
-            encodings = self.tokenizer.encode_batch_fast([words[at] for at in some], add_special_tokens=False)
-            for at, encoding in zip(some, encodings):
-                ids[at] = self._known[words[at]] = array("I", encoding.ids).tobytes()
+        known = map(self._known.get, words)
+        return [self._learn(word) if ids is None else ids for word, ids in zip(words, known)]
+
+    def _learn(self, word: str) -> bytes:
+        """A new word's ids. A plain one goes straight to the library's merges, which is three times as fast."""
+        plain = self._plain_forms and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in plain.groups()])
+        else:
+            ids = array("I", [token.id for token in self._merge(word.translate(self._plain_forms))]).tobytes()
+        self._known[word] = ids
         return ids
 
+    def _forms(self) -> list[str]:
+        """What the library's normaliser and splitter make of each Latin-1 character."""
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer is not None else str
+        splits = (self.tokenizer.pre_tokenizer.pre_tokenize_str(normalize(chr(code))) for code in range(256))
+        return ["".join(part for part, _ in split) for split in splits]
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
