@@ -92,7 +92,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Batches):
         for batch in arrays.text_slices(batches, "ids"):
             data, bounds = arrays.Text.of(batch["ids"])
-            yield {"doc_id": batch["doc_id"], "text": _decode(encoder_for(definition.value), data.view("<u4"), bounds // 4)}
+            texts = _decode(encoder_for(definition.value), data.view("<u4"), bounds // 4)
+            yield {"doc_id": batch["doc_id"], "text": texts}
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.lit(b"")).alias("ids"))
     return map_batches(rows, decode, "doc_id bigint, text string")

@@ -23,12 +23,13 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     """
 
     def extend(done: Column, block: Column) -> Column:
-        start = F.array(F.element_at(F.element_at(done, -1), -1))
-        folded = F.aggregate(block, start, lambda seen, value: F.array_append(seen, step(F.element_at(seen, -1), value)))
+        start = F.array(_last(_last(done)))
+        folded = F.aggregate(block, start, lambda seen, value: F.array_append(seen, step(_last(seen), value)))
         return F.array_append(done, F.slice(folded, 2, _BLOCK))
 
     def fold(numbers: Column) -> Column:
-        blocks = F.transform(F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_BLOCK)), lambda at: F.slice(numbers, at, _BLOCK))
+        starts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_BLOCK))
+        blocks = F.transform(starts, lambda start: F.slice(numbers, start, _BLOCK))
         return F.slice(F.flatten(F.aggregate(blocks, F.array(F.array(F.lit(0))), extend)), 1, F.size(numbers))
 
     return let(values, fold)
@@ -80,3 +81,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
         return F.struct(start.alias("start"), (-end).alias("rank"), end.alias("end"), span["kind"].alias("kind"))
 
     return F.when(F.size(spans) > 0, let(F.sort_array(F.transform(spans, sortable)), rebuild)).otherwise(text)
+
+
+def _last(values: Column) -> Column:
+    return F.element_at(values, -1)

@@ -81,7 +81,8 @@ def _removals(docs: DataFrame, match: LineMatch, tile_members: int) -> DataFrame
     """The ``key`` of each document that loses lines, with their numbers, ``removed``."""
     keyed = keyed_texts(docs)
     schema = f"key {KEY_TYPE}, number int, node bigint, simhash bigint, bytes bigint"
-    lines = scratch_table(map_batches(keyed, partial(_fingerprints, min_bytes=max(1, match.min_bytes)), schema), "lines")
+    lines = map_batches(keyed, partial(_fingerprints, min_bytes=max(1, match.min_bytes)), schema)
+    lines = scratch_table(lines, "lines")
     place = F.struct("key", "number")
     forms = lines.groupBy("node", "simhash", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     forms = scratch_table(forms, "forms")
@@ -97,15 +98,17 @@ def _removals(docs: DataFrame, match: LineMatch, tile_members: int) -> DataFrame
     linked = scratch_table(suspects.join(linked_components(links), "node"), "linked")
     earliest = linked.groupBy("component").agg(F.min("first").alias("first"))
     near = join_lookup(linked.drop("first"), earliest, ["component"], spread_by=["node"])
-    repeated = near.select("node", "simhash", "first").union(forms.where("copies > 1").select("node", "simhash", "first"))
+    repeated = near.drop("component").unionByName(forms.where("copies > 1").drop("bytes", "copies"))
     keepers = repeated.groupBy("node", "simhash").agg(F.min("first").alias("keeper"))
-    later = join_lookup(lines, keepers, ["node", "simhash"], spread_by=["key", "number"]).where(place != F.col("keeper"))
+    later = join_lookup(lines, keepers, ["node", "simhash"], spread_by=["key", "number"])
+    later = later.where(place != F.col("keeper"))
     return later.groupBy("key").agg(F.array_sort(F.collect_set("number")).alias("removed"))
 
 
 def _fetch(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
     """The normal ``form`` of each suspect line, from its first occurrence."""
-    wanted = suspects.groupBy("first.key").agg(F.collect_list(F.struct("first.number", "node", "simhash")).alias("wanted"))
+    line = F.struct("first.number", "node", "simhash")
+    wanted = suspects.groupBy("first.key").agg(F.collect_list(line).alias("wanted"))
 
     def pick(batches: Batches):
         for batch in arrays.text_slices(batches):

@@ -96,7 +96,8 @@ def _components(docs: DataFrame, words: int, percent: int, count_links: bool, ti
 
 def _groups(candidates: DataFrame, crowd: int) -> DataFrame:
     """The groups that each set goes to, each with the places in its prefix that lead there, ``owned``."""
-    entries = candidates.select("node", (8 * F.col("n_shingles")).alias("bytes"), F.posexplode("prefix").alias("place", "shingle"))
+    size = (8 * F.col("n_shingles")).alias("bytes")
+    entries = candidates.select("node", size, F.posexplode("prefix").alias("place", "shingle"))
     # Shingles of very many prefixes get their group by aggregation, and are kept out of the window.
     hot = entries.groupBy("shingle").agg(F.min("node").alias("lowest"), F.count("*").alias("holders"))
     entries = join_lookup(entries, hot.where(F.col("holders") > crowd), ["shingle"], spread_by=["node"], how="left")
@@ -118,7 +119,8 @@ def _per_row(rows: DataFrame, texts: DataFrame, links: DataFrame, count_links: b
     """Name the components of the distinct ``texts``, and hand each text's result to all its rows."""
     texts = texts.join(linked_components(links), "node", "left")
     if count_links:
-        texts = texts.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").fillna({"links": 0})
+        counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+        texts = texts.join(counts, "node", "left").fillna({"links": 0})
     n_links = F.col("links") + F.col("copies") - 1 if count_links else F.lit(None).cast("bigint")
     texts = scratch_table(texts.withColumn("n_links", n_links), "texts")
 
@@ -204,9 +206,8 @@ def _ceiling(dividend, divisor: int):
 def _compare(rows: list[dict], wanted: np.ndarray, percent: int) -> np.ndarray:
     """The links among a job's sets. A pair belongs to the group of its first common shingle, so it is found once."""
     order = np.argsort([row["n_shingles"] for row in rows], kind="stable")
-    index = SetIndex(
-        [np.frombuffer(rows[at]["shared"], np.uint64) for at in order], [rows[at]["n_shingles"] for at in order], percent
-    )
+    sets = [np.frombuffer(rows[at]["shared"], np.uint64) for at in order]
+    index = SetIndex(sets, [rows[at]["n_shingles"] for at in order], percent)
     pairs = [np.empty((2, 0), np.int64)]
     for probe in range(1, len(rows)):
         earlier, first_places, hits = index.candidates(probe)
@@ -243,7 +244,7 @@ class SetIndex:
         self._entries, self._entry_sets = np.cumsum(opens) - 1 << 32 | positions[order], owner[order]
 
     def candidates(self, probe: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The earlier sets that pass the size and position filters, with the place of their first hit and their hits."""
+        """The earlier sets that pass the size and position filters, the place of their first hit, and their hits."""
         size, length = self.sizes[probe], self.lengths[probe]
         places = np.arange(max(0, _prefix_length(length, size, self.percent)))
         lists = self.sets[probe][places] << 32

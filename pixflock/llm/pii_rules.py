@@ -102,16 +102,25 @@ STREET_WORDS = "Allee Ave Avenida Avenue Boulevard Calle Court Drive Lane Place
 KEY_PREFIXES = "AIza AKIA ASIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-"
 PLACEHOLDERS = "changeme dummy example placeholder redacted xxxx"
 
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
 CANDIDATE_KINDS = (
     CandidateKind(
         "secret",
         HAS_MARK,
         r"""(?<=[=:] ?["']?)[^\s"'/=:][^\s"']{5,}+|(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{16,}+""",
     ),
-    CandidateKind("name", HAS_TWO_CAPITALS, rf"(?<!\p{{L}})(?=\p{{Lu}})(?!{_any_of(TITLES)})\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+"),
+    CandidateKind(
+        "name",
+        HAS_TWO_CAPITALS,
+        rf"(?<!\p{{L}})(?=\p{{Lu}})(?!{_any_of(TITLES)}){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
+    ),
     CandidateKind("address", HAS_MARK, r"(?<![\w.-])[0-9]{1,5}+,?(?: \p{Lu}\p{Ll}++){2,4}+"),
-    CandidateKind("local_phone", HAS_MARK, r"(?<![\w+.()/-])(?<![0-9)] )\(?[0-9]{2,5}+\)?(?:[ ./-][0-9]{2,8}+){1,4}+(?!\w)"),
-    CandidateKind("id_number", HAS_MARK, r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9}|[0-9]{8}[A-Z])(?![\w-])"),
+    CandidateKind(
+        "local_phone", HAS_MARK, r"(?<![\w+.()/-])(?<![0-9)] )\(?[0-9]{2,5}+\)?(?:[ ./-][0-9]{2,8}+){1,4}+(?!\w)"
+    ),
+    CandidateKind(
+        "id_number", HAS_MARK, r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9}|[0-9]{8}[A-Z])(?![\w-])"
+    ),
 )
 _ALL = [kind.name for kind in CANDIDATE_KINDS]
 _CODES = ["secret", "local_phone", "id_number"]
@@ -134,7 +143,10 @@ SIGNALS = (
         "date_or_amount",
         -1,
         "value",
-        {"local_phone": r"^.{0,7}$|^(?:19|20)[0-9]{2}\W|^[0-9]{2}\W[0-9]{2}\W[0-9]{2,4}$|^[0-9]++\.[0-9]++$|^[0-9]{2,3}(?:\.[0-9]{2,3}){2,3}$"},
+        {
+            "local_phone": r"^.{0,7}$|^(?:19|20)[0-9]{2}\W|^[0-9]{2}\W[0-9]{2}\W[0-9]{2,4}$"
+            r"|^[0-9]++\.[0-9]++$|^[0-9]{2,3}(?:\.[0-9]{2,3}){2,3}$"
+        },
     ),
     Signal("one_character", -1, "value", dict.fromkeys(_CODES, r"^\W?(\w)(?:\1|\W)*+$")),
     # Gazetteers.

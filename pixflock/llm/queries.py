@@ -62,7 +62,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's count of each sure kind of personal data, a digest of those spans, and all its spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        names = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(names, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("sure_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -88,7 +89,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     summary = {"payload_bytes": F.length("payload").cast("bigint"), "sha1": F.sha1("payload")}
-    records = resolve_revisits(read_warc(spark, folder).withColumns(summary).drop("payload", "url", "file"), list(summary))
+    records = read_warc(spark, folder).withColumns(summary).drop("payload", "url", "file")
+    records = resolve_revisits(records, list(summary))
     digest = _base32(F.col("sha1")).alias("payload_digest")
     return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to", "problem")
 

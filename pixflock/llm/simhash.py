@@ -57,7 +57,8 @@ def close_groups(prints: DataFrame, radius: int, bucket_prints: int = BUCKET_PRI
     while masks:
         splits = [(mask, wider) for mask in masks for wider in _with_each_block(mask, radius + 1)]
         splits = small_table(prints.sparkSession, splits, "mask bigint, wider bigint")
-        entries = entries.join(F.broadcast(splits), "mask").selectExpr("simhash", "wider AS mask", "simhash & wider AS bits")
+        entries = entries.join(F.broadcast(splits), "mask")
+        entries = entries.selectExpr("simhash", "wider AS mask", "simhash & wider AS bits")
         # A bucket this large has more than ``radius`` free bits, so each split makes progress.
         crowded = entries.groupBy("mask", "bits").count().where(F.col("count") > max(bucket_prints, 2**radius))
         crowded = scratch_table(crowded, "buckets")
@@ -66,7 +67,8 @@ def close_groups(prints: DataFrame, radius: int, bucket_prints: int = BUCKET_PRI
             marked = scratch_table(join_lookup(entries, crowded, ["mask", "bits"], ["simhash"], "left"), "entries")
             parts.append(marked.where("count IS NULL").drop("count"))
             entries = marked.where("count IS NOT NULL")
-    buckets = reduce(DataFrame.unionByName, parts, entries).repartition("mask", "bits").sortWithinPartitions("bits", "mask")
+    entries = reduce(DataFrame.unionByName, parts, entries)
+    buckets = entries.repartition("mask", "bits").sortWithinPartitions("bits", "mask")
     return map_batches(buckets, partial(_close_in_buckets, radius=radius), "group bigint, simhash bigint")
 
 

@@ -70,7 +70,10 @@ class Encoder:
         shown = {256 + place: byte for place, byte in enumerate(hidden)}
         added = self.tokenizer.get_added_tokens_decoder()
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        spelled = (one.encode() if at in added else one.translate(shown).encode("latin-1") for at, one in enumerate(tokens))
+        spelled = (
+            token.encode() if at in added else token.translate(shown).encode("latin-1")
+            for at, token in enumerate(tokens)
+        )
         return pa.array(spelled, pa.large_binary())
 
     @cached_property
@@ -134,7 +137,8 @@ def _works_word_by_word(settings: dict) -> bool:
 
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     to_bytes = [step for step in splitters if step["type"] == "ByteLevel" and not step["add_prefix_space"]]
-    greedy = (one["lstrip"] or one["rstrip"] or one["content"].split() != [one["content"]] for one in settings["added_tokens"])
+    added = settings["added_tokens"]
+    greedy = (token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and all(step in (_WORD_SPLIT, *to_bytes) for step in splitters)

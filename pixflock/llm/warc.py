@@ -96,7 +96,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
     wanted = revisits.select(F.col("refers_to_id").alias("record_id")).distinct()
     originals = others.where("problem IS NULL").join(join_side(wanted), "record_id").dropDuplicates(["record_id"])
-    originals = originals.select(F.col("record_id").alias("refers_to_id"), F.struct("page_id", *columns).alias("original"))
+    originals = originals.select("record_id", F.struct("page_id", *columns)).toDF("refers_to_id", "original")
     revisits = join_lookup(revisits, originals, ["refers_to_id"], spread_by=["record_id"], how="left")
     original = F.col("original")
     taken = {name: original[name] for name in columns}
@@ -105,7 +105,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(revisits, allowMissingColumns=True)
 
 
-def _flat_map(frame: DataFrame, rows_for: Callable[[dict], Iterator[tuple]], schema: str, at_once: int = 1) -> DataFrame:
+def _flat_map(
+    frame: DataFrame, rows_for: Callable[[dict], Iterator[tuple]], schema: str, at_once: int = 1
+) -> DataFrame:
     """Replace each row by ``rows_for(row)``, with only ``at_once`` of the large input rows in Python at a time."""
     names = StructType.fromDDL(schema).names
 

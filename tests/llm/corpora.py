@@ -23,7 +23,8 @@ def prose(seed, count, vocabulary=5000):
     """``count`` invented words."""
     rng = random.Random(seed)
     numbers = (rng.randrange(vocabulary) for _ in range(count))
-    return " ".join("".join(random.Random(number).choices("abcdefghiklmnoprstuéü", k=3 + number % 7)) for number in numbers)
+    words = (random.Random(number).choices("abcdefghiklmnoprstuéü", k=3 + number % 7) for number in numbers)
+    return " ".join(map("".join, words))
 
 
 def edited(text, seed, count):

@@ -35,7 +35,15 @@ def library_ids(text, name=BYTE_TOKENIZER):
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=5))
 def test_encoding_word_by_word_equals_the_library(name, texts):
     ids, bounds = encoder_for(definition(name)).encode(arrays.Text.of(pa.array(texts, pa.string())))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library_ids(text, name).tolist() for text in texts]
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [library_ids(text, name).tolist() for text in texts]
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_latin_character_is_encoded_as_in_the_library(name):
+    text = " ".join(f"{letter} a{letter}B, {letter}?!" for letter in map(chr, range(0x250)))
+    ids, _ = encoder_for(definition(name)).encode(arrays.Text.of(pa.array([text])))
+    assert ids.tolist() == library_ids(text, name).tolist()
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
@@ -57,7 +65,8 @@ def test_odd_rows_equal_the_library_wherever_chunks_are_cut(spark, chunk_bytes,
 def test_a_shifted_passage_is_reused_and_other_text_is_not(spark):
     passage = prose(1, 3000)
     rows = [(1, f"{prose(2, 11)} {passage}"), (2, f"{prose(3, 70)}\n{passage} end"), (3, prose(4, 3000))]
-    reused = dict(encode_texts(documents(spark, rows), definition(BYTE_TOKENIZER)).select("doc_id", "reused_bytes").collect())
+    encoded = encode_texts(documents(spark, rows), definition(BYTE_TOKENIZER))
+    reused = dict(encoded.select("doc_id", "reused_bytes").collect())
     assert reused[1] == reused[2] > 0.8 * len(passage) and reused[3] == 0
 
 
@@ -84,5 +93,7 @@ def test_unsuitable_tokenizers_are_refused(no_docs, tmp_path):
 
 def test_the_query_equals_the_library(spark, data_dir, given_rows):
     encoded = ((doc_id, library_ids(text), (text or "").encode()) for doc_id, text in given_rows)
-    expected = Counter((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text).hexdigest()) for doc_id, ids, text in encoded)
+    expected = Counter(
+        (doc_id, len(ids), sha256(ids).hexdigest(), sha256(text).hexdigest()) for doc_id, ids, text in encoded
+    )
     assert counted(queries.bpe_round_trip(spark, data_dir).drop("reused_bytes")) == expected

@@ -79,7 +79,8 @@ def test_crowded_buckets_are_split_without_losing_a_close_pair(spark):
     prints = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), at % 4)) for at in range(600)}
     prints = np.array(list(prints), np.uint64).view(np.int64).tolist()
     groups = defaultdict(set)
-    for group, simhash in close_groups(small_table(spark, zip(prints), "simhash bigint"), 3, bucket_prints=40).collect():
+    table = small_table(spark, zip(prints), "simhash bigint")
+    for group, simhash in close_groups(table, 3, bucket_prints=40).collect():
         groups[simhash].add(group)
     close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
     assert set(groups) == {end for pair in close for end in pair}
@@ -97,7 +98,7 @@ def test_an_empty_table_has_no_lines(no_docs):
 def test_a_hot_family_of_lines_is_split_by_the_edit_check(spark):
     base, rng = prose(1, 150), random.Random(0)
     variants = [base[:at] + "q" * rng.choice([1, 2, 3, 40]) + base[at:] for at in rng.sample(range(len(base)), 80)]
-    rows = [(at, f"{prose(at + 10, 12)}\n{line}\nAll rights reserved{'.!'[at % 2]}") for at, line in enumerate(variants)]
+    rows = [(at, f"{prose(at + 10, 12)}\n{one}\nAll rights reserved{'.!'[at % 2]}") for at, one in enumerate(variants)]
     strict = LineMatch(percent=99)
     expected = plain_dedup(rows, strict)
     assert counted(duplicate_lines(documents(spark, rows), strict, tile_members=8).drop("removed")) == expected
@@ -105,7 +106,7 @@ def test_a_hot_family_of_lines_is_split_by_the_edit_check(spark):
 
 
 def test_documents_keep_their_columns_and_go_only_when_emptied(spark):
-    rows = [(1, "Read more\nFirst story"), (2, "READ MORE...\n\nSecond story"), (3, "first story!\n"), (4, None), (5, "")]
+    rows = list(enumerate(["Read more\nFirst story", "READ MORE...\n\nSecond story", "first story!\n", None, ""], 1))
     docs = documents(spark, rows, clashing=True).withColumn("n_chars", F.lit(99))
     cleaned = drop_duplicate_lines(docs)
     assert cleaned.dtypes == docs.dtypes

@@ -66,7 +66,8 @@ def test_odd_rows_are_all_placed(odd_docs, no_docs):
 
 
 def test_sequences_hold_their_pieces_whatever_the_row_order(odd_docs):
-    pieces = cut_pieces(odd_docs, definition(WORD_TOKENIZER), capacity=300).withColumns({"group": F.lit(1), "offset": F.lit("")})
+    pieces = cut_pieces(odd_docs, definition(WORD_TOKENIZER), capacity=300)
+    pieces = pieces.withColumns({"group": F.lit(1), "offset": F.lit("")})
     packed, shuffled = (pack_pieces(pieces.repartition(count), 300, group_pieces=100) for count in (1, 5))
     assert counted(packed) == counted(shuffled)
     sequences = {row.sequence_id: row.ids for row in join_sequences(packed).collect()}

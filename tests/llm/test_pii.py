@@ -67,7 +67,8 @@ def test_rule_spans_equal_plain_regular_expressions(spark, model):
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark, model):
-    texts = ["1 " * 200_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000, "7" * 400_000, "Aa " * 30_000, "k=" + "1a" * 200_000]
+    texts = ["1 " * 200_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000, "7" * 400_000]
+    texts += ["Aa " * 30_000, "k=" + "1a" * 200_000]
     found = find_personal_data(documents(spark, list(enumerate(texts))), model).collect()
     assert {row.doc_id: row.sure_spans for row in found if row.sure_spans} == {2: [("email", 0, 400_003)]}
 

@@ -7,7 +7,9 @@ from pixflock.llm import queries
 from tests.llm.corpora import counted
 
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.near_duplicate_components, queries.repeated_span_removal])
+@pytest.mark.parametrize(
+    "query", [queries.exact_dedup, queries.near_duplicate_components, queries.repeated_span_removal]
+)
 def test_the_query_equals_its_statement(spark, data_dir, query):
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")

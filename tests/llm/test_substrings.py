@@ -52,4 +52,5 @@ def test_collisions_many_shards_and_a_hot_passage_change_nothing(spark, monkeypa
 def test_the_threshold_is_sharp_and_other_white_space_stays(spark):
     rows = [(1, "Title\n\na b\tc\nend"), (2, "x a b c"), (3, "a b x b c")]
     found = remove_repeated_spans(documents(spark, rows), window=3).orderBy("doc_id").collect()
-    assert [(row.text, row.spans) for row in found] == [("Title\n\n\nend", [(1, 4)]), ("x ", [(1, 4)]), ("a b x b c", [])]
+    assert [row.text for row in found] == ["Title\n\n\nend", "x ", "a b x b c"]
+    assert [row.spans for row in found] == [[(1, 4)], [(1, 4)], []]

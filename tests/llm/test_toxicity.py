@@ -27,7 +27,8 @@ def labels(spark, rows):
 def training(spark):
     rows = [(at, story(at, INSULTS[at % 3] if at % 5 == 0 else None)) for at in range(100, 500)]
     odd = [(None, 1), (1, 1), (2, 0), (9, 0), (10, 0), (100, 1), (100, 0), (101, None), (999, 1)]
-    return documents(spark, rows + odd_rows(), clashing=True), labels(spark, [(at, int(at % 5 == 0)) for at, _ in rows] + odd)
+    known = labels(spark, [(at, int(at % 5 == 0)) for at, _ in rows] + odd)
+    return documents(spark, rows + odd_rows(), clashing=True), known
 
 
 @pytest.fixture(scope="module")

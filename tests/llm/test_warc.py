@@ -89,7 +89,8 @@ def test_every_kind_of_damage_is_reported(spark, tmp_path):
 
 def test_chunk_framing_follows_the_standard():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
-    assert warc_records.http_payload(head + b"4;note=1\r\nab\r\n\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n") == b"ab\r\n0123456789"
+    framed = b"4;note=1\r\nab\r\n\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n"
+    assert warc_records.http_payload(head + framed) == b"ab\r\n0123456789"
     assert warc_records.http_payload(b"HTTP/1.1 200 OK\r\n\r\n2\r\nab") == b"2\r\nab"
     for body in (b"", b"2\r\nab\r\n", b"3\r\nab\r\n0\r\n\r\n", b"x\r\n"):
         with pytest.raises(Damaged, match="bad_chunking"):
