@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--resume", action="store_true", help="keep the finished runs in the output folder")
     cluster.add_argument("--max-pixels", type=int, help="report larger pictures instead of decoding them")
     cluster.add_argument("--words", type=int, default=USUAL_SETTINGS.words, help="the size of the visual vocabulary")
-    cluster.add_argument("--sift-size", type=int, nargs=2, default=USUAL_SETTINGS.sift_size, metavar=("ROWS", "COLUMNS"))
+    cluster.add_argument("--sift-size", type=int, nargs=2, default=USUAL_SETTINGS.sift_size, help="rows and columns")
     cluster.add_argument("--network-size", type=int, default=USUAL_SETTINGS.network_size, help="a network's input side")
     cluster.add_argument("--batch-size", type=int, default=USUAL_SETTINGS.batch_size, help="pictures per network call")
     for feature in NETWORK_INPUTS:
@@ -87,10 +87,15 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     features = options.features or [name for name in FEATURES if name in networks or name not in NETWORK_INPUTS]
     grid = GridOptions(options.models, options.clusters, exact=options.exact, resume=options.resume)
     settings = FeatureSettings(
-        options.words, sift_size=tuple(options.sift_size), network_size=options.network_size, batch_size=options.batch_size
+        words=options.words,
+        sift_size=tuple(options.sift_size),
+        network_size=options.network_size,
+        batch_size=options.batch_size,
     )
     decoding = {"formats": options.formats, "settings": settings, "max_pixels": options.max_pixels}
-    store = cluster_image_folder(spark, options.data, options.output, features, grid, options.components, networks, **decoding)
+    store = cluster_image_folder(
+        spark, options.data, options.output, features, grid, options.components, networks, **decoding
+    )
     store.metrics().select(*RUN, *SCORES).orderBy(*RUN).show(SHOWN_ROWS)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pixflock.bounded import collect_bounded
 from pixflock.functions import draws
-from pixflock.functions.distances import chunks, closest_rows, squared_norms
+from pixflock.functions.distances import chunks, closest_rows, narrowed, squared_norms
 from pixflock.operators.messages import MESSAGE, Post, address, addressed, by_value, deliver, relay, tile_and_row
 from pixflock.operators.points import MAX_SPACES, Shape
 from pixflock.operators.tiles import TILE, Cells, Found, Tile, Tiling, make_tiles
@@ -75,7 +75,8 @@ def find_lists(points: DataFrame, shapes: Mapping[str, Shape], count: int, recal
         return replace(tiling, tiles=state)
 
     shares = {space: CALIBRATION_POINTS / shapes[space].rows for space in sampled}
-    state = tiling.search(state, partial(_ask_exactly, shares=shares), count, partial(_calibrate, shares=shares), _STATE)
+    ask, conclude = partial(_ask_exactly, shares=shares), partial(_calibrate, shares=shares)
+    state = tiling.search(state, ask, count, conclude, _STATE)
     return replace(tiling, tiles=_approach(tiling, materialize(state), sampled, count, recall) if sampled else state)
 
 
@@ -102,7 +103,8 @@ def _approach(tiling: Tiling, state: DataFrame, spaces: set[str], count: int, re
 def _search_at_home(row: dict, count: int):
     tile = Tile.unpack(row)
     points = len(tile.ids)
-    _, rows, costs = (part.reshape(points, -1) for part in closest_rows(tile.matrix, tile.matrix, count, own=np.arange(points)))
+    found = closest_rows(tile.matrix, tile.matrix, count, own=np.arange(points))
+    _, rows, costs = (part.reshape(points, -1) for part in found)
     missing = (0, 0), (0, count - rows.shape[1])
     rows, costs = np.pad(rows, missing), np.pad(costs, missing, constant_values=np.inf)
     lists = Lists(address(row["tile"], rows), tile.ids[rows], costs)
@@ -185,7 +187,7 @@ def _introduce(row: dict, post: Post) -> Post:
 
 def _question(row: dict, post: Post) -> Post:
     """Send each point to the tiles of its new candidates."""
-    matrix, lists = Tile.unpack(row).matrix, Lists.unpack(row)
+    matrix, lists = narrowed(Tile.unpack(row).matrix), Lists.unpack(row)
     greeted = _closest(lists).addresses
     circles = np.concatenate([circle for _, circle in post])[np.searchsorted(np.unique(greeted), greeted)]
     # Known points get even numbers and candidates odd ones, so that after sorting a repeat is at most one apart.
@@ -195,7 +197,7 @@ def _question(row: dict, post: Post) -> Post:
     tiles, candidates = tile_and_row(marked[askers, places] // 2)
     for tile, pairs in by_value(tiles):
         rows, asker = np.unique(askers[pairs], return_inverse=True)
-        yield tile, (rows, matrix[rows], lists.costs[rows, -1], asker.astype(np.int32), candidates[pairs].astype(np.int32))
+        yield tile, (rows, matrix[rows], lists.costs[rows, -1], *np.array([asker, candidates[pairs]], np.int32))
 
 
 def _measure(row: dict, post: Post) -> Post:
@@ -205,4 +207,5 @@ def _measure(row: dict, post: Post) -> Post:
         costs = np.concatenate([squared_norms(matrix[askers[part]] - tile.matrix[candidates[part]]) for part in parts])
         better = costs <= limits[askers]
         found = candidates[better]
-        yield sender, Found(rows[askers[better]], address(row["tile"], found), tile.ids[found], costs[better], len(costs))
+        addresses = address(row["tile"], found)
+        yield sender, Found(rows[askers[better]], addresses, tile.ids[found], costs[better], len(costs))

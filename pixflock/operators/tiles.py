@@ -140,11 +140,12 @@ class Tiling:
             for sender, (rows, matrix, sizes, limits) in post:
                 weights = (sizes, tile.sizes) if ward else None
                 src, dst, costs = closest_rows(matrix.astype(np.float64), tile.matrix, count, limits, sizes=weights)
-                yield sender, Found(rows[src], address(row["tile"], dst), tile.ids[dst], costs, len(rows) * len(tile.ids))
+                compared = len(rows) * len(tile.ids)
+                yield sender, Found(rows[src], address(row["tile"], dst), tile.ids[dst], costs, compared)
 
         visitors = map_rows(state, lambda row: addressed(row["tile"], visit(row)), MESSAGE)
         answers = relay(self.tiles, visitors, answer, self.tasks)
-        return deliver(state, answers, lambda row, post: conclude(row, (found for _, found in post)), schema, self.tasks)
+        return deliver(state, answers, lambda row, post: conclude(row, (one for _, one in post)), schema, self.tasks)
 
 
 def make_tiles(

@@ -116,7 +116,7 @@ def _merge_steps(clusters: DataFrame, exact: bool, tile_rows: int | None) -> lis
         shapes = space_shapes(clusters)
         log.debug("Ward step %d starts with %s", len(steps) + 1, shapes)
         tile_rows = tile_rows or _default_tile_rows(shapes, exact)
-        same_tiles = bool(exact and steps) and all(_still_fit(cells[space], shapes[space], tile_rows) for space in shapes)
+        same_tiles = exact and steps and all(_still_fit(cells[space], shapes[space], tile_rows) for space in shapes)
         tiling = fill_tiles(clusters, cells) if same_tiles else make_tiles(clusters, shapes, tile_rows)
         cells = tiling.cells
         last = all(space.tile_count == 1 for space in cells.values())

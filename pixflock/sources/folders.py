@@ -77,7 +77,8 @@ def _binary_files(spark: SparkSession, reader: DataFrameReader | DataStreamReade
     # Spark applies filters on file metadata before it opens a file.
     address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.substr(F.regexp_replace(address, r"\A[^/]*:(//[^/]*)?", ""), F.lit(len(root) + 2))
-    return files.select(relative, "modificationTime", "length", "content").toDF("path", "modified_at", "size_bytes", "content")
+    files = files.select(relative, "modificationTime", "length", "content")
+    return files.toDF("path", "modified_at", "size_bytes", "content")
 
 
 class _Store(NamedTuple):
@@ -103,7 +104,8 @@ class _Store(NamedTuple):
                 return gathered([row.values()], list(row))
             entries = self._walk(f"{self.root}/{row['path']}".rstrip("/"), descend=bool(row["path"]))
             listed = ((entry.path[len(self.root) + 1 :], entry.mtime, entry.size) for entry in entries)
-            return gathered((one for one in listed if not one[2] or _HIDDEN.search(one[0])), list(row), _ENTRIES_AT_ONCE)
+            wanted = ((path, time, size) for path, time, size in listed if not size or _HIDDEN.search(path))
+            return gathered(wanted, list(row), _ENTRIES_AT_ONCE)
 
         listed = small_table(spark, [("", None, None)], _LISTING)
         for _ in range(2):

@@ -50,7 +50,8 @@ def recode(spark, picture, kind):
 def read_jpeg(spark, content):
     """The RGB picture of a JPEG file, by way of a BMP file that the JDK makes of it."""
     java = spark._jvm
-    image, written = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(content)), java.java.io.ByteArrayOutputStream()
+    image = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(content))
+    written = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(image, "bmp" if image.getRaster().getNumBands() == 3 else "png", written)
     return read_lossless(bytes(written.toByteArray()))
 

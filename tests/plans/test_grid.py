@@ -119,7 +119,8 @@ def test_the_archive_reports_read_what_a_grid_wrote(spark, prepared, store, tmp_
         ("output", "spectral", "missing"),
     ]
     exports.publish_runs(files, str(tmp_path / "published"))
-    assert exports.published_runs(spark, str(tmp_path / "published")).groupBy("model").count().collect() == [("kmeans", 60)]
+    published = exports.published_runs(spark, str(tmp_path / "published"))
+    assert published.groupBy("model").count().collect() == [("kmeans", 60)]
     main(["rank", "-o", store.folder])
     assert "recommended" in capsys.readouterr().out
 

@@ -20,7 +20,8 @@ def day(number):
 
 
 def run(model, clusters):
-    return [(image, "hog", model, 0.0, 0.0, 0.0, label, cluster, "") for image, label, cluster in zip(range(1, 5), LABELS, clusters)]
+    members = enumerate(zip(LABELS, clusters), 1)
+    return [(image, "hog", model, 0.0, 0.0, 0.0, label, cluster, "") for image, (label, cluster) in members]
 
 
 LABELS = ["b", "B", "b", None]
@@ -71,12 +72,14 @@ def test_cluster_representatives(tiny):
     assert_same_rows(
         [(row.model, row.cluster, row.rank, row.image_id, row.d2) for row in rows],
         [("kmeans", 0, 1, 2, 1.0), ("kmeans", 0, 2, 1, 4.0), ("kmeans", 0, 3, 3, 9.0), ("kmeans", 7, 1, 4, 0.0)]
-        + [("spectral", 1, 1, 1, 0.25), ("spectral", 1, 2, 2, 0.25), ("spectral", 0, 1, 3, 4.0), ("spectral", 0, 2, 4, 4.0)],
+        + [("spectral", 1, 1, 1, 0.25), ("spectral", 1, 2, 2, 0.25)]
+        + [("spectral", 0, 1, 3, 4.0), ("spectral", 0, 2, 4, 4.0)],
     )
 
 
 def test_encode_labels(tiny):
-    assert_same_rows(tiny.run(vectors.encode_labels), [(1, "b", 2), (2, "B", 1), (3, "b", 2), (4, None, None), (5, "", 0)])
+    expected = [(1, "b", 2), (2, "B", 1), (3, "b", 2), (4, None, None), (5, "", 0)]
+    assert_same_rows(tiny.run(vectors.encode_labels), expected)
 
 
 def test_list_clusters(tiny):
