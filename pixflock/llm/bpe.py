@@ -38,7 +38,8 @@ def encode_texts(
     ``tokenizer`` is the definition of a byte-level BPE from :func:`pixflock.llm.tokens.read_tokenizer`. The
     ids are the library's for the whole text, without added special tokens, whatever the mean chunk size
     ``chunk_bytes`` is. ``with_decoded`` adds ``decoded``, as :func:`decode_ids` would in a second pass.
-    A null or empty text has no ids; null and repeated ids and repeated rows each keep their own row.
+    A null or empty text has no ids; null and repeated ids and repeated rows each keep their own row. Long
+    texts are never truncated, other columns are ignored, and an empty table gives no rows.
     """
     _require_byte_level(tokenizer)
     definition, keyed = broadcast_model(docs.sparkSession, tokenizer), keyed_texts(docs)

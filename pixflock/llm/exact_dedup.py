@@ -21,6 +21,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest_chars: int = 64
     Returns a row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the
     text without white space). The longest original stays, then the smallest id; a null id comes last.
     Null, empty and blank texts form one group. Repeated rows all count, and only one of them is ``kept``.
+    Long texts are compared whole, other columns are ignored, and an empty table gives no rows.
 
     The first ``digest_chars`` of the digest merely route rows. A text with a digest of its own is settled
     by that; all others are compared by their full content, so even a short digest merges nothing wrongly.

@@ -49,6 +49,7 @@ def duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_member
     Lines end at ``\\n`` and count from 0. Of each connected group of linked lines, only the first occurrence
     in the document with the smallest id stays; null ids come last. A null or empty text is one blank line,
     and gives an empty text. Rows equal in id and text count as one document, and get the same result.
+    Long texts and lines are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     marked = with_findings(keyed_texts(docs), _removals(docs, match, tile_members))
     removed = F.coalesce("removed", F.array().cast("array<int>"))

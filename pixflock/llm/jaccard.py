@@ -48,7 +48,8 @@ def jaccard_components(
     ``count_links`` adds ``n_links``; that compares every two near copies, which components alone do not need.
 
     A null, empty or blank text has no shingles and no links. Repeated rows link like any copies. A null
-    id names a component only if that has no other.
+    id names a component only if that has no other. Long texts count with all their shingles, other columns
+    are ignored, and an empty table gives no rows.
     """
     found = _components(docs, words, percent, count_links, tile_members)
     columns = ["key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id")]

@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian 32-bit). A null or empty text gives one piece with only ``end_id``. Every row is cut
-    alone, so repeated rows give repeated pieces.
+    alone, so a null id stays null and repeated rows give repeated pieces. Other columns are ignored.
     """
     definition = broadcast_model(docs.sparkSession, tokenizer)
 
@@ -60,7 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
 
     Other columns pass through, and columns of those two names are replaced. Lengths must lie between 1
     and ``capacity``. Ties fall by a hash of the row, so the packing does not depend on row order. Equal
-    rows are all placed. Each group of about ``group_pieces`` rows may leave one sequence partly empty.
+    rows are all placed, and an empty table gives no sequences. Each group of about ``group_pieces`` rows may
+    leave one sequence partly empty.
     """
     pieces = scratch_table(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")), "pieces")
     count, fitting = pieces.agg(F.count("*"), F.count_if(F.col("row.length").between(1, capacity))).first()

@@ -64,7 +64,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = THR
     """Per row: ``doc_id``, the ``sure_spans`` that rules find and the ``learned_spans`` that the classifier adds.
 
     Spans have a ``kind``, ``start`` and ``end`` (code points, end exclusive), and are ordered by kind and start;
-    those of different kinds may overlap. Every row is searched alone; a null or empty text has no spans.
+    those of different kinds may overlap. Every row is searched alone and whole, so null and repeated ids keep
+    their rows. A null or empty text has no spans, other columns are ignored, and an empty table gives no rows.
     """
     learned = _learned_spans(model, threshold)
     return texts(docs).select("doc_id", _sure_spans().alias("sure_spans"), learned.alias("learned_spans"))

@@ -51,7 +51,8 @@ def fit_toxicity(
     the classes' true shares. Spark picks up to ``max_terms`` telling terms and reduces each document to the
     sentences that hold one; only those counts are collected for the fit.
 
-    Null labels and labels without an id or a document are ignored; an id with both labels is toxic.
+    Null labels and labels without an id or a document are ignored; an id with both labels is toxic, and
+    one with several texts is learnt from that with the most sentences. Empty texts teach nothing.
     Without examples of both classes there is nothing to learn, and the model finds nothing toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
@@ -83,7 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Those are the sentences more likely toxic than not, and always the worst one of a predicted document,
     with ``start``, ``end`` (code points, end exclusive) and ``score``. Every row is scored alone, on its
-    whole text; a null or empty one scores 0.
+    whole text however long, so null and repeated ids keep their rows. A null or empty text scores 0. Other
+    columns are ignored, and an empty table gives no rows.
     """
     verdicts = texts(docs).select("doc_id", _verdict(docs, model, threshold).alias("verdict"))
     predicted = (F.col("verdict.score") >= threshold).cast("int")

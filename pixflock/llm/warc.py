@@ -53,6 +53,7 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id (then url; a null
     id last) is the response, and the others are revisits of it. Null html is an empty payload, a null or
     empty url is written as ``about:blank``, and a null id is left out. Repeated rows give repeated records.
+    A long page takes as many segments as it needs, other columns are ignored, and no pages give no records.
     """
     payload, page_id = or_empty("html").cast("binary"), F.col("page_id").cast("bigint")
     page = F.struct(page_id.isNull().alias("unnamed"), page_id.alias("page_id"), or_empty("url").alias("url"))
@@ -78,7 +79,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Segments are grouped by their origin's id, ordered by number and checked against the total length; only
     they are shuffled. The ``payload`` of an HTTP message is its body without chunk framing, checked against
     its SHA-1. A revisit has none; see :func:`resolve_revisits`. Nothing is dropped in silence: a damaged
-    record, and the unreadable rest of a file, give a row with a ``problem`` and no payload.
+    record, and the unreadable rest of a file, give a row with a ``problem`` and no payload. A task holds
+    one compressed file, or the segments of a few records, at a time.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     segments = _flat_map(files, _segments_in, "origin string, fields map<string, string>, block binary, file string")
