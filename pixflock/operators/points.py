@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -60,12 +60,16 @@ def as_points(
 
 def space_shapes(points: DataFrame) -> dict[str, Shape]:
     """The number of points and their length in each space."""
-    counts = points.groupBy("space", F.size("vector").alias("width")).count()
-    rows = collect_bounded(counts, MAX_SPACES, "spaces")
-    shapes = {space: Shape(count, width) for space, width, count in sorted(rows)}
-    if len(shapes) < len(rows):
-        raise ValueError("Vectors of one space differ in length")
-    return shapes
+    return _survey(points)[0]
+
+
+def shapes_and_classes(points: DataFrame) -> tuple[dict[str, Shape], int]:
+    """:func:`space_shapes` and the default number of clusters, from one pass.
+
+    That number is the most distinct non-null labels in any space, and at least 1.
+    """
+    shapes, rows = _survey(points, F.count_distinct("label").alias("classes"))
+    return shapes, max([1, *(row.classes for row in rows)])
 
 
 def by_space(values: Mapping[str, int | float]) -> Column:
@@ -210,6 +214,15 @@ def label_points(points: DataFrame, models: Mapping[tuple[str, int], Any]) -> Da
     return map_batches(points, run, f"{points.schema.toDDL()}, k int, cluster int")
 
 
+def _survey(points: DataFrame, *more: Column) -> tuple[dict[str, Shape], list[Row]]:
+    counts = points.groupBy("space", F.size("vector").alias("width")).agg(F.count("*").alias("rows"), *more)
+    rows = sorted(collect_bounded(counts, MAX_SPACES, "spaces"))
+    shapes = {row.space: Shape(row.rows, row.width) for row in rows}
+    if len(shapes) < len(rows):
+        raise ValueError("Vectors of one space differ in length")
+    return shapes, rows
+
+
 def _unpack(block: dict, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(block["ids"], np.int64)
     return ids, np.frombuffer(block["matrix"], dtype).reshape(len(ids), -1).astype(np.float64, copy=False)

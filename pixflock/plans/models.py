@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
 from pixflock.operators.anchors import anchor_embedding
-from pixflock.operators.kmeans import fit_kmeans
+from pixflock.operators.kmeans import KMeansModel, fit_kmeans
 from pixflock.operators.mixture import fit_mixtures
-from pixflock.operators.points import VectorBlocks, label_points
+from pixflock.operators.points import DEFAULT_SEED, VectorBlocks, label_points, shapes_and_classes
 from pixflock.operators.spectral import cluster_embedding, spectral_clusters
 from pixflock.operators.ward import cut_tree, ward_tree
 from pixflock.storage import materialize
@@ -41,6 +41,15 @@ def cluster_blocks(blocks: VectorBlocks, model: str, counts: Sequence[int], exac
     return materialize(MODELS[model](blocks, counts, exact))
 
 
+def kmeans_by_class_count(
+    points: DataFrame, seed: int = DEFAULT_SEED, **settings
+) -> dict[tuple[str, int], KMeansModel]:
+    """A k-means model for each space of labelled points, with as many clusters as there are classes."""
+    shapes, k = shapes_and_classes(points)
+    with VectorBlocks(points, shapes) as blocks:
+        return fit_kmeans(blocks, [k], seed=seed, **settings)
+
+
 def check_models(models: Sequence[str]) -> None:
     for model in models:
         if model not in MODELS:

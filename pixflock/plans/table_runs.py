@@ -13,12 +13,10 @@ from pixflock.functions.vectors import is_usable
 from pixflock.operators.centers import Centers, assign_clusters
 from pixflock.operators.features import USUAL_SETTINGS, FeatureSettings, check_features, describe_images
 from pixflock.operators.images import unsound_images
-from pixflock.operators.kmeans import fit_kmeans
-from pixflock.operators.labels import class_count
-from pixflock.operators.points import VectorBlocks
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
 from pixflock.plans.feature_table import with_own_words
 from pixflock.plans.grid import FULL_GRID, GridOptions, Prepared, features_left, prepare_features, run_grid
+from pixflock.plans.models import kmeans_by_class_count
 from pixflock.sources.models import load_centers, save_centers
 from pixflock.sources.result_store import ResultStore
 from pixflock.storage import materialize, set_aside
@@ -85,9 +83,7 @@ def fit_and_predict(points: DataFrame, training: Column, model_folder: str, init
     points; without any of those, there are no rows.
     """
     spark, learnt = points.sparkSession, points.where(training)
-    with VectorBlocks(learnt) as blocks:
-        models = fit_kmeans(blocks, [class_count(learnt)], init=init)
-    if models:
+    if models := kmeans_by_class_count(learnt, init=init):
         (model,) = models.values()
         save_centers(spark, Centers.numbered(model.centers), model_folder, model.inertia)
         assigned = assign_clusters(points, load_centers(spark, model_folder))

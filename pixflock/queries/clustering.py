@@ -13,10 +13,10 @@ from pixflock.operators.browse import label_distribution
 from pixflock.operators.centers import MAX_CENTERS, Centers
 from pixflock.operators.components import connected_components
 from pixflock.operators.labels import class_count
-from pixflock.operators.points import VectorBlocks, as_points
+from pixflock.operators.points import VectorBlocks, as_points, shapes_and_classes
 from pixflock.operators.preparation import l2_normalize
 from pixflock.operators.skew import join_lookup
-from pixflock.plans.models import GRAPH_RECALL, cluster_points
+from pixflock.plans.models import GRAPH_RECALL, cluster_blocks
 from pixflock.plans.sweep import SWEEP_COUNTS
 from pixflock.plans.table_runs import fit_and_predict
 from pixflock.queries import inputs
@@ -140,7 +140,8 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectral_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's coordinates in the lowest eigenvectors of the neighbour graph's normalised Laplacian."""
     points = inputs.points(spark, data_dir, "label")
-    embedded = spectral.spectral_embedding(neighbours.graph_listings(points), class_count(points))
+    shapes, k = shapes_and_classes(points)
+    embedded = spectral.spectral_embedding(neighbours.graph_listings(points, shapes=shapes), k)
     return embedded.select("id", "eigenvalues", F.posexplode("vector").alias("component", "coordinate")).select(
         F.col("id").alias("image_id"), "component", F.get("eigenvalues", "component").alias("eigenvalue"), "coordinate"
     )
@@ -149,7 +150,8 @@ def spectral_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster by the neighbour graph, which finds groups of any shape."""
     points = inputs.points(spark, data_dir, "label")
-    clusters = spectral.spectral_clusters(points, [class_count(points)], recall=GRAPH_RECALL)
+    shapes, k = shapes_and_classes(points)
+    clusters = spectral.spectral_clusters(points, [k], recall=GRAPH_RECALL, shapes=shapes)
     return clusters.select(F.col("id").alias("image_id"), "cluster")
 
 
@@ -182,13 +184,16 @@ def approx_ward_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_cluster_per_class(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     points = inputs.points(spark, data_dir, "label")
-    return cluster_points(points, model, [class_count(points)]).select(F.col("id").alias("image_id"), "cluster")
+    shapes, k = shapes_and_classes(points)
+    with VectorBlocks(points, shapes) as blocks:
+        return cluster_blocks(blocks, model, [k]).select(F.col("id").alias("image_id"), "cluster")
 
 
 def _seeds(spark: SparkSession, data_dir: str, draw: Callable) -> DataFrame:
     points = inputs.points(spark, data_dir, "label")
-    with VectorBlocks(points) as blocks:
-        seeds = draw(blocks, seeding.all_starts(blocks, [class_count(points)], STARTS))
+    shapes, k = shapes_and_classes(points)
+    with VectorBlocks(points, shapes) as blocks:
+        seeds = draw(blocks, seeding.all_starts(blocks, [k], STARTS))
     rows = [
         (start.number, slot, *pick)
         for start, drawn in seeds.items()
@@ -199,7 +204,8 @@ def _seeds(spark: SparkSession, data_dir: str, draw: Callable) -> DataFrame:
 
 def _mixture(spark: SparkSession, data_dir: str, full: bool) -> DataFrame:
     points = inputs.points(spark, data_dir, "label")
-    with VectorBlocks(points) as blocks:
-        fitted = mixture.fit_mixtures(blocks, [class_count(points)], full)
+    shapes, k = shapes_and_classes(points)
+    with VectorBlocks(points, shapes) as blocks:
+        fitted = mixture.fit_mixtures(blocks, [k], full)
     components = mixture.mixture_table(points, next(iter(fitted.values()), None))
     return components.select("component", "weight", "mean", "covariance", "n", "log_likelihood")

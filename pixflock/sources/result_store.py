@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pixflock.bounded import collect_bounded, small_table
 from pixflock.names import RUN, Run, is_any_run, is_run
 from pixflock.sources.result_files import sweep_curve
-from pixflock.storage import read_or_empty, replacing
+from pixflock.storage import next_version, read_or_empty, replacing
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,11 @@ _RUN_FIELDS = "feature string, model string"
 _LEDGER_FIELDS = "attempt int, finished boolean, n_components int"
 
 
+def write_csv(table: DataFrame, folder: str) -> None:
+    """Store a table that belongs to no single run as the next version in ``folder``, as CSV with a header."""
+    table.write.csv(next_version(table.sparkSession, folder), **_CSV)
+
+
 class ResultStore:
     """Reads and writes the runs in one output folder, which is created when first written to."""
 
@@ -75,7 +80,8 @@ class ResultStore:
             return
         named = small_table(self.spark, runs, _RUN_FIELDS)
         named = named.unionByName(points.where(is_any_run(runs)), allowMissingColumns=True)
-        by_run = named.groupBy(*(F.lower(name).alias(name) for name in RUN))
+        # A few numbers for each of the named runs need no shuffle.
+        by_run = named.coalesce(1).groupBy(*(F.lower(name).alias(name) for name in RUN))
         sweeps = by_run.pivot("k", sorted(set(counts)) if counts else None).max("silhouette")
         replacing(sweeps, RUN).json(f"{self.folder}/sweeps", ignoreNullFields=True)
 

@@ -18,6 +18,8 @@ from pixflock.bounded import small_table
 
 log = logging.getLogger(__name__)
 
+TINY_BYTES = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -69,17 +71,28 @@ def measured_table(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder), stored_bytes(frame.sparkSession, folder)
 
 
+def compact_table(frame: DataFrame, name: str) -> DataFrame:
+    """A scratch table of aggregates. If it turns out tiny it is one partition, on which Spark plans no shuffle."""
+    stored, size = measured_table(frame, name)
+    return stored.coalesce(1) if size <= TINY_BYTES else stored
+
+
 def write_version(frame: DataFrame, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as the next version of the table at ``folder``, and return it as stored.
 
     Earlier versions are left alone, so a write that breaks off never costs the last good one.
     """
     spark = frame.sparkSession
-    path = f"{folder}/version={max(_versions(spark, folder), default=0) + 1}"
+    path = next_version(spark, folder)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).partitionBy(*partitions).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path for a new version of the table at ``folder``."""
+    return f"{folder}/version={max(_versions(spark, folder), default=0) + 1}"
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest version that was written completely, if there is one."""
     paths = (f"{folder}/version={number}" for number in sorted(_versions(spark, folder), reverse=True))
