@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--max-pixels", type=int, help="report larger pictures instead of decoding them")
     cluster.add_argument("--words", type=int, default=USUAL_SETTINGS.words, help="the size of the visual vocabulary")
     cluster.add_argument("--sift-size", type=int, nargs=2, default=USUAL_SETTINGS.sift_size, help="rows and columns")
+    cluster.add_argument("--hog-size", type=int, nargs=2, default=USUAL_SETTINGS.hog_size, help="rows and columns")
     cluster.add_argument("--network-size", type=int, default=USUAL_SETTINGS.network_size, help="a network's input side")
     cluster.add_argument("--batch-size", type=int, default=USUAL_SETTINGS.batch_size, help="pictures per network call")
     for feature in NETWORK_INPUTS:
@@ -89,6 +90,7 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = FeatureSettings(
         words=options.words,
         sift_size=tuple(options.sift_size),
+        hog_size=tuple(options.hog_size),
         network_size=options.network_size,
         batch_size=options.batch_size,
     )

@@ -59,7 +59,8 @@ class PatchNetwork:
 
     def __call__(self, batch: np.ndarray) -> dict[str, np.ndarray]:
         embedded = _convolve(batch, self.patch, stride=self.patch.shape[-1])
-        tokens = np.tanh(embedded.reshape(len(batch), *self.place.shape) + self.place)
+        embedded = embedded.reshape(len(batch), -1, len(self.probe))
+        tokens = np.tanh(embedded + self.place[: embedded.shape[1]])
         scores = tokens @ self.probe
         attention = np.exp(scores - scores.max(axis=1, keepdims=True))
         attention /= attention.sum(axis=1, keepdims=True)

@@ -28,20 +28,21 @@ NETWORK_INPUTS = {"resnet50": pixels.CNN_INPUT, "dinov2": pixels.VIT_INPUT}
 class FeatureSettings:
     """How whole jobs describe pictures.
 
-    ``sift`` has ``words`` visual words, fitted until ``words_stop``, and works on pictures of ``sift_size``.
-    Networks get ``batch_size`` pictures at a time, cropped to ``network_size`` pixels a side.
+    ``sift`` has ``words`` visual words, fitted until ``words_stop``, and works on pictures of ``sift_size``;
+    ``hog`` on those of ``hog_size``. Networks get ``batch_size`` pictures at a time, of ``network_size`` a side.
     """
 
     words: int = VOCABULARY_SIZE
     words_stop: Stop = VOCABULARY_STOP
     sift_size: tuple[int, int] = WORKING_SIZE
+    hog_size: tuple[int, int] = WORKING_SIZE
     network_size: int = pixels.VIT_INPUT.crop
     batch_size: int = BATCH_SIZE
 
     def kernel(self, feature: str) -> Callable[[Picture], np.ndarray]:
         return {
             "gray_histogram": descriptors.gray_shares,
-            "hog": descriptors.gradient_histograms,
+            "hog": partial(descriptors.gradient_histograms, size=self.hog_size),
             "sift": partial(descriptors.color_shares, size=self.sift_size),
             "glcm": descriptors.texture,
         }[feature]

@@ -83,6 +83,8 @@ def bag_of_packed_words(images: DataFrame, words: Centers, size: int) -> DataFra
     shared = broadcast_model(images.sparkSession, words.matrix)
 
     def shares(packed: bytes) -> np.ndarray:
+        if not len(shared.value):
+            return np.zeros(size)
         descriptors = np.frombuffer(packed, np.uint8).reshape(-1, DESCRIPTOR_WIDTH).astype(np.float64)
         nearest, _ = nearest_center(descriptors, shared.value)
         return np.bincount(nearest, minlength=size) / (len(nearest) + HISTOGRAM_EPSILON)

@@ -74,6 +74,10 @@ def with_own_words(colors: DataFrame, key: str, settings: FeatureSettings = USUA
 
     If too few descriptors differ to fill the vocabulary, the missing words count zero.
     """
-    keypoints = unpack_keypoints(colors.select(key, "keypoints"))
-    vocabulary = visual_vocabulary(keypoints, key, settings.words, stop=settings.words_stop)
-    return materialize(with_colors(bag_of_packed_words(colors, vocabulary, settings.words)))
+    return materialize(with_colors(bag_of_packed_words(colors, learn_words(colors, key, settings), settings.words)))
+
+
+def learn_words(described: DataFrame, key: str, settings: FeatureSettings = USUAL_SETTINGS) -> Centers:
+    """The visual vocabulary of the packed ``keypoints`` of a stored table."""
+    keypoints = unpack_keypoints(described.select(key, "keypoints"))
+    return visual_vocabulary(keypoints, key, settings.words, stop=settings.words_stop)

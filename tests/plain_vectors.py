@@ -224,3 +224,31 @@ def layout_error(matrix, places):
     ranks = np.zeros((len(matrix), len(matrix)), dtype=np.int32)
     np.put_along_axis(ranks, order, np.arange(1, len(matrix)), axis=1)
     return np.maximum(np.take_along_axis(ranks, neighbour_lists(places, 10)[0], axis=1) - 10, 0).sum()
+
+
+def kept_neighbours(matrix, places):
+    """The mean share of each row's 10 nearest rows that are also its 10 nearest in the layout."""
+    true, shown = (neighbour_lists(points, 10)[0] for points in (matrix, places))
+    return (true[:, :, None] == shown[:, None, :]).any(axis=2).mean()
+
+
+def flat_tsne(matrix, perplexity=50, steps=1000):
+    """Textbook t-SNE in two dimensions on all pairs."""
+    count, d2 = len(matrix), squared_distances(matrix, matrix) + np.diag(np.full(len(matrix), 1e9))
+    d2, sharpness = d2 - d2.min(axis=1, keepdims=True), np.ones((count, 1))
+    for halving in range(30):
+        given = np.exp(-sharpness * d2) + 1e-300
+        given /= given.sum(axis=1, keepdims=True)
+        too_wide = -(given * np.log(given)).sum(axis=1, keepdims=True) > math.log(perplexity)
+        sharpness *= np.exp(np.where(too_wide, 8, -8) / 2**halving)
+    joint, places = (given + given.T) / (2 * count), 1e-4 * pca(matrix, 2)[0]
+    velocity, gains = np.zeros_like(places), np.ones_like(places)
+    for step in range(steps):
+        across, down = (np.subtract.outer(axis, axis) for axis in places.T)
+        kernel = 1 / (1 + across**2 + down**2) - np.eye(count)
+        forces = ((10 if step < 250 else 1) * joint - kernel / kernel.sum()) * kernel
+        gradient = 4 * (forces.sum(axis=1, keepdims=True) * places - forces @ places)
+        gains = np.where(velocity * gradient < 0, gains + 0.2, gains * 0.8).clip(0.01)
+        velocity = (0.5 if step < 250 else 0.8) * velocity - max(50, count / 40) * gains * gradient
+        places = places + velocity
+    return places
