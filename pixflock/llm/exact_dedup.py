@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.llm.corpus import texts
@@ -37,31 +37,41 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest_chars: int = 64
     content = F.when(F.col("count").isNotNull(), F.col("content"))
     rows = scratch_table(marked.select("doc_id", "n_chars", "text_sha256", content.alias("content")), "digests")
 
-    suspects = rows.where(F.col("content").isNotNull()).withColumn("digest", digest)
-    members = join_lookup(suspects, _winners(suspects, salts), ["digest", "content"], spread_by=["doc_id"])
-    same_row = Window.partitionBy("text_sha256", "doc_id").orderBy(F.desc("n_chars"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_row) == 1)
+    grouped = _combine(rows.where(F.col("content").isNotNull()).withColumn("digest", digest), salts)
     singles = rows.where(F.col("content").isNull())
-    return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256").union(
-        singles.select("doc_id", "doc_id", F.lit(1).cast("bigint"), F.lit(True), "text_sha256")
-    )
+    return grouped.union(singles.select("doc_id", "doc_id", F.lit(1).cast("bigint"), F.lit(True), "text_sha256"))
 
 
 def _without_white_space(text: Column) -> Column:
     return reduce(lambda rest, space: F.replace(rest, F.lit(space)), WHITE_SPACE, text)
 
 
-def _winners(suspects: DataFrame, salts: int) -> DataFrame:
-    """``keep_id`` and ``group_size`` of each content, combined in three stages that all compare the content.
+def _combine(suspects: DataFrame, salts: int) -> DataFrame:
+    """Find each content's winner in three stages that all compare the content, and tell its rows.
 
-    A task has one salt, so its partial aggregate leaves one row per content before any shuffle. Those
-    are merged per salt, and the last stage sees at most ``salts`` rows of even the hottest text.
+    A task first merges its own copies, before any shuffle. The tasks' winners are merged per salt, so the
+    last stage sees at most ``salts`` rows of even the hottest text. Rows stay listed with their task's winner,
+    which the result reaches by a join on a unique key.
     """
     rank = F.struct((-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
-    return (
-        suspects.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-        .groupBy("digest", "salt", "content")
-        .agg(F.min(rank).alias("best"), F.count("*").alias("copies"))
-        .groupBy("digest", "content")
-        .agg(F.min("best")["doc_id"].alias("keep_id"), F.sum("copies").alias("group_size"))
+    local = (
+        suspects.withColumn("task", F.spark_partition_id())
+        .groupBy("digest", "task", "content")
+        .agg(F.sort_array(F.collect_list(rank)).alias("members"), F.min("text_sha256").alias("text_sha256"))
+        .withColumn("winner", F.struct(F.col("members")[0].alias("best"), "task", "text_sha256"))
+    )
+    local = scratch_table(local, "winners")
+    salted = local.groupBy("digest", (F.col("task") % salts).alias("salt"), "content").agg(
+        F.collect_list("winner").alias("winners"), F.sum(F.size("members")).alias("copies")
+    )
+    same_content = Window.partitionBy("digest", "content")
+    overall = salted.select(
+        "winners",
+        F.min(F.array_min("winners")).over(same_content).alias("overall"),
+        F.sum("copies").over(same_content).alias("group_size"),
     )
+    told = local.join(overall.withColumn("winner", F.explode("winners")).drop("winners"), "winner")
+    members = told.select("winner", "overall", "group_size", F.posexplode("members").alias("place", "member"))
+    kept = (F.col("winner") == F.col("overall")) & (F.col("place") == 0)
+    keep_id = F.col("overall.best.doc_id").alias("keep_id")
+    return members.select("member.doc_id", keep_id, "group_size", kept.alias("kept"), "winner.text_sha256")
