@@ -72,8 +72,9 @@ def encode_texts(
     duties = uses.groupBy("key").agg(F.collect_set(F.when(F.col("first"), F.col("digest"))).alias("duties"))
     marked = with_findings(keyed, duties)
     encoded = map_batches(marked.where(F.size("duties") > 0), encode_shared, "digest binary, ids binary")
-    # Repeated rows would each carry out their duties, and send every user that many copies.
-    parcels = join_lookup(uses, encoded.distinct(), ["digest"], spread_by=["key"])
+    # Repeated rows would each carry out their duties, and send every user that many copies. The encoded
+    # chunks are a share of the corpus itself, so they are never broadcast.
+    parcels = join_lookup(uses, encoded.distinct(), ["digest"], spread_by=["key"], broadcast_bytes=0)
     parcels = parcels.groupBy("key").agg(F.collect_list(F.struct("digest", "ids")).alias("shared"))
 
     sharing = marked.where(F.col("duties").isNotNull()).join(parcels.hint("merge"), "key")
