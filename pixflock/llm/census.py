@@ -38,7 +38,7 @@ class Census:
         shards = task_count(spark, total_bytes, least=shard_bytes / 4, most=shard_bytes)
         ranges = max(1, math.ceil(total_bytes / BYTES_PER_WORD / 2**RANGE_BITS))
         self._slots = _Slots(ranges, RANGE_BITS + spare_bits)
-        self._shard_tasks, self._range_tasks = (task_count(spark, n, 1, _GROUPS_PER_TASK) for n in (shards, ranges))
+        self.shard_tasks, self._range_tasks = (task_count(spark, n, 1, _GROUPS_PER_TASK) for n in (shards, ranges))
         self._texts = texts.withColumn("shard", F.pmod(F.xxhash64(deal_by), F.lit(shards)).cast("int"))
 
     def run(
@@ -66,11 +66,11 @@ class Census:
             return conclude(rows, partial(slots.look_up, answers))
 
         # Both passes over the texts read the same shuffle.
-        dealt = self._texts.repartitionById(self._shard_tasks, "shard")
+        dealt = self._texts.repartitionById(self.shard_tasks, "shard")
         reports = map_groups(dealt, ["shard"], report, "shard int, range int, gaps binary, counts binary")
         reports = reports.repartitionById(self._range_tasks, "range")
         replies = map_groups(reports, ["range"], reply, "shard int, range int, answers binary")
-        return map_cogroups(self._texts, replies, "shard", finish, schema, self._shard_tasks)
+        return map_cogroups(self._texts, replies, "shard", finish, schema, self.shard_tasks)
 
 
 class _Slots:

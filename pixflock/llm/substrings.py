@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixflock.llm import arrays
@@ -60,19 +60,35 @@ def remove_repeated_spans(
         partial(_passages, window=window),
         f"home int, at_home boolean, key {KEY_TYPE}, start bigint, bytes bigint, passage binary",
     )
-    spans = _repeated_spans(scratch_table(passages, "passages"), window, shard_bytes, broadcast_bytes)
-    longest = spans.groupBy("key", "start").agg(F.max("end").alias("end"))
-    findings = longest.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return map_batches(with_findings(keyed, findings), _cut_out, _RESULT)
+    passages = scratch_table(passages, "passages")
+    spans = _repeated_spans(passages, window, shard_bytes, broadcast_bytes, census.shard_tasks)
+    return map_batches(with_findings(keyed, _maximal_spans(spans)), _cut_out, _RESULT)
+
+
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """Each key with the sorted union of its spans."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy("key", "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("opens", F.col("start") >= F.coalesce(reach, F.lit(0)))
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("key", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
 
 
-def _repeated_spans(passages: DataFrame, window: int, block_bytes: int, broadcast_bytes: int) -> DataFrame:
+def _repeated_spans(passages: DataFrame, window: int, block_bytes: int, broadcast_bytes: int, tasks: int) -> DataFrame:
     """Possibly overlapping spans that cover exactly the repeated windows of the passages."""
     # A home that very many documents visit is served in as many blocks as that takes.
     blocks = passages.where("NOT at_home").groupBy("home").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
     passages = join_lookup(passages, blocks, ["home"], spread_by=["key"], how="left")
     schema = f"home int, blocks bigint, automaton binary, origins binary, repeats array<struct<{_SPAN}>>"
-    automata = map_groups(passages.where("at_home"), ["home"], partial(_build, window=window), schema)
+    references = passages.where("at_home").repartitionById(tasks, "home")
+    automata = map_groups(references, ["home"], partial(_build, window=window), schema)
     automata, size = measured_table(automata, "automata")
 
     visits = (
@@ -175,8 +191,10 @@ def _stream(block: dict, window: int) -> Iterator[tuple]:
         words, found, strays, unseen = passage.split(), [], [], 0
         for match in automaton.maximal_matches(words, window):
             stretches.add((match.source_end, match.length))
-            found.append((match.end - match.length, match.end, None))
-            strays += range(unseen, match.end - match.length)
+            start = match.end - match.length
+            strays += range(unseen, start)
+            # Periodic text has a maximal match at every period, so overlapping ones leave as one span.
+            found.append((found.pop()[0] if found and start < found[-1][1] else start, match.end, None))
             unseen = match.end - window + 1
         strays += range(unseen, len(words) - window + 1)
         found += [(start, start + window, b" ".join(words[start : start + window])) for start in strays]
@@ -188,11 +206,9 @@ def _cut_out(batches: Batches):
     for batch in arrays.text_slices(batches):
         text = arrays.Text.of(batch["text"])
         words, spans = text.words(), batch["spans"]
-        shift = words.bounds[:-1].repeat(pc.list_value_length(spans).fill_null(0).to_numpy())
-        starts, ends = arrays.union_of_spans(*(bound.to_numpy() + shift for bound in spans.flatten().flatten()))
-        bounds = starts.searchsorted(words.bounds)
+        bounds = arrays.bounds_of(pc.list_value_length(spans).fill_null(0).to_numpy())
         shift = words.bounds[arrays.owners(bounds)]
-
+        starts, ends = (bound.to_numpy() + shift for bound in spans.flatten().flatten())
         firsts, sizes = words.starts[starts], words.ends[ends - 1] - words.starts[starts]
         left = np.delete(text.data, arrays.ranges(firsts, sizes))
         yield {
