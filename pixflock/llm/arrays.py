@@ -129,6 +129,10 @@ def union_of_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
     """A column with one list of structs per group."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.StructArray.from_arrays(fields.values(), list(fields)))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.bounded import collect_bounded
+from pixflock.llm.arrays import sigmoid
 from pixflock.llm.corpus import texts, whole_rows, with_text
 from pixflock.llm.expressions import let, matches, replace_spans
 from pixflock.llm.pii_rules import CANDIDATE_KINDS, SIGNALS, SURE_KINDS, CandidateKind, SureKind
@@ -84,11 +85,11 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     """
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(EM_STEPS):
-        personal = _sigmoid(votes @ _log_odds(reliabilities))
+        personal = sigmoid(votes @ _log_odds(reliabilities))
         right = counts * personal @ (votes > 0) + counts * (1 - personal) @ (votes < 0)
         shares = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
         reliabilities = shares.clip(*RELIABILITY_RANGE)
-    return reliabilities, _sigmoid(votes @ _log_odds(reliabilities))
+    return reliabilities, sigmoid(votes @ _log_odds(reliabilities))
 
 
 def _fit_classifier(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ def _fit_classifier(features: np.ndarray, targets: np.ndarray, counts: np.ndarra
     """
     weights, importance = prior, counts * np.abs(2 * targets - 1)
     for _ in range(NEWTON_STEPS):
-        predicted = _sigmoid(features @ weights)
+        predicted = sigmoid(features @ weights)
         gradient = importance * (predicted - (targets > 0.5)) @ features + RIDGE * (weights - prior)
         curvature = features.T * (importance * predicted * (1 - predicted)) @ features + RIDGE * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
@@ -164,7 +165,3 @@ def _signature(kind: CandidateKind) -> Callable[[Column], Column]:
 
 def _log_odds(chance):
     return np.log(chance / (1 - chance))
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))

@@ -35,7 +35,7 @@ from pixflock.tasks import Batches, gathered, map_batches, map_groups, rows_of,
 WINDOW_WORDS = 35
 SHARD_BYTES, SPARE_BITS = 2 << 20, 11
 _SPAN = f"key {KEY_TYPE}, start bigint, end bigint"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text string"
+_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>, text string"
 
 
 def remove_repeated_spans(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.llm import arrays
 from pixflock.llm.corpus import or_empty, texts
+from pixflock.llm.noisy_or import LOWEST_BIAS, fit_noisy_or
 from pixflock.session import ship_package
 from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, map_batches
@@ -28,14 +29,12 @@ THRESHOLD = 0.7
 STEM_BYTES = 4
 # A term is a candidate if it is this many times as frequent in toxic documents, and this unlikely by chance (G-test).
 MIN_LIFT, MIN_EVIDENCE = 3.0, 6.63
-L1_PENALTY, STEPS, STEP_SIZE = 0.1, 400, 0.25
-START_BIAS, LOWEST_BIAS = -7.0, -12.0
 _VERDICT = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 class ToxicityModel(NamedTuple):
-    """Hashes of terms with their weights."""
+    """Hashes of terms, the most telling first, with their weights."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -75,7 +74,7 @@ def fit_toxicity(
     bags = map_batches(sample, lambda batches: _bags(batches, shared.value), schema)
     bags = bags.groupBy("doc_id").agg(F.max(F.struct(*bags.columns)).alias("bag")).select("bag.*")
     class_weights = np.array([max(1.0, classes[label].labelled / sample_per_class) for label in (False, True)])
-    weights, bias = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), class_weights, len(terms))
+    weights, bias = fit_noisy_or(bags.toArrow().sort_by("doc_id"), class_weights, len(terms))
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 
 
@@ -115,12 +114,17 @@ class _Sentences:
         stems = arrays.first_bytes(arrays.eight_bytes(data)[words.starts[long]], STEM_BYTES)
         sentence = arrays.owners(cuts)
         self.terms = np.append(words.hashes(), stems).view(np.int64)
-        self.term_sentence = np.append(sentence, sentence[long])
+        self.term_sentence, self._stemmed = np.append(sentence, sentence[long]), long
 
     def hits(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and an index into ``terms``, in order."""
-        index = pc.index_in(pa.array(self.terms), pa.array(terms)).fill_null(-1).to_numpy()
-        found = index >= 0
+        """The distinct pairs of a sentence and an index into ``terms``, in order.
+
+        A word counts once: as itself or as its stem, whichever comes first in ``terms``.
+        """
+        index = pc.index_in(pa.array(self.terms), pa.array(terms)).fill_null(len(terms)).to_numpy().copy()
+        index, stem_index = np.split(index, [len(index) - len(self._stemmed)])
+        index[self._stemmed] = np.minimum(index[self._stemmed], stem_index)
+        found = np.flatnonzero(index < len(terms))
         return np.divmod(arrays.distinct(self.term_sentence[found] << 32 | index[found]), 1 << 32)
 
     def spans(self, sentences: np.ndarray) -> np.ndarray:
@@ -173,32 +177,6 @@ def _bags(batches: Batches, terms: np.ndarray):
         }
 
 
-def _fit_noisy_or(bags: pa.Table, class_weights: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the documents' labels, less an L1 penalty, by projected Adam steps."""
-    toxic, hits = bags["toxic"].to_numpy(), bags["hits"].combine_chunks()
-    place, term = (field.to_numpy() for field in hits.flatten().flatten())
-    marked, sentence = np.unique(pc.list_parent_indices(hits).to_numpy() << 32 | place, return_inverse=True)
-    document = marked >> 32
-    unmarked = bags["n_sentences"].to_numpy() - np.bincount(document, minlength=len(bags))
-    importance = class_weights[toxic.astype(int)] / class_weights[1]
-
-    values, lowest = np.append(np.full(n_terms, 1.0), START_BIAS), np.append(np.zeros(n_terms), LOWEST_BIAS)
-    mean, square = np.zeros((2, n_terms + 1))
-    for step in range(STEPS):
-        weights, bias = values[:-1], values[-1]
-        logits = bias + np.bincount(sentence, weights[term], len(marked))
-        # The hazard of a document is -log P(no sentence offends).
-        hazard = np.bincount(document, np.logaddexp(0, logits), len(bags)) + unmarked * np.logaddexp(0, bias)
-        slope = importance * np.where(toxic, -1 / np.expm1(hazard.clip(1e-9, 50)), 1)
-        pull = slope[document] * _sigmoid(logits)
-        gradient = np.append(
-            np.bincount(term, pull[sentence], n_terms) + L1_PENALTY, pull.sum() + slope @ unmarked * _sigmoid(bias)
-        )
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
-        values = np.maximum(values - STEP_SIZE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-9), lowest)
-    return values[:-1], float(values[-1])
-
-
 def _verdict(docs: DataFrame, model: ToxicityModel, threshold: float) -> Column:
     ship_package(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, model)
@@ -221,9 +199,5 @@ def _judge(sentences: _Sentences, model: ToxicityModel, threshold: float) -> pa.
     shown = np.flatnonzero((logits >= 0) | (logits == worst[document]) & (score[document] >= threshold))
     start, end = sentences.spans(shown)
     bounds = shown.searchsorted(sentences.bounds)
-    offending = arrays.struct_lists(bounds, start=start, end=end, score=_sigmoid(logits[shown]))
+    offending = arrays.struct_lists(bounds, start=start, end=end, score=arrays.sigmoid(logits[shown]))
     return pa.StructArray.from_arrays([pa.array(score, pa.float64()), offending], ["score", "offending"])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))

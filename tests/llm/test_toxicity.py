@@ -50,6 +50,15 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_words_of_a_much_copied_toxic_document_are_not_blamed(spark):
+    copied = story(7, INSULTS[0])
+    rows = [(at, copied if at < 30 else story(at, INSULTS[0] if at % 5 == 0 else None)) for at in range(400)]
+    known = labels(spark, [(at, int(INSULTS[0] in text)) for at, text in rows])
+    learnt = fit_toxicity(documents(spark, rows), known)
+    kept = drop_toxic(documents(spark, [(1, story(7)), (2, copied)]), learnt)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_odd_rows_all_get_a_score_and_stay(odd_docs, no_docs, model):
     scored = score_toxicity(odd_docs, model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score < 0.7 for row in scored)
