@@ -81,7 +81,7 @@ def find_lists(points: DataFrame, shapes: Mapping[str, Shape], count: int, recal
 
 
 def _approach(tiling: Tiling, state: DataFrame, spaces: set[str], count: int, recall: float) -> DataFrame:
-    """Improve the lists of ``spaces`` until they have the recall. Visiting every cell would make them exact."""
+    """Improve the lists of ``spaces`` until they have the recall, or have visited every cell and are exact."""
     parts, visited, before, stalled = [], 1, dict.fromkeys(spaces, 0.0), True
     while before:
         is_open = F.col("space").isin(list(before))
@@ -93,7 +93,11 @@ def _approach(tiling: Tiling, state: DataFrame, spaces: set[str], count: int, re
             state = _refine(state.where(is_open), tiling.tasks)
         state = materialize(state)
         measured = state.groupBy("space").agg(F.coalesce(F.try_divide(F.sum("hits"), F.sum("tested")), F.lit(1.0)))
-        short = {space: share for space, share in collect_bounded(measured, MAX_SPACES, "spaces") if share < recall}
+        short = {
+            space: share
+            for space, share in collect_bounded(measured, MAX_SPACES, "spaces")
+            if share < recall and visited < len(tiling.cells[space].pivots)
+        }
         log.debug("After %d cells, the spaces short of their recall have %s", visited, short)
         slow = (share - before[space] < SMALLEST_GAIN * (recall - before[space]) for space, share in short.items())
         stalled, before = not widened and any(slow), short
