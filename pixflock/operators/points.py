@@ -60,7 +60,7 @@ def as_points(
 
 def space_shapes(points: DataFrame) -> dict[str, Shape]:
     """The number of points and their length in each space."""
-    return _survey(points)[0]
+    return _count_spaces(points)[0]
 
 
 def shapes_and_classes(points: DataFrame) -> tuple[dict[str, Shape], int]:
@@ -68,7 +68,7 @@ def shapes_and_classes(points: DataFrame) -> tuple[dict[str, Shape], int]:
 
     That number is the most distinct non-null labels in any space, and at least 1.
     """
-    shapes, rows = _survey(points, F.count_distinct("label").alias("classes"))
+    shapes, rows = _count_spaces(points, F.count_distinct("label").alias("classes"))
     return shapes, max([1, *(row.classes for row in rows)])
 
 
@@ -214,7 +214,7 @@ def label_points(points: DataFrame, models: Mapping[tuple[str, int], Any]) -> Da
     return map_batches(points, run, f"{points.schema.toDDL()}, k int, cluster int")
 
 
-def _survey(points: DataFrame, *more: Column) -> tuple[dict[str, Shape], list[Row]]:
+def _count_spaces(points: DataFrame, *more: Column) -> tuple[dict[str, Shape], list[Row]]:
     counts = points.groupBy("space", F.size("vector").alias("width")).agg(F.count("*").alias("rows"), *more)
     rows = sorted(collect_bounded(counts, MAX_SPACES, "spaces"))
     shapes = {row.space: Shape(row.rows, row.width) for row in rows}
