@@ -3,7 +3,7 @@
 E-mail and IP addresses, card numbers and international phone numbers are found by rule. For secrets,
 names, street addresses, local phone numbers and identity numbers no single rule is reliable, so regex,
 gazetteer and context labelers vote on wide candidates. Expectation-maximisation estimates each labeler's
-reliability from how the votes agree over the whole corpus, and the resulting soft labels train the
+reliability from how the votes agree over the whole corpus, and the resulting weighted labels train the
 classifier that decides. Spark counts the candidates per combination of signals; only those counts, a few
 thousand at most, are collected. Texts are never shuffled.
 """
@@ -93,7 +93,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 
 
 def _fit_classifier(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression on the labelers' verdicts, each weighted by how sure they are, and drawn towards ``prior``.
+    """Logistic regression on the labelers' decisions, each weighted by how sure they are, and drawn towards ``prior``.
 
     A candidate on which the votes cancel out teaches nothing, and is decided by what resembles it.
     """

@@ -46,7 +46,7 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
     union; word positions, end exclusive), ``n_covered_words`` and ``covered_fraction``. ``longest_repeat``
     counts repeats of any length. Occurrences may overlap, and the first one counts too.
 
-    Every row is judged alone and gives one row, whatever its id. A null or empty text has all counts 0
+    Every row is measured alone and gives one row, whatever its id. A null or empty text has all counts 0
     and fails for being short; a long one is measured whole. Other columns are ignored, and an empty table
     gives an empty report.
     """

@@ -48,7 +48,8 @@ def remove_repeated_spans(
     ``text`` without them, whose other white space is unchanged.
 
     A null or empty text gives an empty one, and a text shorter than the window is never changed. Repeated
-    rows are copies of each other like any others. Ids play no part, so they may be null or reused.
+    rows are copies of each other like any others. Ids play no part, so they may be null or reused. Long
+    texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

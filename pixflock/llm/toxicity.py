@@ -29,7 +29,7 @@ THRESHOLD = 0.7
 STEM_BYTES = 4
 # A term is a candidate if it is this many times as frequent in toxic documents, and this unlikely by chance (G-test).
 MIN_LIFT, MIN_EVIDENCE = 3.0, 6.63
-_VERDICT = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
+_RATING = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -86,14 +86,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     whole text however long, so null and repeated ids keep their rows. A null or empty text scores 0. Other
     columns are ignored, and an empty table gives no rows.
     """
-    verdicts = texts(docs).select("doc_id", _verdict(docs, model, threshold).alias("verdict"))
-    predicted = (F.col("verdict.score") >= threshold).cast("int")
-    return verdicts.select("doc_id", "verdict.score", predicted.alias("predicted"), "verdict.offending")
+    ratings = texts(docs).select("doc_id", _rating(docs, model, threshold).alias("rating"))
+    predicted = (F.col("rating.score") >= threshold).cast("int")
+    return ratings.select("doc_id", "rating.score", predicted.alias("predicted"), "rating.offending")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(_verdict(docs, model, threshold)["score"] < threshold)
+    return docs.where(_rating(docs, model, threshold)["score"] < threshold)
 
 
 class _Sentences:
@@ -177,19 +177,19 @@ def _bags(batches: Batches, terms: np.ndarray):
         }
 
 
-def _verdict(docs: DataFrame, model: ToxicityModel, threshold: float) -> Column:
+def _rating(docs: DataFrame, model: ToxicityModel, threshold: float) -> Column:
     ship_package(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, model)
 
-    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def rate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in arrays.text_slices(pa.record_batch({"text": column}) for column in columns):
-            yield _judge(_Sentences(batch["text"]), shared.value, threshold)
+            yield _rate(_Sentences(batch["text"]), shared.value, threshold)
 
     # Marked so that Spark does not copy the call into filters, which would score each text twice.
-    return F.arrow_udf(judge, _VERDICT).asNondeterministic()(or_empty("text"))
+    return F.arrow_udf(rate, _RATING).asNondeterministic()(or_empty("text"))
 
 
-def _judge(sentences: _Sentences, model: ToxicityModel, threshold: float) -> pa.Array:
+def _rate(sentences: _Sentences, model: ToxicityModel, threshold: float) -> pa.Array:
     document, count = sentences.document, len(sentences.bounds) - 1
     sentence, term = sentences.hits(model.terms)
     logits = model.bias + np.bincount(sentence, model.weights[term], len(document))

@@ -11,7 +11,7 @@ from pixflock.bounded import small_table
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row n_words kept score predicted digest content count node group first removed spans ids length start "
-    "sequence_id offset component_id leads left shard payload page verdict _salt"
+    "sequence_id offset component_id leads left shard payload page rating _salt"
 ).split()
 
 
