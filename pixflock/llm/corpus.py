@@ -66,4 +66,5 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
 
 def _key() -> Column:
     doc_id, version = F.col("doc_id").cast("bigint"), F.xxhash64(or_empty("text"))
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), version.alias("version"))
+    # With exactly the type that stored keys have, a join needs no cast and so keeps a side's partitioning.
+    return F.struct(doc_id.isNull(), doc_id, version).cast(KEY_TYPE)
