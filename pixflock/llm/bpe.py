@@ -27,6 +27,7 @@ from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, map_batches
 
 CHUNK_BYTES = 512
+USES_PER_COPY = 256
 _NO_TOKEN = -1
 
 
@@ -52,9 +53,9 @@ def encode_texts(
     def encode_shared(batches: Batches):
         for batch in arrays.text_slices(batches):
             chunks, _ = _chunks(arrays.Text.of(batch["text"]), chunk_bytes)
-            wanted = batch["duties"].flatten()
-            chosen = chunks.column().take(pc.index_in(wanted, _digests(chunks)))
-            yield {"digest": wanted, "ids": id_column(*encoder_for(definition.value).encode(arrays.Text.of(chosen)))}
+            digest, copies = batch["duties"].flatten().flatten()
+            chosen = arrays.Text.of(chunks.column().take(pc.index_in(digest, _digests(chunks))))
+            yield {"digest": digest, "copies": copies, "ids": id_column(*encoder_for(definition.value).encode(chosen))}
 
     def assemble(batches: Batches):
         for batch in arrays.text_slices(batches):
@@ -69,12 +70,12 @@ def encode_texts(
             }
 
     uses = _shared_uses(scratch_table(map_batches(keyed, list_chunks, f"key {KEY_TYPE}, digest binary"), "chunks"))
-    duties = uses.groupBy("key").agg(F.collect_set(F.when(F.col("first"), F.col("digest"))).alias("duties"))
-    marked = with_findings(keyed, duties)
-    encoded = map_batches(marked.where(F.size("duties") > 0), encode_shared, "digest binary, ids binary")
-    # Repeated rows would each carry out their duties, and send every user that many copies. The encoded
-    # chunks are a share of the corpus itself, so they are never broadcast.
-    parcels = join_lookup(uses, encoded.distinct(), ["digest"], spread_by=["key"], broadcast_bytes=0)
+    duty = F.when(F.col("first"), F.struct("digest", "copies"))
+    marked = with_findings(keyed, uses.groupBy("key").agg(F.collect_set(duty).alias("duties")))
+    encoded = map_batches(marked.where(F.size("duties") > 0), encode_shared, "digest binary, copies bigint, ids binary")
+    # Repeated rows each carry out their duties, so a copy may have been made twice.
+    encoded = encoded.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    parcels = uses.join(encoded.dropDuplicates(["digest", "copy"]).hint("merge"), ["digest", "copy"])
     parcels = parcels.groupBy("key").agg(F.collect_list(F.struct("digest", "ids")).alias("shared"))
 
     sharing = marked.where(F.col("duties").isNotNull()).join(parcels.hint("merge"), "key")
@@ -108,10 +109,15 @@ def _require_byte_level(tokenizer: str) -> None:
 
 
 def _shared_uses(chunks: DataFrame) -> DataFrame:
-    """The ``key`` and ``digest`` of every use of a shared chunk, and whether that row is the ``first`` to use it."""
+    """The ``key`` and ``digest`` of every use of a shared chunk, and whether that row is the ``first`` to use it.
+
+    A chunk with very many uses is delivered in several ``copies``, and each use is served by one ``copy``.
+    """
     shared = chunks.groupBy("digest").agg(F.min("key").alias("first_key"), F.count("*").alias("uses")).where("uses > 1")
-    uses = join_lookup(chunks, shared.drop("uses"), ["digest"], spread_by=["key"])
-    return scratch_table(uses.select("key", "digest", (F.col("key") == F.col("first_key")).alias("first")), "uses")
+    copies = F.ceil(F.col("uses") / USES_PER_COPY)
+    roles = {"first": F.col("key") == F.col("first_key"), "copies": copies, "copy": F.pmod(F.xxhash64("key"), copies)}
+    uses = join_lookup(chunks, shared, ["digest"], spread_by=["key"]).withColumns(roles)
+    return scratch_table(uses.drop("first_key", "uses"), "uses")
 
 
 def _chunks(text: arrays.Text, chunk_bytes: int) -> tuple[arrays.Text, np.ndarray]:
