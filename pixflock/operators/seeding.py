@@ -151,7 +151,7 @@ def _total_weights(blocks: VectorBlocks, centers: Mapping[Start, np.ndarray]) ->
     totals = blocks.total(
         lambda matrix, models: [nearest_center(matrix, model)[1].sum() for model in models],
         {space: [centers[start] for start in group] for space, group in grouped.items()},
-        values=len(centers),
+        len(centers),
     )
     return {start: total for space, group in grouped.items() for start, total in zip(group, totals[space])}
 
@@ -178,7 +178,7 @@ def _entrants(
             yield {"entrants": content}
 
     races = {space: [(s, horizons[s], centers.get(s)) for s in group] for space, group in grouped.items()}
-    most = sum(16 * ENTRANTS_PER_CENTER * start.k + 1000 for start in horizons)
+    most = sum(16 * math.ceil(ENTRANTS_PER_CENTER) * start.k + 1000 for start in horizons)
     # With an order, Spark applies the bound in one job instead of trying a few partitions first.
     fetched = collect_bounded(blocks.map(select, races, "entrants binary").orderBy("space"), most, "entrants")
     entrants = {}
