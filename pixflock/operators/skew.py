@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pixflock.storage import materialize, measured_table, scratch_table
 
 BROADCAST_BYTES = 16 << 20
 SALTS = 1024
+# A Bloom filter has at most this many 64-bit words. It lets 1% of other keys pass at 4 keys a word, a third at 24.
+FILTER_WORDS = 1 << 20
+USUAL_KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 24
 
 
 def join_side(lookup: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
@@ -36,9 +40,32 @@ def join_lookup(
     lookup, small = _measure(lookup, broadcast_bytes)
     if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = scratch_table(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))), "salted")
-    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _shuffled_join(rows, lookup, keys, spread_by, how)
+
+
+def join_sparse(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """As :func:`join_lookup`, for ``rows`` of which many have no partner. Without ``spread_by`` they are not salted.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the
+    rows that pass it are shuffled. The filter's size is bounded, so beyond about 25 million keys all rows
+    are shuffled. The result is the same on every route. A left join may read ``rows`` twice.
+    """
+    lookup, small = _measure(lookup, None)
+    if small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    count = lookup.count()
+    # Equal values of different types have different hashes.
+    if count > MOST_KEYS_PER_WORD * FILTER_WORDS or rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return _shuffled_join(rows, lookup, keys, spread_by, how)
+    likely, unmatched = _sift(rows, lookup, keys, min(FILTER_WORDS, count // USUAL_KEYS_PER_WORD + 1))
+    joined = _shuffled_join(likely, lookup, keys, spread_by, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -84,6 +111,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
 
 
+def _shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    if not spread_by:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    salted = scratch_table(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))), "salted")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner, and those that have none. Each key sets three bits in one of ``words``."""
+    hashed = F.xxhash64(*keys)
+    word = (F.shiftrightunsigned(hashed, 18) % words).alias("_word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = scratch_table(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")), "bloom")
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
 def _measure(lookup: DataFrame, broadcast_bytes: int | None) -> tuple[DataFrame, bool]:
     """The stored lookup, and whether it is small enough for a broadcast."""
     stored, size = measured_table(lookup, "lookup")

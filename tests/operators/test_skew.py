@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pixflock.operators.skew import join_lookup, latest_per_key, with_position
+from pixflock.operators import skew
+from pixflock.operators.skew import join_lookup, join_sparse, latest_per_key, with_position
 from tests.helpers import assert_same_rows, plan_of
 
 
@@ -31,6 +32,38 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, hot, how):
     assert largest_share(large) < 0.2
 
 
+@pytest.fixture
+def shuffled_rows(monkeypatch):
+    """Makes every lookup too large to broadcast, and lists how many rows each join then shuffles."""
+    counts, join = [], skew._shuffled_join
+
+    def counting(rows, *rest):
+        counts.append(rows.count())
+        return join(rows, *rest)
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "_shuffled_join", counting)
+    return counts
+
+
+@pytest.mark.parametrize("how, spread_by", [("inner", []), ("left", []), ("left", ["id"])])
+def test_a_sparse_join_shuffles_few_rows_without_a_partner(spark, shuffled_rows, how, spread_by):
+    rows = spark.range(5000).withColumn("key", F.nullif("id", F.lit(7)))
+    lookup = rows.where("id < 200").select("key", (-F.col("id")).alias("value"))
+    joined, expected = join_sparse(rows, lookup, ["key"], spread_by, how), rows.join(lookup, "key", how)
+    assert joined.columns == expected.columns
+    assert_same_rows(joined.collect(), expected.collect())
+    assert 199 <= shuffled_rows[0] < 300
+
+
+@pytest.mark.parametrize("words, kind, size", [(10, "long", 200), (1, "long", 200), (99, "int", 200), (9, "long", 0)])
+def test_a_sparse_join_is_exact_whatever_its_filter_can_do(spark, hot, shuffled_rows, monkeypatch, words, kind, size):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    lookup = spark.range(size).select(F.col("id").cast(kind).alias("key"), (-F.col("id")).alias("value"))
+    joined = join_sparse(hot, lookup, ["key"], ["id"], "left")
+    assert_same_rows(joined.collect(), hot.join(lookup, "key", "left").collect())
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_positions_equal_a_window_but_spread_the_hot_group(hot, keys):
     group = Window.partitionBy(*keys)
