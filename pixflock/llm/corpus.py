@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixflock.operators.skew import join_side
+from pixflock.operators.skew import join_sparse
 from pixflock.storage import stored_bytes
 
 # A row is known by its id together with a hash of its text, so null and reused ids never mix up texts.
@@ -47,8 +47,8 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(keyed: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add ``findings``, at most one row per ``key``. Texts are shuffled only if those are too large to broadcast."""
-    return keyed.join(join_side(findings), "key", "left")
+    """Add ``findings``, at most one row per ``key``. Texts without any are kept out of the shuffle where possible."""
+    return join_sparse(keyed, findings, ["key"], how="left")
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
