@@ -22,7 +22,7 @@ from pixflock.bounded import broadcast_model
 from pixflock.llm import arrays
 from pixflock.llm.corpus import KEY_TYPE, keyed_texts, with_findings
 from pixflock.llm.tokens import Encoder, encoder_for, id_column, word_cuts
-from pixflock.operators.skew import join_lookup
+from pixflock.operators.skew import join_sparse
 from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, map_batches
 
@@ -116,7 +116,7 @@ def _shared_uses(chunks: DataFrame) -> DataFrame:
     shared = chunks.groupBy("digest").agg(F.min("key").alias("first_key"), F.count("*").alias("uses")).where("uses > 1")
     copies = F.ceil(F.col("uses") / USES_PER_COPY)
     roles = {"first": F.col("key") == F.col("first_key"), "copies": copies, "copy": F.pmod(F.xxhash64("key"), copies)}
-    uses = join_lookup(chunks, shared, ["digest"], spread_by=["key"]).withColumns(roles)
+    uses = join_sparse(chunks, shared, ["digest"], spread_by=["key"]).withColumns(roles)
     return scratch_table(uses.drop("first_key", "uses"), "uses")
 
 
