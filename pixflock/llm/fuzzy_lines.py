@@ -22,7 +22,7 @@ from pixflock.llm.edits import within_edits
 from pixflock.llm.expressions import let
 from pixflock.llm.linking import TILE_MEMBERS, link_groups, linked_components
 from pixflock.llm.simhash import close_groups, simhashes
-from pixflock.operators.skew import join_lookup, join_side
+from pixflock.operators.skew import join_lookup, join_sparse
 from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, map_batches
 
@@ -91,7 +91,7 @@ def _removals(docs: DataFrame, match: LineMatch, tile_members: int) -> DataFrame
     prints = scratch_table(forms.groupBy("simhash").count(), "prints")
     crowded = prints.where("count > 1").select(F.col("simhash").alias("group"), "simhash")
     groups = close_groups(prints, match.radius).union(crowded).distinct()
-    members = scratch_table(join_lookup(forms, groups, ["simhash"], spread_by=["node"]), "suspects")
+    members = scratch_table(join_sparse(forms, groups, ["simhash"], spread_by=["node"]), "suspects")
     suspects = members.select("node", "simhash", "first").distinct()
     compare = partial(_compare, match=match)
     links = link_groups(members.select("group", "node", "bytes"), _fetch(keyed, suspects), compare, tile_members)
@@ -101,7 +101,7 @@ def _removals(docs: DataFrame, match: LineMatch, tile_members: int) -> DataFrame
     near = join_lookup(linked.drop("first"), earliest, ["component"], spread_by=["node"])
     repeated = near.drop("component").unionByName(forms.where("copies > 1").drop("bytes", "copies"))
     keepers = repeated.groupBy("node", "simhash").agg(F.min("first").alias("keeper"))
-    later = join_lookup(lines, keepers, ["node", "simhash"], spread_by=["key", "number"])
+    later = join_sparse(lines, keepers, ["node", "simhash"], spread_by=["key", "number"])
     later = later.where(place != F.col("keeper"))
     return later.groupBy("key").agg(F.array_sort(F.collect_set("number")).alias("removed"))
 
@@ -118,7 +118,7 @@ def _fetch(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
             form = forms.values.take(pc.add(firsts, asked.field("number"))).cast(pa.string())
             yield {"node": asked.field("node"), "simhash": asked.field("simhash"), "form": form}
 
-    found = map_batches(keyed.join(join_side(wanted), "key"), pick, "node bigint, simhash bigint, form string")
+    found = map_batches(join_sparse(keyed, wanted, ["key"]), pick, "node bigint, simhash bigint, form string")
     return scratch_table(found, "texts")
 
 
