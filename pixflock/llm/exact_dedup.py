@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixflock.llm.corpus import texts
-from pixflock.operators.skew import join_lookup
+from pixflock.operators.skew import join_sparse
 from pixflock.storage import scratch_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -33,7 +33,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest_chars: int = 64
     )
     digest = F.substring("text_sha256", 1, digest_chars)
     repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
-    marked = join_lookup(rows.withColumn("digest", digest), repeated, ["digest"], spread_by=["doc_id"], how="left")
+    marked = join_sparse(rows.withColumn("digest", digest), repeated, ["digest"], spread_by=["doc_id"], how="left")
     content = F.when(F.col("count").isNotNull(), F.col("content"))
     rows = scratch_table(marked.select("doc_id", "n_chars", "text_sha256", content.alias("content")), "digests")
 
