@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from pixflock.llm import warc_records
 from pixflock.llm.corpus import or_empty
 from pixflock.llm.warc_records import Damaged, Record
-from pixflock.operators.skew import join_lookup, join_side
+from pixflock.operators.skew import join_lookup, join_side, join_sparse
 from pixflock.storage import scratch_table
 from pixflock.tasks import gathered, map_batches, rows_of, slices
 
@@ -60,7 +60,7 @@ def write_warc(
     rows = pages.select(page.alias("page"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest"))
     firsts = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     firsts = firsts.agg(F.min("page").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    rows = join_lookup(rows, firsts, ["digest"], spread_by=["page"], how="left").drop("digest")
+    rows = join_sparse(rows, firsts, ["digest"], spread_by=["page"], how="left").drop("digest")
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def serialise(row: dict) -> Iterator[tuple]:

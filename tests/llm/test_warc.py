@@ -44,7 +44,7 @@ def test_odd_pages_come_back_from_segments_in_many_files(spark, tmp_path):
     assert len(files) > 4 and all(file.startswith(b"WARC/1.1\r\n") and file.endswith(b"\r\n\r\n") for file in files)
 
 
-def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
+def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path, no_broadcasts):
     records = archived(spark, tmp_path, PAGES, min_revisit_bytes=1)
     assert counted(records.where("record_type = 'revisit'"), "page_id", "url") == Counter(
         [(5, "https://example.com/a"), (None, "about:blank")]
