@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import repeat
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ RECORDS = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _BATCH_ROWS = 256
+COPIES_PER_LOT = 1024
 
 
 @dataclass(frozen=True)
@@ -80,12 +82,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     they are shuffled. The ``payload`` of an HTTP message is its body without chunk framing, checked against
     its SHA-1. A revisit has none; see :func:`resolve_revisits`. Nothing is dropped in silence: a damaged
     record, and the unreadable rest of a file, give a row with a ``problem`` and no payload. A task holds
-    one compressed file, or the segments of a few records, at a time.
+    one compressed file, or the distinct segments of a few records, at a time. Every copy of a segmented
+    record gives a row, with the first ``file`` that holds its first segment.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     segments = _flat_map(files, _segments_in, "origin string, fields map<string, string>, block binary, file string")
-    grouped = segments.groupBy("origin").agg(F.collect_list(F.struct("fields", "block", "file")).alias("segments"))
-    return _flat_map(files, _whole_records_in, RECORDS).union(_flat_map(grouped, _reassembled, RECORDS, _BATCH_ROWS))
+    reassembled = _flat_map(_by_origin(segments), _reassembled, RECORDS, _BATCH_ROWS)
+    return _flat_map(files, _whole_records_in, RECORDS).union(reassembled)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -170,13 +173,30 @@ def _segments_in(file: dict) -> Iterator[tuple]:
     return ((origin, *record, file["path"]) for record in _records_in(file) if (origin := _origin(record)) is not None)
 
 
+def _by_origin(segments: DataFrame) -> DataFrame:
+    """Each record's distinct ``segments`` with their numbers of ``copies``, which are merged before the shuffle.
+
+    A record with very many copies is handed to several tasks, each of which gives the rows of one ``lot``.
+    """
+    distinct = segments.groupBy("origin", "fields", "block")
+    distinct = distinct.agg(F.min("file").alias("file"), F.count("*").alias("copies"))
+    grouped = distinct.groupBy("origin").agg(
+        F.collect_list(F.struct("fields", "block", "file", "copies")).alias("segments"),
+        F.ceil(F.max("copies") / COPIES_PER_LOT).alias("lots"),
+    )
+    lots = grouped.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+    return lots.where("lots = 1").union(lots.where("lots > 1").repartition("origin", "lot"))
+
+
 def _reassembled(group: dict) -> Iterator[tuple]:
-    """A row for each copy of the record's first segment, or one that reports its absence."""
+    """A row for each copy of the record's first segment in this lot, or one in all that reports its absence."""
     parts = sorted(group["segments"], key=lambda part: part["file"])
     segments = [Record(dict(part["fields"]), part["block"]) for part in parts]
     heads = [at for at, segment in enumerate(segments) if "warc-segment-origin-id" not in segment.fields]
     for at in heads or [0]:
-        yield _row({**segments[at].fields, "warc-record-id": group["origin"]}, segments, parts[at]["file"])
+        row = _row({**segments[at].fields, "warc-record-id": group["origin"]}, segments, parts[at]["file"])
+        copies = parts[at]["copies"] if heads else 1
+        yield from repeat(row, min(COPIES_PER_LOT, copies - group["lot"] * COPIES_PER_LOT))
 
 
 def _row(fields: dict[str, str], parts: Sequence[Record], file: str) -> tuple:

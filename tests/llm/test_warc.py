@@ -10,7 +10,7 @@ import pytest
 
 from pixflock.bounded import small_table
 from pixflock.llm import queries, warc_records
-from pixflock.llm.warc import ArchiveLayout, read_warc, resolve_revisits, write_warc
+from pixflock.llm.warc import COPIES_PER_LOT, ArchiveLayout, read_warc, resolve_revisits, write_warc
 from pixflock.llm.warc_records import Damaged, Record
 from tests.llm.corpora import counted, prose, with_clashing_columns
 
@@ -51,6 +51,14 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path, no_broadcas
     )
 
 
+def test_every_copy_of_a_much_repeated_long_page_comes_back(spark, tmp_path):
+    copies, html = 2 * COPIES_PER_LOT + 5, prose(2, 30)
+    rows = [(1, "https://example.com/hot", html)] * copies + [(2, None, html + "!")]
+    records = archived(spark, tmp_path, rows, layout=ArchiveLayout(segment_bytes=150, records_per_file=1000))
+    expected = {(1, html.encode(), None): copies, (2, html.encode() + b"!", None): 1}
+    assert counted(records, "page_id", "payload", "problem") == expected
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert archived(spark, tmp_path, []).count() == 0
 
