@@ -9,6 +9,7 @@ shard. Hashes are shortened, so a count may be too high, but it is never too low
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.llm import arrays
-from pixflock.tasks import Batches, Columns, map_cogroups, map_groups, task_count
+from pixflock.operators.skew import top_per_group
+from pixflock.tasks import Batches, Columns, columns_of, map_batches, map_cogroups, map_groups, task_count
 
 # A range of hashes is sized for about 2 ** RANGE_BITS windows, at one window per BYTES_PER_WORD of text.
 RANGE_BITS, BYTES_PER_WORD = 20, 6
+REMEMBERED_TEXTS = 500_000
 _GROUPS_PER_TASK = 8
 
 LookUp = Callable[[np.ndarray], np.ndarray]
@@ -30,16 +33,24 @@ LookUp = Callable[[np.ndarray], np.ndarray]
 class Census:
     """One count over ``texts``, which hold about ``total_bytes`` and are dealt into shards by the column ``deal_by``.
 
-    Roughly one in ``2 ** spare_bits`` windows shares its count with a different window.
+    Roughly one in ``2 ** spare_bits`` windows shares its count with a different window. Rows equal in
+    ``deal_by`` must be equal altogether. They count at most ``copies`` times, so no shard grows with them.
     """
 
-    def __init__(self, texts: DataFrame, deal_by: str, total_bytes: int, shard_bytes: int, spare_bits: int):
+    def __init__(
+        self, texts: DataFrame, deal_by: str, total_bytes: int, shard_bytes: int, spare_bits: int, copies: int
+    ):
         spark = texts.sparkSession
         shards = task_count(spark, total_bytes, least=shard_bytes / 4, most=shard_bytes)
         ranges = max(1, math.ceil(total_bytes / BYTES_PER_WORD / 2**RANGE_BITS))
         self._slots = _Slots(ranges, RANGE_BITS + spare_bits)
         self.shard_tasks, self._range_tasks = (task_count(spark, n, 1, _GROUPS_PER_TASK) for n in (shards, ranges))
-        self._texts = texts.withColumn("shard", F.pmod(F.xxhash64(deal_by), F.lit(shards)).cast("int"))
+
+        named = texts.withColumn("name", F.to_json(F.struct(deal_by)))
+        thinned = map_batches(named, partial(_thin_out, copies=copies), texts.schema)
+        sharded = thinned.withColumn("shard", F.pmod(F.xxhash64(deal_by), F.lit(shards)).cast("int"))
+        dealt = sharded.repartitionById(self.shard_tasks, "shard")
+        self._dealt = top_per_group(dealt, ["shard", deal_by], [deal_by], copies).drop("rank")
 
     def run(
         self,
@@ -61,16 +72,28 @@ class Census:
         def reply(_: tuple, batches: Batches):
             yield _reply(pa.Table.from_batches(batches), answer)
 
-        def finish(rows: pa.Table, replies: pa.Table):
+        def finish(replies: pa.Table, rows: pa.Table):
             answers, _ = arrays.from_varints(replies.sort_by("range")["answers"])
             return conclude(rows, partial(slots.look_up, answers))
 
         # Both passes over the texts read the same shuffle.
-        dealt = self._texts.repartitionById(self.shard_tasks, "shard")
-        reports = map_groups(dealt, ["shard"], report, "shard int, range int, gaps binary, counts binary")
+        reports = map_groups(self._dealt, ["shard"], report, "shard int, range int, gaps binary, counts binary")
         reports = reports.repartitionById(self._range_tasks, "range")
         replies = map_groups(reports, ["range"], reply, "shard int, range int, answers binary")
-        return map_cogroups(self._texts, replies, "shard", finish, schema, self.shard_tasks)
+        return map_cogroups(replies, self._dealt, "shard", finish, schema, self.shard_tasks, right_is_dealt=True)
+
+
+def _thin_out(batches: Batches, copies: int):
+    """Pass over rows of which this task has recently seen ``copies``, so that a hot text is hardly shuffled."""
+    seen = Counter()
+    for batch in arrays.text_slices(batches):
+        if len(seen) > REMEMBERED_TEXTS:
+            seen.clear()
+        wanted = []
+        for name in batch["name"].to_pylist():
+            seen[name] += 1
+            wanted.append(seen[name] <= copies)
+        yield columns_of(batch.filter(wanted))
 
 
 class _Slots:

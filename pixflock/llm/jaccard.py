@@ -27,10 +27,9 @@ from pixflock.llm.corpus import keyed_texts, whole_rows, with_findings
 from pixflock.llm.linking import TILE_MEMBERS, link_groups, linked_components
 from pixflock.operators.skew import join_lookup
 from pixflock.storage import scratch_table
-from pixflock.tasks import Batches, columns_of, map_batches
 
 SHINGLE_WORDS, PERCENT = 5, 75
-SHARD_BYTES, REMEMBERED_TEXTS = 4 << 20, 500_000
+SHARD_BYTES = 4 << 20
 _SETS = "digest binary, node bigint, n_shingles bigint, shared binary, prefix array<bigint>"
 
 
@@ -77,10 +76,10 @@ def _components(docs: DataFrame, words: int, percent: int, count_links: bool, ti
     copies = rows.groupBy("digest", "bytes").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     copies = scratch_table(copies, "copies")
 
-    once = map_batches(keyed.select("digest", "text"), _skip_copies, "digest binary, text string")
-    census = Census(once, "digest", copies.agg(F.sum("bytes")).first()[0] or 0, SHARD_BYTES, spare_bits=6)
+    total_bytes = copies.agg(F.sum("bytes")).first()[0] or 0
+    census = Census(keyed.select("digest", "text"), "digest", total_bytes, SHARD_BYTES, spare_bits=6, copies=1)
     sets = census.run(
-        lambda shard: _shingle_sets(_distinct_texts(shard)["text"], words)[0],
+        lambda shard: _shingle_sets(shard["text"], words)[0],
         lambda counts, _: counts - 1,
         partial(_ordered_sets, words=words, percent=percent),
         _SETS,
@@ -142,23 +141,6 @@ def _per_row(rows: DataFrame, texts: DataFrame, links: DataFrame, count_links: b
     )
 
 
-def _skip_copies(batches: Batches):
-    """Pass over texts that this task has recently seen, so that a hot text is shuffled about once per task."""
-    seen = set()
-    for batch in arrays.text_slices(batches):
-        if len(seen) > REMEMBERED_TEXTS:
-            seen.clear()
-        new = {digest: at for at, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
-        seen.update(new)
-        yield columns_of(batch.take(np.fromiter(new.values(), np.int64)))
-
-
-def _distinct_texts(shard: pa.Table) -> pa.Table:
-    """One row per text, in an order that does not depend on how the rows arrived."""
-    places = {digest: at for at, digest in enumerate(shard["digest"].to_pylist())}
-    return shard.take([at for _, at in sorted(places.items())])
-
-
 def _shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text end to end, and their bounds."""
     runs = arrays.Text.of(pc.ascii_lower(texts)).words()
@@ -176,7 +158,7 @@ def _ordered_sets(shard: pa.Table, look_up: LookUp, words: int, percent: int):
 
     The shingles that no other text has come before those. They match nothing, so only their number counts.
     """
-    texts = _distinct_texts(shard)
+    texts = shard.sort_by("digest")
     hashes, bounds = _shingle_sets(texts["text"], words)
     others, owner, sizes = look_up(hashes), arrays.owners(bounds), np.diff(bounds)
     n_shared = arrays.sums(others > 0, bounds)

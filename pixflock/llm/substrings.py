@@ -54,7 +54,9 @@ def remove_repeated_spans(
     if window < 1:
         raise ValueError("A window needs at least one word")
     keyed = keyed_texts(docs)
-    census = Census(keyed, "key", keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes, SPARE_BITS)
+    total_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Two copies of a row already repeat all its windows, and the spans found reach every row with that key.
+    census = Census(keyed, "key", total_bytes, shard_bytes, SPARE_BITS, copies=2)
     passages = census.run(
         lambda shard: _windows(shard, window)[2],
         lambda counts, first_shards: np.where(counts > 1, first_shards + 1, 0),
