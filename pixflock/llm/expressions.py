@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 32
 _BLOCK = 128
+_PAGE_CHARS = 1024
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -68,9 +69,9 @@ def matches(text: Column, pattern: str) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with each span (``kind, start, end``) replaced by ``<KIND>``. Overlapping spans go as the first one."""
 
-    def rebuild(ordered: Column) -> Column:
+    def rebuild(pages: Column, ordered: Column) -> Column:
         def piece(span: Column, done: Column) -> Column:
-            kept = F.substr(text, done + 1, span["start"] - done)
+            kept = _between(pages, done, span["start"])
             return F.when(span["start"] >= done, F.concat(kept, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
 
         pieces = F.zip_with(ordered, running(ordered["end"], F.greatest), piece)
@@ -80,7 +81,21 @@ def replace_spans(text: Column, spans: Column) -> Column:
         start, end = span["start"], span["end"]
         return F.struct(start.alias("start"), (-end).alias("rank"), end.alias("end"), span["kind"].alias("kind"))
 
-    return F.when(F.size(spans) > 0, let(F.sort_array(F.transform(spans, sortable)), rebuild)).otherwise(text)
+    def replace(pages: Column) -> Column:
+        return let(F.sort_array(F.transform(spans, sortable)), lambda ordered: rebuild(pages, ordered))
+
+    return F.when(F.size(spans) > 0, let(_pages(text), replace)).otherwise(text)
+
+
+def _pages(text: Column) -> Column:
+    """The text in equally long parts. Spark finds a code point by counting from the start, so it should be near."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+
+
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    first, last = ((place / _PAGE_CHARS).cast("int") for place in (start, end))
+    covering = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substr(covering, start % _PAGE_CHARS + 1, end - start)
 
 
 def _last(values: Column) -> Column:
