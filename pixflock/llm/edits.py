@@ -3,15 +3,62 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+
+from pixflock.llm import arrays
 
 _ANCHOR, _LOOK_AHEAD = 12, 96
+# With more edits allowed than this, a block finds most of its letters in any text.
+_WIDEST_BAND = 256
+_PAIRS_AT_ONCE = 2048
+
+
+def allowed_edits(length: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """The most edits that leave ``percent`` similarity, if the longer string has this ``length``."""
+    return (100 - percent) * length // 100
+
+
+def letters_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the texts end to end, and the bounds of each text."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), arrays.bounds_of(list(map(len, texts)))
+
+
+def may_be_similar(texts: Sequence[str], pairs: np.ndarray, percent: int) -> np.ndarray:
+    """False only for those ``pairs`` (2 x n numbers of texts) that are proved to be under ``percent`` similarity.
+
+    The longer text is cut into blocks of 64 letters. Each letter of a block costs an edit unless it is in a
+    longest common subsequence (Hyyrö 2004) with the part of the other text that the allowed edits can reach.
+    """
+    letters, bounds = letters_of(texts)
+    letters, lengths = (letters % 61).astype(np.uint8), np.diff(bounds)
+    firsts, place = arrays.bounds_of(-(-lengths // 64)), arrays.ranges(np.zeros_like(lengths), lengths)
+    masks = np.zeros(61 * firsts[-1], np.uint64)
+    np.add.at(masks, 61 * (firsts[:-1].repeat(lengths) + (place >> 6)) + letters, (1 << (place & 63)).view(np.uint64))
+
+    long, short = np.where(lengths[pairs[0]] < lengths[pairs[1]], pairs[::-1], pairs)
+    limit, gap = allowed_edits(lengths[long], percent), lengths[long] - lengths[short]
+    possible = gap <= limit
+    unsure = np.flatnonzero(possible & (limit <= _WIDEST_BAND))
+    for at in range(0, len(unsure), _PAIRS_AT_ONCE):
+        some = unsure[at : at + _PAIRS_AT_ONCE]
+        counts = -(-lengths[long[some]] // 64)
+        pair, start = some.repeat(counts), 64 * arrays.ranges(np.zeros_like(counts), counts)
+        low = (start - (limit[pair] + gap[pair]) // 2).clip(0)
+        high = np.minimum(start + 64 + (limit[pair] - gap[pair]) // 2, lengths[short[pair]])
+        blocks = 61 * (firsts[long[pair]] + start // 64)
+        common = _common_letters(masks, blocks, letters, bounds[short[pair]] + low, high - low)
+        lost = np.minimum(64, lengths[long[pair]] - start) - common
+        possible[some] = arrays.sums(lost, arrays.bounds_of(counts)) <= limit[some]
+    return possible
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap bounds settle most cases."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _anchored_edits(one, other) <= limit or edit_distance(one, other) <= limit
+    return _anchored_edits(one, other) <= limit or _stays_within(one, other, limit)
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -29,6 +76,28 @@ def edit_distance(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def _stays_within(one: str, other: str, limit: int) -> bool:
+    """As :func:`edit_distance`, but only until the last cell's diagonal, which never falls, decides."""
+    other, one = sorted((one, other), key=len)
+    letters, _ = letters_of([one])
+    places = {letter: np.packbits(letters == ord(letter), bitorder="little") for letter in set(other)}
+    places = {letter: int.from_bytes(bits.tobytes(), "little") for letter, bits in places.items()}
+    rises = everywhere = (1 << len(one)) - 1
+    falls, done, gap = 0, 0, len(one) - len(other)
+    edits = gap
+    while edits <= limit < edits + len(other) - done:
+        part = other[done : done + max(16, limit - edits)]
+        for letter in part:
+            equal = places[letter] | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            up = (falls | (level | rises) ^ everywhere) << 1 | 1
+            rises, falls = (rises & level) << 1 | (level | up) ^ everywhere, up & level
+        rises, falls, done = rises & everywhere, falls & everywhere, done + len(part)
+        above = (1 << done + gap) - 1
+        edits = done + (rises & above).bit_count() - (falls & above).bit_count()
+    return edits <= limit
+
+
 def _anchored_edits(one: str, other: str) -> int:
     """An upper bound: match short pieces of one string in the other, in order, and rewrite what lies between."""
     edits = done = other_done = 0
@@ -39,3 +108,18 @@ def _anchored_edits(one: str, other: str) -> int:
             edits += max(at - done, found - other_done)
             done, other_done = at + len(piece), found + len(piece)
     return edits + max(len(one) - done, len(other) - other_done)
+
+
+def _common_letters(
+    masks: np.ndarray, blocks: np.ndarray, letters: np.ndarray, starts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The length of the longest common subsequence of each block and the ``counts`` letters from ``starts`` on."""
+    order = counts.argsort()
+    blocks, starts, counts = blocks[order], starts[order], counts[order]
+    unmatched, common = ~np.zeros(len(order), np.uint64), np.empty(len(order), np.int64)
+    for step, ended in enumerate(counts.searchsorted(np.arange(counts.max(initial=0)), "right").tolist()):
+        bits = unmatched[ended:]
+        equal = bits & masks.take(blocks[ended:] + letters[step:].take(starts[ended:]))
+        np.bitwise_or(bits + equal, bits - equal, out=bits)
+    common[order] = np.bitwise_count(~unmatched)
+    return common

@@ -1,7 +1,7 @@
 """Corpus-wide removal of lines that repeat an earlier line, exactly or nearly.
 
-Lines travel as two 64-bit numbers: a hash of the normal form, and its SimHash. Equal lines are merged
-first, map-side. Only lines whose SimHash is close to another's are fetched again, for the edit check.
+Equal lines are merged first, map-side, by a 128-bit hash of their normal form. Only lines that share a seed
+with another (see :mod:`pixflock.llm.seeds`) travel as text, for the edit check.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from pixflock.llm import arrays
 from pixflock.llm.corpus import KEY_TYPE, keyed_texts, whole_rows, with_findings, with_text
-from pixflock.llm.edits import within_edits
+from pixflock.llm.edits import allowed_edits, may_be_similar, within_edits
 from pixflock.llm.expressions import let
 from pixflock.llm.linking import TILE_MEMBERS, link_groups, linked_components
-from pixflock.llm.simhash import close_groups, simhashes
+from pixflock.llm.seeds import seed_candidates
 from pixflock.operators.skew import join_lookup, join_sparse
 from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, map_batches
@@ -31,14 +31,15 @@ _IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two lines link: fingerprints within ``radius`` bits, and at least ``percent`` edit similarity.
+    """When two lines link: at least ``percent`` edit similarity.
 
-    Both are taken on the normal form: lower case, without ASCII white space and punctuation. Edit
+    It is taken on the normal form: lower case, without ASCII white space and punctuation. Edit
     similarity is one less the Levenshtein distance over the longer length. Lines whose normal form has
     fewer than ``min_bytes`` bytes, such as blank lines and rules, are never removed.
+
+    Lines of 24 characters or more can be missed if their edits are spread so evenly that no seed is intact.
     """
 
-    radius: int = 3
     percent: int = 80
     min_bytes: int = 1
 
@@ -80,46 +81,53 @@ def _without_removed_lines() -> Column:
 
 def _removals(docs: DataFrame, match: LineMatch, tile_members: int) -> DataFrame:
     """The ``key`` of each document that loses lines, with their numbers, ``removed``."""
-    keyed = keyed_texts(docs)
-    schema = f"key {KEY_TYPE}, number int, node bigint, simhash bigint, bytes bigint"
-    lines = map_batches(keyed, partial(_fingerprints, min_bytes=max(1, match.min_bytes)), schema)
-    lines = scratch_table(lines, "lines")
+    schema = f"key {KEY_TYPE}, number int, digest binary, bytes bigint, form string"
+    lines = map_batches(keyed_texts(docs), partial(_lines, min_bytes=max(1, match.min_bytes)), schema)
+    lines = scratch_table(lines.withColumn("node", F.monotonically_increasing_id()), "lines")
     place = F.struct("key", "number")
-    forms = lines.groupBy("node", "simhash", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    forms = scratch_table(forms, "forms")
-
-    prints = scratch_table(forms.groupBy("simhash").count(), "prints")
-    crowded = prints.where("count > 1").select(F.col("simhash").alias("group"), "simhash")
-    groups = close_groups(prints, match.radius).union(crowded).distinct()
-    members = scratch_table(join_sparse(forms, groups, ["simhash"], spread_by=["node"]), "suspects")
-    suspects = members.select("node", "simhash", "first").distinct()
-    compare = partial(_compare, match=match)
-    links = link_groups(members.select("group", "node", "bytes"), _fetch(keyed, suspects), compare, tile_members)
-
-    linked = scratch_table(suspects.join(linked_components(links), "node"), "linked")
+    merged = F.min(place).alias("first"), F.min("node").alias("node"), F.count("*").alias("copies")
+    forms = scratch_table(lines.groupBy("digest").agg(*merged), "forms")
+    repeated, places = forms.where("copies > 1"), lines.drop("bytes", "form")
+
+    copies = join_sparse(places, repeated.selectExpr("digest", "node AS original"), ["digest"], spread_by=["node"])
+    copies = copies.where("node != original").select("node", F.lit(True).alias("copy"))
+    texts = lines.select("node", "form")
+    distinct = join_sparse(texts, copies, ["node"], how="left").where("copy IS NULL").drop("copy")
+    pairs, crowds = seed_candidates(distinct, lines.agg(F.sum("bytes")).first()[0] or 0, match.percent)
+    links = _link_pairs(pairs, texts, match).union(_link_crowds(crowds, texts, match, tile_members))
+
+    linked = scratch_table(join_sparse(forms, linked_components(links), ["node"]), "linked")
     earliest = linked.groupBy("component").agg(F.min("first").alias("first"))
     near = join_lookup(linked.drop("first"), earliest, ["component"], spread_by=["node"])
-    repeated = near.drop("component").unionByName(forms.where("copies > 1").drop("bytes", "copies"))
-    keepers = repeated.groupBy("node", "simhash").agg(F.min("first").alias("keeper"))
-    later = join_sparse(lines, keepers, ["node", "simhash"], spread_by=["key", "number"])
-    later = later.where(place != F.col("keeper"))
+    keepers = near.drop("component").unionByName(repeated).groupBy("digest").agg(F.min("first").alias("keeper"))
+    later = join_sparse(places, keepers, ["digest"], spread_by=["node"]).where(place != F.col("keeper"))
     return later.groupBy("key").agg(F.array_sort(F.collect_set("number")).alias("removed"))
 
 
-def _fetch(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The normal ``form`` of each suspect line, from its first occurrence."""
-    line = F.struct("first.number", "node", "simhash")
-    wanted = suspects.groupBy("first.key").agg(F.collect_list(line).alias("wanted"))
+def _link_pairs(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``pairs`` that pass the edit check, as ``node, root``."""
+
+    def check(batches: Batches):
+        for batch in arrays.text_slices(batches, "form"):
+            count, forms = len(batch), batch["form"].to_pylist() + batch["other_form"].to_pylist()
+            possible = np.flatnonzero(may_be_similar(forms, np.arange(2 * count).reshape(2, -1), match.percent))
+            found = [at for at in possible if _similar(forms[at], forms[count + at], match)]
+            yield {"node": batch["node"].to_numpy()[found], "root": batch["other"].to_numpy()[found]}
+
+    pairs = scratch_table(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    texts = join_sparse(texts, ends, ["node"]).hint("merge")
+    loaded = pairs.join(texts, "node").join(texts.toDF("other", "other_form"), "other")
+    return map_batches(loaded, check, "node bigint, root bigint")
 
-    def pick(batches: Batches):
-        for batch in arrays.text_slices(batches):
-            forms, asked = _normal_forms(batch["text"]), batch["wanted"].flatten()
-            firsts = forms.offsets.take(pc.list_parent_indices(batch["wanted"]))
-            form = forms.values.take(pc.add(firsts, asked.field("number"))).cast(pa.string())
-            yield {"node": asked.field("node"), "simhash": asked.field("simhash"), "form": form}
 
-    found = map_batches(join_sparse(keyed, wanted, ["key"]), pick, "node bigint, simhash bigint, form string")
-    return scratch_table(found, "texts")
+def _link_crowds(crowds: DataFrame, texts: DataFrame, match: LineMatch, tile_members: int) -> DataFrame:
+    """Links ``node, root`` among the lines of buckets that are too large to list their pairs."""
+    buckets = crowds.groupBy("node").agg(F.collect_list(F.struct("bucket", "group")).alias("seeds"))
+    buckets = buckets.selectExpr("node", "seeds.bucket AS buckets", "seeds.group AS groups")
+    payloads = scratch_table(join_sparse(texts, buckets, ["node"]), "texts")
+    members = payloads.selectExpr("explode(array_distinct(groups)) AS group", "node", "octet_length(form) AS bytes")
+    return link_groups(members, payloads, partial(_compare, match=match), tile_members).select("node", "root")
 
 
 def _normal_forms(texts: pa.Array) -> pa.ListArray:
@@ -127,7 +135,7 @@ def _normal_forms(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pa.array([text.translate(None, _IGNORED) for text in lowered], pa.binary()), "\n")
 
 
-def _fingerprints(batches: Batches, min_bytes: int):
+def _lines(batches: Batches, min_bytes: int):
     for batch in arrays.text_slices(batches):
         forms = _normal_forms(batch["text"])
         bounds, lengths = forms.offsets.to_numpy(), pc.binary_length(forms.values).to_numpy()
@@ -136,24 +144,41 @@ def _fingerprints(batches: Batches, min_bytes: int):
         yield {
             "key": batch["key"].take(owner),
             "number": chosen - bounds[owner],
-            "node": np.fromiter(map(xxhash.xxh3_64_intdigest, lines.to_pylist()), np.uint64).view(np.int64),
-            "simhash": simhashes(arrays.Text.of(lines)),
+            "digest": list(map(xxhash.xxh3_128_digest, lines.to_pylist())),
             "bytes": lengths[chosen],
+            "form": lines.cast(pa.string()),
         }
 
 
+def _similar(one: str, other: str, match: LineMatch) -> bool:
+    return within_edits(one, other, allowed_edits(max(len(one), len(other)), match.percent))
+
+
 def _compare(rows: list[dict], wanted: np.ndarray, match: LineMatch) -> np.ndarray:
-    """Enough links among a job's lines to connect them; lines that are already connected are not compared."""
-    prints = np.array([row["simhash"] for row in rows]).view(np.uint64)
-    close = wanted & (np.bitwise_count(prints[:, None] ^ prints) <= match.radius)
+    """Enough links among a job's lines to connect them; lines that are already connected are not compared.
+
+    Two lines are compared in the lowest group where they share a bucket, and with a pivot in every such group.
+    """
+    forms, pivot = [row["form"] for row in rows], np.array([row["pivot"] for row in rows])
+    owner = np.arange(len(rows)).repeat([len(row["buckets"]) for row in rows])
+    bucket, group = (np.array([value for row in rows for value in row[name]]) for name in ("buckets", "groups"))
+    own = rows[0]["group"]
+    here, lower = (_sharing(len(rows), owner[some], bucket[some]) for some in (group == own, group < own))
+    close = np.array(np.tril(wanted & here & (~lower | pivot | pivot[:, None]), -1).nonzero())
+    close = close[:, may_be_similar(forms, close, match.percent)]
     labels, pairs = np.arange(len(rows)), []
-    for at, row in enumerate(rows):
-        others = np.flatnonzero(close[at, :at])
-        while others.size:
-            other, others = others[0], others[1:]
-            forms = row["form"], rows[other]["form"]
-            if within_edits(*forms, (100 - match.percent) * max(map(len, forms)) // 100):
-                pairs.append((at, other))
-                labels[labels == labels[other]] = at
-                others = others[labels[others] != at]
+    for at, other in close.T.tolist():
+        if labels[at] != labels[other] and _similar(forms[at], forms[other], match):
+            pairs.append((at, other))
+            labels[labels == labels[other]] = labels[at]
     return np.array(pairs, np.int64).reshape(-1, 2).T
+
+
+def _sharing(count: int, owner: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Which pairs of ``count`` lines have a bucket in common."""
+    names, bucket = np.unique(bucket, return_inverse=True)
+    members, partners = (np.zeros((size, -(-count // 64)), "<i8") for size in (len(names), count))
+    np.bitwise_or.at(members, (bucket, owner // 64), 1 << owner % 64)
+    firsts = np.flatnonzero(arrays.changes(owner))
+    partners[owner[firsts]] = np.bitwise_or.reduceat(members[bucket], firsts)
+    return np.unpackbits(partners.view(np.uint8), axis=1, count=count, bitorder="little").view(bool)

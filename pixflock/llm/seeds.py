@@ -1,0 +1,146 @@
+"""Finding the lines that may be within a share of edits of each other, by the stretches that edits leave intact.
+
+``k`` edits leave at most ``k + 1`` intact runs in a line. Its seeds are short stretches from all over it,
+chosen by winnowing (Schleimer et al. 2003), so two lines with a common run of ``size + window - 1``
+characters share one. Lines meet in the buckets of their seeds, and no bucket is left out for its size.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from pixflock.llm import arrays
+from pixflock.llm.edits import allowed_edits, letters_of
+from pixflock.storage import scratch_table
+from pixflock.tasks import Batches, map_batches, map_groups, task_count
+
+# By the length of a pair's longer line: the most characters, the size of a seed, and the window (a power of two).
+# At 80% similarity, no placing of the edits breaks all seeds of the first three classes. In the others, the
+# edits would have to lie close together from one end of the line to the other.
+LENGTH_CLASSES = (
+    (9, 2, 1),
+    (15, 3, 1),
+    (23, 4, 1),
+    (31, 5, 1),
+    (47, 7, 1),
+    (63, 9, 1),
+    (127, 11, 2),
+    (255, 12, 8),
+    (sys.maxsize, 15, 16),
+)
+BUCKET_LINES, SHARD_CHARS, PARCEL_SEEDS = 64, 6 << 20, 1 << 20
+# The place of a seed that occurs more than once in its line.
+_ANYWHERE = -1
+
+
+def seed_candidates(texts: DataFrame, chars: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Where the lines (``node, form``; about ``chars`` characters in all) share seeds.
+
+    Returns the pairs ``node, other`` of small buckets, and the members ``node, bucket, group`` of those with
+    more than ``BUCKET_LINES`` lines. A bucket's group is its lowest node, so near copies meet in few groups.
+    """
+    shards = task_count(texts.sparkSession, chars, least=SHARD_CHARS / 16, most=SHARD_CHARS)
+    parcels = map_batches(texts, partial(_parcels, percent=percent, shards=shards), "shard int, seeds array<binary>")
+    meet, schema = partial(_meet, percent=percent, most=BUCKET_LINES), "node bigint, other bigint, bucket bigint"
+    met = scratch_table(map_groups(parcels.repartitionById(shards, "shard"), ["shard"], meet, schema), "candidates")
+    return met.where("bucket IS NULL").drop("bucket").distinct(), met.dropna().withColumnRenamed("other", "group")
+
+
+def line_seeds(forms: list[str], percent: int) -> np.ndarray:
+    """The distinct seeds of each text, as four rows: the seed's hash, the text's number and length, and the place."""
+    lengths = np.array(list(map(len, forms)), np.int64)
+    found = [np.empty((4, 0), np.int64)]
+    for least, most, size, window in _classes(percent):
+        chosen = np.flatnonzero((lengths >= least) & (lengths <= most))
+        if chosen.size:
+            hashes, owner, place = _winnow(*letters_of([forms[at] for at in chosen]), size, window)
+            found.append([hashes, chosen[owner], lengths[chosen[owner]], place])
+    return np.hstack(found)
+
+
+def _classes(percent: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each class with the least length of a partner before it. Under 80%, seeds shrink with the runs between edits."""
+    first, scale = 1, 20 / max(20, 100 - percent)
+    for most, size, window in LENGTH_CLASSES:
+        if allowed_edits(most, percent):
+            least = first - allowed_edits(first, percent)
+            yield least, most, min(least, max(1, int(size * scale))), window if scale == 1 else 1
+        first = most + 1
+
+
+def _winnow(letters: np.ndarray, bounds: np.ndarray, size: int, window: int):
+    """The hash, text and place of the lowest in every ``window`` consecutive stretches of ``size`` letters."""
+    counts, letters = np.diff(bounds) - size + 1, np.pad(letters, (0, 1)).astype(np.uint64)
+    hashes = np.full(len(letters) - size, size, np.uint64)
+    for at in range(size):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += letters[at : at + len(hashes)]
+    owner, place = np.arange(len(counts)).repeat(counts), arrays.ranges(np.zeros_like(counts), counts)
+    hashes = arrays.mix(hashes[bounds[owner] + place])
+
+    lowest, steps = hashes.copy(), 1 << np.arange(window.bit_length() - 1)
+    for step in steps:
+        lowest[:-step] = np.minimum(lowest[:-step], lowest[step:])
+    lowest[place > counts[owner] - window] = 0
+    for step in steps:
+        lowest[step:] = np.maximum(lowest[:-step], lowest[step:])
+    kept = np.flatnonzero(lowest == hashes)
+    names = hashes[kept] + owner[kept].view(np.uint64)
+    order = names.argsort()
+    opens = arrays.changes(names[order])
+    kept, once = kept[order[opens]], np.roll(opens, -1)[opens]
+    return (hashes[kept] >> np.uint64(1)).view(np.int64), owner[kept], np.where(once, place[kept], _ANYWHERE)
+
+
+def _parcels(batches: Batches, percent: int, shards: int):
+    """The seeds, packed by shard. The upper bits of a hash choose the shard, and only the lower 32 travel."""
+
+    def packed(seeds: np.ndarray):
+        shard = ((seeds[0] >> 32) % shards).astype(np.min_scalar_type(shards))
+        order = shard.argsort(kind="stable")
+        firsts = np.flatnonzero(arrays.changes(shard[order]))
+        seeds[0] &= 0xFFFFFFFF
+        parts = np.split(seeds.take(order, axis=1), firsts[1:], axis=1)
+        for part in parts:
+            part[1] = np.diff(part[1], prepend=0)
+        return {"shard": shard[order[firsts]], "seeds": [[arrays.pack(row) for row in part] for part in parts]}
+
+    held = []
+    for batch in arrays.text_slices(batches, "form"):
+        held.append(line_seeds(batch["form"].to_pylist(), percent))
+        held[-1][1] = batch["node"].to_numpy()[held[-1][1]]
+        if sum(seeds.shape[1] for seeds in held) >= PARCEL_SEEDS:
+            yield packed(np.hstack(held))
+            held = []
+    if any(seeds.size for seeds in held):
+        yield packed(np.hstack(held))
+
+
+def _meet(key: tuple, batches: Batches, percent: int, most: int):
+    """A shard's pairs whose common seed can be aligned within the allowed edits, and its crowded buckets."""
+    parts = [np.array(list(map(arrays.unpack, rows))) for batch in batches for rows in batch["seeds"].to_pylist()]
+    for part in parts:
+        part[1] = part[1].cumsum()
+    parts = np.hstack(parts)
+    seed, node, length, place = parts.take(parts[0].argsort(), axis=1)
+    bounds = np.append(np.flatnonzero(arrays.changes(seed)), len(seed))
+    sizes = np.diff(bounds)
+    crowded = (sizes > most).repeat(sizes)
+    lowest = np.minimum.reduceat(node, bounds[:-1]).repeat(sizes)[crowded]
+    yield {"node": node[crowded], "other": lowest, "bucket": seed[crowded] | key[0] << 32}
+
+    one, ends = np.flatnonzero(~crowded), bounds[1:].repeat(sizes)
+    for step in range(1, min(most, sizes.max())):
+        one = one[one + step < ends[one]]
+        other = one + step
+        shift = np.where(np.minimum(place[one], place[other]) == _ANYWHERE, 0, place[one] - place[other])
+        needed = abs(shift) + abs(length[one] - length[other] - shift)
+        close = needed <= allowed_edits(np.maximum(length[one], length[other]), percent)
+        pair = node[one[close]], node[other[close]]
+        yield {"node": np.maximum(*pair), "other": np.minimum(*pair), "bucket": None}

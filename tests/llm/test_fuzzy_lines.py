@@ -6,16 +6,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
 from pixflock.llm import arrays, queries
-from pixflock.llm.edits import edit_distance, within_edits
+from pixflock.llm.edits import edit_distance, may_be_similar, within_edits
 from pixflock.llm.fuzzy_lines import LineMatch, drop_duplicate_lines, duplicate_lines
 from pixflock.llm.simhash import close_groups, simhashes
-from tests.llm.corpora import components, counted, documents, id_order, odd_rows, prose
+from tests.llm.corpora import components, counted, documents, edited, id_order, odd_rows, prose
 
 
 def plain_distance(one, other):
@@ -34,20 +35,32 @@ def plain_simhash(form):
     return sum(1 << at for at, ones in enumerate(bits.sum(axis=0).tolist()) if 2 * ones > len(grams))
 
 
+def plain_links(forms, percent):
+    """Every pair within the edits. An edit spoils at most four 4-grams and moves the rest by one, which saves time."""
+    lengths, index = np.array(list(map(len, forms))), defaultdict(list)
+    for at, form in enumerate(forms):
+        for place in range(len(form) - 3):
+            index[form[place : place + 4]].append((at, place))
+    index = {gram: np.array(found, np.int32) for gram, found in index.items()}
+    for at, form in enumerate(forms):
+        limit = (100 - percent) * len(form) // 100
+        possible = (lengths <= len(form)) & (lengths >= len(form) - limit) & (np.arange(len(forms)) != at)
+        if possible.any() and len(form) > 3:
+            found = [index[form[place : place + 4]] for place in range(len(form) - 3)]
+            owners, places = np.concatenate(found).T
+            near = abs(places - np.arange(len(found)).repeat(list(map(len, found)))) <= limit
+            possible &= np.bincount(owners[near], minlength=len(forms)) >= len(found) - 4 * limit
+        yield from ((at, other) for other in np.flatnonzero(possible) if edit_distance(form, forms[other]) <= limit)
+
+
 def plain_dedup(rows, match=LineMatch()):
-    """(doc_id, text, n_lines, n_removed) by comparing the fingerprints of all pairs of lines."""
+    """(doc_id, text, n_lines, n_removed) by the edit similarity of all pairs of lines."""
     places = defaultdict(list)
     for row in sorted(set(rows), key=lambda row: id_order(row[0])):
         for number, line in enumerate(pc.utf8_lower(row[1] or "").as_py().split("\n")):
             places[re.sub(r"[^a-z0-9\x80-\U0010ffff]", "", line)].append((row, number))
     forms = [form for form in places if form]
-    prints = np.array(list(map(plain_simhash, forms)), np.uint64)
-    links = [
-        (at, other)
-        for at, form in enumerate(forms)
-        for other in np.flatnonzero(np.bitwise_count(prints[:at] ^ prints[at]) <= match.radius)
-        if 100 * edit_distance(form, forms[other]) <= (100 - match.percent) * max(len(form), len(forms[other]))
-    ]
+    links = plain_links(forms, match.percent)
     gone = {place for form in forms for place in places[form]}
     gone -= {places[forms[root]][0] for root in components(len(forms), links)}
     result = Counter()
@@ -87,6 +100,35 @@ def test_crowded_buckets_are_split_without_losing_a_close_pair(spark):
     assert all(groups[a] & groups[b] for a, b in close)
 
 
+@settings(deadline=None)
+@given(st.integers(0, 999), st.integers(1, 90), st.integers(0, 99), st.integers(0, 99), st.integers(0, 5))
+def test_the_quick_bound_never_rejects_a_similar_pair(seed, words, cut, added, changes):
+    one = prose(seed, words)
+    other = edited(one, seed, min(words, changes))[cut:] + "z" * added
+    percent = 100 + -100 * edit_distance(one, other) // max(len(one), len(other))
+    assert may_be_similar([one, other], np.array([[0, 1], [1, 0]]), percent).all()
+
+
+@pytest.mark.parametrize("bucket_lines", [1, 64])
+def test_lines_are_found_down_to_the_edit_threshold(spark, monkeypatch, bucket_lines):
+    monkeypatch.setattr("pixflock.llm.seeds.BUCKET_LINES", bucket_lines)
+    # The lines and their corrupted copies are made up for the test.
+    rows = []
+    for words in range(8, 200, 4):
+        line = prose(words, words)
+        rows += [line, edited(line, words, words // 7)]
+    for length in range(5, 24):
+        line = prose(1000 + length, 10).replace(" ", "")[:length]
+        rows += [line, re.sub("(....).", r"\1z", line)]
+    for length in (10, 16, 24, 32, 48, 64, 128, 256, 2000):
+        line = prose(2000 + length, length).replace(" ", "")[:length]
+        rows += [line, line[length // 5 :], line[: -(length // 5) - 1]]
+    rows = list(enumerate(rows))
+    expected = plain_dedup(rows)
+    assert sum(row[3] for row in expected) > 60
+    assert counted(duplicate_lines(documents(spark, rows)).drop("removed")) == expected
+
+
 def test_odd_rows_equal_all_pairs(odd_docs):
     assert counted(duplicate_lines(odd_docs).drop("removed")) == plain_dedup(odd_rows())
 
