@@ -3,6 +3,7 @@
 Pieces are dealt by hash into groups of bounded size, which all see the same mix of lengths. Each group is
 packed best-fit decreasing, and then improved by exchanges between underfull sequences. Every exchange
 raises the sum of squared fills (Fleszar and Hindi 2002), so free room gathers until a sequence is empty.
+The emptiest sequences of several groups are then packed together, level by level, until one group is left.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +27,7 @@ from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, columns_of, map_batches, map_groups
 
 CAPACITY = 2048
-GROUP_PIECES = 16_384
+GROUP_PIECES, MERGED_GROUPS = 16_384, 8
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -60,8 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
 
     Other columns pass through, and columns of those two names are replaced. Lengths must lie between 1
     and ``capacity``. Ties fall by a hash of the row, so the packing does not depend on row order. Equal
-    rows are all placed, and an empty table gives no sequences. Each group of about ``group_pieces`` rows may
-    leave one sequence partly empty.
+    rows are all placed, and an empty table gives no sequences. A task packs about ``group_pieces`` rows.
     """
     pieces = scratch_table(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")), "pieces")
     count, fitting = pieces.agg(F.count("*"), F.count_if(F.col("row.length").between(1, capacity))).first()
@@ -69,19 +70,47 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
         raise ValueError(f"{count - fitting} pieces have no length between 1 and {capacity}")
     groups = max(1, math.ceil(count / group_pieces))
 
-    def pack(key: tuple, batches: Batches):
-        rows = pa.Table.from_batches(batches).sort_by([("length", "descending"), ("tie", "ascending")])
-        lengths = rows["length"].to_numpy()
-        bins = improve_by_swaps(best_fit(lengths.tolist(), capacity), lengths.tolist(), capacity)
-        order, bounds = np.concatenate(bins), arrays.bounds_of([len(items) for items in bins])
-        number, before = arrays.owners(bounds), arrays.bounds_of(lengths[order])
-        placed = {"sequence_id": number * groups + key[0], "offset": before[:-1] - before[bounds[number]]}
-        return map(columns_of, pa.table({"row": rows["row"].take(order), **placed}).to_batches())
-
-    dealt = pieces.select("row", "row.length", F.xxhash64("row").alias("tie"))
-    dealt = dealt.withColumn("group", F.pmod("tie", F.lit(groups)).cast("int")).repartitionById(groups, "group")
-    packed = map_groups(dealt, ["group"], pack, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
-    return packed.select("row.*", "sequence_id", "offset")
+    rest = pieces.select("row", "row.length", F.xxhash64("row").alias("tie"))
+    schema, done = f"{rest.schema.toDDL()}, group int, sequence_id bigint, offset bigint, open boolean", []
+    rest = rest.withColumn("group", F.col("tie"))
+    while True:
+        dealt = rest.withColumn("group", F.pmod("group", F.lit(groups)).cast("int")).repartitionById(groups, "group")
+        pack = partial(_pack_group, capacity=capacity, groups=groups, open_pieces=group_pieces // MERGED_GROUPS)
+        packed = map_groups(dealt, ["group"], pack, schema)
+        if groups == 1:
+            return reduce(DataFrame.union, done, packed).select("row.*", "sequence_id", "offset")
+        packed = scratch_table(packed, "packed")
+        done.append(packed.where("NOT open"))
+        rest, groups = packed.where("open"), math.ceil(groups / MERGED_GROUPS)
+
+
+def _pack_group(key: tuple, batches: Batches, capacity: int, groups: int, open_pieces: int):
+    """Pack one group. Pieces that come in sequences reuse their ids, and never end up in more of them.
+
+    The emptiest underfull sequences are marked ``open``: one at least, and as many as hold ``open_pieces``.
+    """
+    rows = pa.Table.from_batches(batches)
+    earlier = [("sequence_id", "ascending")] if "sequence_id" in rows.column_names else []
+    rows = rows.sort_by([("length", "descending"), ("tie", "ascending"), *earlier])
+    lengths = rows["length"].to_numpy()
+    bins = best_fit(lengths.tolist(), capacity)
+    ids = np.arange(len(bins)) * groups + key[0]
+    if earlier:
+        given = defaultdict(list)
+        for item, sequence_id in enumerate(rows["sequence_id"].to_pylist()):
+            given[sequence_id].append(item)
+        bins, ids = min(bins, list(given.values()), key=len), np.array(sorted(given))
+    bins = improve_by_swaps(bins, lengths.tolist(), capacity)
+
+    order, bounds = np.concatenate(bins), arrays.bounds_of([len(items) for items in bins])
+    number, before = arrays.owners(bounds), arrays.bounds_of(lengths[order])
+    fill, is_open = np.diff(before[bounds]), np.zeros(len(bins), bool)
+    emptiest = fill.argsort(kind="stable")
+    held = np.diff(bounds)[emptiest].cumsum()
+    is_open[emptiest] = (held <= max(open_pieces, held[0])) & (fill[emptiest] < capacity)
+    placed = {"sequence_id": ids[number], "offset": before[:-1] - before[bounds[number]], "open": is_open[number]}
+    kept = {name: rows[name].take(order) for name in ("row", "length", "tie", "group")}
+    return map(columns_of, pa.table({**kept, **placed}).to_batches())
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

@@ -76,6 +76,17 @@ def test_sequences_hold_their_pieces_whatever_the_row_order(odd_docs):
         pack_pieces(pieces, capacity=299)
 
 
+def test_underfull_sequences_of_different_groups_are_merged(spark):
+    pieces = spark.range(600).withColumn("length", F.col("id") % 40 + 1)
+    plan = pack_pieces(pieces, capacity=500, group_pieces=30).collect()
+    assert sorted(row.id for row in plan) == list(range(600))
+    sequences = grouped(sorted(plan, key=lambda row: row.offset), "sequence_id")
+    for rows in sequences.values():
+        ends = np.cumsum([row.length for row in rows])
+        assert [row.offset for row in rows] == [0, *ends[:-1]] and ends[-1] <= 500
+    assert len(sequences) == math.ceil(sum(row.length for row in plan) / 500)
+
+
 def test_the_query_comes_close_to_the_lower_bound(spark, data_dir, given_rows):
     plan = queries.sequence_packing(spark, data_dir).collect()
     assert assert_packs(plan, given_rows) <= math.ceil(sum(row.length for row in plan) / 2048) + 1
