@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pixflock.bounded import small_table
 from pixflock.storage import scratch_table
-from tests.llm.corpora import counted, documents, odd_rows, prose
+from tests.llm.corpora import counted, documents, edited, odd_rows, prose
 from tests.llm.test_packing import assert_packs
 from tests.llm.test_toxicity import INSULTS, story
 
@@ -40,6 +40,15 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tables, no_broadcasts):
     assert_packs(corpus_pipeline.pack(spark, stage_input, tables).collect(), final)
 
 
+def test_a_copy_with_a_word_changed_in_each_line_loses_those_lines(spark, tables):
+    # The lines and their edited copies are made up for the test.
+    lines = [prose(seed, 20 + seed) for seed in range(30)]
+    copy = [edited(line, seed, 1) for seed, line in enumerate(lines)]
+    original, ending = "\n".join(lines), prose(99, 30)
+    docs = documents(spark, [(1, original), (2, "\n".join([*copy, ending]))])
+    assert set(counted(corpus_pipeline.remove_duplicate_lines(spark, docs, tables))) == {(1, original), (2, ending)}
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tables, no_docs):
     no_docs.write.parquet(f"{tables}/documents.parquet")
     plan = corpus_pipeline.run(spark, tables)
