@@ -76,11 +76,13 @@ class Runs(NamedTuple):
         return mix(hashes)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``SLICE_BYTES`` of text; a longer text is never cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text; a longer text is never cut."""
     for batch in filter(len, batches):
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        cuts = np.append(np.flatnonzero(changes(starts // SLICE_BYTES)), len(batch))
+        cuts = np.append(np.flatnonzero(changes(starts // size)), len(batch))
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 

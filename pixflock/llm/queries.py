@@ -10,12 +10,15 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixflock.llm.alignment import align_tokens, read_piece_model, score_links
 from pixflock.llm.bpe import encode_texts
 from pixflock.llm.corpus import read_corpus_table, read_documents
 from pixflock.llm.exact_dedup import exact_duplicates
 from pixflock.llm.fuzzy_lines import duplicate_lines
 from pixflock.llm.jaccard import jaccard_components
+from pixflock.llm.online_packing import pack_online
 from pixflock.llm.packing import cut_pieces, pack_pieces
+from pixflock.llm.phrases import collocations
 from pixflock.llm.pii import find_personal_data, fit_span_model
 from pixflock.llm.pii_rules import SURE_KINDS
 from pixflock.llm.repetition import repetition_report
@@ -25,7 +28,7 @@ from pixflock.llm.toxicity import fit_toxicity, score_toxicity
 from pixflock.llm.warc import read_warc, resolve_revisits, write_warc
 from pixflock.storage import scratch_folder
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +110,28 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_documents(spark, data_dir))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts most often occur together."""
+    return collocations(read_documents(spark, data_dir))
+
+
+def online_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of up to 1,024 tokens that need no padding."""
+    pieces = pack_online(read_documents(spark, data_dir), read_tokenizer(BYTE_TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual those links are."""
+    tokenizers = read_tokenizer(BYTE_TOKENIZER), read_piece_model(PIECE_MODEL)
+    aligned = align_tokens(read_documents(spark, data_dir), *tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return scored.select("doc_id", *numbers, "groups_sha256", "n_overlaps")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
     pieces = cut_pieces(docs, read_tokenizer(WORD_TOKENIZER))

@@ -8,7 +8,13 @@ from tests.llm.corpora import counted
 
 
 @pytest.mark.parametrize(
-    "query", [queries.exact_dedup, queries.near_duplicate_components, queries.repeated_span_removal]
+    "query",
+    [
+        queries.exact_dedup,
+        queries.near_duplicate_components,
+        queries.repeated_span_removal,
+        queries.phrase_collocations,
+    ],
 )
 def test_the_query_equals_its_statement(spark, data_dir, query):
     with duckdb.connect() as database:
