@@ -9,10 +9,11 @@ import numpy as np
 
 from pixflock.llm import arrays
 
-_ANCHOR, _LOOK_AHEAD = 12, 96
+# Long anchors are quicker, and short ones give a tighter bound.
+_ANCHORS, _LOOK_AHEAD = (12, 6), 8
 # With more edits allowed than this, a block finds most of its letters in any text.
 _WIDEST_BAND = 256
-_PAIRS_AT_ONCE = 2048
+_PAIRS_AT_ONCE, _PAIRS_WORTH_SIFTING = 2048, 32
 
 
 def allowed_edits(length: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -25,6 +26,18 @@ def letters_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), arrays.bounds_of(list(map(len, texts)))
 
 
+def are_similar(ones: list[str], others: list[str], percent: int) -> np.ndarray:
+    """Which pairs of texts have at least ``percent`` edit similarity. Cheap bounds settle most of them."""
+    limits = [allowed_edits(max(len(one), len(other)), percent) for one, other in zip(ones, others)]
+    similar = np.array(list(map(_is_anchored, ones, others, limits)), bool)
+    unsure = np.flatnonzero(~similar)
+    if len(unsure) >= _PAIRS_WORTH_SIFTING:
+        texts = [side[at] for side in (ones, others) for at in unsure]
+        unsure = unsure[may_be_similar(texts, np.arange(len(texts)).reshape(2, -1), percent)]
+    similar[unsure] = [_stays_within(ones[at], others[at], limits[at]) for at in unsure]
+    return similar
+
+
 def may_be_similar(texts: Sequence[str], pairs: np.ndarray, percent: int) -> np.ndarray:
     """False only for those ``pairs`` (2 x n numbers of texts) that are proved to be under ``percent`` similarity.
 
@@ -58,7 +71,7 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap bounds settle most cases."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _anchored_edits(one, other) <= limit or _stays_within(one, other, limit)
+    return _is_anchored(one, other, limit) or _stays_within(one, other, limit)
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -77,33 +90,52 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def _stays_within(one: str, other: str, limit: int) -> bool:
-    """As :func:`edit_distance`, but only until the last cell's diagonal, which never falls, decides."""
+    """As :func:`edit_distance`, in the band of rows that ``limit`` edits can reach.
+
+    It stops as soon as the last cell's diagonal, which never falls, decides.
+    """
     other, one = sorted((one, other), key=len)
     letters, _ = letters_of([one])
-    places = {letter: np.packbits(letters == ord(letter), bitorder="little") for letter in set(other)}
-    places = {letter: int.from_bytes(bits.tobytes(), "little") for letter, bits in places.items()}
-    rises = everywhere = (1 << len(one)) - 1
-    falls, done, gap = 0, 0, len(one) - len(other)
-    edits = gap
+    rises = falls = low = high = done = top = 0
+    edits = gap = len(one) - len(other)
+    reach = (limit - gap) // 2 + 1
     while edits <= limit < edits + len(other) - done:
-        part = other[done : done + max(16, limit - edits)]
+        part = other[done : done + max(128, limit // 4)]
+        # The band moves down to the rows that this part needs; ``top`` is the value of the cell above them.
+        dropped, added = max(0, done - reach) - low, min(len(one), done + len(part) + gap + reach) - high
+        top += _climb(rises, falls, dropped) + len(part)
+        rises, falls = (rises | (1 << added) - 1 << high - low) >> dropped, falls >> dropped
+        low, high, done = low + dropped, high + added, done + len(part)
+
+        alphabet, everywhere = "".join(set(part)), (1 << high - low) - 1
+        rows = np.packbits(letters_of([alphabet])[0][:, None] == letters[low:high], axis=1, bitorder="little")
+        places = {letter: int.from_bytes(bits, "little") for letter, bits in zip(alphabet, rows)}
         for letter in part:
             equal = places[letter] | falls
             level = (((equal & rises) + rises) ^ rises) | equal
             up = (falls | (level | rises) ^ everywhere) << 1 | 1
             rises, falls = (rises & level) << 1 | (level | up) ^ everywhere, up & level
-        rises, falls, done = rises & everywhere, falls & everywhere, done + len(part)
-        above = (1 << done + gap) - 1
-        edits = done + (rises & above).bit_count() - (falls & above).bit_count()
+        rises, falls = rises & everywhere, falls & everywhere
+        edits = top + _climb(rises, falls, done + gap - low)
     return edits <= limit
 
 
-def _anchored_edits(one: str, other: str) -> int:
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """By how much a column's values grow over its first ``rows``."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _is_anchored(one: str, other: str, limit: int) -> bool:
+    return any(_anchored_edits(one, other, anchor) <= limit for anchor in _ANCHORS)
+
+
+def _anchored_edits(one: str, other: str, anchor: int) -> int:
     """An upper bound: match short pieces of one string in the other, in order, and rewrite what lies between."""
     edits = done = other_done = 0
-    for at in range(0, len(one), _ANCHOR):
-        piece = one[at : at + _ANCHOR]
-        found = other.find(piece, other_done, other_done + at - done + _LOOK_AHEAD)
+    for at in range(0, len(one), anchor):
+        piece = one[at : at + anchor]
+        found = other.find(piece, other_done, other_done + at - done + _LOOK_AHEAD * anchor)
         if found >= 0:
             edits += max(at - done, found - other_done)
             done, other_done = at + len(piece), found + len(piece)

@@ -1,7 +1,10 @@
 """Corpus-wide removal of lines that repeat an earlier line, exactly or nearly.
 
-Equal lines are merged first, map-side, by a 128-bit hash of their normal form. Only lines that share a seed
-with another (see :mod:`pixflock.llm.seeds`) travel as text, for the edit check.
+1. Equal lines are merged, map-side, by a 128-bit hash of their normal form.
+2. Each distinct line gets several SimHashes (:mod:`pixflock.llm.line_views`), which are joined on their
+   pigeonhole blocks (:mod:`pixflock.llm.simhash`). Only fingerprints of a fixed size are shuffled for that.
+3. The few lines that have a close fingerprint are joined again with their text, and the edits are verified inside
+   that join's tasks. Only links that pass leave a task, and their connected groups keep one occurrence each.
 """
 
 from __future__ import annotations
@@ -18,15 +21,17 @@ from pyspark.sql import functions as F
 
 from pixflock.llm import arrays
 from pixflock.llm.corpus import KEY_TYPE, keyed_texts, whole_rows, with_findings, with_text
-from pixflock.llm.edits import allowed_edits, may_be_similar, within_edits
+from pixflock.llm.edits import are_similar
 from pixflock.llm.expressions import let
-from pixflock.llm.linking import TILE_MEMBERS, link_groups, linked_components
-from pixflock.llm.seeds import seed_candidates
+from pixflock.llm.line_views import VIEWS, line_views
+from pixflock.llm.linking import linked_components
+from pixflock.llm.simhash import Closeness, close_groups, confirmed_groups
 from pixflock.operators.skew import join_lookup, join_sparse
 from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, map_batches
 
 _IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte != ord("\n"))
+_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -37,14 +42,23 @@ class LineMatch:
     similarity is one less the Levenshtein distance over the longer length. Lines whose normal form has
     fewer than ``min_bytes`` bytes, such as blank lines and rules, are never removed.
 
-    Lines of 24 characters or more can be missed if their edits are spread so evenly that no seed is intact.
+    Lines are compared if two of their SimHashes, of 256 bits, are within ``radius`` and share one of ``pools``
+    pools. The defaults are sized for 80 percent, where they find over nine in ten of the pairs at the threshold
+    itself. ``exact`` compares all lines of like length instead, which misses nothing and takes quadratic time.
     """
 
     percent: int = 80
     min_bytes: int = 1
+    radius: int = 68
+    pools: int = 3
+    exact: bool = False
 
+    def __post_init__(self):
+        if not 0 < self.percent <= 100 or self.pools < 1:
+            raise ValueError("The similarity must be above 0 and at most 100 percent, and a line needs a pool")
 
-def duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_members: int = TILE_MEMBERS) -> DataFrame:
+
+def duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed`` and the ``removed`` line numbers.
 
     Lines end at ``\\n`` and count from 0. Of each connected group of linked lines, only the first occurrence
@@ -52,7 +66,7 @@ def duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_member
     and gives an empty text. Rows equal in id and text count as one document, and get the same result.
     Long texts and lines are compared whole, other columns are ignored, and an empty table gives no rows.
     """
-    marked = with_findings(keyed_texts(docs), _removals(docs, match, tile_members))
+    marked = with_findings(keyed_texts(docs), _removals(docs, match))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return marked.select(
         "key.doc_id",
@@ -65,7 +79,7 @@ def duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_member
 
 def drop_duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """The documents with all their columns and without those lines. One that loses all its words goes entirely."""
-    marked = with_findings(whole_rows(docs), _removals(docs, match, TILE_MEMBERS))
+    marked = with_findings(whole_rows(docs), _removals(docs, match))
     # A generator keeps Spark from evaluating the new text once for the filter and again for the result.
     left = F.filter(F.array(_without_removed_lines()), lambda text: F.col("removed").isNull() | text.rlike(r"\S"))
     return with_text(marked.select("row", F.explode(left).alias("left")), F.col("left"))
@@ -79,55 +93,63 @@ def _without_removed_lines() -> Column:
     return F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
 
 
-def _removals(docs: DataFrame, match: LineMatch, tile_members: int) -> DataFrame:
+def _removals(docs: DataFrame, match: LineMatch) -> DataFrame:
     """The ``key`` of each document that loses lines, with their numbers, ``removed``."""
-    schema = f"key {KEY_TYPE}, number int, digest binary, bytes bigint, form string"
-    lines = map_batches(keyed_texts(docs), partial(_lines, min_bytes=max(1, match.min_bytes)), schema)
+    schema = f"key {KEY_TYPE}, number int, digest binary, views {VIEWS}"
+    lines = map_batches(keyed_texts(docs), partial(_lines, match=match), schema)
     lines = scratch_table(lines.withColumn("node", F.monotonically_increasing_id()), "lines")
     place = F.struct("key", "number")
-    merged = F.min(place).alias("first"), F.min("node").alias("node"), F.count("*").alias("copies")
-    forms = scratch_table(lines.groupBy("digest").agg(*merged), "forms")
-    repeated, places = forms.where("copies > 1"), lines.drop("bytes", "form")
-
-    copies = join_sparse(places, repeated.selectExpr("digest", "node AS original"), ["digest"], spread_by=["node"])
-    copies = copies.where("node != original").select("node", F.lit(True).alias("copy"))
-    texts = lines.select("node", "form")
-    distinct = join_sparse(texts, copies, ["node"], how="left").where("copy IS NULL").drop("copy")
-    pairs, crowds = seed_candidates(distinct, lines.agg(F.sum("bytes")).first()[0] or 0, match.percent)
-    links = _link_pairs(pairs, texts, match).union(_link_crowds(crowds, texts, match, tile_members))
-
-    linked = scratch_table(join_sparse(forms, linked_components(links), ["node"]), "linked")
-    earliest = linked.groupBy("component").agg(F.min("first").alias("first"))
-    near = join_lookup(linked.drop("first"), earliest, ["component"], spread_by=["node"])
-    keepers = near.drop("component").unionByName(repeated).groupBy("digest").agg(F.min("first").alias("keeper"))
-    later = join_sparse(places, keepers, ["digest"], spread_by=["node"]).where(place != F.col("keeper"))
+    forms = lines.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
+    repeated = forms.where("copies > 1").drop("copies")
+    marked = join_sparse(lines, repeated, ["digest"], spread_by=["node"], how="left")
+    copies = scratch_table(marked.where("original IS NOT NULL").select("key", "number", "node", "original"), "copies")
+    links = _links(docs, marked.where("original IS NULL OR node = original"), match)
+
+    components = scratch_table(linked_components(links), "components")
+    near = join_sparse(marked.where("original IS NULL").select("key", "number", "node"), components, ["node"])
+    equal = join_lookup(copies, components.toDF("original", "component"), ["original"], ["node"], how="left")
+    # A component is named after one of its nodes, so the two kinds of names never clash.
+    equal = equal.withColumn("component", F.coalesce("component", "original")).drop("original")
+    members = scratch_table(near.unionByName(equal), "members")
+    keepers = members.groupBy("component").agg(F.min(place).alias("keeper"))
+    later = join_lookup(members, keepers, ["component"], spread_by=["node"]).where(place != F.col("keeper"))
     return later.groupBy("key").agg(F.array_sort(F.collect_set("number")).alias("removed"))
 
 
-def _link_pairs(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    """The ``pairs`` that pass the edit check, as ``node, root``."""
-
-    def check(batches: Batches):
-        for batch in arrays.text_slices(batches, "form"):
-            count, forms = len(batch), batch["form"].to_pylist() + batch["other_form"].to_pylist()
-            possible = np.flatnonzero(may_be_similar(forms, np.arange(2 * count).reshape(2, -1), match.percent))
-            found = [at for at in possible if _similar(forms[at], forms[count + at], match)]
-            yield {"node": batch["node"].to_numpy()[found], "root": batch["other"].to_numpy()[found]}
-
-    pairs = scratch_table(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    texts = join_sparse(texts, ends, ["node"]).hint("merge")
-    loaded = pairs.join(texts, "node").join(texts.toDF("other", "other_form"), "other")
-    return map_batches(loaded, check, "node bigint, root bigint")
-
-
-def _link_crowds(crowds: DataFrame, texts: DataFrame, match: LineMatch, tile_members: int) -> DataFrame:
-    """Links ``node, root`` among the lines of buckets that are too large to list their pairs."""
-    buckets = crowds.groupBy("node").agg(F.collect_list(F.struct("bucket", "group")).alias("seeds"))
-    buckets = buckets.selectExpr("node", "seeds.bucket AS buckets", "seeds.group AS groups")
-    payloads = scratch_table(join_sparse(texts, buckets, ["node"]), "texts")
-    members = payloads.selectExpr("explode(array_distinct(groups)) AS group", "node", "octet_length(form) AS bytes")
-    return link_groups(members, payloads, partial(_compare, match=match), tile_members).select("node", "root")
+def _links(docs: DataFrame, distinct: DataFrame, match: LineMatch) -> DataFrame:
+    """Rows ``node, root`` that connect the similar ones of the ``distinct`` lines."""
+    close = Closeness(match.radius, match.percent)
+    similar = close._replace(confirm=partial(are_similar, percent=match.percent))
+    if match.exact:
+        scales = (F.floor(F.log2(length)) for length in ("length", F.col("length") * 100.0 / match.percent))
+        forms = _forms_of(docs, distinct).withColumn("length", F.length("form"))
+        groups = confirmed_groups(forms.withColumn("pool", F.explode(F.sequence(*scales))), similar)
+    else:
+        # Under names that come from their content, lines form the same groups however the table is partitioned.
+        named = distinct.withColumn("name", F.xxhash64("digest"))
+        entries = named.select(F.col("name").alias("node"), F.inline("views"))
+        suspects = close_groups(entries.withColumn("pool", F.explode("pools")).drop("pools"), close).distinct()
+        suspects = scratch_table(suspects.withColumnsRenamed({"group": "pool", "node": "name"}), "suspects")
+        wanted = join_sparse(named.select("name", "key", "number", "node"), suspects.select("name").distinct(), ["name"])
+        wanted = scratch_table(wanted, "wanted")
+        entries = suspects.join(wanted.select("name", "node"), "name").join(_forms_of(docs, wanted), "node")
+        groups = close_groups(entries.drop("name"), similar)
+    return groups.select("node", F.col("group").alias("root"))
+
+
+def _forms_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The normal ``form`` of each ``node`` of some ``lines``."""
+
+    def pick(batches: Batches):
+        for batch in arrays.text_slices(batches):
+            forms, wanted = _normal_forms(batch["text"]), batch["wanted"].flatten()
+            firsts = forms.offsets.take(pc.list_parent_indices(batch["wanted"]))
+            chosen = forms.values.take(pc.add(firsts, wanted.field("number")))
+            yield {"node": wanted.field("node"), "form": chosen.cast(pa.string())}
+
+    wanted = lines.groupBy("key").agg(F.collect_list(F.struct("number", "node")).alias("wanted"))
+    forms = map_batches(join_sparse(keyed_texts(docs), wanted, ["key"]).drop("key"), pick, "node bigint, form string")
+    return scratch_table(forms.distinct(), "forms")
 
 
 def _normal_forms(texts: pa.Array) -> pa.ListArray:
@@ -135,50 +157,15 @@ def _normal_forms(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pa.array([text.translate(None, _IGNORED) for text in lowered], pa.binary()), "\n")
 
 
-def _lines(batches: Batches, min_bytes: int):
-    for batch in arrays.text_slices(batches):
+def _lines(batches: Batches, match: LineMatch):
+    for batch in arrays.text_slices(batches, size=_SLICE_BYTES):
         forms = _normal_forms(batch["text"])
         bounds, lengths = forms.offsets.to_numpy(), pc.binary_length(forms.values).to_numpy()
-        chosen = np.flatnonzero(lengths >= min_bytes)
-        owner, lines = arrays.owners(bounds)[chosen], forms.values.take(chosen)
+        chosen = np.flatnonzero(lengths >= max(1, match.min_bytes))
+        owner, lines = arrays.owners(bounds)[chosen], forms.values.take(chosen).to_pylist()
         yield {
             "key": batch["key"].take(owner),
             "number": chosen - bounds[owner],
-            "digest": list(map(xxhash.xxh3_128_digest, lines.to_pylist())),
-            "bytes": lengths[chosen],
-            "form": lines.cast(pa.string()),
+            "digest": list(map(xxhash.xxh3_128_digest, lines)),
+            "views": None if match.exact else line_views(list(map(bytes.decode, lines)), match.percent, match.pools),
         }
-
-
-def _similar(one: str, other: str, match: LineMatch) -> bool:
-    return within_edits(one, other, allowed_edits(max(len(one), len(other)), match.percent))
-
-
-def _compare(rows: list[dict], wanted: np.ndarray, match: LineMatch) -> np.ndarray:
-    """Enough links among a job's lines to connect them; lines that are already connected are not compared.
-
-    Two lines are compared in the lowest group where they share a bucket, and with a pivot in every such group.
-    """
-    forms, pivot = [row["form"] for row in rows], np.array([row["pivot"] for row in rows])
-    owner = np.arange(len(rows)).repeat([len(row["buckets"]) for row in rows])
-    bucket, group = (np.array([value for row in rows for value in row[name]]) for name in ("buckets", "groups"))
-    own = rows[0]["group"]
-    here, lower = (_sharing(len(rows), owner[some], bucket[some]) for some in (group == own, group < own))
-    close = np.array(np.tril(wanted & here & (~lower | pivot | pivot[:, None]), -1).nonzero())
-    close = close[:, may_be_similar(forms, close, match.percent)]
-    labels, pairs = np.arange(len(rows)), []
-    for at, other in close.T.tolist():
-        if labels[at] != labels[other] and _similar(forms[at], forms[other], match):
-            pairs.append((at, other))
-            labels[labels == labels[other]] = labels[at]
-    return np.array(pairs, np.int64).reshape(-1, 2).T
-
-
-def _sharing(count: int, owner: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """Which pairs of ``count`` lines have a bucket in common."""
-    names, bucket = np.unique(bucket, return_inverse=True)
-    members, partners = (np.zeros((size, -(-count // 64)), "<i8") for size in (len(names), count))
-    np.bitwise_or.at(members, (bucket, owner // 64), 1 << owner % 64)
-    firsts = np.flatnonzero(arrays.changes(owner))
-    partners[owner[firsts]] = np.bitwise_or.reduceat(members[bucket], firsts)
-    return np.unpackbits(partners.view(np.uint8), axis=1, count=count, bitorder="little").view(bool)

@@ -1,106 +1,245 @@
-"""SimHash fingerprints (Charikar 2002), and finding all close ones by the pigeonhole principle (Manku et al. 2007)."""
+"""SimHash fingerprints (Charikar 2002), and joining close ones on pigeonhole blocks (Manku et al. 2007).
+
+A fingerprint has 32 blocks of one byte. Two that differ in fewer than 32 bits must agree in a block, and two
+that differ in 64 still do 97 times in 100. Two entries are *close* if they share a pool, agree in a block and
+meet a :class:`Closeness`. The join connects every close pair at any size, and no pair ever leaves its task:
+
+* A small pool is joined inside one task, block by block.
+* In a crowded pool, the entries that are close to a pivot follow it and are never compared with each other, so
+  a huge family of near copies takes linear work. The other entries meet every tile of the pool.
+* If those others are many, the pool is first split by a shuffle on each of its blocks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixflock.bounded import collect_bounded, small_table
 from pixflock.llm import arrays
 from pixflock.operators.components import lowest_connected
 from pixflock.operators.skew import join_lookup
 from pixflock.storage import scratch_table
-from pixflock.tasks import Batches, map_batches
+from pixflock.tasks import Batches, columns_of, map_batches
+
+BITS, BLOCKS = 256, 32
+TILE_ENTRIES, TILE_LETTERS, PORTION_BYTES, PAIRS_AT_ONCE = 32_768, 16 << 20, 512 << 10, 1 << 18
+# Without fingerprints every pair of two tiles may need confirming, so those tiles are this many times smaller.
+UNSIFTED_TILES = 64
+# Pools are sized up from a sample of this many entries per tile, which decides only how the join is run.
+SAMPLED_PER_TILE = 256
+# A pool is split on its blocks once tiles would need more copies of it than that does.
+MOST_OPEN_TILES = BLOCKS
 
-GRAM_BYTES, BUCKET_PRINTS, MAX_MASKS = 4, 2048, 1 << 16
-_EVERY_BYTE = np.uint64(0x0101010101010101)
+_ANY_BLOCK = -1
+_SETS_AT_ONCE = 256
+# A feature votes with a row of the Hadamard matrix or its negative. Rows weigh slightly differently, to break ties.
+_ROWS = np.arange(BITS, dtype=np.uint64)
+_VOTES = np.where(np.bitwise_count(_ROWS[:, None] & _ROWS[arrays.mix(_ROWS).argsort()]) & 1, -1, 1)
+_VOTES = (_VOTES * (4 * BITS + np.arange(BITS)[:, None])).astype(np.float32)
 
 
-def simhashes(text: arrays.Text) -> np.ndarray:
-    """The 64-bit fingerprint of each non-empty text: the majority bits of its distinct byte 4-grams' hashes.
+class Closeness(NamedTuple):
+    """Fingerprints differ in at most ``radius`` bits, and the shorter length is ``percent`` of the longer or more.
 
-    Grams count once, or all long texts of one language would get nearly the same fingerprint.
+    If entries have a ``form``, ``confirm(forms, others)`` has the last word on each such pair.
     """
-    lengths = np.diff(text.bounds)
-    grams = arrays.first_bytes(arrays.eight_bytes(text.data), GRAM_BYTES)
-    for size in range(1, GRAM_BYTES):
-        tail = text.bounds[1:][lengths >= size] - size
-        grams[tail] = arrays.first_bytes(grams[tail], size)
-    numbers = np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(32)
-    grams = arrays.distinct(numbers[:-1].repeat(lengths) | grams)
-    bounds, hashes = grams.searchsorted(numbers), arrays.mix(arrays.first_bytes(grams, GRAM_BYTES))
-
-    # One addition counts eight bit positions, a byte for each, over stretches too short to overflow it.
-    counts = np.diff(bounds)
-    n_stretches = -(-counts // 255)
-    stretches = bounds[:-1].repeat(n_stretches) + 255 * arrays.ranges(np.zeros_like(counts), n_stretches)
-    firsts, prints = arrays.bounds_of(n_stretches)[:-1], np.zeros(len(counts), np.uint64)
-    for bit in np.arange(8, dtype=np.uint64):
-        ones = np.add.reduceat(hashes >> bit & _EVERY_BYTE, stretches).view(np.uint8).reshape(-1, 8)
-        majority = 2 * np.add.reduceat(ones, firsts, dtype=np.int64) > counts[:, None]
-        prints |= majority.view(np.uint64).ravel() << bit
-    return prints.view(np.int64)
-
-
-def close_groups(prints: DataFrame, radius: int, bucket_prints: int = BUCKET_PRINTS) -> DataFrame:
-    """Rows ``group, simhash`` such that any two of the distinct ``prints`` within ``radius`` bits share a group.
-
-    Cut into ``radius + 1`` blocks, such fingerprints agree in one, so they meet in that block's bucket. A
-    bucket of more than ``bucket_prints`` is split in the same way on its remaining bits, as often as
-    needed. Fingerprints that are close to no other are left out.
+
+    radius: int
+    percent: int
+    confirm: Callable[[list[str], list[str]], np.ndarray] | None = None
+
+
+def simhashes(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of ``BLOCKS`` bytes for each set of 32-bit feature hashes: bit by bit, what most features vote for.
+
+    A repeated feature votes once. Features are tallied by the row they vote with, so one product counts all votes.
+    """
+    prints = []
+    for first in range(0, len(bounds) - 1, _SETS_AT_ONCE):
+        own = bounds[first : first + _SETS_AT_ONCE + 1]
+        numbers = np.arange(len(own) - 1, dtype=np.uint32) << 24
+        voters = arrays.distinct(numbers.repeat(np.diff(own)) | features[own[0] : own[-1]] >> 8)
+        tally = np.bincount(voters >> 15, minlength=len(numbers) * 2 * BITS).reshape(-1, 2, BITS)
+        prints.append(np.packbits((tally[:, 0] - tally[:, 1]).astype(np.float32) @ _VOTES > 0, axis=1))
+    return np.concatenate(prints)
+
+
+def close_groups(entries: DataFrame, closeness: Closeness) -> DataFrame:
+    """Those ``entries`` (``pool, node, length, print``) that are close to another, with a ``group`` for the ``pool``.
+
+    Any two close entries share a group. A group is named after a node, to which close pairs connect all its others.
     """
-    entries, masks, parts = prints.select("simhash", F.lit(0).cast("bigint").alias("mask")), [0], []
-    while masks:
-        splits = [(mask, wider) for mask in masks for wider in _with_each_block(mask, radius + 1)]
-        splits = small_table(prints.sparkSession, splits, "mask bigint, wider bigint")
-        entries = entries.join(F.broadcast(splits), "mask")
-        entries = entries.selectExpr("simhash", "wider AS mask", "simhash & wider AS bits")
-        # A bucket this large has more than ``radius`` free bits, so each split makes progress.
-        crowded = entries.groupBy("mask", "bits").count().where(F.col("count") > max(bucket_prints, 2**radius))
-        crowded = scratch_table(crowded, "buckets")
-        masks = [row.mask for row in collect_bounded(crowded.select("mask").distinct(), MAX_MASKS, "bit masks")]
-        if masks:
-            marked = scratch_table(join_lookup(entries, crowded, ["mask", "bits"], ["simhash"], "left"), "entries")
-            parts.append(marked.where("count IS NULL").drop("count"))
-            entries = marked.where("count IS NOT NULL")
-    entries = reduce(DataFrame.unionByName, parts, entries)
-    buckets = entries.repartition("mask", "bits").sortWithinPartitions("bits", "mask")
-    return map_batches(buckets, partial(_close_in_buckets, radius=radius), "group bigint, simhash bigint")
-
-
-def _with_each_block(mask: int, blocks: int) -> list[int]:
-    """``mask`` joined with each of ``blocks`` about equal parts of the bits that it leaves free."""
-    bits = np.int64(1) << np.arange(64)
-    return [mask | int(block.sum()) for block in np.array_split(bits[bits & mask == 0], blocks)]
-
-
-def _close_in_buckets(batches: Batches, radius: int):
-    """Group the fingerprints that are chained by close pairs inside a bucket, under the lowest of them."""
-    for prints, bucket in _whole_buckets(batches):
-        pairs, unsigned = [np.empty((2, 0), np.int64)], prints.view(np.uint64)
-        for step in range(1, np.bincount(bucket).max()):
-            close = np.flatnonzero(np.bitwise_count(unsigned[step:] ^ unsigned[:-step]) <= radius)
-            close = close[bucket[close] == bucket[close + step]]
-            pairs.append([close, close + step])
-        pairs = np.hstack(pairs)
-        root, found = lowest_connected(len(prints), pairs), arrays.distinct(pairs.ravel())
-        lowest = prints.copy()
-        np.minimum.at(lowest, root[found], prints[found])
-        yield {"group": lowest[root[found]], "simhash": prints[found]}
-
-
-def _whole_buckets(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Fingerprints and their bucket numbers, in portions that never split a bucket."""
-    held = np.empty((3, 0), np.int64)
+    return _grouped(_jobs(entries.withColumn("block", F.lit(_ANY_BLOCK)), closeness, may_split=True), closeness)
+
+
+def confirmed_groups(entries: DataFrame, closeness: Closeness) -> DataFrame:
+    """As :func:`close_groups` without fingerprints: each two entries of a pool are put to ``confirm`` if need be."""
+    entries = entries.withColumns({"print": F.lit(bytes(BLOCKS)), "block": F.lit(0)})
+    return _grouped(_jobs(entries, closeness, may_split=False, shrink=UNSIFTED_TILES), closeness)
+
+
+def _grouped(jobs: DataFrame, closeness: Closeness) -> DataFrame:
+    join, schema = partial(_join, closeness=closeness), "group bigint, node bigint, length int, print binary"
+    return map_batches(jobs.repartition("pool").sortWithinPartitions("pool"), join, schema)
+
+
+def _jobs(entries: DataFrame, closeness: Closeness, may_split: bool, shrink: int = 1) -> DataFrame:
+    """The entries in pools of bounded size, such that every close pair still meets or ``follows`` the same pivot."""
+    entries = entries.withColumn("pool", F.col("pool").cast("bigint"))
+    share = F.greatest(F.lit(1 / TILE_ENTRIES), F.col("length") * (bool(closeness.confirm) / TILE_LETTERS))
+    share = F.least(share * shrink, F.lit(1.0))
+    sampled = F.pmod(F.xxhash64("node", F.lit("sample")), F.lit(1 << 30)) < share * (SAMPLED_PER_TILE << 30)
+    weight = F.greatest(share, F.lit(1 / SAMPLED_PER_TILE))
+    pivot = F.min_by(F.struct(*entries.columns), F.xxhash64("node", "print")).alias("pivot")
+    crowded = entries.where(sampled).groupBy("pool").agg(pivot, F.sum(weight).alias("tiles"))
+    crowded = scratch_table(crowded.where("tiles > 1").drop("tiles"), "pools")
+    if crowded.isEmpty():
+        return entries.withColumn("follows", F.lit(None).cast("bigint"))
+
+    marked = join_lookup(entries, crowded, ["pool"], spread_by=["node"], how="left")
+    follow, schema = partial(_follow_pivots, closeness=closeness), f"{entries.schema.toDDL()}, follows bigint"
+    crowd = scratch_table(map_batches(marked.where("pivot IS NOT NULL"), follow, schema), "crowd")
+    tiles = (F.greatest(F.ceil(F.sum(F.when(kind("follows"), weight))), F.lit(1)) for kind in (F.isnull, F.isnotnull))
+    tiles = crowd.where(sampled).groupBy("pool").agg(*tiles).toDF("pool", "open", "closed")
+    crowd = join_lookup(crowd, tiles, ["pool"], spread_by=["node"])
+
+    too_open = F.lit(may_split) & (F.col("open") > MOST_OPEN_TILES)
+    small = marked.where("pivot IS NULL").drop("pivot")
+    jobs = small.unionByName(_tile_pairs(crowd.where(~too_open)), allowMissingColumns=True)
+    if not may_split:
+        return jobs
+    split = crowd.where(too_open).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
+    split = split.withColumn("pool", F.xxhash64("pool", "block", F.substring("print", F.col("block") + 1, 1)))
+    return jobs.unionByName(_jobs(split.select(entries.columns), closeness, may_split=False))
+
+
+def _follow_pivots(batches: Batches, closeness: Closeness):
+    for batch in arrays.text_slices(batches, "form" if closeness.confirm else "print"):
+        pivots = {name: batch["pivot"].field(name) for name in batch.drop_columns("pivot").column_names}
+        both = _Entries({name: pa.concat_arrays([batch[name], pivots[name]]) for name in pivots}, closeness)
+        followers = both.confirmed(both.near(np.arange(2 * len(batch)).reshape(2, -1)))[0]
+        alone = ~np.isin(np.arange(len(batch)), followers)
+        yield {**columns_of(batch), "follows": pa.array(pivots["node"].to_numpy(), mask=alone)}
+
+
+def _tile_pairs(crowd: DataFrame) -> DataFrame:
+    """A pool of its own for each two tiles of which one is open, as it holds entries that follow no pivot."""
+    closed, n_open, n_closed, draw = F.isnotnull("follows"), F.col("open"), F.col("closed"), F.xxhash64("node")
+    tile = F.when(closed, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
+    others = F.sequence(F.lit(0), n_open + F.when(closed, 0).otherwise(n_closed) - 1)
+    pair = F.xxhash64("pool", F.least(tile, "other"), F.greatest(tile, "other"))
+    return crowd.withColumn("other", F.explode(others)).withColumn("pool", pair).drop("open", "closed", "other")
+
+
+def _join(batches: Batches, closeness: Closeness):
+    for portion in _whole_pools(batches):
+        # Followers come first, so their pivot names their group in every tile.
+        portion = portion.sort_by([(name, "ascending") for name in ("pool", "follows", "node")])
+        leaders = portion["follows"].fill_null(portion["node"]).to_numpy()
+        labels = _Pools(portion, leaders, closeness).connect()
+        grouped = (np.bincount(labels)[labels] > 1) | portion["follows"].is_valid().to_numpy(zero_copy_only=False)
+        members = portion.select(["node", "length", "print"]).filter(grouped)
+        yield {"group": leaders[labels[grouped]], **columns_of(members)}
+
+
+def _whole_pools(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by pool, in portions that never split one."""
+    held = []
     for batch in filter(len, batches):
-        held = np.hstack([held, [batch[name].to_numpy() for name in ("simhash", "mask", "bits")]])
-        opens = arrays.changes(held[1]) | arrays.changes(held[2])
-        if last := np.flatnonzero(opens)[-1]:
-            yield held[0, :last], np.cumsum(opens[:last])
-        held = held[:, last:]
-    if held.size:
-        yield held[0], np.zeros(held.shape[1], np.int64)
+        last = np.flatnonzero(arrays.changes(batch["pool"].to_numpy()))[-1]
+        if last and sum(part.nbytes for part in [*held, batch]) >= PORTION_BYTES:
+            yield pa.concat_batches([*held, batch[:last]])
+            held, batch = [], batch[last:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+class _Entries:
+    """Decides on pairs of entries, which are given as two rows of their numbers."""
+
+    def __init__(self, columns: dict[str, pa.Array], closeness: Closeness):
+        self.closeness, self.forms = closeness, columns.get("form")
+        self.lengths = columns["length"].to_numpy().astype(np.int64)
+        self.prints = arrays.Text.of(columns["print"]).data.reshape(-1, BLOCKS)
+        self._words = self.prints.view(np.uint64).T.copy()
+
+    def near(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs whose fingerprints and lengths are close, the nearest first."""
+        distances = np.zeros(pairs.shape[1], np.uint16)
+        for words in self._words:
+            distances += np.bitwise_count(words.take(pairs[0]) ^ words.take(pairs[1]))
+        within = np.flatnonzero(distances <= self.closeness.radius)
+        pairs = pairs[:, within[distances[within].argsort(kind="stable")]]
+        comparable = 100 * self.lengths[pairs].min(axis=0) >= self.closeness.percent * self.lengths[pairs].max(axis=0)
+        return pairs[:, comparable & self.equal_blocks(pairs).any(axis=1)]
+
+    def equal_blocks(self, pairs: np.ndarray) -> np.ndarray:
+        return self.prints[pairs[0]] == self.prints[pairs[1]]
+
+    def confirmed(self, pairs: np.ndarray) -> np.ndarray:
+        if not self.closeness.confirm:
+            return pairs
+        cuts = np.flatnonzero(arrays.changes(self.lengths[pairs[0]].cumsum() // arrays.SLICE_BYTES))
+        parts = np.split(pairs, cuts, axis=1)[1:]
+        kept = (part[:, self.closeness.confirm(*(self.forms.take(end).to_pylist() for end in part))] for part in parts)
+        return np.hstack([pairs[:, :0], *kept])
+
+
+class _Pools:
+    """The entries of some whole pools. Those with the same ``label`` are connected, and are not compared again."""
+
+    def __init__(self, portion: pa.RecordBatch, leaders: np.ndarray, closeness: Closeness):
+        self.entries, self.block = _Entries(columns_of(portion), closeness), portion["block"].to_numpy()
+        self.pool = portion["pool"].to_numpy()
+        opens = arrays.changes(self.pool) | arrays.changes(leaders)
+        self.label = np.flatnonzero(opens)[opens.cumsum() - 1]
+
+    def connect(self) -> np.ndarray:
+        """Each entry's label, the first entry that close pairs connect it to."""
+        order = np.arange(len(self.label))
+        for block, values in enumerate(self.entries.prints.T.copy()):
+            rows = order[((self.block == block) | (self.block == _ANY_BLOCK))[order]]
+            rows = rows[values[rows].argsort(kind="stable")]
+            opens = arrays.changes(values[rows]) | arrays.changes(self.pool[rows])
+            firsts, counts = self._later_partners(rows, opens)
+            if counts.sum() > BLOCKS * len(rows):
+                # Neighbours alone connect most of a family of near copies.
+                neighbours = np.flatnonzero(~opens)
+                self._merge(rows[np.array([neighbours - 1, neighbours])], block)
+                rows, order = rows[np.lexsort((self.label[rows], opens.cumsum()))], self.label.argsort(kind="stable")
+                firsts, counts = self._later_partners(rows, opens)
+            asking = np.flatnonzero(counts)
+            for some in np.split(asking, np.flatnonzero(arrays.changes(counts[asking].cumsum() // PAIRS_AT_ONCE)))[1:]:
+                partners = rows[arrays.ranges(firsts[some], counts[some])]
+                self._merge(np.array([rows[some].repeat(counts[some]), partners]), block)
+        return self.label
+
+    def _later_partners(self, rows: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the rest of each row's bucket starts, after the run of its own label, and how long that rest is."""
+
+        def ends(opening: np.ndarray) -> np.ndarray:
+            bounds = np.append(np.flatnonzero(opening), len(rows))
+            return bounds[1:].repeat(np.diff(bounds))
+
+        firsts = ends(opens | arrays.changes(self.label[rows]))
+        return firsts, ends(opens) - firsts
+
+    def _merge(self, pairs: np.ndarray, block: int) -> None:
+        """Connect the close ``pairs`` that agree in no earlier block. Each label tries its nearest partners first."""
+        pairs = self.entries.near(pairs[:, self.label.take(pairs[0]) != self.label.take(pairs[1])])
+        pairs, tries = pairs[:, self.entries.equal_blocks(pairs).argmax(axis=1) == block], 1
+        while pairs.size:
+            askers = self.label[pairs].max(axis=0)
+            order = askers.argsort(kind="stable")
+            now = np.arange(len(order)) - askers[order].searchsorted(askers[order]) < tries
+            links = self.entries.confirmed(pairs[:, order[now]])
+            self.label = lowest_connected(len(self.label), self.label[links])[self.label]
+            pairs, tries = pairs[:, order[~now]], 4 * tries
+            pairs = pairs[:, self.label[pairs[0]] != self.label[pairs[1]]]

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
@@ -12,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
-from pixflock.llm import arrays, queries
-from pixflock.llm.edits import edit_distance, may_be_similar, within_edits
+from pixflock.llm import queries, simhash
+from pixflock.llm.edits import are_similar, edit_distance, may_be_similar, within_edits
 from pixflock.llm.fuzzy_lines import LineMatch, drop_duplicate_lines, duplicate_lines
-from pixflock.llm.simhash import close_groups, simhashes
+from pixflock.llm.line_views import line_views
+from pixflock.llm.simhash import Closeness, close_groups, simhashes
 from tests.llm.corpora import components, counted, documents, edited, id_order, odd_rows, prose
 
 
@@ -28,11 +28,30 @@ def plain_distance(one, other):
     return row[-1]
 
 
-def plain_simhash(form):
-    data = form.encode()
-    grams = {int.from_bytes(data[at : at + 4], "little") for at in range(len(data))}
-    bits = arrays.mix(np.array(list(grams), np.uint64))[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)
-    return sum(1 << at for at, ones in enumerate(bits.sum(axis=0).tolist()) if 2 * ones > len(grams))
+def plain_simhash(features):
+    voters = {feature >> 8 for feature in features}
+    votes = sum((-1) ** (voter >> 23) * simhash._VOTES[voter >> 15 & 255].astype(int) for voter in voters)
+    return np.packbits(votes > 0).tobytes()
+
+
+def are_close(one, other, radius):
+    """Whether two fingerprints agree in a block and are within the radius."""
+    differences = [a ^ b for a, b in zip(one, other)]
+    return 0 in differences and sum(map(int.bit_count, differences)) <= radius
+
+
+def replaced(line, places, rng):
+    letters = list(line)
+    for place in places:
+        letters[place] = rng.choice("abcdefghijklmnopqrstuvwxyz".replace(letters[place], ""))
+    return "".join(letters)
+
+
+@pytest.fixture
+def tiny_tiles(monkeypatch):
+    """Makes pools crowded, and splits them, at the sizes of a test."""
+    monkeypatch.setattr(simhash, "TILE_ENTRIES", 8)
+    monkeypatch.setattr(simhash, "MOST_OPEN_TILES", 3)
 
 
 def plain_links(forms, percent):
@@ -80,24 +99,39 @@ def test_edit_distances_equal_the_full_table(one, other, shared):
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
-def test_fingerprints_are_the_majority_of_distinct_grams():
-    forms = ["a", "ab", "abc", "abcd", "é" * 500, prose(1, 30), prose(2, 3000), "z"]
-    assert simhashes(arrays.Text.of(pa.array(forms))).view(np.uint64).tolist() == list(map(plain_simhash, forms))
-    assert not simhashes(arrays.Text.of(pa.array([], pa.string()))).size
+@settings(deadline=None)
+@given(st.integers(0, 999), st.integers(20, 300), st.integers(0, 200), st.integers(0, 200), st.integers(0, 20))
+def test_the_moving_band_decides_as_the_full_table_does(seed, words, cut, added, changes):
+    one = prose(seed, words)
+    other = edited(one, seed, changes)[cut:] + "z" * added
+    distance = edit_distance(one, other)
+    assert within_edits(one, other, distance) and not within_edits(other, one, distance - 1)
+
+
+def test_very_long_lines_are_told_apart():
+    one, unlike = prose(1, 15_000), prose(2, 15_000)
+    assert are_similar([one, one], [unlike, re.sub("(.{6}).", r"\1z", one)], 80).tolist() == [False, True]
 
 
-def test_crowded_buckets_are_split_without_losing_a_close_pair(spark):
+def test_fingerprints_are_the_majority_of_distinct_features():
     rng = random.Random(0)
-    centres = [rng.getrandbits(64) for _ in range(3)] + [rng.getrandbits(40) for _ in range(60)]
-    prints = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), at % 4)) for at in range(600)}
-    prints = np.array(list(prints), np.uint64).view(np.int64).tolist()
+    sets = [rng.choices([rng.getrandbits(32) for _ in range(size)], k=2 * size) for size in [*range(1, 300), 20_000]]
+    found = simhashes(np.concatenate(sets).astype(np.uint32), np.cumsum([0, *map(len, sets)]))
+    assert list(map(bytes, found)) == list(map(plain_simhash, sets))
+
+
+def test_crowded_buckets_are_split_without_losing_a_close_pair(spark, tiny_tiles):
+    rng = random.Random(0)
+    centres = [rng.getrandbits(256)] * 20 + [rng.getrandbits(200) for _ in range(60)]
+    prints = [rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(256), at % 50)) for at in range(300)]
+    entries = [([0, 0, 0, 1, at // 40][at % 5], at, 100, one.to_bytes(32)) for at, one in enumerate(prints)]
+    table = small_table(spark, entries, "pool int, node bigint, length int, print binary")
     groups = defaultdict(set)
-    table = small_table(spark, zip(prints), "simhash bigint")
-    for group, simhash in close_groups(table, 3, bucket_prints=40).collect():
-        groups[simhash].add(group)
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
-    assert set(groups) == {end for pair in close for end in pair}
-    assert all(groups[a] & groups[b] for a, b in close)
+    for row in close_groups(table, Closeness(60, 80)).collect():
+        groups[row.node].add(row.group)
+    close = [(a[1], b[1]) for a, b in combinations(entries, 2) if a[0] == b[0] and are_close(a[3], b[3], 60)]
+    assert len(close) > 300 and all(groups[a] & groups[b] for a, b in close)
+    assert components(300, [(node, group) for node in groups for group in groups[node]]) == components(300, close)
 
 
 @settings(deadline=None)
@@ -109,9 +143,9 @@ def test_the_quick_bound_never_rejects_a_similar_pair(seed, words, cut, added, c
     assert may_be_similar([one, other], np.array([[0, 1], [1, 0]]), percent).all()
 
 
-@pytest.mark.parametrize("bucket_lines", [1, 64])
-def test_lines_are_found_down_to_the_edit_threshold(spark, monkeypatch, bucket_lines):
-    monkeypatch.setattr("pixflock.llm.seeds.BUCKET_LINES", bucket_lines)
+@pytest.mark.parametrize("tile_entries", [256, 32_768])
+def test_lines_are_found_down_to_the_edit_threshold(spark, monkeypatch, tile_entries):
+    monkeypatch.setattr(simhash, "TILE_ENTRIES", tile_entries)
     # The lines and their corrupted copies are made up for the test.
     rows = []
     for words in range(8, 200, 4):
@@ -126,7 +160,29 @@ def test_lines_are_found_down_to_the_edit_threshold(spark, monkeypatch, bucket_l
     rows = list(enumerate(rows))
     expected = plain_dedup(rows)
     assert sum(row[3] for row in expected) > 60
-    assert counted(duplicate_lines(documents(spark, rows)).drop("removed")) == expected
+    assert counted(duplicate_lines(documents(spark, rows), LineMatch(exact=True)).drop("removed")) == expected
+    missed = counted(duplicate_lines(documents(spark, rows)).drop("removed")) - expected
+    assert missed.total() <= 0.1 * sum(row[3] for row in expected) and not any(row[3] for row in missed)
+
+
+def test_dense_replacements_are_found_nine_times_in_ten(spark):
+    # The lines and their corrupted copies are made up for the test.
+    rng, rows = random.Random(0), []
+    for at in range(800):
+        length, count = [(300, 30), (300, 45), (300, 60), (400, None)][at % 4]
+        line = prose(at, 100).replace(" ", "")[:length]
+        places = rng.sample(range(length), count) if count else range(0, length, 15)
+        rows.append((at, f"{line}\n{replaced(line, places, rng)}"))
+    found = duplicate_lines(documents(spark, rows)).groupBy(F.col("doc_id") % 4).agg(F.sum("n_removed"))
+    assert all(180 <= count <= 200 for _, count in found.collect())
+
+
+def test_unlike_lines_with_one_opening_are_hardly_ever_compared():
+    opening = prose(0, 12)
+    views = line_views([f"{opening} {prose(at, 24)}".replace(" ", "") for at in range(1, 2001)], 80, 3).flatten()
+    words = np.frombuffer(b"".join(views.field("print").to_pylist()), np.uint64).reshape(-1, 4)
+    close = sum((np.bitwise_count(words[:at] ^ one).sum(axis=1) <= 68).sum() for at, one in enumerate(words))
+    assert close < 2000
 
 
 def test_odd_rows_equal_all_pairs(odd_docs):
@@ -137,13 +193,13 @@ def test_an_empty_table_has_no_lines(no_docs):
     assert duplicate_lines(no_docs).count() == 0
 
 
-def test_a_hot_family_of_lines_is_split_by_the_edit_check(spark):
+def test_a_hot_family_of_lines_is_split_by_the_edit_check(spark, tiny_tiles):
     base, rng = prose(1, 150), random.Random(0)
     variants = [base[:at] + "q" * rng.choice([1, 2, 3, 40]) + base[at:] for at in rng.sample(range(len(base)), 80)]
     rows = [(at, f"{prose(at + 10, 12)}\n{one}\nAll rights reserved{'.!'[at % 2]}") for at, one in enumerate(variants)]
     strict = LineMatch(percent=99)
     expected = plain_dedup(rows, strict)
-    assert counted(duplicate_lines(documents(spark, rows), strict, tile_members=8).drop("removed")) == expected
+    assert counted(duplicate_lines(documents(spark, rows), strict).drop("removed")) == expected
     assert 79 < sum(row[3] for row in expected) < sum(row[3] for row in plain_dedup(rows))
 
 
@@ -160,5 +216,16 @@ def test_documents_keep_their_columns_and_go_only_when_emptied(spark):
     }
 
 
-def test_the_query_equals_all_pairs(spark, data_dir, given_rows):
-    assert counted(queries.fuzzy_line_dedup(spark, data_dir)) == plain_dedup(given_rows)
+def test_the_exact_setting_equals_all_pairs_on_given_documents(spark, given_rows):
+    # The setting is quadratic, so it gets only texts that begin like another.
+    openings = Counter(text[:12] for _, text in given_rows)
+    rows = [row for row in given_rows if openings[row[1][:12]] > 1]
+    assert counted(duplicate_lines(documents(spark, rows), LineMatch(exact=True)).drop("removed")) == plain_dedup(rows)
+
+
+def test_the_query_removes_nearly_all_that_all_pairs_would_and_nothing_else(spark, data_dir, given_rows):
+    expected = plain_dedup(given_rows)
+    found = {row.doc_id: row for row in queries.fuzzy_line_dedup(spark, data_dir).collect()}
+    assert all(Counter(text.splitlines()) <= Counter(found[doc_id].text.splitlines()) for doc_id, text, *_ in expected)
+    equal = duplicate_lines(documents(spark, given_rows), LineMatch(percent=100)).agg(F.sum("n_removed")).first()[0]
+    assert sum(row.n_removed for row in found.values()) - equal >= 0.97 * (sum(row[3] for row in expected) - equal)
