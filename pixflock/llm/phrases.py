@@ -13,8 +13,10 @@ Collisions can only raise a fingerprint's count, so short fingerprints lose noth
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,18 @@ from pyspark.sql import functions as F
 from pixflock.llm import arrays
 from pixflock.llm.corpus import or_empty
 from pixflock.llm.parcels import PARCEL, Route
-from pixflock.operators.skew import join_lookup, top_per_group
+from pixflock.operators.skew import SALTS, join_lookup, top_per_group
 from pixflock.storage import scratch_table
-from pixflock.tasks import Batches, columns_of, map_batches, map_cogroups, map_groups, slices, task_count
+from pixflock.tasks import Batches, Columns, columns_of, map_batches, map_groups, rows_of, slices, task_count
 
 MIN_COUNT, MAX_WORDS, SUBSUMED_PERCENT, TOP = 30, 4, 80, 2000
 SCORE_SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
-# Text per block, per bucket of fingerprints, and per task that verifies them.
-BLOCK_BYTES, BUCKET_BYTES, VERIFIED_BYTES = 2 << 20, 3 << 20, 16 << 20
+# Text per block, per bucket of fingerprints, per home of blocks that get the same answer, and per verifying task.
+BLOCK_BYTES, BUCKET_BYTES, HOME_BYTES, VERIFIED_BYTES = 2 << 20, 3 << 20, 8 << 20, 256 << 20
 FINGERPRINT_BITS = 20
+# A verifying task adds up its counts for as long as they are about this many phrases.
+HELD_PHRASES = 1 << 20
 
 # A record is a fingerprint, a count and a block. These mark one known to be frequent, and one that only counts.
 _SETTLED, _NO_BLOCK = 0, -1
@@ -61,37 +65,41 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     size = blocks.agg(F.sum("bytes")).first()[0] or 1
 
     buckets, bits = math.ceil(size / BUCKET_BYTES), FINGERPRINT_BITS
+    tasks = task_count(docs.sparkSession, size, least=BLOCK_BYTES, most=VERIFIED_BYTES)
     # An odd number spreads block numbers evenly, although their upper bits name partitions.
-    homes = task_count(docs.sparkSession, size, least=BLOCK_BYTES, most=VERIFIED_BYTES) - 1 | 1
+    homes = max(4 * tasks, size // HOME_BYTES) - 1 | 1
     outward = Route.to(buckets, 3, partial(_bucket_of, buckets=buckets, bits=bits))
-    back = Route.to(homes, 2, lambda records: records[1] % homes)
+    back = Route.to(homes, 2, itemgetter(1))
 
     def fingerprint(batches: Batches):
-        for row in slices(batches, 1):
-            block, grams = row["block"][0].as_py(), _Grams(row["content"][0].as_buffer(), max_words, buckets << bits)
+        for row in rows_of(slices(batches, 8)):
+            block, grams = row["block"], _Grams(row["content"], max_words, buckets << bits)
             prints, counts = np.unique(grams.fingerprints, return_counts=True)
             yield outward.send(np.stack([prints, counts, np.full_like(prints, block)]), block + (block >> 33))
 
     def aggregate(key: tuple, batches: Batches):
         records = outward.receive(pa.Table.from_batches(batches))
-        yield back.send(records[::2, _is_frequent(records, min_count) & (records[2] != _NO_BLOCK)], key[0])
-
-    def verify(parcels: pa.Table, own: pa.Table):
-        prints, pointers = back.receive(parcels)
-        found = [
-            table
-            for block, content in zip(own["block"].to_pylist(), own["content"])
-            for table in _Grams(content.as_buffer(), max_words, buckets << bits).spell_out(prints[pointers == block])
-        ]
-        totals = pa.concat_tables(found).group_by(["lang", "phrase", "words"], use_threads=False)
-        return map(columns_of, totals.aggregate([("count", "sum")]).to_batches(1 << 16))
+        prints, pointers = records[::2, _is_frequent(records, min_count) & (records[2] != _NO_BLOCK)]
+        wanted = pa.table({"print": prints, "home": pointers % homes}).group_by(["print", "home"], False).aggregate([])
+        yield back.send(np.array(wanted.sort_by("print").columns, np.int64).reshape(2, -1), key[0])
+
+    def verify(batches: Batches) -> Iterator[pa.Table]:
+        wanted = {}
+        for (home, is_block), rows in groupby(rows_of(slices(batches, 8)), itemgetter("bucket", "is_block")):
+            if is_block:
+                for row in rows:
+                    yield from _Grams(row["content"], max_words, buckets << bits).spell_out(wanted.get(home, []))
+            else:
+                wanted = {home: back.receive(pa.table({"parcel": [row["parcel"] for row in rows]}))[0]}
 
     counted = outward.deliver(map_batches(blocks, fingerprint, PARCEL), partial(_settle, min_count=min_count))
     frequent = back.deliver(map_groups(outward.dealt(counted), ["bucket"], aggregate, PARCEL))
-    blocks = blocks.withColumn("bucket", (F.col("block") % homes).cast("int"))
-    schema = "lang string, phrase string, words int, count_sum bigint"
-    spelled = map_cogroups(frequent, blocks, "bucket", verify, schema, homes)
-    totals = spelled.groupBy("lang", "phrase", "words").agg(F.sum("count_sum").alias("count"))
+    blocks = blocks.select((F.col("block") % homes).cast("int").alias("bucket"), "content")
+    met = frequent.unionByName(blocks, allowMissingColumns=True).withColumn("is_block", F.isnotnull("content"))
+    met = met.repartitionById(tasks, "bucket").sortWithinPartitions("bucket", "is_block")
+    schema = "lang string, phrase string, words int, count bigint"
+    spelled = map_batches(met, lambda batches: _added_up(verify(batches)), schema)
+    totals = spelled.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
     return totals.where(F.col("count") >= F.when(F.col("words") == 0, 1).otherwise(min_count))
 
 
@@ -142,15 +150,18 @@ def rank_collocations(phrases: DataFrame, subsumed_percent: int = SUBSUMED_PERCE
     left, right = (F.max(F.when(F.col("side") == side, F.col("count"))) for side in (0, 1))
     weakest = (
         join_lookup(parts, counts, ["lang", "part"], spread_by=["phrase"])
-        .repartition("lang", "phrase")
-        .groupBy("lang", "phrase", "a", "cut")
+        .withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)))
+        .repartition("lang", "heat")
+        .groupBy("lang", "heat", "phrase", "a", "cut")
         .agg(left.alias("l"), right.alias("r"))
         .withColumn("score", F.call_function("div", 2 * SCORE_SCALE * _wide("a"), _wide("l") + _wide("r")))
-        .groupBy("lang", "phrase", "a")
+        .groupBy("lang", "heat", "phrase", "a")
         .agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
-        .select("lang", "phrase", "a", "weakest.*")
+        .select("lang", "heat", "phrase", "a", "weakest.*")
     )
-    best = top_per_group(weakest, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
+    # Only the winners of salted heats reach the task that ranks their language.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    best = top_per_group(top_per_group(weakest, ["lang", "heat"], order, top), ["lang"], order, top)
     totals = phrases.where(size == 0).select("lang", F.col("count").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
 
@@ -163,7 +174,7 @@ def _wide(count: str) -> Column:
 class _Grams:
     """All n-grams of a stored block, by their first word, with fingerprints below ``modulus``."""
 
-    def __init__(self, content: pa.Buffer, max_words: int, modulus: int):
+    def __init__(self, content: bytes, max_words: int, modulus: int):
         rows = pa.ipc.open_stream(content).read_all()
         text, languages = arrays.Text.of(rows["text"]), rows["lang"].combine_chunks().dictionary_encode()
         self.words = words = text.runs(_IN_WORD[text.data])
@@ -179,14 +190,14 @@ class _Grams:
         hashes = arrays.window_hashes(words.hashes() ^ salts[self.language], np.concatenate(self.starts), ends)
         self.fingerprints = (hashes % np.uint64(modulus)).view(np.int64)
 
-    def spell_out(self, wanted: np.ndarray) -> Iterator[pa.Table]:
+    def spell_out(self, wanted: Sequence[int]) -> Iterator[pa.Table]:
         """Count the n-grams that have a ``wanted`` fingerprint by their actual words, and each language's words."""
         totals = np.bincount(self.language, minlength=len(self.languages))
         yield _counts(self.languages, pa.repeat("", len(totals)), 0, totals)
 
         vocabulary = self.words.column().dictionary_encode()
         ids, spelled = vocabulary.indices.to_numpy(), vocabulary.dictionary.cast(pa.string())
-        hits = pc.is_in(self.fingerprints, pa.array(wanted)).to_numpy(zero_copy_only=False)
+        hits = pc.is_in(self.fingerprints, pa.array(wanted, pa.int64())).to_numpy(zero_copy_only=False)
         hits = np.split(hits, np.cumsum(list(map(len, self.starts))))
         for size, (starts, hit) in enumerate(zip(self.starts, hits), 1):
             starts = starts[hit]
@@ -202,6 +213,24 @@ def _counts(languages: pa.Array, phrases: pa.Array, size: int, counts: pa.Array
     return pa.table({"lang": languages, "phrase": phrases, "words": sizes, "count": counts})
 
 
+def _added_up(counts: Iterator[pa.Table]) -> Iterator[Columns]:
+    """Merge the counts of equal phrases within bounded memory, so that a task sends few for all its blocks."""
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(["lang", "phrase", "words"], use_threads=False)
+        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    held = []
+    for table in counts:
+        held.append(table)
+        if sum(map(len, held[1:])) >= HELD_PHRASES:
+            held = [merged(held)]
+            if len(held[0]) >= HELD_PHRASES:
+                yield from map(columns_of, held.pop().to_batches(1 << 16))
+    if held:
+        yield from map(columns_of, merged(held).to_batches(1 << 16))
+
+
 def _blocks(batches: Batches, block_bytes: int):
     """Rows in compressed blocks of about ``block_bytes`` of lower-cased text."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
