@@ -11,7 +11,7 @@ from pixflock.llm.arrays import bounds_of, sigmoid
 START_BIAS, LOWEST_BIAS = -7.0, -12.0
 STEPS = 40
 # Every term counts as seen in this many harmless sentences, so a rare one fades where others explain its documents.
-DOUBT = 0.5
+DOUBT = 0.25
 # A term stays if the log-likelihood that only it explains, times its number of sentences, reaches this.
 LEAST_MERIT = 3.0
 
@@ -19,7 +19,7 @@ LEAST_MERIT = 3.0
 def fit_noisy_or(bags: pa.Table, class_weights: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
     """The weight of each term, and the bias. Terms are numbered from the most to the least telling.
 
-    ``bags`` has each document's ``toxic`` label, ``n_sentences``, and the ``hits`` of terms in its sentences.
+    ``bags`` has each document's ``toxic`` label and the ``hits`` of terms in its sentences.
     Expectation-maximisation shares every toxic label among the document's sentences. Terms that merely
     accompany the offending ones are then dropped, because many faint ones would add up in a long text.
     """
@@ -31,14 +31,13 @@ def fit_noisy_or(bags: pa.Table, class_weights: np.ndarray, n_terms: int) -> tup
 
 
 class _Fit:
-    """The model so far. Only sentences with a term are listed; the others are counted as ``unmarked``."""
+    """The model so far. Only sentences with a term are listed; one leak per document stands for all others."""
 
     def __init__(self, bags: pa.Table, class_weights: np.ndarray, n_terms: int):
         hits = bags["hits"].combine_chunks()
         place, self.term = (field.to_numpy() for field in hits.flatten().flatten())
         marked, self.sentence = np.unique(pc.list_parent_indices(hits).to_numpy() << 32 | place, return_inverse=True)
         self.document, self.toxic = marked >> 32, bags["toxic"].to_numpy()
-        self.unmarked = bags["n_sentences"].to_numpy() - np.bincount(self.document, minlength=len(bags))
         self.importance = class_weights[self.toxic.astype(int)] / class_weights[1]
 
         self.kept, self.bias = np.ones(n_terms, bool), START_BIAS
@@ -57,8 +56,8 @@ class _Fit:
             present = self._by_term(sigmoid(logits)) / self._by_term(sigmoid(-logits))
             step = np.log(wanted / present).clip(-2, 2) / company
 
-            plain = self.importance * self.unmarked
-            shift = max(np.log((plain @ blame + DOUBT) / (plain.sum() + DOUBT)), LOWEST_BIAS - self.bias)
+            leaked = (self.importance @ blame + DOUBT) / (self.importance.sum() + DOUBT)
+            shift = max(np.log(leaked), LOWEST_BIAS - self.bias)
             self.weights, self.bias = (self.weights + step - shift).clip(0) * self.kept, self.bias + shift
 
     def prune(self) -> None:
@@ -80,7 +79,7 @@ class _Fit:
         """Each listed sentence's logit, and each document's hazard: -log P(no sentence offends)."""
         logits = self.bias + np.bincount(self.sentence, self.weights[self.term], len(self.document))
         listed = np.bincount(self.document, np.logaddexp(0, logits), len(self.toxic))
-        return logits, (listed + self.unmarked * np.logaddexp(0, self.bias)).clip(1e-9)
+        return logits, (listed + np.logaddexp(0, self.bias)).clip(1e-9)
 
     def _likelihood(self, documents: np.ndarray, hazards: np.ndarray) -> float:
         return self.importance[documents] @ np.where(self.toxic[documents], np.log(-np.expm1(-hazards)), -hazards)

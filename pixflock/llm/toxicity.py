@@ -3,7 +3,8 @@
 A sentence offends with probability ``sigmoid(bias + weights of its terms)``, and a document is toxic if
 any sentence offends (noisy-or; Maron and Lozano-Perez 1998). Terms are lower-cased words and their first
 bytes, which lets one form of a word speak for others. Weights are never negative, so padding a sentence
-with harmless words cannot hide it.
+with harmless words cannot hide it. All sentences without real evidence share one leak term per document, so
+length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pixflock.tasks import Batches, map_batches
 
 THRESHOLD = 0.7
 STEM_BYTES = 4
+# Of the sentences that are less likely than this to offend, only a document's worst one counts.
+LEAST_EVIDENCE = 0.1
 # A term is a candidate if it is this many times as frequent in toxic documents, and this unlikely by chance (G-test).
 MIN_LIFT, MIN_EVIDENCE = 3.0, 6.63
 _RATING = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
@@ -193,7 +196,10 @@ def _rate(sentences: _Sentences, model: ToxicityModel, threshold: float) -> pa.A
     document, count = sentences.document, len(sentences.bounds) - 1
     sentence, term = sentences.hits(model.terms)
     logits = model.bias + np.bincount(sentence, model.weights[term], len(document))
-    score = 1 - np.exp(-np.bincount(document, np.logaddexp(0, logits), count))
+    hazards, leak = np.logaddexp(0, logits), np.zeros(count)
+    evident = (logits > model.bias) & (arrays.sigmoid(logits) >= LEAST_EVIDENCE)
+    np.maximum.at(leak, document, np.where(evident, np.logaddexp(0, model.bias), hazards))
+    score = -np.expm1(-leak - np.bincount(document, hazards * evident, count))
     worst = np.full(count, -np.inf)
     np.maximum.at(worst, document, logits)
     shown = np.flatnonzero((logits >= 0) | (logits == worst[document]) & (score[document] >= threshold))

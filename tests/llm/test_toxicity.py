@@ -1,11 +1,15 @@
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pixflock.bounded import small_table
-from pixflock.llm import queries
-from pixflock.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from pixflock.llm import arrays, queries
+from pixflock.llm.toxicity import LEAST_EVIDENCE, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import counted, documents, odd_rows, prose, with_clashing_columns
 
 # Made up for the test: invented words stand in for insults.
@@ -50,6 +54,31 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_five_million_harmless_characters_stay_harmless(spark, model):
+    long = "\n".join(story(at) for at in range(1000, 1100)) * 120
+    scored = score_toxicity(documents(spark, [(1, long), (2, f"{long} Dü {INSULTS[0]}! {story(1)}")]), model)
+    clean, toxic = scored.orderBy("doc_id").collect()
+    assert len(long) > 5_000_000 and clean.score < 0.1 and not clean.offending
+    assert toxic.predicted and [span.start for span in toxic.offending] == [len(long) + 1]
+
+
+def test_scores_and_offending_sentences_equal_a_plain_noisy_or(spark):
+    weights, bias, rng = {"aa": 1.0, "bb": 2.5, "cc": 4.0, "dd": 6.0}, -5.25, random.Random(0)
+    terms = arrays.Text.of(pa.array(list(weights))).words().hashes().view(np.int64)
+    texts = ["".join(rng.choices([*weights, *["ok"] * 9, ". ", "\n", "! ", *" " * 18], k=at)) for at in range(200)]
+    given = ToxicityModel(terms, np.array(list(weights.values())), bias)
+    for row in score_toxicity(documents(spark, list(enumerate(texts))), given).collect():
+        sentences = re.finditer(r"\w(?:[\w ]*\w)?", texts[row.doc_id])
+        odds = {one.span(): bias + sum(weights.get(word, 0) for word in set(one[0].split())) for one in sentences}
+        chances = {span: 1 / (1 + math.exp(-value)) for span, value in odds.items()}
+        evident = [chance for chance in chances.values() if chance >= LEAST_EVIDENCE]
+        leak = max([1 / (1 + math.exp(-bias)), *(one for one in chances.values() if one < LEAST_EVIDENCE)])
+        score = 1 - math.prod(1 - chance for chance in [leak, *evident]) if chances else 0
+        least = min(0.5, max(chances.values())) if score >= 0.7 else 0.5
+        assert row.score == pytest.approx(score)
+        assert [span[:2] for span in row.offending] == [span for span, chance in chances.items() if chance >= least]
+
+
 def test_words_of_a_much_copied_toxic_document_are_not_blamed(spark):
     copied = story(7, INSULTS[0])
     rows = [(at, copied if at < 30 else story(at, INSULTS[0] if at % 5 == 0 else None)) for at in range(400)]
