@@ -4,6 +4,9 @@ A row per window would shuffle many times the corpus. Instead, texts are dealt i
 sends each range of hashes one sorted, delta-coded list of its distinct hashes, and gets a list of answers
 back in the same order. That moves a few bytes per window, and even the most frequent window only once per
 shard. Hashes are shortened, so a count may be too high, but it is never too low.
+
+Shards and ranges both grow with the corpus. So that the lists stay long, no sender writes more than a bounded
+number of them: beyond that, they pass through relays that add up several senders' lists and share out the answers.
 """
 
 from __future__ import annotations
@@ -19,13 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixflock.llm import arrays
+from pixflock.llm.parcels import steps_to
 from pixflock.operators.skew import top_per_group
+from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, Columns, columns_of, map_batches, map_cogroups, map_groups, task_count
 
 # A range of hashes is sized for about 2 ** RANGE_BITS windows, at one window per BYTES_PER_WORD of text.
 RANGE_BITS, BYTES_PER_WORD = 20, 6
 REMEMBERED_TEXTS = 500_000
 _GROUPS_PER_TASK = 8
+_REPORT = "sender int, range int, gaps binary, counts binary, firsts binary"
+_REPLY = "sender int, range int, answers binary"
 
 LookUp = Callable[[np.ndarray], np.ndarray]
 
@@ -43,7 +50,7 @@ class Census:
         spark = texts.sparkSession
         shards = task_count(spark, total_bytes, least=shard_bytes / 4, most=shard_bytes)
         ranges = max(1, math.ceil(total_bytes / BYTES_PER_WORD / 2**RANGE_BITS))
-        self._slots = _Slots(ranges, RANGE_BITS + spare_bits)
+        self._slots, self._spans = _Slots(ranges, RANGE_BITS + spare_bits), steps_to(ranges)[1]
         self.shard_tasks, self._range_tasks = (task_count(spark, n, 1, _GROUPS_PER_TASK) for n in (shards, ranges))
 
         named = texts.withColumn("name", F.to_json(F.struct(deal_by)))
@@ -64,24 +71,41 @@ class Census:
         ``answer(counts, first_shards)`` turns what is known about each hash into a non-negative integer.
         ``look_up`` must be given all of the shard's hashes, in any order, and returns their answers.
         """
-        slots = self._slots
+        slots, span = self._slots, self._spans[0]
 
         def report(key: tuple, batches: Batches):
-            yield {"shard": key[0], **slots.report(hashes_of(pa.Table.from_batches(batches)))}
-
-        def reply(_: tuple, batches: Batches):
-            yield _reply(pa.Table.from_batches(batches), answer)
+            yield slots.report(key[0], span, *slots.count(hashes_of(pa.Table.from_batches(batches))))
 
         def finish(replies: pa.Table, rows: pa.Table):
-            answers, _ = arrays.from_varints(replies.sort_by("range")["answers"])
-            return conclude(rows, partial(slots.look_up, answers))
+            return conclude(rows, partial(slots.look_up, _answers_in(replies)))
 
         # Both passes over the texts read the same shuffle.
-        reports = map_groups(self._dealt, ["shard"], report, "shard int, range int, gaps binary, counts binary")
-        reports = reports.repartitionById(self._range_tasks, "range")
-        replies = map_groups(reports, ["range"], reply, "shard int, range int, answers binary")
+        replies = self._replies(map_groups(self._dealt, ["shard"], report, _REPORT), self._spans, answer)
+        replies = replies.withColumnRenamed("sender", "shard")
         return map_cogroups(replies, self._dealt, "shard", finish, schema, self.shard_tasks, right_is_dealt=True)
 
+    def _replies(self, reports: DataFrame, spans: tuple[int, ...], answer: Callable) -> DataFrame:
+        """An answer to every entry of the ``reports``, each of which is about ``spans[0]`` ranges."""
+        slots, tasks = self._slots, self._range_tasks
+
+        def reply(_: tuple, batches: Batches):
+            tally = _Tally(pa.Table.from_batches(batches))
+            yield tally.replies(answer(tally.counts, tally.first_shards))
+
+        def pass_on(key: tuple, batches: Batches):
+            tally, first = _Tally(pa.Table.from_batches(batches)), key[0] - key[0] % spans[0] << slots.bits
+            yield slots.report(key[0], spans[1], first + tally.slots, tally.counts, tally.first_shards)
+
+        def pass_back(replies: pa.Table, received: pa.Table):
+            yield _Tally(received).replies(_answers_in(replies))
+
+        if len(spans) == 1:
+            return map_groups(reports.repartitionById(tasks, "range"), ["range"], reply, _REPLY)
+        reports = scratch_table(reports, "reports")
+        onward = map_groups(reports.repartitionById(tasks, "range"), ["range"], pass_on, _REPORT)
+        replies = self._replies(onward, spans[1:], answer).withColumnRenamed("sender", "relay")
+        return map_cogroups(replies, reports.withColumn("relay", F.col("range")), "relay", pass_back, _REPLY, tasks)
+
 
 def _thin_out(batches: Batches, copies: int):
     """Pass over rows of which this task has recently seen ``copies``, so that a hot text is hardly shuffled."""
@@ -102,16 +126,24 @@ class _Slots:
     def __init__(self, ranges: int, bits: int):
         self.ranges, self.bits = ranges, bits
 
-    def report(self, hashes: np.ndarray) -> Columns:
+    def count(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slots = np.sort(self._of(hashes))
         firsts = np.flatnonzero(arrays.changes(slots))
-        number, rest = np.divmod(slots[firsts], 1 << self.bits)
+        return slots[firsts], np.diff(firsts, append=len(slots))
+
+    def report(
+        self, sender: int, span: int, slots: np.ndarray, counts: np.ndarray, first_shards: np.ndarray | None = None
+    ) -> Columns:
+        """A list for every ``span`` ranges. A shard lists no ``first_shards``, as they would all be itself."""
+        number, rest = np.divmod(slots, span << self.bits)
         opens = arrays.changes(number)
         bounds = np.append(np.flatnonzero(opens), len(number))
         return {
-            "range": number[opens],
+            "sender": sender,
+            "range": number[opens] * span + sender % span,
             "gaps": arrays.to_varints(np.where(opens, rest, rest - np.roll(rest, 1)), bounds),
-            "counts": arrays.to_varints(np.diff(firsts, append=len(slots)), bounds),
+            "counts": arrays.to_varints(counts, bounds),
+            "firsts": None if first_shards is None else arrays.to_varints(first_shards, bounds),
         }
 
     def look_up(self, answers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -121,16 +153,27 @@ class _Slots:
         return (hashes % np.uint64(self.ranges << self.bits)).view(np.int64)
 
 
-def _reply(reports: pa.Table, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Columns:
-    """Add up all shards' reports on one range of hashes, and answer each report entry by entry."""
-    gaps, bounds = arrays.from_varints(reports["gaps"])
-    running, report = arrays.bounds_of(gaps), arrays.owners(bounds)
-    slots = running[1:] - running[bounds[report]]
-    order = slots.argsort()
-    firsts = np.flatnonzero(arrays.changes(slots[order]))
-    counts = np.add.reduceat(arrays.from_varints(reports["counts"])[0][order], firsts)
-    first_shards = np.minimum.reduceat(reports["shard"].to_numpy()[report[order]], firsts)
-    answers = np.empty(len(slots), np.int64)
-    answers[order] = answer(counts, first_shards).repeat(np.diff(firsts, append=len(slots)))
-    shard, number = (reports[name].to_numpy() for name in ("shard", "range"))
-    return {"shard": shard, "range": number, "answers": arrays.to_varints(answers, bounds)}
+class _Tally:
+    """The sum of some reports: the distinct ``slots`` with their ``counts`` and ``first_shards``."""
+
+    def __init__(self, reports: pa.Table):
+        gaps, self._bounds = arrays.from_varints(reports["gaps"])
+        running, report = arrays.bounds_of(gaps), arrays.owners(self._bounds)
+        slots = running[1:] - running[self._bounds[report]]
+        self._order, self._names = slots.argsort(), {name: reports[name].to_numpy() for name in ("sender", "range")}
+        self._firsts = np.flatnonzero(arrays.changes(slots[self._order]))
+        relayed = not reports["firsts"].null_count
+        shards = arrays.from_varints(reports["firsts"])[0] if relayed else self._names["sender"][report]
+        self.slots = slots[self._order[self._firsts]]
+        self.counts = np.add.reduceat(arrays.from_varints(reports["counts"])[0][self._order], self._firsts)
+        self.first_shards = np.minimum.reduceat(shards[self._order], self._firsts)
+
+    def replies(self, answers: np.ndarray) -> Columns:
+        """Answer each report entry by entry, given the answer for each slot."""
+        listed = np.empty(len(self._order), np.int64)
+        listed[self._order] = answers.repeat(np.diff(self._firsts, append=len(listed)))
+        return {**self._names, "answers": arrays.to_varints(listed, self._bounds)}
+
+
+def _answers_in(replies: pa.Table) -> np.ndarray:
+    return arrays.from_varints(replies.sort_by("range")["answers"])[0]

@@ -4,6 +4,7 @@
 2. Two similar sets share a shingle early in that order (the prefix filter). A set whose prefix occurs
    nowhere else is done. The others go to the groups of their prefix shingles, and as a group is named
    after the lowest set that has the shingle, near copies meet in a few groups instead of one per shingle.
+   The size and position filters act already here, so pages that share only a template are never paired.
 3. In a group, index lists are cut into blocks of equally large sets, sorted by position; a probe skips the
    rest of a block at the first entry that is too late. Overlaps are then derived from those already
    computed for a highly similar set, by looking only at the shingles in which the two differ.
@@ -90,28 +91,35 @@ def _components(docs: DataFrame, words: int, percent: int, count_links: bool, ti
     payloads = candidates.join(copies, "digest") if count_links else candidates
     payloads = payloads.select("node", "n_shingles", "shared", *["copies"] * count_links)
     compare = partial(_compare, percent=percent)
-    links = link_groups(_groups(candidates, tile_members), payloads, compare, tile_members, count_links)
+    links = link_groups(_groups(candidates, percent, tile_members), payloads, compare, tile_members, count_links)
     return _per_row(rows, sets.select("digest", "node", "n_shingles").join(copies, "digest"), links, count_links)
 
 
-def _groups(candidates: DataFrame, crowd: int) -> DataFrame:
-    """The groups that each set goes to, each with the places in its prefix that lead there, ``owned``."""
-    size = (8 * F.col("n_shingles")).alias("bytes")
-    entries = candidates.select("node", size, F.posexplode("prefix").alias("place", "shingle"))
-    # Shingles of very many prefixes get their group by aggregation, and are kept out of the window.
-    hot = entries.groupBy("shingle").agg(F.min("node").alias("lowest"), F.count("*").alias("holders"))
-    entries = join_lookup(entries, hot.where(F.col("holders") > crowd), ["shingle"], spread_by=["node"], how="left")
-    holders = Window.partitionBy("shingle", F.when(F.col("lowest").isNotNull(), F.col("node")))
+def _groups(candidates: DataFrame, percent: int, crowd: int) -> DataFrame:
+    """The groups that each set goes to, each with the places in its prefix that lead there, ``owned``.
+
+    If a shingle is the first that two sets share, those from there on limit the partner's size to ``reach``. Of two
+    sets that link, the smaller reaches its own size. Sets that do not are ``passive``, and stay only if one fits them.
+    """
+    size, rest = F.col("n_shingles"), (F.octet_length("shared") / 8).cast("bigint").alias("rest")
+    entries = candidates.select("node", size, rest, F.posexplode("prefix").alias("place", "shingle"))
+    reach = F.expr(f"(rest - place) * {100 + percent} DIV {percent}") - size
+    active = reach >= size
+    facts = {
+        "group": F.min("node"),
+        "holders": F.count("*"),
+        "smallest": F.min(F.when(active, size)),
+        "farthest": F.max(F.when(active, reach)),
+    }
+    # Shingles of very many prefixes get their facts by aggregation, and are kept out of the window.
+    hot = entries.groupBy("shingle").agg(F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("hot"))
+    entries = join_lookup(entries, hot.where(F.col("hot.holders") > crowd), ["shingle"], ["node"], how="left")
+    holders = Window.partitionBy("shingle", F.when(F.col("hot").isNotNull(), F.col("node")))
     return (
-        entries.withColumns(
-            {
-                "group": F.coalesce("lowest", F.min("node").over(holders)),
-                "holders": F.coalesce("holders", F.count("*").over(holders)),
-            }
-        )
-        .where("holders > 1")
-        .groupBy("group", "node", "bytes")
-        .agg(F.collect_list("place").alias("owned"))
+        entries.withColumns({name: F.coalesce(F.col("hot")[name], fact.over(holders)) for name, fact in facts.items()})
+        .where((F.col("holders") > 1) & (F.col("smallest") <= reach) & (size <= F.col("farthest")))
+        .groupBy("group", "node", (8 * size).alias("bytes"))
+        .agg(F.collect_list("place").alias("owned"), F.bool_and(~active).alias("passive"))
     )
 
 

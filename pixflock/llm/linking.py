@@ -3,7 +3,8 @@
 A group is cut into tiles of bounded weight, and each tile is compared within itself, together with a few
 pivots that all tiles of the group get. Members connected to the same pivot are settled among themselves,
 so a huge group of near copies takes linear work. Only the other members are then compared with the rest
-of their group, tile by tile, which makes the components exact. Pairs never leave a task.
+of their group, tile by tile, which makes the components exact. Members that are known not to link with each
+other, such as pages that share only a template, are *passive* and meet only the rest. Pairs never leave a task.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pixflock.tasks import Batches, gathered, map_batches, rows_of, slices
 
 TILE_MEMBERS, TILE_BYTES, PIVOTS = 256, 4 << 20, 8
 _JOB = ("group", "left", "right")
+# The bits of a member's kind. Two members need not meet if they have one in common.
+_SETTLED, _PASSIVE, _KINDS = 1, 2, 4
 
 # Takes a job's rows and a matrix that tells which pairs of them to decide. Returns the linked pairs as 2 x n.
 Compare = Callable[[list[dict], np.ndarray], np.ndarray]
@@ -39,7 +42,9 @@ def link_groups(
 
     Returns rows that tie a ``node`` to a ``root`` in the same component. With ``every_pair`` nothing is
     settled by pivots, and a node's ``links`` add up to the ``copies`` (a payload column) of all its partners.
+    An optional column ``passive`` marks members of which no two have to be compared.
     """
+    members = members if "passive" in members.columns else members.withColumn("passive", F.lit(False))
     share = F.greatest(F.lit(1 / tile_members), F.least(F.col("bytes") / TILE_BYTES, F.lit(1.0)))
     members = scratch_table(members.withColumn("share", share), "members")
     large = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("tiles"), F.count("*").alias("count"))
@@ -78,19 +83,22 @@ def _settled(links: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def _open_tile_pairs(crowd: DataFrame) -> DataFrame:
-    """A job for each pair of a group's tiles of which at least one holds unsettled members; those come first."""
-    settled = F.col("settled")
-    counts = crowd.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~settled, F.col("share")))).alias("open"),
-        F.ceil(F.sum(F.when(settled, F.col("share")).otherwise(0))).alias("closed"),
-    )
-    crowd = join_lookup(crowd, counts.where("open > 0"), ["group"], spread_by=["node"])
-    n_open, n_closed = F.col("open"), F.col("closed")
+    """A job for each two tiles of a group whose members have to meet. A tile holds members of one kind."""
+    kind, kinds = F.col("kind"), F.lit(list(range(_KINDS)))
+    crowd = crowd.withColumn("kind", _SETTLED * F.col("settled").cast("int") + _PASSIVE * F.col("passive").cast("int"))
+    shares = (F.sum(F.when(kind == one, F.col("share")).otherwise(0)) for one in range(_KINDS))
+    counts = crowd.groupBy("group").agg(F.array(*map(F.ceil, shares)).alias("tiles"))
+
+    def tiles_of(one: Column) -> Column:
+        return F.sequence(one.cast("bigint"), one + _KINDS * (F.col("tiles")[one] - 1), F.lit(_KINDS).cast("bigint"))
+
+    met = F.filter(kinds, lambda one: (one.bitwiseAND(kind) == 0) & (F.col("tiles")[one] > 0))
     return (
-        crowd.withColumn("tile", F.when(settled, n_open + _tile_among(n_closed)).otherwise(_tile_among(n_open)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_closed) - 1)))
+        join_lookup(crowd, counts, ["group"], spread_by=["node"])
+        .withColumn("tile", kind + _KINDS * _tile_among(F.col("tiles")[kind]))
+        .withColumn("other", F.explode(F.flatten(F.transform(met, tiles_of))))
         .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other"), "pivot": F.lit(False)})
-        .drop("open", "closed", "other", "settled")
+        .drop("tiles", "kind", "other", "settled")
     )
 
 
@@ -110,7 +118,7 @@ def _run(jobs: DataFrame, payloads: DataFrame, compare: Compare) -> DataFrame:
                 if count:
                     yield group, row["node"], rows[root]["node"], int(count)
 
-    loaded = payloads.join(join_side(jobs.drop("bytes", "share")), "node")
+    loaded = payloads.join(join_side(jobs.drop("bytes", "share", "passive")), "node")
     # Pivots come first, so that they become the roots of whatever is connected to them.
     ordered = loaded.repartition(*_JOB).sortWithinPartitions(*_JOB, F.desc("pivot"), "node")
     names = ("group", "node", "root", "links")

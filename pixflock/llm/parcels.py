@@ -24,6 +24,13 @@ PARCEL = "bucket int, parcel binary"
 FAN_OUT, BUCKETS_PER_TASK = 4096, 8
 
 
+def steps_to(buckets: int) -> tuple[int, tuple[int, ...]]:
+    """Among how many ways each step towards ``buckets`` chooses, and how many buckets each leaves undecided."""
+    steps = next(steps for steps in count(1) if FAN_OUT**steps >= buckets)
+    digits = next(digits for digits in count(math.floor(buckets ** (1 / steps))) if digits**steps >= buckets)
+    return digits, tuple(digits**step for step in reversed(range(steps)))
+
+
 @dataclass(frozen=True)
 class Route:
     """The way of records to their ``buckets``.
@@ -40,9 +47,7 @@ class Route:
 
     @classmethod
     def to(cls, buckets: int, fields: int, bucket_of: Callable[[np.ndarray], np.ndarray]) -> Route:
-        steps = next(steps for steps in count(1) if FAN_OUT**steps >= buckets)
-        digits = next(digits for digits in count(math.floor(buckets ** (1 / steps))) if digits**steps >= buckets)
-        return cls(buckets, fields, bucket_of, digits, tuple(digits**step for step in reversed(range(steps))))
+        return cls(buckets, fields, bucket_of, *steps_to(buckets))
 
     def send(self, records: np.ndarray, sender: int) -> Columns:
         """Rows with the schema ``PARCEL``. ``sender`` picks the relays, so a retried task must name the same."""

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pixflock.llm import linking, queries
 from pixflock.llm.jaccard import SetIndex, drop_near_duplicates, jaccard_components
 from tests.llm.corpora import components, counted, documents, edited, id_order, odd_rows, prose, words_of
 
@@ -14,9 +15,9 @@ def plain_join(rows, width=5, percent=75):
     rows, sets = sorted(rows, key=lambda row: id_order(row[0])), []
     for _, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
+        sets.append({b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
     pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    links = [(i, j) for (i, a), (j, b) in pairs if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b)]
     degrees, roots = Counter(end for link in links for end in link), components(len(rows), links)
     return Counter((row[0], len(sets[at]), rows[roots[at]][0], degrees[at]) for at, row in enumerate(rows))
 
@@ -68,3 +69,34 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert kept.schema.names == odd_docs.schema.names and counted(kept) <= counted(odd_docs)
     dropped = counted(odd_docs, "doc_id") - counted(kept, "doc_id")
     assert dropped == Counter([(None,), (4,), (5,), (6,), (9,), (14,)])
+
+
+def template_pages(count):
+    """Pages that share two thirds of their shingles, and three shorter ones that can link with some of them."""
+    template = prose(1, 104)
+    pages = [f"{template} {prose(10 + at, 22 + at % 8, vocabulary=10**6)}" for at in range(count)]
+    return list(enumerate([*pages, f"{template} {prose(2, 10)}", f"{template} {prose(3, 14)}", pages[7][:-60]]))
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_pages_of_one_template_equal_all_pairs(spark, count_links):
+    found = jaccard_components(documents(spark, template_pages(150)), count_links=count_links, tile_members=10)
+    assert counted(found) == Counter(row[: 3 + count_links] for row in plain_join(template_pages(150)))
+
+
+def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    payloads, run = Counter(), linking._run
+
+    def counting(jobs, *others):
+        payloads[case] += jobs.count()
+        return run(jobs, *others)
+
+    monkeypatch.setattr(linking, "_run", counting)
+    for case, rows in {"unlinked": template_pages(8000)[:-3], "some linked": template_pages(8000)}.items():
+        jaccard_components(documents(spark, rows))
+    assert payloads["unlinked"] < 100 and payloads["some linked"] < 8000
+
+
+def test_the_query_equals_all_pairs(spark, data_dir, given_rows):
+    expected = Counter(row[:3] for row in plain_join(given_rows))
+    assert counted(queries.near_duplicate_components(spark, data_dir)) == expected
