@@ -39,7 +39,7 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty string; null if there are none.
 
-    Each has its ``value``, ``start`` and ``end`` (code points, end exclusive) and some text ``before`` it.
+    Each has its ``value``, ``start`` and ``end`` (code points, end exclusive) and some text ``before`` and ``after`` it.
     """
 
     def place(parts: Column) -> Column:
@@ -50,18 +50,22 @@ def matches(text: Column, pattern: str) -> Column:
             lambda part, offset: F.struct(
                 part["value"].alias("value"),
                 part["before"].alias("before"),
+                part["after"].alias("after"),
                 (offset + part["width"] - F.length(part["value"])).alias("start"),
                 (offset + part["width"]).alias("end"),
             ),
         )
 
-    def describe(value: Column, gap: Column) -> Column:
-        before, width = F.right(gap, F.lit(CONTEXT_CHARS)), F.length(gap) + F.length(value)
-        return F.struct(value.alias("value"), before.alias("before"), width.alias("width"))
+    def describe(value: Column, gap: Column, next_gap: Column) -> Column:
+        before, after = F.right(gap, F.lit(CONTEXT_CHARS)), F.left(next_gap, F.lit(CONTEXT_CHARS))
+        width = F.length(gap) + F.length(value)
+        return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), width.alias("width"))
 
     def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        return F.when(F.size(values) > 0, let(F.zip_with(values, gaps, describe), place))
+        def between(gaps: Column) -> Column:
+            return let(F.transform(values, lambda value, at: describe(value, gaps[at], gaps[at + 1])), place)
+
+        return F.when(F.size(values) > 0, let(F.split(text, pattern), between))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 

@@ -4,13 +4,17 @@ E-mail and IP addresses, card numbers and international phone numbers are found
 names, street addresses, local phone numbers and identity numbers no single rule is reliable, so regex,
 gazetteer and context labelers vote on wide candidates. Expectation-maximisation estimates each labeler's
 reliability from how the votes agree over the whole corpus, and the resulting weighted labels train the
-classifier that decides. Spark counts the candidates per combination of signals; only those counts, a few
-thousand at most, are collected. Texts are never shuffled.
+classifier that decides. Besides the signals it sees each candidate's *traits*: its shape, its words and the
+words around it. So it also finds what no labeler knows, such as an unlisted name where listed ones tend to stand.
+Spark counts and weighs; only the counts per combination of signals and the telling traits are collected.
+Texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import json
 import operator
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,46 +23,96 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixflock.bounded import collect_bounded
+from pixflock.bounded import collect_bounded, small_table
 from pixflock.llm.arrays import sigmoid
 from pixflock.llm.corpus import texts, whole_rows, with_text
-from pixflock.llm.expressions import let, matches, replace_spans
+from pixflock.llm.expressions import CONTEXT_CHARS, let, matches, replace_spans
 from pixflock.llm.pii_rules import CANDIDATE_KINDS, SIGNALS, SURE_KINDS, CandidateKind, SureKind
+from pixflock.storage import scratch_table
 
 THRESHOLD = 0.6
 # Each labeler starts out as if it had been right in this share of so many votes.
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.8, 20
 RELIABILITY_RANGE = (0.55, 0.99)
 RIDGE, EM_STEPS, NEWTON_STEPS = 1.0, 200, 50
+# The model keeps this many traits, of those with the least count and weight. No trait weighs more than the most.
+MAX_TRAITS, LEAST_TRAIT_COUNT, LEAST_WEIGHT, MOST_WEIGHT = 20_000, 3, 0.25, 3.0
+_TRAIT_SHELVES = 1024
+# The values of all other kinds are codes, whose parts must not end up in a model.
+_WORDED_KINDS = ("name", "address")
 
 # The last labeler votes against candidates that no other votes for.
 _FEATURES = [*(signal.name for signal in SIGNALS), "unsupported", *(kind.name for kind in CANDIDATE_KINDS)]
 _VOTES = np.array([*(signal.vote for signal in SIGNALS), -1, *[0] * len(CANDIDATE_KINDS)])
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
+_DESCRIBED = "array<struct<signature: bigint, traits: array<string>>>"
 
 
 class SpanModel(NamedTuple):
-    """The estimated share of right votes of each labeler, and the final classifier's weight of each feature."""
+    """The estimated share of right votes of each labeler, and the final classifier.
+
+    A candidate's log-odds are the ``weights`` of its signals plus those of its ``traits``. If no labeler votes on
+    it, its kind's ``base_odds`` take the place of the former.
+    """
 
     reliabilities: Mapping[str, float]
     weights: Mapping[str, float]
+    traits: Mapping[str, float]
+    base_odds: Mapping[str, float]
 
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
+def fit_span_model(docs: DataFrame, max_traits: int = MAX_TRAITS) -> SpanModel:
     """Estimate the labelers' reliabilities on all candidates of ``docs``, and train the span classifier.
 
-    It needs no labels. Without any candidate, all labelers keep their prior and the classifier is their vote.
+    It needs no labels. Null and empty texts have no candidates, long ones count whole, and repeated rows vote each
+    time. Other columns are ignored. Without any candidate, all labelers keep their prior and the classifier is
+    their vote. Of equally telling traits, the first by name are kept.
     """
-    signatures = _gather(CANDIDATE_KINDS, "array<bigint>", lambda kind, found: F.transform(found, _signature(kind)))
-    counts = texts(docs).select(F.explode(signatures).alias("signature")).groupBy("signature").count()
+
+    def described(kind: CandidateKind, found: Column) -> Column:
+        return F.transform(found, lambda one: F.struct(_signature(kind)(one), _traits(kind, one))).cast(_DESCRIBED)
+
+    candidates = texts(docs).select(F.inline(_gather(CANDIDATE_KINDS, _DESCRIBED, described)))
+    # Every candidate also counts under the empty trait.
+    seen = candidates.select("signature", F.explode(F.array_append("traits", "")).alias("trait"))
+    seen = scratch_table(seen.groupBy("signature", "trait").count(), "traits")
     possible = sum(2 ** sum(kind.name in signal.patterns for signal in SIGNALS) for kind in CANDIDATE_KINDS)
-    table = np.array(sorted(collect_bounded(counts, possible, "combinations of signals")), np.int64).reshape(-1, 2)
-    features, counts = table[:, :1] >> np.arange(len(_FEATURES)) & 1, table[:, 1]
+    totals = collect_bounded(seen.where("trait = ''").drop("trait"), possible, "combinations of signals")
+    signatures, counts = np.array(sorted(totals), np.int64).reshape(-1, 2).T
+    features = signatures[:, None] >> np.arange(len(_FEATURES)) & 1
 
     reliabilities, soft_labels = estimate_reliabilities(features * _VOTES, counts)
     weights = _fit_classifier(features, soft_labels, counts, _VOTES * _log_odds(reliabilities))
     labelers = {name: float(value) for name, value, vote in zip(_FEATURES, reliabilities, _VOTES) if vote}
-    return SpanModel(labelers, dict(zip(_FEATURES, weights.tolist())))
+
+    # A candidate counts for the side that its votes lean to, by as much as they do.
+    leans, kinds = np.outer(2 * soft_labels - 1, [1, -1]).clip(0), features[:, -len(CANDIDATE_KINDS) :]
+    personal, harmless = (kinds.T * counts @ leans + 1).T
+    shares = personal / (personal + harmless)
+    labels = zip(signatures, *leans.T, kinds @ shares)
+    labels = small_table(docs.sparkSession, labels, "signature bigint, personal double, harmless double, share double")
+    base_odds = _log_odds(np.minimum(shares, 1 - PRIOR_RELIABILITY)).tolist()
+    return SpanModel(
+        labelers,
+        dict(zip(_FEATURES, weights.tolist())),
+        _weigh_traits(seen.where("trait != ''").join(F.broadcast(labels), "signature"), max_traits),
+        {kind.name: odds for kind, odds in zip(CANDIDATE_KINDS, base_odds)},
+    )
+
+
+def _weigh_traits(labelled: DataFrame, max_traits: int) -> dict[str, float]:
+    """The log of how much more often than expected each trait is personal, less that of how much more harmless."""
+    count, decided = F.col("count"), F.col("personal") + F.col("harmless")
+
+    def surplus(side: str, share: Column) -> Column:
+        return F.log((F.sum(count * F.col(side)) + 1) / (F.sum(count * decided * share) + 1))
+
+    weight = F.round(surplus("personal", F.col("share")) - surplus("harmless", 1 - F.col("share")), 6)
+    traits = labelled.groupBy("trait").agg(weight.alias("weight"), F.sum(count).alias("count"))
+    telling = traits.where((count >= LEAST_TRAIT_COUNT) & (F.abs("weight") >= LEAST_WEIGHT))
+    best = telling.orderBy(F.desc(F.abs("weight") * count), "trait").limit(max_traits)
+    rows = collect_bounded(best, max_traits, "traits")
+    return {row.trait: min(max(row.weight, -MOST_WEIGHT), MOST_WEIGHT) for row in rows}
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -112,13 +166,45 @@ def _sure_spans() -> Column:
 
 
 def _learned_spans(model: SpanModel, threshold: float) -> Column:
-    def score(signature: Column) -> Column:
-        weights = F.lit([model.weights[name] for name in _FEATURES])
-        terms = F.transform(weights, lambda weight, bit: weight * F.getbit(signature, bit))
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-    least = float(_log_odds(threshold))
-    return _spans(CANDIDATE_KINDS, lambda kind: lambda match: let(_signature(kind)(match), score) >= least)
+    # Spark searches a map entry by entry, so the traits are shelved by a checksum.
+    shelves = [{} for _ in range(_TRAIT_SHELVES)]
+    for trait, weight in model.traits.items():
+        shelves[zlib.crc32(trait.encode()) % _TRAIT_SHELVES][trait] = weight
+    shelves = F.from_json(F.lit(json.dumps(shelves)), "array<map<string, double>>")
+    weights = F.lit([model.weights[name] for name in _FEATURES])
+    voters = sum(1 << at for at, signal in enumerate(SIGNALS) if signal.vote)
+
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + F.coalesce(term, F.lit(0.0)))
+
+    def weigh(trait: Column) -> Column:
+        return F.try_element_at(shelves[(F.crc32(trait) % _TRAIT_SHELVES).cast("int")], trait)
+
+    def score(kind: CandidateKind, match: Column) -> Column:
+        def by_signals(signature: Column) -> Column:
+            voted = total(F.transform(weights, lambda weight, bit: weight * F.getbit(signature, bit)))
+            return F.when(signature.bitwiseAND(voters) == 0, model.base_odds[kind.name]).otherwise(voted)
+
+        return let(_signature(kind)(match), by_signals) + total(F.transform(_traits(kind, match), weigh))
+
+    return _spans(CANDIDATE_KINDS, lambda kind: lambda match: score(kind, match) >= float(_log_odds(threshold)))
+
+
+def _traits(kind: CandidateKind, match: Column) -> Column:
+    """A candidate's shape, the words around it and, unless it is a code, its own, each as ``kind/trait=value``."""
+    shape = F.left(match["value"], F.lit(CONTEXT_CHARS))
+    for characters, mark in ((r"\p{Ll}++", "a"), (r"\p{Lu}++", "A"), ("[0-9]++", "9")):
+        shape = F.regexp_replace(shape, characters, mark)
+    words = {
+        "before": ("before", r"(\p{L}++)\P{L}*+\z"),
+        "two_before": ("before", r"(\p{L}++ \p{L}++)\P{L}*+\z"),
+        "after": ("after", r"\A\P{L}*+(\p{L}++)"),
+    }
+    if kind.name in _WORDED_KINDS:
+        words |= {"first": ("value", r"(\p{L}++)"), "last": ("value", r"(?<!\p{L})(\p{L}++)\P{L}*+\z")}
+    values = {name: F.lower(F.regexp_extract(match[field], pattern, 1)) for name, (field, pattern) in words.items()}
+    named = (F.concat(F.lit(f"{kind.name}/{name}="), value) for name, value in {"shape": shape, **values}.items())
+    return F.filter(F.array(*named), lambda trait: ~trait.endswith("="))
 
 
 def _spans(kinds: Sequence[SureKind | CandidateKind], test_for: Callable) -> Column:

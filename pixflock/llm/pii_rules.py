@@ -63,6 +63,11 @@ def _after(words: str) -> str:
     return rf"(?iu){_any_of(words)}(?:[ .]*+(?:is|ist|est|es|number|no|nr|at|on|me|us))*+\W{{0,4}}$"
 
 
+def _before(words: str) -> str:
+    """Text that starts with one of the words, perhaps after punctuation."""
+    return rf"(?iu)^\W{{0,3}}{_any_of(words)}"
+
+
 HAS_DIGIT, HAS_MARK, HAS_TWO_CAPITALS = "[0-9]", "[0-9=:@]", r"\p{Lu}\p{Ll}++ \p{Lu}"
 
 SURE_KINDS = (
@@ -98,11 +103,28 @@ NOT_NAMES = """
     All Apache Bank City Commons Company Creative Das Der Die El General Inc La Le Les License Los New Public Saint
     San States Street The This United University
 """
-STREET_WORDS = "Allee Ave Avenida Avenue Boulevard Calle Court Drive Lane Place Platz Rd Road Rue Straße Street Weg"
+BEFORE_NAMES = "appelle ask attn author contact hallo heiße hello hi hola llamo name nom nombre regards signed thanks"
+AFTER_NAMES = "asked born dijo écrit escribió habite lives replied sagte said says schrieb told vive wohnt wrote"
+# Street words follow the street's name in English, lead it in French and Spanish, and end it in German.
+STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way"
+FRENCH_STREETS = "allée avenue boulevard chemin impasse place quai route rue"
+SPANISH_STREETS = "avenida calle camino carrera paseo plaza"
+GERMAN_STREETS = "allee damm gasse platz strasse straße ufer weg"
+PARTICLES = "de del des du la las le les los"
 KEY_PREFIXES = "AIza AKIA ASIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-"
 PLACEHOLDERS = "changeme dummy example placeholder redacted xxxx"
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_NAME_PART = rf"{_CAPITALISED}(?:-?{_CAPITALISED})?+"
+_HOUSE = r"[0-9]{1,5}+[A-Za-z]?+(?![\w-]|[.,][0-9])"
+_STREET_NAME = rf"(?:(?: {_any_of(PARTICLES)}){{0,2}}+ (?:[dl]['’])?+{_NAME_PART}){{1,4}}+"
+_GERMAN_STREET = rf"(?iu:{'|'.join(GERMAN_STREETS.split())}|str\.)"
+_ADDRESSES = (
+    rf"{_HOUSE},?(?: bis)?+ (?iu:{_any_of(FRENCH_STREETS)}){_STREET_NAME}",
+    rf"{_HOUSE},?(?: {_CAPITALISED}){{2,4}}+",
+    rf"(?iu:{_any_of(SPANISH_STREETS)}){_STREET_NAME},? {_HOUSE}",
+    rf"(?=\p{{Lu}})(?:{_CAPITALISED} |[\p{{L}}-]{{3,40}}?){_GERMAN_STREET} {_HOUSE}",
+)
 CANDIDATE_KINDS = (
     CandidateKind(
         "secret",
@@ -112,9 +134,10 @@ CANDIDATE_KINDS = (
     CandidateKind(
         "name",
         HAS_TWO_CAPITALS,
-        rf"(?<!\p{{L}})(?=\p{{Lu}})(?!{_any_of(TITLES)}){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
+        rf"(?<!\p{{L}})(?=\p{{Lu}})(?!(?iu){_any_of(f'{TITLES} {BEFORE_NAMES}')})"
+        rf"{_NAME_PART}(?: {_NAME_PART}){{1,2}}+",
     ),
-    CandidateKind("address", HAS_MARK, r"(?<![\w.-])[0-9]{1,5}+,?(?: \p{Lu}\p{Ll}++){2,4}+"),
+    CandidateKind("address", HAS_DIGIT, rf"(?<![\p{{L}}\w.-])(?:{'|'.join(_ADDRESSES)})"),
     CandidateKind(
         "local_phone", HAS_MARK, r"(?<![\w+.()/-])(?<![0-9)] )\(?[0-9]{2,5}+\)?(?:[ ./-][0-9]{2,8}+){1,4}+(?!\w)"
     ),
@@ -153,22 +176,28 @@ SIGNALS = (
     Signal("given_name", 1, "value", {"name": _any_of(GIVEN_NAMES) + " "}),
     Signal("family_name", 1, "value", {"name": " " + _any_of(FAMILY_NAMES)}),
     Signal("not_a_name", -1, "value", {"name": _any_of(NOT_NAMES)}),
-    Signal("street_word", 1, "value", {"address": _any_of(STREET_WORDS)}),
+    Signal(
+        "street_word",
+        1,
+        "value",
+        {"address": rf"(?iu){_any_of(f'{STREET_WORDS} {FRENCH_STREETS} {SPANISH_STREETS}')}|{_GERMAN_STREET} [0-9]"},
+    ),
     Signal("key_prefix", 1, "value", {"secret": f"^(?:{'|'.join(KEY_PREFIXES.split())})"}),
     Signal("placeholder", -1, "value", {"secret": f"(?i){'|'.join(PLACEHOLDERS.split())}"}),
-    # The words before the candidate.
+    # The words around the candidate.
     Signal(
         "personal_cue",
         1,
         "before",
         {
             "secret": _after("apikey bearer contraseña key passe passwd password passwort pwd secret token"),
-            "name": _after(f"{TITLES} author contact name nom nombre regards signed"),
+            "name": _after(f"{TITLES} {BEFORE_NAMES} met"),
             "address": _after("address adresse anschrift dirección lives"),
             "local_phone": _after("call fax mobile phone tel tél telefon teléfono telephone téléphone"),
             "id_number": _after("ausweis dni passport pasaporte passeport security ssn"),
         },
     ),
+    Signal("later_cue", 1, "after", {"name": _before(AFTER_NAMES), "address": r"^, (?:[0-9]{4,5} \p{Lu}|Apt|Suite)"}),
     Signal("technical_cue", -1, "before", dict.fromkeys(_CODES, _after(_TECHNICAL))),
     Signal("after_article", -1, "before", {"name": rf"(?i){_any_of('a an das der die el la le les los the')} $"}),
     # Plain features.

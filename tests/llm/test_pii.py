@@ -7,11 +7,13 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 
 from pixflock.llm import queries
 from pixflock.llm.pii import estimate_reliabilities, find_personal_data, fit_span_model, redact_personal_data
+from pixflock.llm.pii_rules import CANDIDATE_KINDS, FAMILY_NAMES, GIVEN_NAMES, SIGNALS
 from tests.helpers import plan_of
-from tests.llm.corpora import counted, documents, odd_rows
+from tests.llm.corpora import counted, documents, odd_rows, prose
 
 PERSONAL = {
     "Write to Dr. Anna Quorvel today": ("name", "Anna Quorvel"),
@@ -21,6 +23,11 @@ PERSONAL = {
     "please call (555) 010-0199 soon": ("local_phone", "(555) 010-0199"),
     "the SSN is 123-45-6789.": ("id_number", "123-45-6789"),
     "who lives at 12 Maple Street now": ("address", "12 Maple Street"),
+    "Contact Priya Raman about it": ("name", "Priya Raman"),
+    "send it to 221B Baker Street please": ("address", "221B Baker Street"),
+    "sie zog in die Hauptstraße 12 um": ("address", "Hauptstraße 12"),
+    "écrivez au 12 rue de la Paix demain": ("address", "12 rue de la Paix"),
+    "está en la Calle Mayor 5, cerca": ("address", "Calle Mayor 5"),
 }
 HARMLESS = [
     "Licensed under the Apache License in New York",
@@ -50,6 +57,44 @@ def plain_spans(text):
     )
 
 
+def plain_learned_spans(text, model):
+    for kind in CANDIDATE_KINDS:
+        found = list(regex.finditer(kind.pattern, text))
+        gaps = [text[a:b] for a, b in zip([0, *(one.end() for one in found)], [*(one.start() for one in found), None])]
+        for match, before, after in zip(found, gaps, gaps[1:]):
+            fields = {"value": match[0], "before": before[-32:], "after": after[:32]}
+            fired = [one for one in SIGNALS if regex.search(one.patterns.get(kind.name, "(?!)"), fields[one.field])]
+            names = [kind.name, *(one.name for one in fired)] + ["unsupported"] * all(one.vote <= 0 for one in fired)
+            odds = sum(map(model.weights.get, names)) if any(one.vote for one in fired) else model.base_odds[kind.name]
+            value, before, after = (regex.findall(r"\p{L}+", field.lower()) for field in fields.values())
+            marks = ("a" if c.islower() else "A" if c.isupper() else "9" if c.isdigit() else c for c in match[0][:32])
+            traits = {"shape": [re.sub(r"([aA9])\1+", r"\1", "".join(marks))], "before": before[-1:], "after": after[:1]}
+            traits |= {"first": value[:1], "last": value[-1:]}
+            if " ".join(before[-2:]) in fields["before"].lower():
+                traits["two_before"] = before[-2:]
+            odds += sum(model.traits.get(f"{kind.name}/{name}={' '.join(words)}", 0) for name, words in traits.items())
+            if 1 / (1 + np.exp(-odds)) >= 0.6:
+                yield kind.name, *match.span()
+
+
+def made_up_sentence(seed, listed_share):
+    """A sentence and its personal data, if any. Only ``listed_share`` of the names are in a gazetteer."""
+    rng = random.Random(seed)
+    one, two = prose(seed, 2, vocabulary=10**9).title().split()
+    listed = f"{rng.choice(GIVEN_NAMES.split())} {rng.choice(FAMILY_NAMES.split())}"
+    name, house = listed if rng.random() < listed_share else f"{one} {two}", rng.randint(1, 300)
+    street = rng.choice([f"{house}B {one} Road", f"{one}straße {house}", f"{house} rue du {one}", f"calle {one} {house}"])
+    frames, value, kind = rng.choice(
+        [
+            (["our colleague {} joined today", "we interviewed {} yesterday", "the patient {} recovered"], name, "name"),
+            (["deliver it to {} tomorrow", "wir treffen uns: {}", "rendez-vous au {} ce soir"], street, "address"),
+            (["flights to {} were late", "they installed {} twice", "a bottle of {} costs more"], f"{one} {two}", None),
+            (["ranked {} overall", "room for {} cartons"], f"{house} {one} {two}", None),
+        ]
+    )
+    return rng.choice(frames).format(value), [(kind, value)] * bool(kind)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_span_model(documents(spark, list(enumerate([*PERSONAL, *HARMLESS] * 5)) + odd_rows(), clashing=True))
@@ -81,6 +126,19 @@ def test_the_classifier_adds_personal_spans_and_no_others(spark, model):
         assert found == ([PERSONAL[text]] if text in PERSONAL else [])
 
 
+def test_unlisted_names_and_addresses_are_found_in_held_out_sentences(spark):
+    learnt = fit_span_model(documents(spark, [(at, made_up_sentence(at, 0.5)[0]) for at in range(1200)]))
+    held_out = [made_up_sentence(seed, 0) for seed in range(5000, 5400)]
+    rows = find_personal_data(documents(spark, [(at, text) for at, (text, _) in enumerate(held_out)]), learnt).collect()
+    found = {(at, s.kind, held_out[at][0][s.start : s.end]) for at, _, spans in rows for s in spans}
+    wanted = {(at, *span) for at, (_, spans) in enumerate(held_out) for span in spans}
+    assert len(wanted) > 150 and len(found & wanted) >= 0.95 * max(len(found), len(wanted))
+    for at, _, spans in rows:
+        assert list(map(tuple, spans)) == list(plain_learned_spans(held_out[at][0], learnt))
+    votes_alone = learnt._replace(traits={})
+    assert not any(span[0] == "name" for text, _ in held_out for span in plain_learned_spans(text, votes_alone))
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng, true_shares = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = rng.choice([-1, 1], (20_000, 1))
