@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+from pixflock.llm import queries
 from pixflock.llm.exact_dedup import exact_duplicates
 from tests.llm.corpora import counted, documents, id_order, odd_rows, prose, words_of
 
@@ -24,3 +25,7 @@ def test_colliding_digests_and_a_hot_text_merge_nothing_wrongly(spark, no_broadc
     rows = [(at, "hot" + " " * (at % 7) + "text" if at % 3 == 0 else prose(at % 400, 4)) for at in range(900)]
     found = exact_duplicates(documents(spark, rows, partitions=7), salts=3, digest_chars=1)
     assert counted(found) == plain_duplicates(rows)
+
+
+def test_the_query_equals_plain_grouping(spark, data_dir, given_rows):
+    assert counted(queries.exact_dedup(spark, data_dir)) == plain_duplicates(given_rows)

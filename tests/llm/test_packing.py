@@ -50,6 +50,18 @@ def test_exchanges_close_most_of_the_gap_that_best_fit_decreasing_leaves():
     assert len(improve_by_swaps(start, lengths, 2048)) - fewest < (len(start) - fewest) / 3
 
 
+def test_small_cases_against_the_exhaustive_optimum():
+    def fewest(lengths, fills=()):
+        if not lengths:
+            return len(fills)
+        places = {fill: at for at, fill in enumerate((*fills, 0)) if fill + lengths[0] <= 30}
+        return min(fewest(lengths[1:], (*fills[:at], fill + lengths[0], *fills[at + 1 :])) for fill, at in places.items())
+
+    cases = -np.sort(-np.random.default_rng(0).integers(4, 17, (150, 9)))
+    gaps = [len(improve_by_swaps(best_fit(case, 30), case, 30)) - fewest(case) for case in cases.tolist()]
+    assert set(gaps) <= {0, 1} and sum(gaps) <= 3
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=50))
 def test_the_search_loses_nothing_and_never_lowers_the_squared_fill(lengths):

@@ -54,3 +54,13 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, tables, no_docs):
     plan = corpus_pipeline.run(spark, tables)
     assert plan.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert plan.count() == 0
+
+
+def test_a_whole_run_packs_exactly_what_the_stages_keep(spark, tables):
+    stories = [(at, story(at, INSULTS[0] if at % 4 == 0 else None)) for at in range(100, 300)]
+    # The address is made up for the test.
+    planted = [(400, prose(40, 80)), (401, f"{stories[1][1]}\nWrite to ann@example.org"), (403, None)]
+    planted.append((402, re.sub(r"((?:\S+ ){9})", "\\1\n", prose(40, 80))))
+    documents(spark, stories + planted).write.parquet(f"{tables}/documents.parquet")
+    kept = [row for row in stories if row[0] % 4] + [planted[0], (401, "Write to <EMAIL>"), (403, None)]
+    assert_packs(corpus_pipeline.run(spark, tables).collect(), kept)

@@ -1,11 +1,13 @@
 from collections import Counter
+from hashlib import sha256
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pixflock.llm import queries
 from pixflock.llm.automaton import SuffixAutomaton, build_automaton
 from pixflock.llm.substrings import remove_repeated_spans
-from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.llm.corpora import counted, documents, odd_rows, prose, words_of
 
 
 def plain_removal(rows, width):
@@ -54,3 +56,8 @@ def test_the_threshold_is_sharp_and_other_white_space_stays(spark):
     found = remove_repeated_spans(documents(spark, rows), window=3).orderBy("doc_id").collect()
     assert [row.text for row in found] == ["Title\n\n\nend", "x ", "a b x b c"]
     assert [row.spans for row in found] == [[(1, 4)], [(1, 4)], []]
+
+
+def test_the_query_equals_counting_windows(spark, data_dir, given_rows):
+    expected = Counter((*row[:3], sha256(row[3].encode()).hexdigest()) for row in plain_removal(given_rows, 35))
+    assert counted(queries.repeated_span_removal(spark, data_dir)) == expected
