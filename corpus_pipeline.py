@@ -20,27 +20,45 @@ from pixflock.storage import scratch_table
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labelled ones rejects. Without labels, all stay."""
+    """Drop the documents that a model trained on the labelled ones rejects. Without labels, all stay.
+
+    Each row is scored alone, so repeated rows stay or go together, and a score of exactly 0.7 goes. A very long
+    text is scored whole, and its length alone never rejects it.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of like lines, and drop documents left without words. Repeated rows count as one."""
+    """Keep one of each group of like lines, and drop the documents that are left without words.
+
+    The first in the document with the smallest id stays; null ids come last. Repeated rows count as one document
+    and keep the same lines. Very long texts and lines are compared whole.
+    """
     return drop_duplicate_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies or repeated rows."""
+    """Keep one row, that with the smallest id, of each group of near copies or repeated rows.
+
+    Null ids come last, and a hash of the text decides between equal ids. Very long texts count with all shingles.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays."""
+    """Replace personal data by the name of its kind. Every row stays, and repeated rows are changed alike.
+
+    Very long texts are searched whole. Overlapping spans go as one, named by the first and then the longest.
+    """
     return redact_personal_data(docs, fit_span_model(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens."""
+    """Give every piece of every row its place in a sequence of 2,048 tokens.
+
+    A very long text gives as many pieces as it needs, and repeated rows give repeated pieces. Equally long pieces
+    are placed in the order of their hashes.
+    """
     return packing_plan(docs)
 
 
