@@ -9,8 +9,7 @@ import numpy as np
 
 from pixflock.llm import arrays
 
-# Long anchors are quicker, and short ones give a tighter bound.
-_ANCHORS, _LOOK_AHEAD = (12, 6), 8
+_ANCHOR, _LOOK_AHEAD = 8, 96
 # With more edits allowed than this, a block finds most of its letters in any text.
 _WIDEST_BAND = 256
 _PAIRS_AT_ONCE, _PAIRS_WORTH_SIFTING = 2048, 32
@@ -29,7 +28,7 @@ def letters_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def are_similar(ones: list[str], others: list[str], percent: int) -> np.ndarray:
     """Which pairs of texts have at least ``percent`` edit similarity. Cheap bounds settle most of them."""
     limits = [allowed_edits(max(len(one), len(other)), percent) for one, other in zip(ones, others)]
-    similar = np.array(list(map(_is_anchored, ones, others, limits)), bool)
+    similar = np.array(list(map(_anchored_edits, ones, others))) <= limits
     unsure = np.flatnonzero(~similar)
     if len(unsure) >= _PAIRS_WORTH_SIFTING:
         texts = [side[at] for side in (ones, others) for at in unsure]
@@ -71,7 +70,7 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap bounds settle most cases."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _is_anchored(one, other, limit) or _stays_within(one, other, limit)
+    return _anchored_edits(one, other) <= limit or _stays_within(one, other, limit)
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -126,20 +125,26 @@ def _climb(rises: int, falls: int, rows: int) -> int:
     return (rises & first).bit_count() - (falls & first).bit_count()
 
 
-def _is_anchored(one: str, other: str, limit: int) -> bool:
-    return any(_anchored_edits(one, other, anchor) <= limit for anchor in _ANCHORS)
-
-
-def _anchored_edits(one: str, other: str, anchor: int) -> int:
+def _anchored_edits(one: str, other: str) -> int:
     """An upper bound: match short pieces of one string in the other, in order, and rewrite what lies between."""
     edits = done = other_done = 0
-    for at in range(0, len(one), anchor):
-        piece = one[at : at + anchor]
-        found = other.find(piece, other_done, other_done + at - done + _LOOK_AHEAD * anchor)
+    for at in range(0, len(one) - _ANCHOR + 1, _ANCHOR):
+        found = other.find(one[at : at + _ANCHOR], other_done, other_done + at - done + _LOOK_AHEAD)
         if found >= 0:
-            edits += max(at - done, found - other_done)
-            done, other_done = at + len(piece), found + len(piece)
-    return edits + max(len(one) - done, len(other) - other_done)
+            if at > done or found > other_done:
+                edits += _rewritten(one[done:at], other[other_done:found])
+            done, other_done = at + _ANCHOR, found + _ANCHOR
+    return edits + _rewritten(one[done:], other[other_done:])
+
+
+def _rewritten(one: str, other: str) -> int:
+    """The edits that replace everything between two strings' common beginning and ending."""
+    head, tail, shorter = 0, 0, min(len(one), len(other))
+    while head < shorter and one[head] == other[head]:
+        head += 1
+    while head + tail < shorter and one[~tail] == other[~tail]:
+        tail += 1
+    return max(len(one), len(other)) - head - tail
 
 
 def _common_letters(

@@ -27,7 +27,7 @@ from pixflock.llm.line_views import VIEWS, line_views
 from pixflock.llm.linking import linked_components
 from pixflock.llm.simhash import Closeness, close_groups, confirmed_groups
 from pixflock.operators.skew import join_lookup, join_sparse
-from pixflock.storage import scratch_table
+from pixflock.storage import measured_table, scratch_table
 from pixflock.tasks import Batches, map_batches
 
 _IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte != ord("\n"))
@@ -97,7 +97,8 @@ def _removals(docs: DataFrame, match: LineMatch) -> DataFrame:
     """The ``key`` of each document that loses lines, with their numbers, ``removed``."""
     schema = f"key {KEY_TYPE}, number int, digest binary, views {VIEWS}"
     lines = map_batches(keyed_texts(docs), partial(_lines, match=match), schema)
-    lines = scratch_table(lines.withColumn("node", F.monotonically_increasing_id()), "lines")
+    # Hashes do not compress, so they are stored plainly.
+    lines, _ = measured_table(lines.withColumn("node", F.monotonically_increasing_id()), "lines")
     place = F.struct("key", "number")
     forms = lines.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
     repeated = forms.where("copies > 1").drop("copies")
@@ -130,8 +131,8 @@ def _links(docs: DataFrame, distinct: DataFrame, match: LineMatch) -> DataFrame:
         entries = named.select(F.col("name").alias("node"), F.inline("views"))
         suspects = close_groups(entries.withColumn("pool", F.explode("pools")).drop("pools"), close).distinct()
         suspects = scratch_table(suspects.withColumnsRenamed({"group": "pool", "node": "name"}), "suspects")
-        wanted = join_sparse(named.select("name", "key", "number", "node"), suspects.select("name").distinct(), ["name"])
-        wanted = scratch_table(wanted, "wanted")
+        places = named.select("name", "key", "number", "node")
+        wanted = scratch_table(join_sparse(places, suspects.select("name").distinct(), ["name"]), "wanted")
         entries = suspects.join(wanted.select("name", "node"), "name").join(_forms_of(docs, wanted), "node")
         groups = close_groups(entries.drop("name"), similar)
     return groups.select("node", F.col("group").alias("root"))

@@ -64,7 +64,7 @@ def _views(forms: Sequence[str], lengths: np.ndarray, percent: int, pools: int)
 
 def _by_grams(forms: Sequence[str], scale: int, pools: int) -> tuple[np.ndarray, np.ndarray]:
     gram = 2 + scale
-    stretch = gram + min(scale + 1, 2)
+    stretch = gram + min(2 * scale + 1, 4)
     # With this much padding, every stretch touches exactly one line.
     padding = "\n" * (stretch - 1)
     letters, bounds = letters_of([*(padding + form for form in forms), padding])
@@ -74,23 +74,25 @@ def _by_grams(forms: Sequence[str], scale: int, pools: int) -> tuple[np.ndarray,
         hashes *= _ODD
         if size == gram:
             prints = simhashes(_scrambled(hashes), bounds)
-    hashes, orders = _scrambled(hashes), _scrambled(np.arange(1, pools + 1, dtype=np.uint32)) | 1
-    return prints, np.column_stack([np.minimum.reduceat(hashes * order, bounds[:-1]) * order for order in orders])
+    hashes, orders = _scrambled(hashes), arrays.mix(np.arange(pools, dtype=np.uint64)).astype(np.uint32) | 1
+    # Stretches that are mostly padding would make huge pools, so only the shortest lines keep them.
+    trim = len(padding) if scale else 0
+    spans = np.column_stack([bounds[:-1] + trim, bounds[1:] - max(trim, 1)]).ravel()
+    return prints, np.column_stack([np.minimum.reduceat(hashes * order, spans)[::2] * order for order in orders])
 
 
 def _by_place(forms: Sequence[str], pools: int) -> tuple[np.ndarray, np.ndarray]:
     letters, bounds = letters_of(forms)
     starts, lengths = bounds[:-1, None], np.diff(bounds)[:, None]
     places = np.arange(len(letters), dtype=np.uint32) - starts.astype(np.uint32).repeat(lengths.ravel())
-    features = _scrambled(places * _ODD + letters)
+    features = _scrambled((places * _ODD + letters) * _ODD)
     first, second = np.hsplit(features[starts + lengths * np.arange(1, 4 * pools, 2) // (4 * pools)], 2)
-    return simhashes(features, bounds), _scrambled(first + lengths.astype(np.uint32)) ^ second
+    return simhashes(features, bounds, may_repeat=False), _scrambled(first + lengths.astype(np.uint32)) ^ second
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """Mix 32-bit numbers one to one."""
-    values = values ^ values >> 16
-    values *= _ODD
-    values ^= values >> 15
-    values *= _ODD
-    return values
+    mixed = values >> 15
+    mixed ^= values
+    mixed *= _ODD
+    return mixed

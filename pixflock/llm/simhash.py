@@ -28,7 +28,7 @@ from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, columns_of, map_batches
 
 BITS, BLOCKS = 256, 32
-TILE_ENTRIES, TILE_LETTERS, PORTION_BYTES, PAIRS_AT_ONCE = 32_768, 16 << 20, 512 << 10, 1 << 18
+TILE_ENTRIES, TILE_LETTERS, PORTION_BYTES, PAIRS_AT_ONCE = 32_768, 16 << 20, 2 << 20, 1 << 16
 # Without fingerprints every pair of two tiles may need confirming, so those tiles are this many times smaller.
 UNSIFTED_TILES = 64
 # Pools are sized up from a sample of this many entries per tile, which decides only how the join is run.
@@ -37,11 +37,11 @@ SAMPLED_PER_TILE = 256
 MOST_OPEN_TILES = BLOCKS
 
 _ANY_BLOCK = -1
-_SETS_AT_ONCE = 256
-# A feature votes with a row of the Hadamard matrix or its negative. Rows weigh slightly differently, to break ties.
-_ROWS = np.arange(BITS, dtype=np.uint64)
-_VOTES = np.where(np.bitwise_count(_ROWS[:, None] & _ROWS[arrays.mix(_ROWS).argsort()]) & 1, -1, 1)
-_VOTES = (_VOTES * (4 * BITS + np.arange(BITS)[:, None])).astype(np.float32)
+_SET_BITS, _SIDE = 7, 16
+# A feature votes with a row of a Hadamard matrix or its negative. Rows weigh slightly differently, to break ties.
+_HADAMARD = np.where(np.bitwise_count(np.arange(_SIDE)[:, None] & np.arange(_SIDE)) & 1, -1, 1).astype(np.float32)
+_ROW_WEIGHTS = np.arange(4 * BITS, 5 * BITS, dtype=np.float32)[:, None]
+_BIT_ORDER = arrays.mix(np.arange(BITS, dtype=np.uint64)).argsort()
 
 
 class Closeness(NamedTuple):
@@ -55,19 +55,23 @@ class Closeness(NamedTuple):
     confirm: Callable[[list[str], list[str]], np.ndarray] | None = None
 
 
-def simhashes(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def simhashes(features: np.ndarray, bounds: np.ndarray, may_repeat: bool = True) -> np.ndarray:
     """One row of ``BLOCKS`` bytes for each set of 32-bit feature hashes: bit by bit, what most features vote for.
 
-    A repeated feature votes once. Features are tallied by the row they vote with, so one product counts all votes.
+    A repeated feature votes once. Its top nine bits choose the sign and row that it votes with, so a tally of
+    those and a Hadamard transform, done as two small products, count all votes.
     """
-    prints = []
-    for first in range(0, len(bounds) - 1, _SETS_AT_ONCE):
-        own = bounds[first : first + _SETS_AT_ONCE + 1]
-        numbers = np.arange(len(own) - 1, dtype=np.uint32) << 24
-        voters = arrays.distinct(numbers.repeat(np.diff(own)) | features[own[0] : own[-1]] >> 8)
-        tally = np.bincount(voters >> 15, minlength=len(numbers) * 2 * BITS).reshape(-1, 2, BITS)
-        prints.append(np.packbits((tally[:, 0] - tally[:, 1]).astype(np.float32) @ _VOTES > 0, axis=1))
-    return np.concatenate(prints)
+    prints, sets = [], 1 << _SET_BITS
+    for first in range(0, len(bounds) - 1, sets):
+        own = bounds[first : first + sets + 1]
+        numbers = np.arange(len(own) - 1, dtype=np.uint32) << 16
+        voters = features[own[0] : own[-1]] & ~np.uint32(sets - 1 << 16) | numbers.repeat(np.diff(own))
+        tally = np.zeros(2 * BITS * sets, np.float32)
+        np.add.at(tally, (arrays.distinct(voters) if may_repeat else voters) >> 16, np.float32(1))
+        weighted = np.subtract(*tally.reshape(2, BITS, sets)) * _ROW_WEIGHTS
+        votes = _HADAMARD @ (_HADAMARD @ weighted.reshape(_SIDE, -1)).reshape(_SIDE, _SIDE, sets)
+        prints.append(np.packbits((votes.reshape(BITS, sets) > 0)[_BIT_ORDER].T[: len(numbers)].ravel()))
+    return np.concatenate(prints).reshape(-1, BLOCKS)
 
 
 def close_groups(entries: DataFrame, closeness: Closeness) -> DataFrame:
@@ -203,24 +207,32 @@ class _Pools:
 
     def connect(self) -> np.ndarray:
         """Each entry's label, the first entry that close pairs connect it to."""
-        order = np.arange(len(self.label))
+        pool, is_split = arrays.changes(self.pool).cumsum(), (self.block != _ANY_BLOCK).any()
+        # In a pool of fewer entries than blocks, looking at each pair's blocks is quicker than sorting by them.
+        tiny = np.bincount(pool)[pool] < BLOCKS
+        few, order = np.flatnonzero(tiny), np.flatnonzero(~tiny)
+        self._compare(few, *self._later_partners(few, arrays.changes(pool[few])), _ANY_BLOCK)
         for block, values in enumerate(self.entries.prints.T.copy()):
-            rows = order[((self.block == block) | (self.block == _ANY_BLOCK))[order]]
+            rows = order[np.isin(self.block[order], (block, _ANY_BLOCK))] if is_split else order
             rows = rows[values[rows].argsort(kind="stable")]
-            opens = arrays.changes(values[rows]) | arrays.changes(self.pool[rows])
+            opens = arrays.changes(values[rows]) | arrays.changes(pool[rows])
             firsts, counts = self._later_partners(rows, opens)
             if counts.sum() > BLOCKS * len(rows):
                 # Neighbours alone connect most of a family of near copies.
                 neighbours = np.flatnonzero(~opens)
                 self._merge(rows[np.array([neighbours - 1, neighbours])], block)
-                rows, order = rows[np.lexsort((self.label[rows], opens.cumsum()))], self.label.argsort(kind="stable")
+                rows = rows[np.lexsort((self.label[rows], opens.cumsum()))]
+                order = order[self.label[order].argsort(kind="stable")]
                 firsts, counts = self._later_partners(rows, opens)
-            asking = np.flatnonzero(counts)
-            for some in np.split(asking, np.flatnonzero(arrays.changes(counts[asking].cumsum() // PAIRS_AT_ONCE)))[1:]:
-                partners = rows[arrays.ranges(firsts[some], counts[some])]
-                self._merge(np.array([rows[some].repeat(counts[some]), partners]), block)
+            self._compare(rows, firsts, counts, block)
         return self.label
 
+    def _compare(self, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray, block: int) -> None:
+        asking = np.flatnonzero(counts)
+        for some in np.split(asking, np.flatnonzero(arrays.changes(counts[asking].cumsum() // PAIRS_AT_ONCE)))[1:]:
+            partners = rows[arrays.ranges(firsts[some], counts[some])]
+            self._merge(np.array([rows[some].repeat(counts[some]), partners]), block)
+
     def _later_partners(self, rows: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the rest of each row's bucket starts, after the run of its own label, and how long that rest is."""
 
@@ -234,7 +246,7 @@ class _Pools:
     def _merge(self, pairs: np.ndarray, block: int) -> None:
         """Connect the close ``pairs`` that agree in no earlier block. Each label tries its nearest partners first."""
         pairs = self.entries.near(pairs[:, self.label.take(pairs[0]) != self.label.take(pairs[1])])
-        pairs, tries = pairs[:, self.entries.equal_blocks(pairs).argmax(axis=1) == block], 1
+        pairs, tries = pairs[:, self.entries.equal_blocks(pairs).argmax(axis=1) >= block], 1
         while pairs.size:
             askers = self.label[pairs].max(axis=0)
             order = askers.argsort(kind="stable")
