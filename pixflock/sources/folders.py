@@ -1,64 +1,98 @@
 """A real folder as a file table: ``path`` relative to it, ``modified_at``, ``size_bytes`` and ``content``.
 
-Contents are read only by queries that use them, and filters on the path skip whole files. Spark's file
-sources pass over empty files and names that start with ``_`` or ``.``, although cameras write names like
-``_DSC0001.JPG``. The executors list and fetch those through Arrow's file systems.
+Spark's own file sources keep an entry per file on the driver, and pass over empty files and names that start
+with ``_`` or ``.``, although cameras write names like ``_DSC0001.JPG``. So the executors list the folder into a
+manifest, and the table is that manifest, partitioned by the files' bytes. Contents are fetched only by queries
+that use them, and only for the files that are left after filters on the other columns and :func:`only_paths`.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
-import os
+import math
 import re
-from collections.abc import Iterator
-from contextlib import suppress
-from typing import NamedTuple
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pixflock.bounded import small_table
-from pixflock.session import ship_package
-from pixflock.storage import locate_folder, materialize, read_or_empty
-from pixflock.tasks import Columns, gathered, map_rows
+from pixflock.operators.skew import join_side
+from pixflock.sources.file_access import address_of, fetch_bytes, open_root
+from pixflock.sources.manifest import MANIFEST, list_files
+from pixflock.storage import locate_folder, make_folder, observed_table, read_or_empty
+from pixflock.tasks import Batches, map_batches, slices, task_count
 
 log = logging.getLogger(__name__)
 
 # By default, a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "3650000d"}
-# The names that Spark's file sources take for bookkeeping, at any depth.
-_HIDDEN = re.compile(r"(\A|/)(\.|_[^=/]*(/|\Z))|\._COPYING_(/|\Z)")
-_LISTING = "path string, modified_at timestamp, size_bytes bigint"
-_ENTRIES_AT_ONCE = 4096
+# A task reads up to this many bytes; opening a file counts like the second number.
+TASK_BYTES, OPEN_BYTES = 128 << 20, 16 << 10
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files at any depth below ``folder``, which must exist."""
-    files, store = _binary_files(spark, spark.read, folder), _Store.of(spark, folder)
-    return files.unionByName(store.with_content(store.passed_over(spark))) if store else files
+    """All files at any depth below ``folder``, which must exist, as they are listed at this call.
+
+    A further column, ``address``, tells later steps where to fetch bytes. Drop it before storing the table.
+    """
+    if not (address := _reachable(spark, folder)):
+        return _binary_files(spark, spark.read, folder)
+    manifest = list_files(spark, address)
+    tasks = task_count(spark, manifest.total_bytes + OPEN_BYTES * manifest.files, 16 * OPEN_BYTES, TASK_BYTES)
+    return with_content(manifest.table.repartition(tasks, "path").withColumn("address", F.lit(address)))
 
 
 def stream_folder(spark: SparkSession, folder: str, notes: str, files_per_batch: int) -> DataFrame:
-    """The files that appear below ``folder``, each once, however old their times are.
+    """The files below ``folder``, each once, however old their times are.
 
-    Empty and hidden files are those present at this call: the new ones are noted in the folder ``notes``,
-    which belongs with the stream's checkpoint. Those that appear later come with the next call.
+    The stream reads the files that :func:`note_new_files` has noted in the folder ``notes``, which belongs with its
+    checkpoint. This call notes those present now; call that function again to feed a stream that keeps running.
     """
+    if not (address := _reachable(spark, folder)):
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+        return _binary_files(spark, reader, folder)
+    note_new_files(spark, folder, notes, files_per_batch)
+    noted = spark.readStream.options(maxFilesPerTrigger=1, **ANY_FILE_AGE).schema(MANIFEST).parquet(notes)
+    dealt = noted.repartition(spark.sparkContext.defaultParallelism, "path")
+    return with_content(dealt.withColumn("address", F.lit(address)))
+
+
+def note_new_files(spark: SparkSession, folder: str, notes: str, files_per_batch: int) -> int:
+    """Add the files that ``notes`` does not list yet, about ``files_per_batch`` to a note, and count them."""
+    listed = list_files(spark, address_of(spark, folder)).table
+    new = listed.join(read_or_empty(spark, notes, MANIFEST), "path", "left_anti")
+    new, (count,) = observed_table(new, "new-files", F.count("*"))
+    if count:
+        new.repartition(math.ceil(count / files_per_batch)).write.mode("append").parquet(notes)
+    return count
+
+
+def only_paths(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The files whose ``path`` is among ``paths``. Of a real folder, no other file is opened."""
+    chosen = files.join(join_side(paths.select("path").distinct()), "path", "left_semi")
+    return with_content(chosen) if "address" in files.columns else chosen
+
 
-    def reader(files: int) -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=files, **ANY_FILE_AGE)
+def with_content(listed: DataFrame, path: str = "path") -> DataFrame:
+    """Fetch ``content`` for just these rows, by their ``address``. An earlier ``content`` is never computed."""
+    content = fetch_bytes(listed.sparkSession, F.col("address"), F.col(path), F.lit(0), F.col("size_bytes"))
+    return listed.withColumn("content", content)
 
-    files, store = _binary_files(spark, reader(files_per_batch), folder), _Store.of(spark, folder)
-    if not store:
-        return files
-    new = materialize(store.passed_over(spark).join(read_or_empty(spark, notes, _LISTING), "path", "left_anti"))
-    new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(notes)
-    return files.unionByName(store.with_content(reader(1).schema(_LISTING).parquet(notes).repartition("path")))
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to its ``path`` below ``folder``. A retried task writes the same bytes again."""
+    make_folder(files.sparkSession, folder)
+    address = address_of(files.sparkSession, folder)
+
+    def write(batches: Batches):
+        for batch in slices(batches, 16):
+            for file in batch.to_pylist():
+                if {"", ".."} & set(file["path"].split("/")):
+                    raise ValueError(f"{file['path']!r} is no path below {address}")
+                open_root(address).write(**file)
+        return ()
+
+    map_batches(files.select("path", "content"), write, "path string").write.format("noop").mode("append").save()
 
 
 def file_size(files: DataFrame) -> Column:
@@ -66,7 +100,18 @@ def file_size(files: DataFrame) -> Column:
     return F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content").cast("long")
 
 
+def _reachable(spark: SparkSession, folder: str) -> str | None:
+    address = address_of(spark, folder)
+    try:
+        open_root(address)
+    except (OSError, ValueError) as error:
+        log.warning("Spark lists %s on its driver, and leaves out empty and hidden files: %s", folder, error)
+        return None
+    return address
+
+
 def _binary_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The way to folders that only Hadoop has a file system for."""
     _, root = locate_folder(spark, folder)
     files = (
         reader.format("binaryFile")
@@ -79,65 +124,3 @@ def _binary_files(spark: SparkSession, reader: DataFrameReader | DataStreamReade
     relative = F.substr(F.regexp_replace(address, r"\A[^/]*:(//[^/]*)?", ""), F.lit(len(root) + 2))
     files = files.select(relative, "modificationTime", "length", "content")
     return files.toDF("path", "modified_at", "size_bytes", "content")
-
-
-class _Store(NamedTuple):
-    """A folder as Arrow reaches it."""
-
-    system: fs.FileSystem
-    root: str
-
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> _Store | None:
-        origin, root = locate_folder(spark, folder)
-        try:
-            return cls(*fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + quote(root)))
-        except (OSError, ValueError) as error:
-            log.warning("Empty files and names starting with _ or . in %s are not read: %s", folder, error)
-            return None
-
-    def passed_over(self, spark: SparkSession) -> DataFrame:
-        """The empty and hidden files. One task lists the root, and one each folder in it; a folder has no size."""
-
-        def expand(row: dict) -> Iterator[Columns]:
-            if row["size_bytes"] is not None:
-                return gathered([row.values()], list(row))
-            entries = self._walk(f"{self.root}/{row['path']}".rstrip("/"), descend=bool(row["path"]))
-            listed = ((entry.path[len(self.root) + 1 :], entry.mtime, entry.size) for entry in entries)
-            wanted = ((path, time, size) for path, time, size in listed if not size or _HIDDEN.search(path))
-            return gathered(wanted, list(row), _ENTRIES_AT_ONCE)
-
-        listed = small_table(spark, [("", None, None)], _LISTING)
-        for _ in range(2):
-            listed = map_rows(listed, expand, _LISTING).repartition(spark.sparkContext.defaultParallelism, "path")
-        return listed
-
-    def with_content(self, listed: DataFrame) -> DataFrame:
-        """Add each listed file's ``content``; null if it has gone since, as temporary files do."""
-
-        def read(path: str, size: int) -> bytes | None:
-            with suppress(FileNotFoundError), self.system.open_input_stream(f"{self.root}/{path}", None) as file:
-                return file.read() if size else b""
-
-        def fetch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for paths, sizes in batches:
-                yield from (pa.array([one], pa.binary()) for one in map(read, paths.to_pylist(), sizes.to_pylist()))
-
-        ship_package(listed.sparkSession)
-        return listed.withColumn("content", F.arrow_udf(fetch, "binary")("path", "size_bytes"))
-
-    def _walk(self, folder: str, descend: bool) -> Iterator[fs.FileInfo]:
-        for entry in self._entries(folder):
-            if entry.type == fs.FileType.Directory and descend:
-                yield from self._walk(entry.path, descend)
-            elif entry.type in (fs.FileType.File, fs.FileType.Directory):
-                yield entry
-
-    def _entries(self, folder: str) -> Iterator[fs.FileInfo]:
-        """A folder's own entries. A mounted one is read in portions; Arrow lists a remote one only as a whole."""
-        if not isinstance(self.system, fs.LocalFileSystem):
-            yield from self.system.get_file_info(fs.FileSelector(folder))
-            return
-        with os.scandir(folder) as entries:
-            while paths := [entry.path for entry in itertools.islice(entries, _ENTRIES_AT_ONCE)]:
-                yield from self.system.get_file_info(paths)

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from pixflock.bounded import small_table
 
@@ -64,6 +64,12 @@ def scratch_table(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def observed_table(frame: DataFrame, name: str, *totals: Column) -> tuple[DataFrame, list]:
+    """A scratch table, and aggregates over it that are taken while it is written instead of in jobs of their own."""
+    observation, named = Observation(), (total.alias(f"_{at}") for at, total in enumerate(totals))
+    return scratch_table(frame.observe(observation, *named), name), list(observation.get.values())
+
+
 def measured_table(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
     """A scratch table and its size in bytes. It is stored without compression, so its files tell that size."""
     folder = scratch_folder(frame.sparkSession, name)
@@ -134,6 +140,11 @@ def locate_folder(spark: SparkSession, folder: str) -> tuple[str, str]:
     return f"{address.getScheme()}://{address.getAuthority() or ''}", address.getPath().rstrip("/")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``; 0 if it is missing."""
     system, location = _locate(spark, path)
@@ -150,10 +161,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in one of the library's own folders; none if it is missing."""
     system, location = _locate(spark, folder)
-    names = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
-    return [int(found[1]) for name in names if (found := re.fullmatch(r"version=([0-9]+)", name))]
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(found[1]) for name in names_in(spark, folder) if (found := re.fullmatch(r"version=([0-9]+)", name))]
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixflock.sources.decoder import DEFAULT_FORMATS
 from pixflock.sources.folders import stream_folder
 from pixflock.sources.image_files import (
     IMAGE_SCHEMA,
@@ -21,17 +24,26 @@ from pixflock.streaming.batches import for_each_batch, read_batches, start, writ
 _COUNTS = ("n_images", "n_unreadable", "n_pixels")
 
 
-def ingest_folder(spark: SparkSession, folder: str, output: str, files_per_batch: int = 10_000) -> None:
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    files_per_batch: int = 10_000,
+    formats: Sequence[str] = DEFAULT_FORMATS,
+    max_pixels: int | None = None,
+) -> None:
     """Ingest or report every file that has appeared in ``folder`` since the last call, and return.
 
     Call it on a schedule. Old, hidden and empty files count like any other, each exactly once.
     """
-    files = stream_folder(spark, folder, f"{output}/passed_over", files_per_batch)
-    writer = ingest_images(files, output).trigger(availableNow=True)
+    files = stream_folder(spark, folder, f"{output}/listed", files_per_batch)
+    writer = ingest_images(files, output, formats, max_pixels).trigger(availableNow=True)
     start(spark, writer, spark.sparkContext.defaultParallelism).awaitTermination()
 
 
-def ingest_images(files: DataFrame, output: str) -> DataStreamWriter:
+def ingest_images(
+    files: DataFrame, output: str, formats: Sequence[str] = DEFAULT_FORMATS, max_pixels: int | None = None
+) -> DataStreamWriter:
     """Append each upright RGB image to the image table, set aside other files, and keep counts per class."""
 
     def process(oriented: DataFrame, number: int) -> None:
@@ -51,7 +63,7 @@ def ingest_images(files: DataFrame, output: str) -> DataStreamWriter:
         latest = [F.max(name).alias(name) for name in ("last_modified", "batch")]
         totals.merge(arrived.unionByName(totals.read()).groupBy("label").agg(*sums, *latest))
 
-    return for_each_batch(orient_images(decode_images(files)), output, process)
+    return for_each_batch(orient_images(decode_images(files, formats, max_pixels)), output, process)
 
 
 def ingested_images(spark: SparkSession, output: str) -> DataFrame:

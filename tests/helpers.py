@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 from types import SimpleNamespace
@@ -161,6 +162,17 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def setting(spark, name, value):
+    """Change a Spark setting for a block of code."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_files(folder, contents):
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -64,7 +64,7 @@ def test_listing_and_attaching_read_no_content(spark, tmp_path):
     for table in (image_files.scan_images(files), attach_images(members, files, ["id"])):
         assert sorted(row.size_bytes for row in table.collect()) == [1, 3, 5]
     for table in (image_files.scan_images(files), files.select("path", "size_bytes")):
-        assert "binaryFile" in plan_of(table) and not re.search("content|ArrowEvalPython", plan_of(table))
+        assert "FileScan parquet" in plan_of(table) and not re.search("content|ArrowEvalPython", plan_of(table))
 
 
 def test_a_filter_on_the_path_opens_no_other_file(spark, tmp_path):
