@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from pixflock import queries
 from pixflock.names import RUN, SCORES
 from pixflock.operators.archive import best_cluster_count, run_leaderboard
-from pixflock.operators.browse import DEFAULT_PAGE_SIZE, PAGE_SIZES
 from pixflock.operators.features import FEATURES, NETWORK_INPUTS, USUAL_SETTINGS, FeatureSettings
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
 from pixflock.plans.grid import GridOptions
@@ -21,6 +20,7 @@ from pixflock.plans.run_view import view_run
 from pixflock.session import build_session
 from pixflock.sources.decoder import DEFAULT_FORMATS, SIGNATURES
 from pixflock.sources.models import load_onnx
+from pixflock.sources.page_index import DEFAULT_PAGE_SIZE, PAGE_SIZES
 from pixflock.sources.result_files import metric_profiles, result_files, sweep_curves
 from pixflock.sources.result_store import ResultStore
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -29,14 +29,18 @@ _ESCAPED_KEY_DIGIT = r'\\u003([0-9])(?=[0-9u\\]*+")'
 
 def csv_header(content: Column) -> Column:
     """The column names of a CSV text; empty if it has no line."""
-    line = F.regexp_extract(content, _CSV_RECORD, 0)
+    line = F.regexp_extract(content, CSV_RECORD, 0)
     return F.when(line != "", _csv_fields(line)).otherwise(F.array())
 
 
-def csv_records(content: Column) -> Column:
-    """The records after the header, each as an array of fields. Empty lines are skipped."""
-    lines = F.regexp_extract_all(content, F.lit(_CSV_RECORD), 0)
-    return F.transform(F.filter(lines, lambda _, index: index > 0), _csv_fields)
+def csv_lines(content: Column) -> Column:
+    """The text of the header and of each record. Empty lines are skipped, and quoted line ends end nothing."""
+    return F.regexp_extract_all(content, F.lit(CSV_RECORD), 0)
+
+
+def csv_records(content: Column, skipped_lines: Column | int = 1) -> Column:
+    """The records after the header, or after ``skipped_lines``, each as an array of fields."""
+    return F.transform(F.filter(csv_lines(content), lambda _, index: index >= skipped_lines), _csv_fields)
 
 
 def finite_number(text: Column) -> Column:

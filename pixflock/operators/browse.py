@@ -16,13 +16,12 @@ from pixflock.functions.text import tidy_path
 from pixflock.functions.vectors import mean_vector, squared_distance
 from pixflock.names import RUN, is_run
 from pixflock.operators.skew import join_lookup, top_per_group, with_position
-from pixflock.sources.folders import file_size
+from pixflock.sources.folders import file_size, only_paths
+from pixflock.sources.page_index import DEFAULT_PAGE_SIZE, PageIndex, check_page_size
+from pixflock.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
-PAGE_SIZES = (6, 9, 12, 15)
-DEFAULT_PAGE_SIZE = 9
-
 
 def assignment_table(members: DataFrame, layout: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The members with their 3-D coordinates, if there is a layout. A null ``image_path`` becomes empty."""
@@ -72,8 +71,7 @@ def cluster_pages(
     members: DataFrame, key: str, page_size: int = DEFAULT_PAGE_SIZE, run: Sequence[str] = RUN
 ) -> DataFrame:
     """Add each member's ``page`` and ``slot`` by ``key``, and its cluster's ``n_members`` and ``n_pages``."""
-    if page_size not in PAGE_SIZES:
-        raise ValueError(f"page_size must be one of {PAGE_SIZES}")
+    check_page_size(page_size)
     return with_position(members, [*run, "cluster"], key).select(
         *members.columns,
         F.floor(F.col("position") / page_size).alias("page"),
@@ -86,9 +84,13 @@ def cluster_pages(
 def cluster_page(
     members: DataFrame, key: str, page: int, page_size: int = DEFAULT_PAGE_SIZE, run: Sequence[str] = RUN
 ) -> DataFrame:
-    """One page of every cluster in ``members``. A page out of range gives the cluster's nearest page."""
-    nearest = F.least(F.lit(max(page, 0)), F.col("n_pages") - 1)
-    return cluster_pages(members, key, page_size, run).where(F.col("page") == nearest)
+    """One page of every cluster in ``members``. A page out of range gives the cluster's nearest page.
+
+    To show several pages, build a :class:`PageIndex` once and ask that.
+    """
+    check_page_size(page_size)
+    index = PageIndex.build(members, scratch_folder(members.sparkSession, "pages"), key, run)
+    return index.page_of_each(page, page_size)
 
 
 def attach_images(members: DataFrame, files: DataFrame, key: Sequence[str], with_content: bool = False) -> DataFrame:
@@ -96,15 +98,14 @@ def attach_images(members: DataFrame, files: DataFrame, key: Sequence[str], with
 
     ``key`` tells members apart, and spreads those that share a path. ``with_content`` adds the bytes.
     """
-    known = files.select("path", file_size(files).alias("size_bytes"), "content")
     if with_content:
-        wanted = members.select(tidy_path(F.col("image_path")).alias("path")).distinct()
-        return _look_up(members, join_lookup(known, wanted, ["path"], spread_by=["path"]), key)
-    return _look_up(members, known.drop("content"), key)
+        files = only_paths(files, members.select(tidy_path(F.col("image_path")).alias("path")))
+    known = files.select("path", file_size(files).alias("size_bytes"), "content")
+    return _look_up(members, known if with_content else known.drop("content"), key)
 
 
 def gallery_pages(records: DataFrame, files: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One row per result file, cluster and page of its records, with ``captions`` and ``n_missing`` images."""
+    """One row per export, cluster and page of its records, with ``captions`` and ``n_missing`` images."""
     caption = F.when(F.col("has_labels"), F.coalesce("label", F.lit(""))).otherwise("unknown")
     rows = records.select("path", *RUN, "cluster", "record_no", caption.alias("caption"), "image_path")
     attached = _look_up(rows, files.select("path"), ["path", "record_no"]).drop("image_path", "clean_path")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pixflock.names import RUN
 from pixflock.operators.browse import DEFAULT_PAGE_SIZE, gallery_pages
-from pixflock.operators.skew import join_lookup, latest_per_key
+from pixflock.operators.skew import join_side, latest_per_key
 from pixflock.session import concurrent_jobs
 from pixflock.sources.image_files import dataset_files
 from pixflock.sources.result_files import (
     RECORD_COLUMNS,
     export_name,
+    export_pieces,
     files_lacking_columns,
     files_of_run,
     read_results,
@@ -36,7 +37,7 @@ def load_exports(
 
     Files that lack columns and rejected records are set aside under ``output``.
     """
-    files = files_of_run(result_files(spark, source), feature, model)
+    files = export_pieces(files_of_run(result_files(spark, source), feature, model))
     with concurrent_jobs(spark) as submit:
         submit(set_aside, files_lacking_columns(files), output, "files_lacking_columns")
         submit(set_aside, rejected_records(files), output, "rejected_records")
@@ -53,7 +54,7 @@ def browse_exports(
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """The gallery pages of all runs, or of one. Files that lack columns are set aside under ``output``."""
-    files = files_of_run(result_files(spark, source), feature, model)
+    files = export_pieces(files_of_run(result_files(spark, source), feature, model))
     set_aside(files_lacking_columns(files), output, "files_lacking_columns")
     return gallery_pages(read_results(files), dataset_files(spark, dataset), page_size)
 
@@ -61,14 +62,14 @@ def browse_exports(
 def publish_runs(files: DataFrame, folder: str) -> None:
     """Merge one load of result files into the table at ``folder``, which holds each run's newest export.
 
-    A run is replaced as a whole, and only by a newer file that has a sound record.
+    A run is replaced as a whole, and only by a newer export that has a sound record.
     """
     sound = validate_results(files).where(F.col("n_kept") > 0)
     candidates = sound.select(*RUN, *FILE_ORDER, F.lit(False).alias("stored"))
     stored = published_runs(files.sparkSession, folder).select(*RUN, *FILE_ORDER, F.lit(True).alias("stored"))
     newest = latest_per_key(candidates.unionByName(stored), RUN, [*FILE_ORDER, "stored"])
-    export = export_name().alias("export")
-    winners = join_lookup(files.select("*", export), newest.where("NOT stored").select(export), ["export"], ["path"])
+    exports = newest.where("NOT stored").select(F.col("path").alias("export"))
+    winners = files.withColumn("export", export_name()).join(join_side(exports), "export", "left_semi")
     records = read_results(winners).select("record_no", "path", "modified_at", *RECORD_COLUMNS, *RUN)
     replacing(records, RUN).parquet(folder)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixflock.names import is_run
 from pixflock.operators import browse
@@ -33,14 +34,16 @@ def view_run(
 ) -> RunView:
     """Open a run, named in any case, at a cluster; by default its lowest. Only that run's files are read.
 
+    The first view of a run stores its page index beside it. From then on, a page reads only its own range of ids.
     With the dataset's ``files``, the page also tells which images are still ``found``, and holds their content.
     """
     if (feature.lower(), model.lower()) not in store.finished_runs():
         raise FileNotFoundError(f"There is no finished run {feature}/{model} in {store.folder}")
-    run = is_run(feature, model)
-    assignments = store.assignments().where(run)
-    members = browse.cluster_members(assignments, feature, model, cluster).drop("cluster_size")
-    shown = browse.cluster_page(members, "image_id", page, page_size)
+    run, index = is_run(feature, model), store.pages(feature, model)
+    if cluster is None:
+        cluster = index.clusters().agg(F.min("cluster")).first()[0]
+    assignments, shown = index.members, index.page([feature.lower(), model.lower()], cluster, page, page_size)
+    members = assignments.where(F.col("cluster") == F.lit(cluster))
     if files is not None:
         shown = browse.attach_images(shown, files, ["image_id"], with_content=True)
     return RunView(

@@ -2,7 +2,8 @@
 
 The functions take a file table (``path``, ``modified_at``, text ``content``); :func:`result_files` makes
 one of a real folder. Files are parsed by column expressions, each within its own row, so there is no
-shuffle, they work on streams too, and no content makes a job fail.
+shuffle, they work on streams too, and no content makes a job fail. Clustering files are read as *exports*: a
+flat file, or all parts of a stored run, whose records are numbered through; see :func:`export_pieces`.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pixflock.functions.text import csv_header, csv_records, finite_number, sweep_points, whole_number
 from pixflock.names import RUN, is_run
 from pixflock.operators.skew import join_lookup
-from pixflock.sources.folders import read_folder
+from pixflock.sources.csv_splits import numbered_parts, split_files, whole_files
+from pixflock.sources.folders import read_folder, with_content
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ SWEEP = FileKind("sweep_silhouette", ".json", "sweeps")
 _STORED = r"(?s)\A(.*)/(assignments|metrics|sweeps|ledger)/feature=([^/]+)/model=([^/]+)/part-[^/]*\.(?:csv|json)\z"
 # The output folder of anything that a job keeps beside those, such as checksums, vectors and rejected rows.
 _IN_STORE = (
-    r"(?s)\A(.*?)/(?:assignments|metrics|sweeps|ledger|points|class_counts|rejected/\w+)"
+    r"(?s)\A(.*?)/(?:assignments|metrics|sweeps|ledger|points|fits|layouts|pages|class_counts|rejected/\w+)"
     r"/(?:(?:feature|space|version)=|[._])"
 )
 
@@ -56,15 +58,21 @@ def result_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
+
+    def with_text(listed: DataFrame) -> DataFrame:
+        listed = with_content(listed, "file") if "address" in listed.columns else listed
+        return listed.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
     folder = F.lit(source.rstrip("/").rpartition("/")[2] + "/")
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    files = read_folder(spark, source).withColumns({"path": F.concat(folder, "path"), "content": text})
+    files = read_folder(spark, source).withColumns({"file": F.col("path"), "path": F.concat(folder, "path")})
     stored_run = F.when(_is_stored(), F.concat_ws("/", _stored(1), _stored(3), _stored(4))).alias("stored_run")
-    ledger = files.where(_stored(2) == "ledger")
+    ledger = with_text(files.where(_stored(2) == "ledger"))
     finished = ledger.select(stored_run, F.from_json("content", "finished boolean").finished.alias("finished"))
     finished = finished.groupBy("stored_run").agg(F.bool_and("finished").alias("finished"))
-    marked = join_lookup(files.select("*", stored_run), finished, ["stored_run"], spread_by=["path"], how="left")
-    return marked.select(*files.columns, (_is_stored() & ~F.col("finished").eqNullSafe(True)).alias("unfinished"))
+    listed = files.drop("content") if "address" in files.columns else files
+    marked = join_lookup(listed.select("*", stored_run), finished, ["stored_run"], spread_by=["path"], how="left")
+    unfinished = _is_stored() & ~F.col("finished").eqNullSafe(True)
+    return with_text(marked).select(*files.columns, unfinished.alias("unfinished"))
 
 
 def file_name() -> Column:
@@ -111,44 +119,60 @@ def files_of_run(files: DataFrame, feature: str | None, model: str | None) -> Da
     return chosen
 
 
+def export_pieces(files: DataFrame) -> DataFrame:
+    """The clustering exports in pieces of whole records, which the four functions below take in place of files.
+
+    ``path`` names the export, and ``modified_at`` is that of its newest part. A real file is cut into pieces that
+    different tasks read; in a file table, a row is a piece. Making the pieces once spares each function that work.
+    """
+    if "records_before" in files.columns:
+        return files
+    named = run_files(files, CLUSTERING).withColumn("export", export_name())
+    if "address" in files.columns:
+        pieces = split_files(named, RUN)
+    elif files.where(_is_stored()).isEmpty():
+        pieces = whole_files(named, RUN)
+    else:
+        pieces = whole_files(named.where(~_is_stored()), RUN).union(numbered_parts(named.where(_is_stored()), RUN))
+    pieces = _once(pieces.withColumnRenamed("export", "path"), header=csv_header(F.col("head"))).drop("head")
+    return pieces.withColumn("missing_columns", F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header"))
+
+
 def read_results(files: DataFrame, feature: str | None = None, model: str | None = None) -> DataFrame:
-    """The sound records of all clustering files, or of one run's, typed and with their ``record_no``.
+    """The sound records of all clustering exports, or of one run's, typed and with their ``record_no``.
 
     Columns go by name and others are dropped. A requested run that has no file is logged.
     """
-    return _records(_clustering_files(files_of_run(files, feature, model))).where("kept").drop("kept", "fields")
+    return _records(export_pieces(files_of_run(files, feature, model))).where("kept").drop("kept", "fields")
 
 
 def rejected_records(files: DataFrame) -> DataFrame:
     """The records that :func:`read_results` leaves out, as raw ``fields``."""
-    return _records(_clustering_files(files)).where(~F.col("kept")).select("path", "record_no", "fields")
+    return _records(export_pieces(files)).where(~F.col("kept")).select("path", "record_no", "fields")
 
 
 def files_lacking_columns(files: DataFrame) -> DataFrame:
-    """The clustering files that cannot be browsed, with their ``missing_columns``."""
-    return _clustering_files(files).where(F.size("missing_columns") > 0).select("path", *RUN, "missing_columns")
+    """The clustering files that cannot be browsed, under their export's ``path``, with their ``missing_columns``."""
+    lacking = (F.col("skipped_lines") > 0) & (F.size("missing_columns") > 0)
+    return export_pieces(files).where(lacking).select("path", *RUN, "missing_columns")
 
 
 def validate_results(files: DataFrame) -> DataFrame:
-    """Each clustering file's ``status``, what its header lacks, and its numbers of all and of sound records."""
-    n_records, n_kept = F.size("verdicts"), F.size(F.array_remove("verdicts", False))
+    """Each clustering export's ``status``, what its header lacks, and its numbers of all and of sound records."""
+    checked = _once(export_pieces(files), verdicts=F.transform(_piece_records(), _is_kept))
+    totals = checked.groupBy("path", "modified_at", *RUN).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("missing_columns")))).alias("missing_columns"),
+        F.bool_or(F.array_contains("header", INDEX_COLUMN)).alias("has_index_column"),
+        F.sum(F.size("verdicts")).alias("n_records"),
+        F.sum(F.size(F.array_remove("verdicts", False))).alias("n_kept"),
+    )
     status = (
         F.when(F.size("missing_columns") > 0, "missing_columns")
-        .when(n_records == 0, "no_records")
-        .when(n_kept < n_records, "bad_records")
+        .when(F.col("n_records") == 0, "no_records")
+        .when(F.col("n_kept") < F.col("n_records"), "bad_records")
         .otherwise("ok")
     )
-    checked = _once(_clustering_files(files), verdicts=F.transform(csv_records(F.col("content")), _is_kept))
-    return checked.select(
-        "path",
-        "modified_at",
-        *RUN,
-        status.alias("status"),
-        "missing_columns",
-        F.array_contains("header", INDEX_COLUMN).alias("has_index_column"),
-        n_records.cast("long").alias("n_records"),
-        n_kept.cast("long").alias("n_kept"),
-    )
+    return totals.select("path", "modified_at", *RUN, status.alias("status"), *totals.columns[-4:])
 
 
 def read_metrics(files: DataFrame) -> DataFrame:
@@ -213,9 +237,8 @@ def _parent() -> Column:
     return F.regexp_extract("path", r"(?s)\A(.*)/", 1)
 
 
-def _clustering_files(files: DataFrame) -> DataFrame:
-    parsed = _once(run_files(files, CLUSTERING), header=csv_header(F.col("content")))
-    return parsed.withColumn("missing_columns", F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header"))
+def _piece_records() -> Column:
+    return csv_records(F.col("content"), F.col("skipped_lines"))
 
 
 def _field(fields: Column, name: str) -> Column:
@@ -227,15 +250,15 @@ def _is_kept(fields: Column) -> Column:
     return F.least(F.size(fields) == F.size("header"), *(number.isNotNull() for number in numbers))
 
 
-def _records(clustering_files: DataFrame) -> DataFrame:
+def _records(pieces: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    records = clustering_files.where(F.size("missing_columns") == 0).select(
-        "path", "modified_at", *RUN, "header", F.posexplode(csv_records(F.col("content"))).alias("at", "fields")
+    records = pieces.where(F.size("missing_columns") == 0).select(
+        "path", "modified_at", *RUN, "header", "records_before", F.posexplode(_piece_records()).alias("at", "fields")
     )
     return records.select(
         "path",
         "modified_at",
-        (F.col("at").cast("long") + 1).alias("record_no"),
+        (F.col("records_before") + F.col("at") + 1).alias("record_no"),
         *RUN,
         *(_field(fields, axis).try_cast("double").alias(axis) for axis in "xyz"),
         F.nullif(_field(fields, "label"), F.lit("")).alias("label"),

@@ -8,10 +8,12 @@ reading a run touches only its own, and writing a run replaces that run and no o
     sweeps/feature=hog/model=kmeans/*.json     one JSON object from cluster count to silhouette
     ledger/feature=hog/model=kmeans/*.json     whether the run is finished, by which attempt, on how many components
     points/space=hog/*.parquet                 the prepared vectors that a feature's runs clustered
+    pages/feature=hog/model=kmeans/            the page index of a run that has been browsed
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from pixflock.bounded import collect_bounded, small_table
 from pixflock.names import RUN, Run, is_any_run, is_run
+from pixflock.operators.skew import with_position
+from pixflock.sources.page_index import PageIndex
 from pixflock.sources.result_files import sweep_curve
-from pixflock.storage import next_version, read_or_empty, replacing
+from pixflock.storage import names_in, next_version, read_or_empty, replacing
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +67,21 @@ class ResultStore:
         replacing(points.select("id", "vector", "space"), ["space"]).parquet(f"{self.folder}/points")
 
     def write_assignments(self, rows: DataFrame) -> None:
-        """Replace the assignments of the runs in ``rows``. Columns that it lacks are left empty."""
-        balanced = self._conform(rows, ASSIGNMENT_FIELDS).hint("rebalance", *RUN)
-        replacing(balanced, RUN).csv(f"{self.folder}/assignments", **_CSV)
+        """Replace the assignments of the runs in ``rows``. Columns that it lacks are left empty.
+
+        A run's records follow their ``image_id`` through all its parts, so their numbers do not depend on the parts.
+        """
+        ordered = self._conform(rows, ASSIGNMENT_FIELDS).orderBy(*RUN, "image_id")
+        replacing(ordered, RUN).csv(f"{self.folder}/assignments", **_CSV)
+
+    def write_assignments_in_parts(self, rows: DataFrame, most_parts: int) -> None:
+        """As :meth:`write_assignments`, in as many equal parts as the column ``n_parts`` tells for each run."""
+        rows = with_position(self._conform(rows, f"{ASSIGNMENT_FIELDS}, n_parts int"), RUN, "image_id")
+        lanes = max(1, self.spark.sparkContext.defaultParallelism // most_parts)
+        part = F.floor(F.col("position") * F.col("n_parts") / F.col("group_size"))
+        task = (F.pmod(F.xxhash64(*RUN), F.lit(lanes)) * most_parts + part).cast("int")
+        ordered = rows.repartitionById(lanes * most_parts, task).sortWithinPartitions(*RUN, "image_id")
+        replacing(ordered.drop("n_parts", "position", "group_size"), RUN).csv(f"{self.folder}/assignments", **_CSV)
 
     def write_metrics(self, rows: DataFrame) -> None:
         """Replace the row of scores of the runs in ``rows``."""
@@ -102,6 +118,13 @@ class ResultStore:
                 log.warning("There is no run %s/%s in %s", feature, model, self.folder)
         return rows
 
+    def pages(self, feature: str, model: str) -> PageIndex:
+        """A run's page index. It is built at the first call, and again once the run's files have been replaced."""
+        rows, run = self.assignments().where(is_run(feature, model)), f"feature={feature}/model={model}".lower()
+        names = "/".join(sorted(names_in(self.spark, f"{self.folder}/assignments/{run}")))
+        folder = f"{self.folder}/pages/{run}/files={hashlib.sha256(names.encode()).hexdigest()[:16]}"
+        return PageIndex.load(self.spark, folder, "image_id") or PageIndex.build(rows, folder, "image_id")
+
     def scored_assignments(self) -> DataFrame:
         """The assignments of finished runs, each row with its run's scores."""
         return self.assignments().join(F.broadcast(self.only_finished(self.metrics())), list(RUN))
