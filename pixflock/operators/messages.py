@@ -54,6 +54,16 @@ def relay(tiles: DataFrame, messages: DataFrame, reply: Callable[[dict, Post], P
     return deliver(tiles, messages, lambda row, post: addressed(row["tile"], reply(row, post)), MESSAGE, tasks)
 
 
+def exchange(messages: DataFrame, read: Callable[[int, Post], Iterable[Columns]], schema: str, tasks: int) -> DataFrame:
+    """Run ``read(tile, post)`` for each tile that has messages, which are streamed in the order of their senders."""
+
+    def run(batches: Batches):
+        for tile, rows in groupby(rows_of(slices(batches, _BATCH_ROWS)), itemgetter("tile")):
+            yield from read(tile, opened(rows))
+
+    return map_batches(messages.repartitionById(tasks, "tile").sortWithinPartitions("tile", "sender"), run, schema)
+
+
 def address(tile: int, rows: np.ndarray) -> np.ndarray:
     """One number for a tile and a row in it. Addresses sort by tile."""
     return np.int64(tile) << 32 | rows
