@@ -6,12 +6,13 @@ import itertools
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
 
 from pixflock.functions.distances import chunks, nearest_center, nearest_mask, squared_norms
-from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
+from pixflock.operators.points import DEFAULT_SEED, OneBlock, VectorBlocks
 from pixflock.operators.seeding import SEEDINGS, Counts, Seeding, Start, all_starts, draw_rows, starts_by_space
 
 # Bounds what one pass broadcasts and collects.
@@ -84,6 +85,12 @@ def lloyd(
     blocks: VectorBlocks, centers: Mapping[Start, np.ndarray], stop: Stop, restart_seed: int | None = None
 ) -> dict[Start, KMeansModel]:
     """Lloyd's iteration from the given centres. Without ``restart_seed``, empty clusters stay where they are."""
+    return blocks.iterate(partial(_lloyd_passes, stop=stop, restart_seed=restart_seed), centers)
+
+
+def _lloyd_passes(
+    blocks: VectorBlocks | OneBlock, centers: Mapping[Start, np.ndarray], stop: Stop, restart_seed: int | None
+) -> dict[Start, KMeansModel]:
     models: dict[Start, KMeansModel] = {}
     for iteration in itertools.count():
         if not centers:
@@ -100,6 +107,10 @@ def lloyd(
                 moved[start] = means
                 if restart:
                     empty[start] = np.flatnonzero(model.sizes == 0)
+        if isinstance(blocks, OneBlock):
+            # Drawing rows takes a job, so a start that needs any is left to the passes that can run one.
+            for start in list(empty):
+                del models[start], moved[start], empty[start]
         wanted = {start: len(clusters) for start, clusters in empty.items()}
         for start, rows in draw_rows(blocks, wanted, (restart_seed, "restart", iteration)).items():
             moved[start][empty[start][: len(rows)]] = rows["vector"]

@@ -21,7 +21,7 @@ from pixflock.bounded import broadcast_model, collect_bounded, small_table
 from pixflock.functions.distances import chunks, nearest_mask, squared_norms
 from pixflock.operators.centers import MAX_CENTERS
 from pixflock.operators.kmeans import Stop, best_starts, fit_starts
-from pixflock.operators.points import DEFAULT_SEED, VectorBlocks
+from pixflock.operators.points import DEFAULT_SEED, OneBlock, VectorBlocks
 from pixflock.operators.seeding import Start, seed_greedy, starts_by_space
 from pixflock.tasks import replace_vectors
 
@@ -94,7 +94,16 @@ def fit_mixtures(
     fully. The start ends when its mean log-likelihood moves less than ``tolerance``.
     """
     clustered = fit_starts(blocks, counts, starts, seed_greedy, kmeans_stop, seed)
-    first = _step(blocks, {start: model.centers for start, model in clustered.items()}, _hard_shares, full)
+    improve = partial(_improve, full=full, max_iter=max_iter, tolerance=tolerance)
+    mixtures = blocks.iterate(improve, {start: model.centers for start, model in clustered.items()})
+    return best_starts(mixtures, lambda mixture: -mixture.log_likelihood)
+
+
+def _improve(
+    blocks: VectorBlocks | OneBlock, centers: Mapping[Start, np.ndarray], full: bool, max_iter: int, tolerance: float
+) -> dict[Start, Mixture]:
+    """Expectation-maximisation from the clusters of each start's centres."""
+    first = _step(blocks, centers, _hard_shares, full) if centers else {}
     running = {start: mixture for start, (mixture, _) in first.items()}
     scored: dict[Start, Mixture] = {}
     for _ in range(max_iter + 1):
@@ -106,7 +115,7 @@ def fit_mixtures(
             # A start that ends keeps the mixture which one more step has been seen not to improve.
             if start not in scored or abs(likelihood - scored[start].log_likelihood) >= tolerance:
                 scored[start], running[start] = current, better
-    return best_starts(scored, lambda mixture: -mixture.log_likelihood)
+    return scored
 
 
 def mixture_table(rows: DataFrame, mixture: Mixture | None) -> DataFrame:

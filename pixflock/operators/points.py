@@ -10,6 +10,7 @@ from __future__ import annotations
 import copy
 import itertools
 import math
+import pickle
 from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import FloatType
 
 from pixflock.bounded import TooLarge, broadcast_model, collect_bounded
 from pixflock.functions.vectors import is_usable
-from pixflock.storage import materialize
+from pixflock.storage import materialize, observed
 from pixflock.tasks import (
     Batches,
     Columns,
@@ -37,7 +38,7 @@ from pixflock.tasks import (
 
 DEFAULT_SPACE = "vectors"
 DEFAULT_SEED = 42
-MAX_SPACES = 10_000
+MAX_SPACES, OBSERVED_SPACES = 10_000, 256
 BLOCK_ROWS = 2048
 PARTITION_VALUES = 1 << 23
 COLLECTED_PARTITIONS = 64
@@ -63,6 +64,26 @@ def space_shapes(points: DataFrame) -> dict[str, Shape]:
     return _count_spaces(points)[0]
 
 
+def materialize_with_shapes(points: DataFrame) -> tuple[DataFrame, dict[str, Shape]]:
+    """Checkpoint a point table, and observe its :func:`space_shapes` in the same job."""
+    name, most = F.concat_ws(":", F.size("vector"), "space"), F.lit(OBSERVED_SPACES)
+    by_name = F.call_function("approx_top_k", name, most, 2 * most)
+    stored, (rows, counts) = observed(points, materialize, F.count("*"), by_name)
+    # The sketch counts exactly for as long as it holds every name, which its total then shows.
+    named = [(*item.partition(":")[::2], count) for item, count in counts]
+    shapes = dict(sorted((space, Shape(count, int(width))) for width, space, count in named))
+    is_whole = len(shapes) == len(counts) < OBSERVED_SPACES and sum(shape.rows for shape in shapes.values()) == rows
+    return stored, shapes if is_whole else space_shapes(stored)
+
+
+def shapes_classes_and_stamps(points: DataFrame) -> tuple[dict[str, Shape], int, dict[str, str]]:
+    """As :func:`shapes_and_classes`, and for each space a text that changes with its points, but not with rounding."""
+    mixed = F.aggregate(F.transform("vector", lambda value, at: value * F.sin(at + 1)), F.lit(0.0), lambda a, b: a + b)
+    stamp = F.format_string("%d/%.7e", F.bit_xor(F.xxhash64("id")), F.sum(mixed * F.sin(F.col("id") + 1)))
+    shapes, rows = _count_spaces(points, F.count_distinct("label").alias("classes"), stamp.alias("stamp"))
+    return shapes, max([1, *(row.classes for row in rows)]), {row.space: row.stamp for row in rows}
+
+
 def shapes_and_classes(points: DataFrame) -> tuple[dict[str, Shape], int]:
     """:func:`space_shapes` and the default number of clusters, from one pass.
 
@@ -117,6 +138,20 @@ def sum_by_space(
         shared.destroy()
 
 
+class OneBlock(NamedTuple):
+    """Stands in for :class:`VectorBlocks` inside the task that holds a space's only block."""
+
+    space: str
+    matrix: np.ndarray
+
+    @property
+    def shapes(self) -> dict[str, Shape]:
+        return {self.space: Shape(*self.matrix.shape)}
+
+    def total(self, measure: Callable, models: Mapping[str, Any], _values: int) -> dict[str, np.ndarray]:
+        return _add_up([(self.space, measure(self.matrix, models[self.space]))])
+
+
 class VectorBlocks:
     """A point table packed into cached matrices, for algorithms that pass over it many times.
 
@@ -133,6 +168,7 @@ class VectorBlocks:
         tasks = task_count(self.spark, rows, least=BLOCK_ROWS / 2, most=PARTITION_VALUES / width)
         shares = {space: max(1, round(tasks * shape.rows / rows)) for space, shape in self.shapes.items()}
         self._partitions = max(1, sum(shares.values()))
+        self._whole = {space for space, shape in self.shapes.items() if shares[space] == 1 and shape.rows <= BLOCK_ROWS}
         single = points.schema["vector"].dataType.elementType == FloatType()
         self._dtype = dtype = np.float32 if single else np.float64
 
@@ -173,6 +209,23 @@ class VectorBlocks:
 
         return sum_by_space(self._of(models), self._partitions, pieces, dict(models), sum_bytes=8 * values)
 
+    def iterate(self, fit: Callable[[VectorBlocks | OneBlock, dict], dict], starts: Mapping) -> dict:
+        """``fit(blocks, starts)`` for a loop of passes, whose starts each name their ``space``.
+
+        A space that is a single block has no other sums to wait for, so the task that holds it takes all passes at
+        once. Any start that ``fit`` leaves out there is fitted pass by pass, like those of the larger spaces.
+        """
+
+        def fit_alone(_, matrix: np.ndarray, own: dict):
+            yield {"models": pickle.dumps(fit(OneBlock(next(iter(own)).space, matrix), own))}
+
+        alone, models = {}, {}
+        for start in (start for start in starts if start.space in self._whole):
+            alone.setdefault(start.space, {})[start] = starts[start]
+        for row in collect_bounded(self.map(fit_alone, alone, "models binary"), len(alone), "spaces") if alone else []:
+            models |= pickle.loads(row.models)
+        return models | fit(self, {start: model for start, model in starts.items() if start not in models})
+
     def only(self, spaces: Collection[str]) -> VectorBlocks:
         """A view of some spaces that shares the cached blocks."""
         view = copy.copy(self)

@@ -9,8 +9,9 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 TINY_BYTES = 1 << 20
 
+Stored = TypeVar("Stored")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -66,8 +69,37 @@ def scratch_table(frame: DataFrame, name: str) -> DataFrame:
 
 def observed_table(frame: DataFrame, name: str, *totals: Column) -> tuple[DataFrame, list]:
     """A scratch table, and aggregates over it that are taken while it is written instead of in jobs of their own."""
+    return observed(frame, lambda watched: scratch_table(watched, name), *totals)
+
+
+def observed(frame: DataFrame, store: Callable[[DataFrame], Stored], *totals: Column) -> tuple[Stored, list]:
+    """``store(frame)``, which must compute ``frame``, and aggregates that are taken in that same job."""
+    if not totals:
+        return store(frame), []
     observation, named = Observation(), (total.alias(f"_{at}") for at, total in enumerate(totals))
-    return scratch_table(frame.observe(observation, *named), name), list(observation.get.values())
+    return store(frame.observe(observation, *named)), list(observation.get.values())
+
+
+def write_bucketed(
+    frame: DataFrame, folder: str, keys: Sequence[str], buckets: int, *totals: Column
+) -> tuple[DataFrame, list]:
+    """Store ``frame`` in a new folder, one file per bucket. Tables bucketed alike join without a shuffle."""
+
+    def store(dealt: DataFrame) -> DataFrame:
+        with _passing_table(frame.sparkSession) as name:
+            dealt.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=location)
+            return frame.sparkSession.table(name)
+
+    location = _qualified(frame.sparkSession, folder)
+    return observed(frame.repartition(buckets, *keys), store, *totals)
+
+
+def read_bucketed(spark: SparkSession, folder: str, schema: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """A table that :func:`write_bucketed` has stored, in this session or an earlier one."""
+    layout = f"USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
+    with _passing_table(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION {{folder}}", folder=_qualified(spark, folder))
+        return spark.table(name)
 
 
 def measured_table(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -101,8 +133,12 @@ def next_version(spark: SparkSession, folder: str) -> str:
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest version that was written completely, if there is one."""
-    paths = (f"{folder}/version={number}" for number in sorted(_versions(spark, folder), reverse=True))
-    return next((path for path in paths if exists(spark, f"{path}/_SUCCESS")), None)
+    return next((path for path in all_versions(spark, folder) if exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def all_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all versions, complete or not, the newest first."""
+    return [f"{folder}/version={number}" for number in sorted(_versions(spark, folder), reverse=True)]
 
 
 def replacing(frame: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
@@ -171,6 +207,21 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return [int(found[1]) for name in names_in(spark, folder) if (found := re.fullmatch(r"version=([0-9]+)", name))]
 
 
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files alone."""
+    name = f"spark_catalog.default.pixflock_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
