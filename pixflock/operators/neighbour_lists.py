@@ -1,42 +1,48 @@
 """Every tile's lists of nearest neighbours, kept packed while they are searched for and refined.
 
-The exact search visits every cell that could hold a nearer point. The approximate one visits a few cells
-per point and then tries the neighbours of each point's neighbours (Dong, Charikar and Li 2011), which
-takes the same number of candidates per point and round at any size. It goes on until a sample of points
-that were searched exactly shows the recall that was asked for.
+The exact search visits every cell that could hold a nearer point. The approximate one visits a few hash buckets,
+or a few cells, per point and then tries the neighbours of each point's neighbours (Dong, Charikar and Li 2011),
+which takes the same number of candidates per point and round at any size. It goes on until a sample of points
+that were searched exactly shows the recall that was asked for. Each space is searched as if it were alone.
 """
 
 from __future__ import annotations
 
 import logging
 import pickle
-from collections.abc import Iterable, Mapping
-from dataclasses import replace
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from typing import NamedTuple
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixflock.bounded import collect_bounded
-from pixflock.functions import draws
+from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.functions.distances import chunks, closest_rows, narrowed, squared_norms
+from pixflock.operators import hashing
 from pixflock.operators.messages import MESSAGE, Post, address, addressed, by_value, deliver, relay, tile_and_row
-from pixflock.operators.points import MAX_SPACES, Shape
+from pixflock.operators.points import MAX_SPACES, Shape, by_space
+from pixflock.operators.skew import top_per_group
 from pixflock.operators.tiles import TILE, Cells, Found, Tile, Tiling, make_tiles
 from pixflock.storage import materialize
-from pixflock.tasks import map_rows
+from pixflock.tasks import Batches, map_batches, map_rows, rows_of
 
 log = logging.getLogger(__name__)
 
 CALIBRATION_POINTS = 2000
 FIRST_CELLS = 4
-CANDIDATES_PER_ROUND = 1000
-# More cells are visited once a round closes less than this share of the gap to the wanted recall.
+# Hash tables are searched in passes. A few come before any refining, and after the most, all tiles are searched.
+TABLES_PER_PASS, FIRST_PASSES, MOST_PASSES, BUCKETS_PER_TILE = 2, 2, 16, 4
+# Of the points in the circles of a point's neighbours, those that turn up most often are measured.
+CANDIDATES_PER_ROUND, MEASURED_PER_NEIGHBOUR = 1000, 6
+# More buckets or cells are visited once a round closes less than this share of the gap to the wanted recall.
 SMALLEST_GAIN = 0.3
 
-_STATE = f"{TILE}, lists binary, truth binary, hits bigint, tested bigint, compared bigint"
+_STATE = f"{TILE}, lists binary, hits bigint, tested bigint, unfilled bigint, compared bigint"
 
 
 class Lists(NamedTuple):
@@ -62,46 +68,152 @@ class Lists(NamedTuple):
         return Lists(addresses[best], ids[best], costs[best])
 
 
-def find_lists(points: DataFrame, shapes: Mapping[str, Shape], count: int, recall: float, tile_rows: int) -> Tiling:
+class _Sample(NamedTuple):
+    """Some points of a space in ascending order of id, and what the last of their true neighbours costs."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    last_costs: np.ndarray | None = None
+
+
+def find_lists(
+    points: DataFrame, shapes: Mapping[str, Shape], count: int, recall: float, tile_rows: int, hashed: bool = False
+) -> Tiling:
     """Tile a point table, and give each tile the packed ``lists`` of its points' ``count`` nearest others.
 
     ``compared`` tells how many candidates the tile's points met. Spaces so small that measuring the recall
-    would cost nearly as much as the exact search are searched exactly.
+    would cost nearly as much as the exact search are searched exactly. The others are ``hashed`` or cut into cells.
     """
-    sampled = {space for space, shape in shapes.items() if recall < 1 and shape.rows > 4 * CALIBRATION_POINTS}
-    tiling = make_tiles(points.withColumn("size", F.lit(1)), shapes, tile_rows, small_cells=bool(sampled))
+    sampled = {space: shape for space, shape in shapes.items() if recall < 1 and shape.rows > 4 * CALIBRATION_POINTS}
+    samples = _draw_samples(points, sampled) if sampled else {}
+    origins = {space: np.median(sample.matrix, axis=0) for space, sample in samples.items() if hashed}
+    regions = hashing.home_regions(points, origins, shapes, tile_rows) if origins else {}
+    sized = points if "size" in points.columns else points.withColumn("size", F.lit(1))
+    tiling = make_tiles(sized, shapes, tile_rows, sampled, regions)
     state = map_rows(tiling.tiles, partial(_search_at_home, count=count), _STATE)
     if all(cells.tile_count == 1 for cells in tiling.cells.values()):
         return replace(tiling, tiles=state)
-
-    shares = {space: CALIBRATION_POINTS / shapes[space].rows for space in sampled}
-    ask, conclude = partial(_ask_exactly, shares=shares), partial(_calibrate, shares=shares)
-    state = tiling.search(state, ask, count, conclude, _STATE)
-    return replace(tiling, tiles=_approach(tiling, materialize(state), sampled, count, recall) if sampled else state)
-
-
-def _approach(tiling: Tiling, state: DataFrame, spaces: set[str], count: int, recall: float) -> DataFrame:
-    """Improve the lists of ``spaces`` until they have the recall, or have visited every cell and are exact."""
-    parts, visited, before, stalled = [], 1, dict.fromkeys(spaces, 0.0), True
-    while before:
-        is_open = F.col("space").isin(list(before))
-        parts.append(state.where(~is_open))
-        if widened := stalled:
-            ranks = range(visited, visited := max(FIRST_CELLS, 2 * visited))
-            state = tiling.search(state.where(is_open), partial(_ask_nearest, ranks=ranks), count, _take_in, _STATE)
-        else:
-            state = _refine(state.where(is_open), tiling.tasks)
-        state = materialize(state)
-        measured = state.groupBy("space").agg(F.coalesce(F.try_divide(F.sum("hits"), F.sum("tested")), F.lit(1.0)))
-        short = {
-            space: share
-            for space, share in collect_bounded(measured, MAX_SPACES, "spaces")
-            if share < recall and visited < len(tiling.cells[space].pivots)
-        }
-        log.debug("After %d cells, the spaces short of their recall have %s", visited, short)
-        slow = (share - before[space] < SMALLEST_GAIN * (recall - before[space]) for space, share in short.items())
-        stalled, before = not widened and any(slow), short
-    return reduce(DataFrame.unionByName, parts, state)
+    if not sampled:
+        return replace(tiling, tiles=tiling.search(state, _ask_exactly, count, _take_in, _STATE))
+
+    state = materialize(state)
+    truths = broadcast_model(points.sparkSession, _with_last_costs(tiling.tiles, samples, count))
+    parts = _Approach(tiling, truths, count, tile_rows, hashed).run(state, sampled, recall)
+    if exact := shapes.keys() - sampled.keys():
+        small = replace(tiling, tiles=_only(tiling.tiles, exact))
+        parts.append(small.search(_only(state, exact), _ask_exactly, count, _take_in, _STATE))
+    return replace(tiling, tiles=reduce(DataFrame.unionByName, parts))
+
+
+def _only(frame: DataFrame, spaces: Collection[str]) -> DataFrame:
+    return frame.where(F.col("space").isin(list(spaces)))
+
+
+def _draw_samples(points: DataFrame, shapes: Mapping[str, Shape]) -> dict[str, _Sample]:
+    drawn = F.pmod(F.xxhash64("id"), by_space({space: shape.rows for space, shape in shapes.items()}))
+    chosen = _only(points, shapes).where(drawn < CALIBRATION_POINTS).select("space", "id", "vector")
+    rows = sorted(collect_bounded(chosen, 2 * CALIBRATION_POINTS * len(shapes), "sampled points"))
+    columns = {space: list(zip(*own)) for space, own in groupby(rows, lambda row: row.space)}
+    return {space: _Sample(np.array(ids), np.array(vectors)) for space, (_, ids, vectors) in columns.items()}
+
+
+def _with_last_costs(tiles: DataFrame, samples: Mapping[str, _Sample], count: int) -> dict[str, _Sample]:
+    """Search the samples exactly, by sending them to all tiles. Each point finds itself too, as the nearest."""
+    shared = broadcast_model(tiles.sparkSession, samples)
+
+    def nearest(batches: Batches):
+        best = {}
+        for row in rows_of(batches):
+            sample = shared.value[row["space"]]
+            known = best.setdefault(row["space"], np.full((len(sample.ids), 2 * count + 2), np.inf))
+            askers, _, costs = closest_rows(sample.matrix, Tile.unpack(row).matrix, count + 1, known[:, count].copy())
+            known[askers, count + 1 + np.arange(len(askers)) - askers.searchsorted(askers)] = costs
+            known.sort(axis=1)
+        for space, known in best.items():
+            points = np.arange(len(known)).repeat(count + 1)
+            yield {"space": space, "point": points, "cost": known[:, : count + 1].ravel()}
+
+    costs = map_batches(_only(tiles, samples), nearest, "space string, point int, cost double")
+    last = top_per_group(costs, ["space", "point"], ["cost"], count + 1).where(F.col("rank") == count + 1)
+    rows = sorted(collect_bounded(last, sum(len(sample.ids) for sample in samples.values()), "sampled points"))
+    costs = {space: np.array([row.cost for row in own]) for space, own in groupby(rows, lambda row: row.space)}
+    return {space: _Sample(sample.ids, sample.matrix[:0], costs[space]) for space, sample in samples.items()}
+
+
+@dataclass(frozen=True)
+class _Approach:
+    """Improves approximate lists. ``truths`` broadcasts the samples that tell how good they are."""
+
+    tiling: Tiling
+    truths: Any
+    count: int
+    tile_rows: int
+    hashed: bool
+
+    def run(self, state: DataFrame, spaces: Collection[str], recall: float) -> list[DataFrame]:
+        """The tiles of ``spaces``, in parts, once their lists have the recall or have become exact."""
+        parts, passes, before, widening = [], Counter(), dict.fromkeys(spaces, 0.0), set(spaces)
+        while before:
+            steps = [self._widen(_only(state, widening), {one: passes[one] for one in widening})] if widening else []
+            if refining := before.keys() - widening:
+                steps.append(self._refine(_only(state, refining)))
+            state = materialize(reduce(DataFrame.unionByName, steps))
+            passes.update(widening)
+
+            totals = state.groupBy("space").agg(F.sum("hits") / F.sum("tested"), F.sum("unfilled"))
+            measured = collect_bounded(totals, MAX_SPACES, "spaces")
+            log.debug("After passes %s, the recalls and unfilled places are %s", passes, measured)
+            if any(unfilled for *_, unfilled in measured):
+                state = materialize(self._search(state, _ask_unfilled))
+            short = {one: share for one, share, _ in measured if share < recall and not self._is_exact(one, passes)}
+            parts.append(_only(state, before.keys() - short.keys()))
+            slow = {space for space in refining & short.keys() if _is_slow(before[space], short[space], recall)}
+            widening, before = slow | {one for one in short if self.hashed and passes[one] < FIRST_PASSES}, short
+        return parts
+
+    def _is_exact(self, space: str, passes: Mapping[str, int]) -> bool:
+        if self.hashed:
+            return passes[space] > MOST_PASSES
+        return _cells_after(passes[space]) >= len(self.tiling.cells[space].pivots)
+
+    def _widen(self, state: DataFrame, passes: Mapping[str, int]) -> DataFrame:
+        """One more pass for each space: further cells, or further hash tables."""
+        if not self.hashed:
+            return self._search(state, partial(_ask_nearest, passes=passes))
+        steps, spent = [], {space for space, done in passes.items() if done == MOST_PASSES}
+        firsts = {space: 1 + TABLES_PER_PASS * done for space, done in passes.items() if space not in spent}
+        if numbers := {space: range(first, first + TABLES_PER_PASS) for space, first in firsts.items()}:
+            own, size = _only(state, numbers), max(self.tile_rows // BUCKETS_PER_TILE, 3 * self.count + 3)
+            offers = hashing.search_tables(own, self.tiling.cells, numbers, _limits, self.count, size)
+            take_in = partial(_take_in, truths=self.truths)
+            steps.append(hashing.take_offers(own, offers, take_in, _STATE, self.tiling.tasks))
+        if spent:
+            steps.append(self._search(_only(state, spent), _ask_exactly))
+        return reduce(DataFrame.unionByName, steps)
+
+    def _search(self, state: DataFrame, ask) -> DataFrame:
+        return self.tiling.search(state, ask, self.count, partial(_take_in, truths=self.truths), _STATE)
+
+    def _refine(self, state: DataFrame) -> DataFrame:
+        """One round: fetch the circles of each point's neighbours, and have the new points in them measured."""
+        lists, vectors = state.select("tile", "lists"), state.select("tile", *Tile._fields)
+        tasks, truths = self.tiling.tasks, self.truths
+        greetings = map_rows(lists, lambda row: addressed(row["tile"], _greet(row)), MESSAGE)
+        questions = relay(state, relay(lists, greetings, _introduce, tasks), _question, tasks)
+        answers = relay(vectors, questions, _measure, tasks)
+        return deliver(state, answers, lambda row, post: _take_in(row, (one for _, one in post), truths), _STATE, tasks)
+
+
+def _is_slow(before: float, after: float, recall: float) -> bool:
+    return after - before < SMALLEST_GAIN * (recall - before)
+
+
+def _cells_after(passes: int) -> int:
+    return FIRST_CELLS << passes - 1 if passes else 1
+
+
+def _limits(row: dict) -> np.ndarray:
+    return Lists.unpack(row).costs[:, -1]
 
 
 def _search_at_home(row: dict, count: int):
@@ -112,34 +224,27 @@ def _search_at_home(row: dict, count: int):
     missing = (0, 0), (0, count - rows.shape[1])
     rows, costs = np.pad(rows, missing), np.pad(costs, missing, constant_values=np.inf)
     lists = Lists(address(row["tile"], rows), tile.ids[rows], costs)
-    yield {**row, "lists": pickle.dumps(lists), "truth": None, "hits": 0, "tested": 0, "compared": points**2}
+    yield {**row, "lists": pickle.dumps(lists), "hits": 0, "tested": 0, "unfilled": 0, "compared": points**2}
 
 
-def _ask_exactly(row: dict, tile: Tile, cells: Cells, shares: Mapping[str, float]):
-    limits = np.where(_is_tested(row, shares), Lists.unpack(row).costs[:, -1], -1)
+def _ask_exactly(row: dict, tile: Tile, cells: Cells):
+    limits = _limits(row)
     return limits, cells.reached(row["tile"], tile.matrix, limits)
 
 
-def _ask_nearest(row: dict, tile: Tile, cells: Cells, ranks: range):
-    """Visit the cells of these ranks by distance. A point whose list is not yet full visits all."""
-    limits = Lists.unpack(row).costs[:, -1]
-    everywhere = cells.reached(row["tile"], tile.matrix, np.where(np.isinf(limits), limits, -1))
-    return limits, [*cells.nearest(tile.matrix, ranks), *everywhere]
+def _ask_unfilled(row: dict, tile: Tile, cells: Cells):
+    """A point whose list is not yet full visits all cells."""
+    limits = _limits(row)
+    return limits, cells.reached(row["tile"], tile.matrix, np.where(np.isinf(limits), limits, -1))
 
 
-def _is_tested(row: dict, shares: Mapping[str, float]) -> np.ndarray:
-    return draws.uniform(Tile.unpack(row).ids, "calibration") < shares.get(row["space"], 1.0)
+def _ask_nearest(row: dict, tile: Tile, cells: Cells, passes: Mapping[str, int]):
+    """Visit the next cells by distance."""
+    (limits, everywhere), done = _ask_unfilled(row, tile, cells), passes[row["space"]]
+    return limits, [*cells.nearest(tile.matrix, range(_cells_after(done), _cells_after(done + 1))), *everywhere]
 
 
-def _calibrate(row: dict, offers: Iterable[Found], shares: Mapping[str, float]):
-    """Keep the exact lists; or, in a sampled space, only the ``truth``: how far each tested point's last one is."""
-    (exact,) = _take_in(row, offers)
-    if row["space"] in shares:
-        exact = {**row, "truth": np.where(_is_tested(row, shares), Lists.unpack(exact).costs[:, -1], -1).tobytes()}
-    yield exact
-
-
-def _take_in(row: dict, offers: Iterable[Found]):
+def _take_in(row: dict, offers: Iterable[Found], truths: Any = None):
     lists, pending, held, compared = Lists.unpack(row), [], 0, row["compared"]
     for found in offers:
         pending.append(found)
@@ -147,18 +252,13 @@ def _take_in(row: dict, offers: Iterable[Found]):
         if held > 8 * lists.costs.size:
             lists, pending, held = lists.merged(pending), [], 0
     lists = lists.merged(pending)
-    truth = np.frombuffer(row["truth"]) if row["truth"] else np.full(len(lists.costs), -1)
-    scores = {"hits": (lists.costs <= truth[:, None]).sum(), "tested": lists.costs[truth >= 0].size}
-    yield {**row, **scores, "lists": pickle.dumps(lists), "compared": compared}
-
-
-def _refine(state: DataFrame, tasks: int) -> DataFrame:
-    """One round: fetch the circles of each point's neighbours, and have the new points in them measured."""
-    lists, vectors = state.select("tile", "lists"), state.select("tile", *Tile._fields)
-    greetings = map_rows(lists, lambda row: addressed(row["tile"], _greet(row)), MESSAGE)
-    questions = relay(state, relay(lists, greetings, _introduce, tasks), _question, tasks)
-    answers = relay(vectors, questions, _measure, tasks)
-    return deliver(state, answers, lambda row, post: _take_in(row, (found for _, found in post)), _STATE, tasks)
+    row = {**row, "lists": pickle.dumps(lists), "unfilled": np.isinf(lists.costs).sum(), "compared": compared}
+    if truths:
+        sample = truths.value[row["space"]]
+        _, rows, places = np.intersect1d(Tile.unpack(row).ids, sample.ids, assume_unique=True, return_indices=True)
+        hits = lists.costs[rows] <= sample.last_costs[places, None]
+        row |= {"hits": hits.sum(), "tested": hits.size}
+    yield row
 
 
 def _closest(lists: Lists) -> Lists:
@@ -190,14 +290,20 @@ def _introduce(row: dict, post: Post) -> Post:
 
 
 def _question(row: dict, post: Post) -> Post:
-    """Send each point to the tiles of its new candidates."""
+    """Send each point to the tiles of its likeliest new candidates."""
     matrix, lists = narrowed(Tile.unpack(row).matrix), Lists.unpack(row)
     greeted = _closest(lists).addresses
     circles = np.concatenate([circle for _, circle in post])[np.searchsorted(np.unique(greeted), greeted)]
     # Known points get even numbers and candidates odd ones, so that after sorting a repeat is at most one apart.
     known = np.column_stack([lists.addresses, address(row["tile"], np.arange(len(matrix)))])
     marked = np.sort(np.hstack([2 * known, 2 * circles.reshape(len(matrix), -1) + 1]))
-    askers, places = np.nonzero((marked & 1 == 1) & (np.diff(marked, prepend=-2) > 1))
+    gaps = np.diff(marked, prepend=-2)
+    firsts, votes = np.flatnonzero(gaps), np.zeros(marked.shape, np.int16)
+    votes.flat[firsts] = np.diff(firsts, append=marked.size)
+    votes *= (marked & 1 == 1) & (gaps > 1)
+    places = (-votes).argsort(axis=1, kind="stable")[:, : MEASURED_PER_NEIGHBOUR * lists.costs.shape[1]]
+    askers, ranks = np.nonzero(np.take_along_axis(votes, places, axis=1))
+    places = places[askers, ranks]
     tiles, candidates = tile_and_row(marked[askers, places] // 2)
     for tile, pairs in by_value(tiles):
         rows, asker = np.unique(askers[pairs], return_inverse=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixflock.operators.messages import tile_and_row
 from pixflock.operators.neighbour_lists import Lists, find_lists
-from pixflock.operators.points import Shape, by_space, hashed_slot, space_shapes
+from pixflock.operators.points import Shape, by_space, hashed_slot, materialize_with_shapes, space_shapes
 from pixflock.operators.skew import join_lookup, top_per_group
 from pixflock.operators.tiles import TILE_ROWS, Tile
 from pixflock.storage import materialize
@@ -22,13 +22,14 @@ _LISTING = "space string, src bigint, rank int, dst bigint, distance double, src
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, recall: float = 1.0, tile_rows: int = TILE_ROWS
+    points: DataFrame, count: int, recall: float = 1.0, tile_rows: int = TILE_ROWS, hashed: bool = True
 ) -> DataFrame:
     """Each point's ``count`` nearest other points (all others if there are fewer), ties to the lower id.
 
-    With a ``recall`` below 1, a point visits a few cells and then the neighbours of its neighbours, until
-    that share of the true neighbours is measured on the data itself. Every point still gets a full list,
-    with true distances.
+    With a ``recall`` below 1, a point visits a few hash buckets and then the neighbours of its neighbours,
+    until that share of the true neighbours is measured on the data itself. Every point still gets a full list,
+    with true distances. Unless ``hashed``, it visits cells around pivots instead. Those grow with the table, but
+    keep more neighbours in one tile, which pays if the graph is passed over many times.
 
     Returns ``space, src, rank, dst, distance`` and the tiles of both ends, ``src_tile`` and ``dst_tile``.
     """
@@ -37,9 +38,9 @@ def nearest_neighbours(
     points = points.select("space", "id", "vector")
     # Among equal vectors only the lowest ids can be anyone's neighbours, so the rest need no search.
     # The hash spares the sort most comparisons of whole vectors.
-    hashed = points.withColumn("hash", F.xxhash64("vector"))
-    searched = materialize(top_per_group(hashed, ["hash", "space", "vector"], ["id"], count + 1))
-    tiling = find_lists(searched, space_shapes(searched), count, recall, tile_rows)
+    keyed = points.withColumn("hash", F.xxhash64("vector"))
+    searched, shapes = materialize_with_shapes(top_per_group(keyed, ["hash", "space", "vector"], ["id"], count + 1))
+    tiling = find_lists(searched, shapes, count, recall, tile_rows, hashed)
     found = map_rows(tiling.tiles, _listings, _LISTING)
 
     last_copies = searched.where(F.col("rank") == count + 1).select("space", "vector", F.col("id").alias("src"))
@@ -63,7 +64,7 @@ def graph_listings(
     ``shapes`` spares counting the points again.
     """
     longest = by_space({space: shape.rows - 2 for space, shape in (shapes or space_shapes(points)).items()})
-    return nearest_neighbours(points, neighbours - 1, recall, tile_rows).where(F.col("rank") <= longest)
+    return nearest_neighbours(points, neighbours - 1, recall, tile_rows, hashed=False).where(F.col("rank") <= longest)
 
 
 def undirected_edges(listings: DataFrame) -> DataFrame:

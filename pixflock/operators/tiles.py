@@ -9,7 +9,7 @@ holds more than two tiles, and pairs of points never become rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -79,6 +79,9 @@ class Cells(NamedTuple):
     def tile_count(self) -> int:
         return int(self.first_tiles[-1] - self.first_tiles[0])
 
+    def locate(self, matrix: np.ndarray, _ids: np.ndarray) -> np.ndarray:
+        return nearest_center(matrix, self.pivots)[0]
+
     def reached(self, home_tile: int, matrix: np.ndarray, radii: np.ndarray) -> Visits:
         """The cells that the rows' balls of squared radius ``radii`` reach into; a negative one reaches none.
 
@@ -149,15 +152,23 @@ class Tiling:
 
 
 def make_tiles(
-    points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int = TILE_ROWS, small_cells: bool = False
+    points: DataFrame,
+    shapes: Mapping[str, Shape],
+    tile_rows: int = TILE_ROWS,
+    small_cells: Collection[str] = (),
+    given: Mapping[str, Cells] | None = None,
 ) -> Tiling:
     """Tile a point table that has a ``size`` column. A space of up to ``tile_rows`` points is one tile.
 
     Tiles grow with the square root of very large spaces, which balances the work of finding a point's
-    cells against the work of searching them. ``small_cells`` suits a search that visits only a few.
+    cells against the work of searching them. The spaces in ``small_cells`` suit a search that visits only a few.
+    Spaces whose cells are ``given``, with tiles numbered from 0, get no pivots.
     """
-    unplaced = points.withColumn("tile", F.lit(None).cast("int"))
-    return fill_tiles(unplaced, _choose_cells(points, shapes, tile_rows, small_cells))
+    given, cells, next_tile = given or {}, {}, 0
+    others = {space: shape for space, shape in shapes.items() if space not in given}
+    for space, own in {**_choose_cells(points, others, tile_rows, small_cells), **given}.items():
+        cells[space], next_tile = own._replace(first_tiles=next_tile + own.first_tiles), next_tile + own.tile_count
+    return fill_tiles(points.withColumn("tile", F.lit(None).cast("int")), cells)
 
 
 def fill_tiles(points: DataFrame, cells: Mapping[str, Cells]) -> Tiling:
@@ -167,10 +178,10 @@ def fill_tiles(points: DataFrame, cells: Mapping[str, Cells]) -> Tiling:
 
     def route(batches):
         for space, batch in split_by(batches, "space"):
-            pivots, first_tiles, fitted_rows = shared.value[space]
-            cell = nearest_center(to_matrix(batch["vector"]), pivots)[0]
-            piece = draws.uniform(batch["id"].to_numpy(), "tile", fitted_rows) * np.diff(first_tiles)[cell]
-            found = pa.array(first_tiles[cell] + piece.astype(int), pa.int32())
+            own, ids = shared.value[space], batch["id"].to_numpy()
+            cell = own.locate(to_matrix(batch["vector"]), ids)
+            piece = draws.uniform(ids, "tile", own.fitted_rows) * np.diff(own.first_tiles)[cell]
+            found = pa.array(own.first_tiles[cell] + piece.astype(int), pa.int32())
             yield {**columns_of(batch), "tile": pc.coalesce(batch["tile"], found)}
 
     def pack(key, batches):
@@ -184,17 +195,19 @@ def fill_tiles(points: DataFrame, cells: Mapping[str, Cells]) -> Tiling:
     return Tiling(materialize(map_groups(routed.repartitionById(tasks, "tile"), ["tile"], pack, TILE)), cells, tasks)
 
 
-def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int, small: bool) -> dict[str, Cells]:
+def _choose_cells(
+    points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int, small: Collection[str]
+) -> dict[str, Cells]:
     """Pivots from a few Lloyd steps on random rows, and enough tiles for the points nearest to each."""
     large = {space: shape for space, shape in shapes.items() if shape.rows > tile_rows}
-    starts = [Start(space, _cell_count(shape, tile_rows, small), 0) for space, shape in large.items()]
+    starts = [Start(space, _cell_count(shape, tile_rows, space in small), 0) for space, shape in large.items()]
     models = {}
     if large:
         with VectorBlocks(points.where(F.col("space").isin(list(large))), large) as blocks:
             seeds = {start: drawn.centers for start, drawn in seed_random(blocks, starts).items()}
             models = {start.space: model for start, model in lloyd(blocks, seeds, PIVOT_STOP).items()}
 
-    cells, next_tile = {}, 0
+    cells = {}
     for space, (rows, width) in shapes.items():
         pivots, pieces = np.zeros((1, width)), np.ones(1, dtype=np.int64)
         if space in models:
@@ -202,8 +215,7 @@ def _choose_cells(points: DataFrame, shapes: Mapping[str, Shape], tile_rows: int
             kept = sizes >= min(SMALLEST_CELL, tile_rows / 8, sizes.max())
             capacity = max(tile_rows, min(3 * rows // len(sizes), MAX_TILE_ROWS))
             pivots, pieces = models[space].centers[kept], -(-sizes[kept] // capacity)
-        cells[space] = Cells(pivots, next_tile + np.concatenate([[0], pieces.cumsum()]), rows)
-        next_tile += int(pieces.sum())
+        cells[space] = Cells(pivots, np.concatenate([[0], pieces.cumsum()]), rows)
     return cells
 
 
