@@ -26,7 +26,7 @@ def cluster_map(
     """Lay out and cluster one feature's ``image_id, label, vector``, and write the map to ``output/map`` as CSV.
 
     Returns ``image_id``, the place in ``dimensions``, ``label`` and the k-means ``cluster``. ``layout`` takes
-    further settings of :func:`tsne_layout`: ``perplexity``, ``exaggeration`` and ``max_steps``. Unusable
+    the other :class:`LayoutSettings`: ``perplexity``, ``exaggeration``, ``max_steps`` and ``min_gain``. Unusable
     vectors are set aside.
     """
     usable = is_usable("vector", width)
