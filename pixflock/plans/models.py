@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixflock.bounded import small_table
 from pixflock.operators.anchors import anchor_embedding
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 GRID_MODELS = ("kmeans", "spectral", "gmm_diag", "agglomerative")
 GRAPH_RECALL = 0.99
+CLUSTER_IDS = "space string, id bigint, k int, cluster int"
 
 
 def cluster_points(points: DataFrame, model: str, counts: Sequence[int], exact: bool = False) -> DataFrame:
@@ -36,9 +38,13 @@ def cluster_points(points: DataFrame, model: str, counts: Sequence[int], exact:
 
 def cluster_blocks(blocks: VectorBlocks, model: str, counts: Sequence[int], exact: bool = False) -> DataFrame:
     """As :func:`cluster_points`, for points that have been counted and packed once for several models."""
-    if not counts:
-        return small_table(blocks.spark, [], f"{blocks.points.schema.toDDL()}, k int, cluster int")
-    return materialize(MODELS[model](blocks, counts, exact))
+    members = _fit(blocks, model, counts, exact)
+    return materialize(members if "vector" in members.columns else blocks.points.join(members, ["space", "id"]))
+
+
+def cluster_ids(blocks: VectorBlocks, model: str, counts: Sequence[int], exact: bool = False) -> DataFrame:
+    """As :func:`cluster_blocks`, with only ``space, id, k, cluster``, so that no vector is stored once per count."""
+    return materialize(_fit(blocks, model, counts, exact).to(StructType.fromDDL(CLUSTER_IDS)))
 
 
 def kmeans_by_class_count(
@@ -56,6 +62,13 @@ def check_models(models: Sequence[str]) -> None:
             raise ValueError(f"Unknown model: {model!r}; choose from {', '.join(MODELS)}")
 
 
+def _fit(blocks: VectorBlocks, model: str, counts: Sequence[int], exact: bool) -> DataFrame:
+    """The columns of ``CLUSTER_IDS``, and the points' own if the model has them at hand."""
+    if not counts:
+        return small_table(blocks.spark, [], f"{blocks.points.schema.toDDL()}, k int, cluster int")
+    return MODELS[model](blocks, counts, exact)
+
+
 def _fit_and_predict(fit, blocks: VectorBlocks, counts: Sequence[int], _exact: bool) -> DataFrame:
     return label_points(blocks.points, fit(blocks, counts))
 
@@ -67,15 +80,15 @@ def _spectral(blocks: VectorBlocks, counts: Sequence[int], exact: bool) -> DataF
         place = F.row_number().over(Window.partitionBy("space", "k").orderBy("id"))
         few = blocks.only(graphless).points.select("space", "id", F.explode(F.lit(sorted(set(counts)))).alias("k"))
         clusters = clusters.unionByName(few.withColumn("cluster", F.least(place, F.col("k")) - 1))
-    return blocks.points.join(clusters, ["space", "id"])
+    return clusters
 
 
 def _spectral_anchors(blocks: VectorBlocks, counts: Sequence[int], _exact: bool) -> DataFrame:
-    return blocks.points.join(cluster_embedding(anchor_embedding(blocks, max(counts)), counts), ["space", "id"])
+    return cluster_embedding(anchor_embedding(blocks, max(counts)), counts)
 
 
 def _agglomerative(blocks: VectorBlocks, counts: Sequence[int], exact: bool) -> DataFrame:
-    return blocks.points.join(cut_tree(ward_tree(blocks.points, exact), counts).drop("cluster_name"), ["space", "id"])
+    return cut_tree(ward_tree(blocks.points, exact), counts).drop("cluster_name")
 
 
 MODELS = {

@@ -40,8 +40,8 @@ SWEEP = FileKind("sweep_silhouette", ".json", "sweeps")
 _STORED = r"(?s)\A(.*)/(assignments|metrics|sweeps|ledger)/feature=([^/]+)/model=([^/]+)/part-[^/]*\.(?:csv|json)\z"
 # The output folder of anything that a job keeps beside those, such as checksums, vectors and rejected rows.
 _IN_STORE = (
-    r"(?s)\A(.*?)/(?:assignments|metrics|sweeps|ledger|points|fits|layouts|pages|class_counts|rejected/\w+)"
-    r"/(?:(?:feature|space|version)=|[._])"
+    r"(?s)\A(.*?)/(?:(?:assignments|metrics|sweeps|ledger|points|fits|layouts|pages|class_counts|rejected/\w+)"
+    r"/(?:(?:feature|model|space|version)=|[._])|images/[0-9a-f]{2}/[0-9a-f]{64})"
 )
 
 # The column that pandas adds when a table is saved with its index.

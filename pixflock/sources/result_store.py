@@ -8,6 +8,7 @@ reading a run touches only its own, and writing a run replaces that run and no o
     sweeps/feature=hog/model=kmeans/*.json     one JSON object from cluster count to silhouette
     ledger/feature=hog/model=kmeans/*.json     whether the run is finished, by which attempt, on how many components
     points/space=hog/*.parquet                 the prepared vectors that a feature's runs clustered
+    fits/model=kmeans/, layouts/               clusters and places as soon as they are fitted, for a restart
     pages/feature=hog/model=kmeans/            the page index of a run that has been browsed
 """
 

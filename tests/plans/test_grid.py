@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pixflock.__main__ import main
 from pixflock.operators import archive
 from pixflock.operators.features import FeatureSettings
-from pixflock.plans import exports, models, sweep
+from pixflock.operators.layout import LayoutSettings, project_3d
+from pixflock.plans import exports, grid, models, sweep
 from pixflock.plans.grid import GridOptions, Prepared, run_grid
 from pixflock.plans.image_folder import cluster_image_folder
 from pixflock.plans.run_view import view_run
@@ -18,7 +19,7 @@ from pixflock.sources import result_files
 from pixflock.sources.folders import read_folder
 from pixflock.sources.result_store import ResultStore
 from tests import plain_vectors as plain
-from tests.helpers import blobs, column, files_in, in_order, point_table, rows_of, write_files
+from tests.helpers import blobs, column, files_in, in_order, plan_of, point_table, rows_of, write_files
 from tests.picture_files import png
 
 MATRIX, TRUTH = blobs([20, 20, 20], 8)
@@ -153,6 +154,30 @@ def test_finished_runs_survive_a_failure_and_a_restart_does_the_rest(prepared, s
     assert files_in(store.folder) == complete
 
 
+def test_a_stop_during_the_layout_refits_no_model(prepared, store, monkeypatch):
+    options = replace(QUICK, layout=True, resume=True, layout_settings=LayoutSettings(5, max_steps=30, seed=7))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(grid, "project_3d", lambda *_: 1 / 0)
+        run_grid(prepared, store, options)
+    assert not store.finished_runs()
+
+    for model in options.models:
+        break_model(monkeypatch, model, at_k=3)
+    moved = replace(prepared, points=prepared.points.withColumn("vector", F.reverse("vector")))
+    with pytest.raises(RuntimeError, match="could not make"):
+        run_grid(moved, store, replace(options, layout=False))
+
+    plans, write = [], store.write_assignments
+    monkeypatch.setattr(store, "write_assignments", lambda rows: plans.append(plan_of(rows)) or write(rows))
+    run_grid(prepared, store, replace(options, models=["kmeans"]))
+    assert plans[0].count("SortMergeJoin") == 2 and "Exchange" not in plans[0]
+    monkeypatch.setattr(grid, "project_3d", lambda *_: 1 / 0)
+    run_grid(prepared, store, options)
+    assert [row.ari for row in store.only_finished(store.metrics()).collect()] == [1, 1]
+    places = project_3d(prepared.points, options.layout_settings).drop("space").collect()
+    assert set(store.assignments().select("image_id", *"xyz").collect()) == set(places)
+
+
 def test_a_rerun_that_breaks_off_leaves_no_finished_run_behind(prepared, store, monkeypatch):
     store.record([("hog", "kmeans"), ("sift", "kmeans")], attempt=1, finished=True)
     monkeypatch.setattr(store, "write_metrics", lambda _: 1 / 0)
