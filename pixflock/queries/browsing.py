@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pixflock.names import RUN
 from pixflock.operators import browse
+from pixflock.plans.bundle import bundle_pages, write_bundle
 from pixflock.queries import inputs
 from pixflock.sources.result_store import ResultStore
 from pixflock.sources.tables import read_table
@@ -61,3 +62,10 @@ def export_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write_assignments(rows)
     store.write_assignments(rows.where(browse.is_run("DINOV2", "KMeans")))
     return store.assignments().select(*RUN, "image_id", "x", "y", "z", "label", "cluster", "image_path")
+
+
+def bundle_runs_with_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gallery pages of all archived runs with their files' checksums, read back from a self-contained bundle."""
+    folder = scratch_folder(spark, "bundle")
+    write_bundle(inputs.assignments(spark, data_dir, *_DETAILS), inputs.image_files(spark, data_dir), folder)
+    return bundle_pages(spark, folder)

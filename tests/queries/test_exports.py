@@ -1,6 +1,7 @@
 """Result files are parsed again with the standard library's CSV and JSON readers."""
 
 import csv
+import hashlib
 import io
 import json
 import math
@@ -142,6 +143,17 @@ def test_image_lookup(folder):
     assert_same_rows(folder.run(browsing.attach_images), expected)
 
 
+def test_bundled_pages(folder):
+    digests, expected = {file.path: hashlib.md5(file.content).hexdigest() for file in folder.table("image_files")}, []
+    for (feature, model, cluster), rows in grouped(folder.table("assignments"), "feature", "model", "cluster").items():
+        members = sorted({(row.image_id, digests.get(tidy(row.image_path), "")) for row in rows})
+        for at in range(0, len(members), 9):
+            ids, found = map(list, zip(*members[at : at + 9]))
+            page = cluster, at // 9, len(members), ids, found, found.count("")
+            expected.append((feature.lower(), model.lower(), *page))
+    assert_same_rows(folder.run(browsing.bundle_runs_with_images), expected)
+
+
 def test_newest_sound_export_is_published(folder):
     expected = []
     for run, files in grouped([file for file in clustering_files(folder) if file.kept], "run").items():
