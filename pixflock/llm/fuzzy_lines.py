@@ -30,6 +30,7 @@ from pixflock.operators.skew import join_lookup, join_sparse
 from pixflock.storage import measured_table, scratch_table
 from pixflock.tasks import Batches, map_batches
 
+REMEMBERED_LINES = 250_000
 _IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte != ord("\n"))
 _SLICE_BYTES = 512 << 10
 
@@ -71,7 +72,7 @@ def duplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFram
     return marked.select(
         "key.doc_id",
         _without_removed_lines().alias("text"),
-        (F.regexp_count("text", F.lit("\n")) + 1).cast("bigint").alias("n_lines"),
+        (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1).cast("bigint").alias("n_lines"),
         F.size(removed).cast("bigint").alias("n_removed"),
         removed.alias("removed"),
     )
@@ -159,14 +160,22 @@ def _normal_forms(texts: pa.Array) -> pa.ListArray:
 
 
 def _lines(batches: Batches, match: LineMatch):
+    """Only the first of equal lines is ever compared, so those that this task has just seen get no views."""
+    seen = set()
     for batch in arrays.text_slices(batches, size=_SLICE_BYTES):
         forms = _normal_forms(batch["text"])
         bounds, lengths = forms.offsets.to_numpy(), pc.binary_length(forms.values).to_numpy()
         chosen = np.flatnonzero(lengths >= max(1, match.min_bytes))
-        owner, lines = arrays.owners(bounds)[chosen], forms.values.take(chosen).to_pylist()
+        owner, lines = arrays.owners(bounds)[chosen], forms.values.take(chosen).to_numpy(zero_copy_only=False)
+        digests, new = list(map(xxhash.xxh3_128_digest, lines)), []
+        if len(seen) > REMEMBERED_LINES:
+            seen.clear()
+        for digest, line in zip(digests, lines):
+            new.append("" if digest in seen else line.decode())
+            seen.add(digest)
         yield {
             "key": batch["key"].take(owner),
             "number": chosen - bounds[owner],
-            "digest": list(map(xxhash.xxh3_128_digest, lines)),
-            "views": None if match.exact else line_views(list(map(bytes.decode, lines)), match.percent, match.pools),
+            "digest": digests,
+            "views": None if match.exact else line_views(new, match.percent, match.pools),
         }

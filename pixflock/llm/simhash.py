@@ -13,7 +13,7 @@ meet a :class:`Closeness`. The join connects every close pair at any size, and n
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,7 @@ from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, columns_of, map_batches
 
 BITS, BLOCKS = 256, 32
-TILE_ENTRIES, TILE_LETTERS, PORTION_BYTES, PAIRS_AT_ONCE = 32_768, 16 << 20, 2 << 20, 1 << 16
+TILE_ENTRIES, TILE_LETTERS, PORTION_BYTES, PAIRS_AT_ONCE = 32_768, 16 << 20, 2 << 20, 1 << 14
 # Without fingerprints every pair of two tiles may need confirming, so those tiles are this many times smaller.
 UNSIFTED_TILES = 64
 # Pools are sized up from a sample of this many entries per tile, which decides only how the join is run.
@@ -55,20 +55,21 @@ class Closeness(NamedTuple):
     confirm: Callable[[list[str], list[str]], np.ndarray] | None = None
 
 
-def simhashes(features: np.ndarray, bounds: np.ndarray, may_repeat: bool = True) -> np.ndarray:
+def simhashes(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of ``BLOCKS`` bytes for each set of 32-bit feature hashes: bit by bit, what most features vote for.
 
-    A repeated feature votes once. Its top nine bits choose the sign and row that it votes with, so a tally of
-    those and a Hadamard transform, done as two small products, count all votes.
+    A feature's top nine bits choose the sign and row that it votes with, so a tally of those and a Hadamard
+    transform, done as two small products, count all votes. A tally stops a few deviations above its mean, so a
+    feature that is repeated over and over cannot outvote the rest.
     """
     prints, sets = [], 1 << _SET_BITS
     for first in range(0, len(bounds) - 1, sets):
         own = bounds[first : first + sets + 1]
-        numbers = np.arange(len(own) - 1, dtype=np.uint32) << 16
-        voters = features[own[0] : own[-1]] & ~np.uint32(sets - 1 << 16) | numbers.repeat(np.diff(own))
-        tally = np.zeros(2 * BITS * sets, np.float32)
-        np.add.at(tally, (arrays.distinct(voters) if may_repeat else voters) >> 16, np.float32(1))
-        weighted = np.subtract(*tally.reshape(2, BITS, sets)) * _ROW_WEIGHTS
+        counts, tally = np.diff(own), np.zeros((2 * BITS, sets), np.float32)
+        numbers, mean = np.arange(len(counts), dtype=np.uint32), counts.astype(np.float32) / (2 * BITS)
+        np.add.at(tally.ravel(), features[own[0] : own[-1]] >> 23 << _SET_BITS | numbers.repeat(counts), np.float32(1))
+        np.minimum(tally[:, : len(counts)], np.ceil(mean + 3 * np.sqrt(mean)), out=tally[:, : len(counts)])
+        weighted = (tally[:BITS] - tally[BITS:]) * _ROW_WEIGHTS
         votes = _HADAMARD @ (_HADAMARD @ weighted.reshape(_SIDE, -1)).reshape(_SIDE, _SIDE, sets)
         prints.append(np.packbits((votes.reshape(BITS, sets) > 0)[_BIT_ORDER].T[: len(numbers)].ravel()))
     return np.concatenate(prints).reshape(-1, BLOCKS)
@@ -79,7 +80,7 @@ def close_groups(entries: DataFrame, closeness: Closeness) -> DataFrame:
 
     Any two close entries share a group. A group is named after a node, to which close pairs connect all its others.
     """
-    return _grouped(_jobs(entries.withColumn("block", F.lit(_ANY_BLOCK)), closeness, may_split=True), closeness)
+    return _grouped(_jobs(entries, closeness, may_split=True), closeness)
 
 
 def confirmed_groups(entries: DataFrame, closeness: Closeness) -> DataFrame:
@@ -104,7 +105,7 @@ def _jobs(entries: DataFrame, closeness: Closeness, may_split: bool, shrink: int
     crowded = entries.where(sampled).groupBy("pool").agg(pivot, F.sum(weight).alias("tiles"))
     crowded = scratch_table(crowded.where("tiles > 1").drop("tiles"), "pools")
     if crowded.isEmpty():
-        return entries.withColumn("follows", F.lit(None).cast("bigint"))
+        return entries
 
     marked = join_lookup(entries, crowded, ["pool"], spread_by=["node"], how="left")
     follow, schema = partial(_follow_pivots, closeness=closeness), f"{entries.schema.toDDL()}, follows bigint"
@@ -120,7 +121,8 @@ def _jobs(entries: DataFrame, closeness: Closeness, may_split: bool, shrink: int
         return jobs
     split = crowd.where(too_open).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
     split = split.withColumn("pool", F.xxhash64("pool", "block", F.substring("print", F.col("block") + 1, 1)))
-    return jobs.unionByName(_jobs(split.select(entries.columns), closeness, may_split=False))
+    split = _jobs(split.select(*entries.columns, "block"), closeness, may_split=False)
+    return jobs.unionByName(split, allowMissingColumns=True)
 
 
 def _follow_pivots(batches: Batches, closeness: Closeness):
@@ -143,8 +145,10 @@ def _tile_pairs(crowd: DataFrame) -> DataFrame:
 
 def _join(batches: Batches, closeness: Closeness):
     for portion in _whole_pools(batches):
+        for name in {"block", "follows"} - set(portion.column_names):
+            portion = portion.append_column(name, pa.nulls(len(portion), pa.int64()))
         # Followers come first, so their pivot names their group in every tile.
-        portion = portion.sort_by([(name, "ascending") for name in ("pool", "follows", "node")])
+        portion = portion.sort_by([(name, "ascending") for name in ("pool", "follows", "length", "node")])
         leaders = portion["follows"].fill_null(portion["node"]).to_numpy()
         labels = _Pools(portion, leaders, closeness).connect()
         grouped = (np.bincount(labels)[labels] > 1) | portion["follows"].is_valid().to_numpy(zero_copy_only=False)
@@ -165,6 +169,11 @@ def _whole_pools(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The differing bits of fingerprints that are given as rows of words."""
+    return reduce(partial(np.add, dtype=np.uint16), np.bitwise_count(ones ^ others).T)
+
+
 class _Entries:
     """Decides on pairs of entries, which are given as two rows of their numbers."""
 
@@ -172,13 +181,10 @@ class _Entries:
         self.closeness, self.forms = closeness, columns.get("form")
         self.lengths = columns["length"].to_numpy().astype(np.int64)
         self.prints = arrays.Text.of(columns["print"]).data.reshape(-1, BLOCKS)
-        self._words = self.prints.view(np.uint64).T.copy()
 
     def near(self, pairs: np.ndarray) -> np.ndarray:
         """The pairs whose fingerprints and lengths are close, the nearest first."""
-        distances = np.zeros(pairs.shape[1], np.uint16)
-        for words in self._words:
-            distances += np.bitwise_count(words.take(pairs[0]) ^ words.take(pairs[1]))
+        distances = _distances(*(self.prints.view(np.uint64).take(end, axis=0) for end in pairs))
         within = np.flatnonzero(distances <= self.closeness.radius)
         pairs = pairs[:, within[distances[within].argsort(kind="stable")]]
         comparable = 100 * self.lengths[pairs].min(axis=0) >= self.closeness.percent * self.lengths[pairs].max(axis=0)
@@ -200,10 +206,13 @@ class _Pools:
     """The entries of some whole pools. Those with the same ``label`` are connected, and are not compared again."""
 
     def __init__(self, portion: pa.RecordBatch, leaders: np.ndarray, closeness: Closeness):
-        self.entries, self.block = _Entries(columns_of(portion), closeness), portion["block"].to_numpy()
-        self.pool = portion["pool"].to_numpy()
+        self.entries, self.pool = _Entries(columns_of(portion), closeness), portion["pool"].to_numpy()
+        self.block = portion["block"].fill_null(_ANY_BLOCK).to_numpy()
         opens = arrays.changes(self.pool) | arrays.changes(leaders)
         self.label = np.flatnonzero(opens)[opens.cumsum() - 1]
+        # No entry is shorter than this value at its label, and the value never falls within a pool.
+        self.shortest = self.entries.lengths * portion["follows"].is_null().to_numpy(zero_copy_only=False)
+        self.longest_partner = self.entries.lengths * 100 // closeness.percent
 
     def connect(self) -> np.ndarray:
         """Each entry's label, the first entry that close pairs connect it to."""
@@ -228,20 +237,20 @@ class _Pools:
         return self.label
 
     def _compare(self, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray, block: int) -> None:
-        asking = np.flatnonzero(counts)
+        asking, words = np.flatnonzero(counts), self.entries.prints.view(np.uint64).take(rows, axis=0)
         for some in np.split(asking, np.flatnonzero(arrays.changes(counts[asking].cumsum() // PAIRS_AT_ONCE)))[1:]:
-            partners = rows[arrays.ranges(firsts[some], counts[some])]
-            self._merge(np.array([rows[some].repeat(counts[some]), partners]), block)
+            ones, others = some.repeat(counts[some]), arrays.ranges(firsts[some], counts[some])
+            near = _distances(words.take(ones, axis=0), words.take(others, axis=0)) <= self.entries.closeness.radius
+            if near.any():
+                self._merge(rows[np.array([ones[near], others[near]])], block)
 
     def _later_partners(self, rows: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the rest of each row's bucket starts, after the run of its own label, and how long that rest is."""
-
-        def ends(opening: np.ndarray) -> np.ndarray:
-            bounds = np.append(np.flatnonzero(opening), len(rows))
-            return bounds[1:].repeat(np.diff(bounds))
-
-        firsts = ends(opens | arrays.changes(self.label[rows]))
-        return firsts, ends(opens) - firsts
+        """Where each row's partners start in its bucket, after its own label, and how many are not too long."""
+        label, bucket = self.label[rows], opens.cumsum() << 40
+        runs = np.append(np.flatnonzero(opens | arrays.changes(label)), len(rows))
+        firsts = runs[1:].repeat(np.diff(runs))
+        ends = (bucket | self.shortest[label]).searchsorted(bucket | self.longest_partner[rows], "right")
+        return firsts, (ends - firsts).clip(0)
 
     def _merge(self, pairs: np.ndarray, block: int) -> None:
         """Connect the close ``pairs`` that agree in no earlier block. Each label tries its nearest partners first."""

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -29,9 +30,10 @@ def plain_distance(one, other):
 
 
 def plain_simhash(features):
-    votes = np.zeros(256, int)
-    for sign, row, _ in {(feature >> 31, feature >> 23 & 255, feature & 0xFFFF) for feature in features}:
-        votes += np.where((np.bitwise_count(row & simhash._BIT_ORDER) + sign) % 2, -1, 1) * (1024 + row)
+    votes, mean = np.zeros(256, int), len(features) / 512
+    for (sign, row), count in Counter(divmod(feature >> 23, 256) for feature in features).items():
+        weight = (1024 + row) * min(count, math.ceil(mean + 3 * math.sqrt(mean)))
+        votes += np.where((np.bitwise_count(row & simhash._BIT_ORDER) + sign) % 2, -weight, weight)
     return np.packbits(votes > 0).tobytes()
 
 
@@ -114,7 +116,7 @@ def test_very_long_lines_are_told_apart():
     assert are_similar([one, one], [unlike, re.sub("(.{6}).", r"\1z", one)], 80).tolist() == [False, True]
 
 
-def test_fingerprints_are_the_majority_of_distinct_features():
+def test_fingerprints_are_the_majority_of_their_features():
     rng = random.Random(0)
     sets = [rng.choices([rng.getrandbits(32) for _ in range(size)], k=2 * size) for size in [*range(1, 300), 20_000]]
     found = simhashes(np.concatenate(sets).astype(np.uint32), np.cumsum([0, *map(len, sets)]))
