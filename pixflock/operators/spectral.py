@@ -3,7 +3,7 @@
 The eigenvectors come from Chebyshev-filtered subspace iteration (Zhou et al. 2006). A block of vectors
 stays on the executors, cut along the tiles of the neighbour search; multiplying it by the graph is one
 shuffle, and only small Gram matrices are collected. Unlike a single-vector solver, the block finds the
-repeated eigenvalues of a disconnected graph.
+repeated eigenvalues of a disconnected graph. It starts near its answer, at the eigenvectors of a coarsened graph.
 
 An edge is stored only with the point that lists it, so every tile has equally many edges per point. A
 point that a great many others list is sent once to each of their tiles and gets one sum back from each.
@@ -12,6 +12,7 @@ point that a great many others list is sent once to each of their tiles and gets
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,9 +25,19 @@ from pyspark.sql import functions as F
 
 from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.functions import draws
+from pixflock.operators.coarsening import PART, Part, rough_eigenvectors
 from pixflock.operators.kmeans import fit_kmeans
+from pixflock.operators.messages import Post, address, by_value, deliver
 from pixflock.operators.neighbours import GRAPH_NEIGHBOURS, graph_listings
-from pixflock.operators.points import DEFAULT_SEED, MAX_SPACES, Shape, VectorBlocks, label_points, sum_by_space
+from pixflock.operators.points import (
+    DEFAULT_SEED,
+    MAX_SPACES,
+    Shape,
+    VectorBlocks,
+    label_points,
+    materialize_with_shapes,
+    sum_by_space,
+)
 from pixflock.operators.seeding import seed_greedy
 from pixflock.storage import materialize
 from pixflock.tasks import Columns, dealt_out, map_cogroups, map_rows, rows_of, task_count
@@ -35,6 +46,7 @@ MAX_FILTERS = 200
 MAX_DEGREE = 24
 # Vectors travel in single precision, so one filter must not favour any direction by more than this.
 MAX_AMPLIFICATION = 3000
+START_NOISE = 0.1
 
 
 def spectral_embedding(
@@ -43,25 +55,24 @@ def spectral_embedding(
     tolerance: float = 5e-4,
     seed: int = DEFAULT_SEED,
     max_filters: int = MAX_FILTERS,
+    coarse_start: bool = True,
 ) -> DataFrame:
     """Embed the graph of :func:`graph_listings` by the lowest eigenvectors of its normalised Laplacian.
 
     Returns ``space, id, vector, eigenvalues``. ``vector`` holds the point's entries in the eigenvectors,
     divided by the root of its degree. No eigenvector's residual exceeds ``tolerance``; if ``max_filters``
-    do not get there, ``ArithmeticError`` is raised.
+    do not get there, ``ArithmeticError`` is raised. Without a ``coarse_start``, the block starts at random.
     """
     listings = materialize(listings.select("space", "src", "dst", "src_tile", "dst_tile"))
-    tiles = dict(collect_bounded(listings.groupBy("space").agg(F.count_distinct("src_tile")), MAX_SPACES, "spaces"))
+    numbers = collect_bounded(listings.groupBy("space").agg(F.collect_set("src_tile")), MAX_SPACES, "spaces")
+    tiles = {space: len(own) for space, own in numbers}
     tasks = task_count(listings.sparkSession, sum(tiles.values()), least=1, most=8)
     graph = materialize(_graph_tiles(listings, tasks))
     width = dimensions + max(16, dimensions * 3 // 4)
 
-    def start(row):
-        ids = _GraphTile.unpack(row).ids
-        basis = np.column_stack([draws.uniform(ids, seed, "basis", column) - 0.5 for column in range(width)])
-        yield {**row, "basis": basis.astype(np.float32).tobytes(), "gram": None}
-
-    state, solutions, finished = map_rows(graph, start, _STATE), {}, []
+    # A space's only tile needs no shuffles, so there are none to be saved.
+    coarsened = {space: np.sort(own) for space, own in numbers if coarse_start and len(own) > 1}
+    state, solutions, finished = _start(graph, coarsened, width, seed, tasks), {}, []
     with dealt_out(graph, "tile", tasks) as graph:
         for _ in range(max_filters):
             state = materialize(_filter(state, graph, solutions, tiles, tasks))
@@ -100,7 +111,7 @@ def cluster_embedding(
     embedding: DataFrame, counts: Sequence[int], starts: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``space, k, id, cluster`` by k-means on the first ``k`` coordinates. Each count is fitted as a space."""
-    truncated = materialize(
+    truncated, shapes = materialize_with_shapes(
         embedding.withColumn("count", F.explode(F.lit(sorted(set(counts))).cast("array<int>"))).select(
             F.concat_ws(":", "count", "space").alias("space"),
             F.col("space").alias("origin"),
@@ -108,7 +119,7 @@ def cluster_embedding(
             F.slice("vector", 1, F.col("count")).alias("vector"),
         )
     )
-    with VectorBlocks(truncated) as blocks:
+    with VectorBlocks(truncated, shapes) as blocks:
         own_count = {space: [int(space.partition(":")[0])] for space in blocks.shapes}
         models = fit_kmeans(blocks, own_count, starts, seed_greedy, seed=seed)
     return label_points(truncated, models).select(F.col("origin").alias("space"), "k", "id", "cluster")
@@ -175,6 +186,32 @@ def _graph_tiles(listings: DataFrame, tasks: int) -> DataFrame:
     return map_cogroups(own, served, "tile", pack, _GRAPH, tasks)
 
 
+def _start(graph: DataFrame, coarsened: Mapping[str, np.ndarray], width: int, seed: int, tasks: int) -> DataFrame:
+    """The first block. Noise on the rough eigenvectors lets any that the coarse graph lacks come up too."""
+
+    def as_part(row: dict):
+        tile = _GraphTile.unpack(row)
+        homes = tile.listed_tiles
+        served = {asker: tile.served_rows[own] for asker, own in by_value(tile.served_tiles)}
+        places = np.arange(len(homes)) - homes.searchsorted(homes)
+        places[homes == row["tile"]] = served.pop(row["tile"], [])
+        rows, ends = np.arange(len(tile.ids)).repeat(tile.lists.shape[1]), address(homes, places)[tile.lists.ravel()]
+        part = Part(len(tile.ids), rows, ends, np.ones(len(rows), np.float32), served)
+        yield {"space": row["space"], "tile": row["tile"], "part": pickle.dumps(part)}
+
+    def begin(row: dict, post: Post = ()):
+        ids = _GraphTile.unpack(row).ids
+        basis = np.column_stack([draws.uniform(ids, seed, "basis", column) - 0.5 for column in range(width)])
+        for _, rough in post:
+            basis[:, : rough.shape[1]] = rough + START_NOISE * basis[:, : rough.shape[1]]
+        yield {**row, "basis": basis.astype(np.float32).tobytes(), "gram": None}
+
+    if not coarsened:
+        return map_rows(graph, begin, _STATE)
+    parts = map_rows(graph.where(F.col("space").isin(list(coarsened))), as_part, PART)
+    return deliver(graph, rough_eigenvectors(parts, coarsened, width, tasks), begin, _STATE, tasks)
+
+
 def _filter(
     state: DataFrame, graph: DataFrame, solutions: Mapping[str, _Solution], tiles: Mapping[str, int], tasks: int
 ) -> DataFrame:
