@@ -36,9 +36,9 @@ log = logging.getLogger(__name__)
 CALIBRATION_POINTS = 2000
 FIRST_CELLS = 4
 # Hash tables are searched in passes. A few come before any refining, and after the most, all tiles are searched.
-TABLES_PER_PASS, FIRST_PASSES, MOST_PASSES, BUCKETS_PER_TILE = 2, 2, 16, 4
+TABLES_PER_PASS, FIRST_PASSES, MOST_PASSES, BUCKETS_PER_TILE = 2, 4, 16, 4
 # Of the points in the circles of a point's neighbours, those that turn up most often are measured.
-CANDIDATES_PER_ROUND, MEASURED_PER_NEIGHBOUR = 1000, 6
+CANDIDATES_PER_ROUND, MEASURED_PER_NEIGHBOUR = 1000, 16
 # More buckets or cells are visited once a round closes less than this share of the gap to the wanted recall.
 SMALLEST_GAIN = 0.3
 
@@ -94,7 +94,7 @@ def find_lists(
     if all(cells.tile_count == 1 for cells in tiling.cells.values()):
         return replace(tiling, tiles=state)
     if not sampled:
-        return replace(tiling, tiles=tiling.search(state, _ask_exactly, count, _take_in, _STATE))
+        return replace(tiling, tiles=tiling.summarised().search(state, _ask_exactly, count, _take_in, _STATE))
 
     state = materialize(state)
     truths = broadcast_model(points.sparkSession, _with_last_costs(tiling.tiles, samples, count))

@@ -2,15 +2,17 @@
 
 Points go to the Voronoi cell of their nearest pivot, and a crowded cell is split by id into several
 tiles. A point is then sent only to those other cells whose border is nearer to it than the partners it
-already has at home, or only to its nearest few cells. Visitors are streamed past each tile, so no task
-holds more than two tiles, and pairs of points never become rows.
+already has at home, or only to its nearest few cells. Micro-clusters of the tiles rule out most of the rest.
+Visitors are streamed past each tile, so no task holds more than two tiles, and pairs of points never become rows.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixflock.bounded import broadcast_model
+from pixflock.bounded import broadcast_model, collect_bounded
 from pixflock.functions import draws
 from pixflock.functions.distances import chunks, closest_rows, narrowed, nearest_center, squared_norms
+from pixflock.functions.micro_clusters import MicroClusters
 from pixflock.operators.kmeans import Stop, lloyd
 from pixflock.operators.messages import MESSAGE, Post, address, addressed, by_value, deliver, relay
 from pixflock.operators.points import Shape, VectorBlocks
@@ -33,6 +36,10 @@ TILE_ROWS = 2048
 MAX_TILE_ROWS = 16_384
 MAX_PIVOT_VALUES = 1 << 21
 SMALLEST_CELL = 32
+# A tile has up to this many micro-clusters, and all tiles together at most that many.
+MICRO_CLUSTERS, MAX_MICRO_CLUSTERS = 48, 2048
+# With fewer rows, summarising a space takes longer than the visits that it saves.
+SUMMARISED_ROWS = 16_384
 PIVOT_STOP = Stop(max_iter=4, min_gain=0.03)
 
 TILE = "space string, tile int, ids binary, sizes binary, matrix binary"
@@ -111,6 +118,29 @@ class Tiling:
     tiles: DataFrame
     cells: Mapping[str, Cells]
     tasks: int
+    summaries: Mapping[str, MicroClusters] = field(default_factory=dict)
+
+    def summarised(self) -> Tiling:
+        """The same tiles, whose searches pass over what micro-clusters prove too far. It takes two passes."""
+        counts = {space: own.tile_count for space, own in self.cells.items() if own.fitted_rows >= SUMMARISED_ROWS}
+        total = sum(counts.values())
+        if not len(counts) < total <= MAX_MICRO_CLUSTERS:
+            return self
+
+        def from_each_tile(compute: Callable[[dict, Tile], object]) -> dict[str, list]:
+            def run(row: dict):
+                yield {"space": row["space"], "tile": row["tile"], "part": pickle.dumps(compute(row, Tile.unpack(row)))}
+
+            tiles = self.tiles.where(F.col("space").isin(list(counts)))
+            rows = sorted(collect_bounded(map_rows(tiles, run, "space string, tile int, part binary"), total, "tiles"))
+            return {space: [pickle.loads(row.part) for row in own] for space, own in groupby(rows, lambda row: row[0])}
+
+        count = min(MICRO_CLUSTERS, MAX_MICRO_CLUSTERS // total)
+        parts = from_each_tile(lambda row, tile: MicroClusters.of_tile(row["tile"], tile.matrix, tile.sizes, count))
+        merged = {space: MicroClusters.merged(own) for space, own in parts.items()}
+        shared = broadcast_model(self.tiles.sparkSession, merged)
+        parts = from_each_tile(lambda row, tile: shared.value[row["space"]].reaches_of(row["tile"], tile.matrix))
+        return replace(self, summaries={one: merged[one]._replace(reaches=np.vstack(parts[one])) for one in parts})
 
     def search(
         self,
@@ -127,15 +157,18 @@ class Tiling:
         other tile of those cells sends back each visitor's ``count`` cheapest partners within that limit, and
         ``conclude`` turns them into the result. Costs are squared distances, or merge costs with ``ward``.
         """
-        shared = broadcast_model(state.sparkSession, self.cells)
+        known = {space: (cells, self.summaries.get(space)) for space, cells in self.cells.items()}
+        shared = broadcast_model(state.sparkSession, known)
 
         def visit(row: dict) -> Post:
-            tile, cells = Tile.unpack(row), shared.value[row["space"]]
+            tile, (cells, summary) = Tile.unpack(row), shared.value[row["space"]]
             limits, visits = ask(row, tile, cells)
-            matrix = narrowed(tile.matrix)
-            for cell, rows in visits:
+            matrix, weights = narrowed(tile.matrix), tile.sizes if ward else None
+            possible = summary.may_reach(row["tile"], tile.matrix, limits, weights) if summary else {}
+            for cell, asking in visits:
                 for target in range(*cells.first_tiles[cell : cell + 2]):
-                    if target != row["tile"]:
+                    rows = asking[possible[target][asking]] if target in possible else asking
+                    if target != row["tile"] and len(rows):
                         yield target, (rows, matrix[rows], tile.sizes[rows], limits[rows])
 
         def answer(row: dict, post: Post) -> Post:

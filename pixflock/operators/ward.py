@@ -3,8 +3,9 @@
 Merging two clusters that are each other's cheapest partner never makes another merge cheaper, so such
 pairs can be merged in any order and the hierarchy stays the same (Murtagh 1983). In each step the
 clusters are tiled, each learns the cost of its cheapest partner in another tile, and every tile merges
-for as long as it undercuts those costs. Pairs that straddle two tiles are merged afterwards. The
-tiles are kept until half of the clusters are gone, and so is every outside partner that no merge has touched.
+for as long as it undercuts those costs. Weighted micro-clusters of the tiles bound that search.
+Pairs that straddle two tiles are merged afterwards. The tiles are kept until half of the clusters are gone, and so
+is every outside partner that no merge has touched.
 
 A cluster is named by its lowest id, and merging puts the higher-named cluster's points behind the other's.
 Every cluster is then a range of positions, and a cut is just a short list of boundaries.
@@ -32,10 +33,10 @@ from pixflock.tasks import Columns, map_cogroups, map_rows, to_matrix
 
 log = logging.getLogger(__name__)
 
-# Other tiles are searched for partners that cost up to twice a cluster's 16th cheapest one at home.
+# Other tiles are searched for partners that cost up to 1.5 times a cluster's 16th cheapest one at home.
 # This only decides how many merges one step can prove; the hierarchy is exact for any choice.
 LOOKAHEAD_PARTNERS = 16
-LOOKAHEAD_FACTOR = 2
+LOOKAHEAD_FACTOR = 1.5
 # In an approximate step, a tile keeps at least this share of its clusters.
 SMALLEST_SHARE = 1 / 8
 
@@ -53,7 +54,7 @@ def ward_tree(points: DataFrame, exact: bool = True, tile_rows: int | None = Non
     lower-named one; they are null for the root. Ties go to the lowest ``left_id`` and then the lowest
     ``id``. ``position`` is the point's place in the dendrogram, and merges rank by ``level``, then cost.
 
-    Without ``exact``, tiles merge without regard to each other until one tile holds all that is left.
+    Without ``exact``, each tile merges its points into weighted micro-clusters, and so on until one tile holds all.
     That takes linear time, and is still exact for a space that fits one tile.
     """
     points = points.select("space", "id", "vector")
@@ -120,12 +121,11 @@ def _merge_steps(clusters: DataFrame, exact: bool, tile_rows: int | None) -> lis
         tiling = fill_tiles(clusters, cells) if same_tiles else make_tiles(clusters, shapes, tile_rows)
         cells = tiling.cells
         last = all(space.tile_count == 1 for space in cells.values())
+        # Steps are tables, as a checkpoint would keep the plan's size estimate, which their joins raise to a power.
         if exact and not last:
-            step = _exact_step(tiling, _notes(steps[-1]) if same_tiles else None)
+            steps.append(_exact_step(tiling.summarised(), _notes(steps[-1]) if same_tiles else None))
         else:
-            step = _local_step(tiling, shapes, tile_rows)
-        # A checkpoint would keep the plan's size estimate, which the joins of each step raise to a power.
-        steps.append(scratch_table(step, "merges"))
+            steps.append(scratch_table(_local_step(tiling, shapes, tile_rows), "merges"))
         if last:
             return steps
         clusters = steps[-1].where(F.col("left_id").isNull())
@@ -311,10 +311,15 @@ def _step_rows(
 
 
 def _merge_straddling(step: DataFrame) -> DataFrame:
-    """Merge the clusters of different tiles that are left waiting for each other. They need a new ``tile``."""
+    """Merge the clusters of different tiles that are left waiting for each other. They need a new ``tile``.
+
+    Only the clusters that wait for any are shuffled.
+    """
+    step, waits = scratch_table(step, "merges"), F.col("partner") != F.col("id")
     pair = Window.partitionBy("space", F.least("id", "partner"), F.greatest("id", "partner")).orderBy("id")
     cluster = F.struct("id", "size", "vector")
-    paired = step.withColumns({"lower": F.lag(cluster).over(pair), "higher": F.lead(cluster).over(pair)})
+    paired = step.where(waits).withColumns({"lower": F.lag(cluster).over(pair), "higher": F.lead(cluster).over(pair)})
+    paired = scratch_table(paired, "pairs").unionByName(step.where(~waits), allowMissingColumns=True)
     own, other = F.col("size"), F.coalesce("lower", "higher")
     mean = F.zip_with("vector", other.vector, lambda x, y: (own * x + other["size"] * y) / (own + other["size"]))
     return paired.select(

@@ -1,15 +1,21 @@
 """Neighbours, components and spectral embeddings, with tiles so small that all work crosses them."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pixflock.bounded import small_table
-from pixflock.operators import neighbour_lists, neighbours
+from pixflock.functions.projections import HashTable, bucket_borders
+from pixflock.operators import coarsening, hashing, neighbour_lists, neighbours, spectral
 from pixflock.operators.components import connected_components
 from pixflock.operators.points import space_shapes
 from pixflock.operators.spectral import cluster_embedding, spectral_embedding
+from pixflock.operators.tiles import make_tiles
 from pixflock.plans.models import GRAPH_RECALL, cluster_points
+from pixflock.storage import materialize
+from pixflock.tasks import map_cogroups
 from tests import laws
 from tests import plain_vectors as plain
 from tests.helpers import assert_close, blobs, column, grouped, in_order, point_table, rows_of
@@ -26,7 +32,9 @@ def with_many_copies():
     return matrix
 
 
-def test_exact_neighbours_with_copies_ties_and_outliers(spark):
+@pytest.mark.parametrize("summarised_rows", [1, 10**6])
+def test_exact_neighbours_with_copies_ties_and_outliers(spark, monkeypatch, summarised_rows):
+    monkeypatch.setattr("pixflock.operators.tiles.SUMMARISED_ROWS", summarised_rows)
     lattice = np.random.default_rng(0).integers(0, 9, (500, 3)).astype(float)
     lattice[7] = 1e9
     spaces = {"copies": with_many_copies(), "lattice": lattice}
@@ -38,10 +46,11 @@ def test_exact_neighbours_with_copies_ties_and_outliers(spark):
         assert len(tile_sizes) > 10 and max(tile_sizes) < 2 * 48
 
 
-def test_approximate_search_reaches_the_recall_it_is_asked_for(spark, monkeypatch):
+@pytest.mark.parametrize("hashed", [True, False])
+def test_approximate_search_reaches_the_recall_it_is_asked_for(spark, monkeypatch, hashed):
     monkeypatch.setattr(neighbour_lists, "CALIBRATION_POINTS", 300)
     matrix, _ = blobs([1000, 600], 12, spread=2)
-    found = lists_of(rows_of(neighbours.nearest_neighbours(point_table(spark, matrix), 10, 0.92, tile_rows=128)), 10)
+    found = lists_of(rows_of(neighbours.nearest_neighbours(point_table(spark, matrix), 10, 0.92, 128, hashed)), 10)
     hits = [np.isin(own, true).mean() for own, true in zip(found, plain.neighbour_lists(matrix, 10)[0], strict=True)]
     assert 0.9 < np.mean(hits) < 1
     assert all(len({at, *own}) == 11 for at, own in enumerate(found))
@@ -58,6 +67,42 @@ def test_candidates_per_point_stay_about_flat_as_points_grow(spark, monkeypatch)
     assert candidates(12_000) < 1.6 * candidates(1200)
 
 
+def test_a_hash_table_offers_as_many_candidates_per_point_at_any_size(spark):
+    def candidates(count):
+        points = point_table(spark, blobs([count // 2] * 2, 10, spread=2)[0]).withColumn("size", F.lit(1))
+        regions = hashing.home_regions(points, {"vectors": np.zeros(10)}, shapes := space_shapes(points), 1000)
+        tiles = make_tiles(points, shapes, given=regions).tiles
+        offers = hashing.search_tables(tiles, regions, {"vectors": [1]}, lambda row: np.ones(len(row["ids"])), 10, 90)
+        total, most = offers.agg(F.sum("compared"), F.max("compared")).first()
+        assert most <= 90
+        return total / count
+
+    assert candidates(40_000) == pytest.approx(candidates(2000), rel=0.2)
+
+
+def test_hashing_splits_a_clump_in_few_regions_and_does_not_depend_on_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_lists, "CALIBRATION_POINTS", 200)
+    monkeypatch.setattr(neighbour_lists, "FIRST_PASSES", 1)
+    monkeypatch.setattr(neighbour_lists, "MOST_PASSES", 2)
+    monkeypatch.setattr(hashing, "MAX_REGIONS", 4)
+    matrix, _ = blobs([600, 300], 4, spread=2)
+    matrix[::3], matrix[1] = matrix[0] + 1e-9 * matrix[::3], 1e9
+    first, second = (
+        lists_of(rows_of(neighbours.nearest_neighbours(point_table(spark, matrix, partitions=count), 8, 0.93, 128)), 8)
+        for count in (1, 5)
+    )
+    hits = [np.isin(own, true).mean() for own, true in zip(first, plain.neighbour_lists(matrix, 8)[0], strict=True)]
+    assert (first == second).all() and np.mean(hits) > 0.9
+
+
+@pytest.mark.parametrize("capacity", [4, 7, 100])
+def test_buckets_are_bounded_even_if_no_hyperplane_parts_the_points(capacity):
+    matrix = np.vstack([np.ones((700, 3)), blobs([300], 3, spread=2)[0]])
+    codes = np.sort(HashTable.drawn(0, np.zeros(3), seed=1).codes(matrix, np.arange(1000)))
+    sizes = np.bincount(bucket_borders(codes, capacity).searchsorted(codes, "right"))
+    assert capacity // 3 <= sizes.min() and sizes.max() <= capacity
+
+
 def test_clusters_of_an_approximate_graph_leak_as_little_as_exact_ones(spark, monkeypatch):
     monkeypatch.setattr(neighbour_lists, "CALIBRATION_POINTS", 200)
     matrix, _ = blobs([400, 300, 200, 100], 16, spread=6)
@@ -101,6 +146,21 @@ def test_embedding_across_tiles_with_hubs_and_repeated_eigenvalues(spark):
     assert_close(found["apart"][0].eigenvalues[:4], 0, 1e-5)
 
 
+def test_a_start_from_two_coarser_levels_saves_products(spark, monkeypatch):
+    def counting(*arguments, **options):
+        products[coarse] += 1
+        return map_cogroups(*arguments, **options)
+
+    matrix, products = blobs([300] * 5, 12, spread=4)[0], Counter()
+    listings = materialize(neighbours.graph_listings(point_table(spark, matrix), tile_rows=400))
+    monkeypatch.setattr(coarsening, "MERGED_PARTS", 8)
+    monkeypatch.setattr(spectral, "map_cogroups", counting)
+    for coarse in (False, True):
+        rows = in_order(rows_of(spectral_embedding(listings, 5, coarse_start=coarse)), "id", range(1500))
+        laws.assert_eigenvectors(plain.graph(matrix), np.array(rows[0].eigenvalues), column(rows, "vector"))
+    assert products[True] < 0.75 * products[False]
+
+
 @pytest.mark.parametrize("model", ["spectral", "spectral_anchors"])
 def test_spectral_clustering_separates_rings_that_kmeans_cannot(spark, model):
     angles = np.linspace(0, 2 * np.pi, 200, endpoint=False)

@@ -1,6 +1,9 @@
+import itertools
+
 import numpy as np
 
-from pixflock.operators import ward
+from pixflock.functions.micro_clusters import MicroClusters
+from pixflock.operators import tiles, ward
 from pixflock.operators.ward import cut_tree, ward_tree
 from tests import laws
 from tests import plain_vectors as plain
@@ -27,7 +30,8 @@ def test_cuts_go_by_cost_and_not_by_the_order_of_discovery(spark):
     assert {k: names.tolist() for k, names in cuts.items()} == {1: [0] * 5, 3: [0, 0, 0, 3, 4], 5: [0, 1, 2, 3, 4]}
 
 
-def test_hierarchy_is_exact_across_many_tiles(spark):
+def test_hierarchy_is_exact_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SUMMARISED_ROWS", 150)
     spaces = {"copies": with_many_copies(), "ties": np.arange(128.0)[:, None]}
     tree = ward_tree(
         point_table(spark, spaces["copies"], "copies").union(point_table(spark, spaces["ties"], "ties")), tile_rows=80
@@ -60,3 +64,19 @@ def test_approximate_hierarchy_stays_close_across_many_tiles(spark):
     laws.assert_near_ward(
         matrix, cuts_of(ward_tree(point_table(spark, matrix), exact=False, tile_rows=160), [2, 5, 20])
     )
+
+
+def test_micro_clusters_rule_out_most_far_tiles_and_never_a_near_one():
+    matrix, truth = blobs([200] * 8, 32, spread=3)
+    matrix[0], sizes = 1e9, np.random.default_rng(0).integers(1, 5, len(matrix))
+    members = [np.flatnonzero((truth + (matrix[:, 0] > 0)) // 2 == tile) for tile in range(4)]
+    parts = [(tile, matrix[own], sizes[own]) for tile, own in enumerate(members)]
+    summary = MicroClusters.merged([MicroClusters.of_tile(*part, count=12) for part in parts])
+    summary = summary._replace(reaches=np.vstack([summary.reaches_of(*part[:2]) for part in parts]))
+    costs = ((matrix[:, None] - matrix) ** 2).sum(axis=2) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+    for home, other in itertools.permutations(range(4), 2):
+        own = members[home]
+        cheapest = costs[np.ix_(own, members[other])].min(axis=1)
+        assert summary.may_reach(home, matrix[own], cheapest, sizes[own])[other].all()
+        if abs(home - other) > 1:
+            assert summary.may_reach(home, matrix[own], cheapest / 4, sizes[own])[other].mean() < 0.2
