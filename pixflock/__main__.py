@@ -1,4 +1,4 @@
-"""The command line: ``python -m pixflock cluster|browse|rank|query ...``, or the same through ``spark-submit``."""
+"""The command line: ``python -m pixflock COMMAND ...``, or the same through ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -12,11 +12,16 @@ from pixflock import queries
 from pixflock.names import RUN, SCORES
 from pixflock.operators.archive import best_cluster_count, run_leaderboard
 from pixflock.operators.features import FEATURES, NETWORK_INPUTS, USUAL_SETTINGS, FeatureSettings
+from pixflock.operators.layout import USUAL_LAYOUT, LayoutSettings
 from pixflock.operators.preparation import DEFAULT_COMPONENTS
+from pixflock.plans.bundle import write_bundle
 from pixflock.plans.grid import GridOptions
 from pixflock.plans.image_folder import cluster_image_folder
 from pixflock.plans.models import GRID_MODELS, MODELS
+from pixflock.plans.refresh import FolderStore
 from pixflock.plans.run_view import view_run
+from pixflock.plans.sweep import SWEEP_COUNTS
+from pixflock.plans.unlabelled import cluster_unlabelled_folder
 from pixflock.session import build_session
 from pixflock.sources.decoder import DEFAULT_FORMATS, SIGNATURES
 from pixflock.sources.models import load_onnx
@@ -34,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("pixflock").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -43,25 +48,34 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     cluster = commands.add_parser("cluster", help="cluster a folder of class folders with every feature and model")
-    cluster.add_argument("-d", "--data", required=True, help="the dataset: one folder of images per class")
-    cluster.add_argument("-o", "--output", required=True, help="the folder for assignments, scores and sweeps")
-    cluster.add_argument("--formats", nargs="+", choices=SIGNATURES, default=DEFAULT_FORMATS)
+    _add_picture_options(cluster, "the folder for assignments, scores and sweeps")
+    _add_layout_options(cluster)
     cluster.add_argument("--features", nargs="+", choices=FEATURES, help="default: all that have what they need")
     cluster.add_argument("--models", nargs="+", choices=MODELS, default=GRID_MODELS)
-    cluster.add_argument("--components", type=int, default=DEFAULT_COMPONENTS, help="0 switches the reduction off")
     cluster.add_argument("--clusters", type=int, help="default: the number of classes")
     cluster.add_argument("--exact", action="store_true", help="exact graph, hierarchy and silhouettes")
-    cluster.add_argument("--resume", action="store_true", help="keep the finished runs in the output folder")
-    cluster.add_argument("--max-pixels", type=int, help="report larger pictures instead of decoding them")
-    cluster.add_argument("--words", type=int, default=USUAL_SETTINGS.words, help="the size of the visual vocabulary")
-    cluster.add_argument("--sift-size", type=int, nargs=2, default=USUAL_SETTINGS.sift_size, help="rows and columns")
-    cluster.add_argument("--hog-size", type=int, nargs=2, default=USUAL_SETTINGS.hog_size, help="rows and columns")
-    cluster.add_argument("--network-size", type=int, default=USUAL_SETTINGS.network_size, help="a network's input side")
-    cluster.add_argument("--batch-size", type=int, default=USUAL_SETTINGS.batch_size, help="pictures per network call")
-    for feature in NETWORK_INPUTS:
-        cluster.add_argument(f"--{feature}", metavar="ONNX_FILE", help=f"the network for the feature {feature}")
+    cluster.add_argument("--resume", action="store_true", help="keep the finished runs and fits in the output folder")
     cluster.set_defaults(run=_cluster)
 
+    discover = commands.add_parser("discover", help="find the best model and cluster count for unlabelled pictures")
+    _add_picture_options(discover, "the folder for the best run and all sweeps")
+    _add_layout_options(discover)
+    discover.add_argument("--feature", required=True, choices=FEATURES)
+    discover.add_argument("--models", nargs="+", choices=MODELS, default=GRID_MODELS)
+    discover.add_argument("--counts", type=int, nargs="+", default=SWEEP_COUNTS, help="the cluster counts to try")
+    discover.set_defaults(run=_discover)
+
+    refresh = commands.add_parser("refresh", help="update a folder's descriptors and clusters for what has changed")
+    _add_picture_options(refresh, "the folder that keeps descriptors and clusters between calls")
+    refresh.add_argument("--features", nargs="+", choices=FEATURES, help="default: all that have what they need")
+    refresh.set_defaults(run=_refresh)
+
+    bundle = commands.add_parser("bundle", help="pack the finished runs and their pictures into a folder of its own")
+    bundle.add_argument("-d", "--data", required=True, help="the dataset that was clustered")
+    bundle.add_argument("-o", "--output", required=True, help="the folder that the cluster command wrote")
+    bundle.add_argument("--to", required=True, help="a new folder for the bundle")
+    bundle.set_defaults(run=_bundle)
+
     browse = commands.add_parser("browse", help="show a finished run's scores, clusters and one page of members")
     browse.add_argument("feature")
     browse.add_argument("model")
@@ -83,10 +97,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
+def _add_picture_options(command: argparse.ArgumentParser, output: str) -> None:
+    command.add_argument("-d", "--data", required=True, help="the folder of pictures")
+    command.add_argument("-o", "--output", required=True, help=output)
+    command.add_argument("--formats", nargs="+", choices=SIGNATURES, default=DEFAULT_FORMATS)
+    command.add_argument("--max-pixels", type=int, help="report larger pictures instead of decoding them")
+    command.add_argument("--components", type=int, default=DEFAULT_COMPONENTS, help="0 switches the reduction off")
+    command.add_argument("--words", type=int, default=USUAL_SETTINGS.words, help="the size of the visual vocabulary")
+    command.add_argument("--sift-size", type=int, nargs=2, default=USUAL_SETTINGS.sift_size, help="rows and columns")
+    command.add_argument("--hog-size", type=int, nargs=2, default=USUAL_SETTINGS.hog_size, help="rows and columns")
+    command.add_argument("--network-size", type=int, default=USUAL_SETTINGS.network_size, help="a network's input side")
+    command.add_argument("--batch-size", type=int, default=USUAL_SETTINGS.batch_size, help="pictures per network call")
+    for feature in NETWORK_INPUTS:
+        command.add_argument(f"--{feature}", metavar="ONNX_FILE", help=f"the network for the feature {feature}")
+
+
+def _add_layout_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--perplexity", type=float, default=USUAL_LAYOUT.perplexity)
+    command.add_argument("--exaggeration", type=float, default=USUAL_LAYOUT.exaggeration)
+    command.add_argument("--layout-steps", type=int, default=USUAL_LAYOUT.max_steps)
+    command.add_argument("--layout-seed", type=int, default=USUAL_LAYOUT.seed)
+    command.add_argument("--no-early-stop", action="store_true", help="take all steps of the layout")
+
+
+def _picture_options(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """The arguments that every job on picture files takes."""
     networks = {feature: load_onnx(spark, path) for feature in NETWORK_INPUTS if (path := getattr(options, feature))}
-    features = options.features or [name for name in FEATURES if name in networks or name not in NETWORK_INPUTS]
-    grid = GridOptions(options.models, options.clusters, exact=options.exact, resume=options.resume)
     settings = FeatureSettings(
         words=options.words,
         sift_size=tuple(options.sift_size),
@@ -94,13 +130,44 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
         network_size=options.network_size,
         batch_size=options.batch_size,
     )
-    decoding = {"formats": options.formats, "settings": settings, "max_pixels": options.max_pixels}
-    store = cluster_image_folder(
-        spark, options.data, options.output, features, grid, options.components, networks, **decoding
-    )
+    plain = {name: getattr(options, name) for name in ("components", "formats", "max_pixels")}
+    return {"networks": networks, "settings": settings, **plain}
+
+
+def _layout(options: argparse.Namespace) -> LayoutSettings:
+    min_gain = None if options.no_early_stop else USUAL_LAYOUT.min_gain
+    return LayoutSettings(options.perplexity, options.exaggeration, options.layout_steps, min_gain, options.layout_seed)
+
+
+def _features(options: argparse.Namespace) -> list[str]:
+    usable = [name for name in FEATURES if name not in NETWORK_INPUTS or getattr(options, name)]
+    return list(dict.fromkeys(options.features or usable))
+
+
+def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
+    choices = {"exact": options.exact, "resume": options.resume, "layout_settings": _layout(options)}
+    grid, pictures = GridOptions(options.models, options.clusters, **choices), _picture_options(spark, options)
+    store = cluster_image_folder(spark, options.data, options.output, _features(options), grid, **pictures)
     store.metrics().select(*RUN, *SCORES).orderBy(*RUN).show(SHOWN_ROWS)
 
 
+def _discover(spark: SparkSession, options: argparse.Namespace) -> None:
+    choices = options.data, options.output, options.feature, options.models, options.counts
+    selection = cluster_unlabelled_folder(spark, *choices, layout=_layout(options), **_picture_options(spark, options))
+    for trial in selection.trials:
+        print(f"{trial.model} with {trial.k} clusters: silhouette {trial.silhouette:.3f}")
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = FolderStore(spark, options.output, _features(options), **_picture_options(spark, options))
+    store.refresh(options.data).groupBy("status").count().orderBy("status").show()
+
+
+def _bundle(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = ResultStore(spark, options.output)
+    write_bundle(store.only_finished(store.assignments()), options.data, options.to)
+
+
 def _browse(spark: SparkSession, options: argparse.Namespace) -> None:
     store = ResultStore(spark, options.output)
     view = view_run(store, options.feature, options.model, options.cluster, options.page, options.page_size)

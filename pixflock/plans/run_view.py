@@ -31,15 +31,17 @@ def view_run(
     page: int = 0,
     page_size: int = browse.DEFAULT_PAGE_SIZE,
     files: DataFrame | None = None,
+    index_folder: str | None = None,
 ) -> RunView:
     """Open a run, named in any case, at a cluster; by default its lowest. Only that run's files are read.
 
-    The first view of a run stores its page index beside it. From then on, a page reads only its own range of ids.
-    With the dataset's ``files``, the page also tells which images are still ``found``, and holds their content.
+    The first view of a run stores its page index beside it, or in ``index_folder``. From then on, a page reads only
+    its own range of ids. With the dataset's ``files``, the page also tells which images are still ``found``, and
+    holds their content.
     """
     if (feature.lower(), model.lower()) not in store.finished_runs():
         raise FileNotFoundError(f"There is no finished run {feature}/{model} in {store.folder}")
-    run, index = is_run(feature, model), store.pages(feature, model)
+    run, index = is_run(feature, model), store.pages(feature, model, index_folder)
     if cluster is None:
         cluster = index.clusters().agg(F.min("cluster")).first()[0]
     assignments, shown = index.members, index.page([feature.lower(), model.lower()], cluster, page, page_size)

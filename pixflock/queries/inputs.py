@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixflock.functions.networks import Network
 from pixflock.functions.vectors import is_usable
@@ -16,8 +13,6 @@ from pixflock.operators.points import as_points
 from pixflock.sources.models import load_networks
 from pixflock.sources.tables import WIDTHS, read_table
 
-RUNS_PER_SPACE = 32
-
 
 def photos(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The image table of the photos, with ``photo_id`` and the given further columns."""
@@ -55,13 +50,6 @@ def members(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return runs.join(points(spark, data_dir).drop("space"), "id")
 
 
-def bundled_members(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """:func:`members` with a ``space`` for every few dozen runs, which then share their distances."""
-    runs = read_table(spark, data_dir, "assignments").agg(F.count_distinct(*RUN)).first()[0]
-    bundle = F.pmod(F.xxhash64(*RUN), F.lit(max(1, math.ceil(runs / RUNS_PER_SPACE))))
-    return members(spark, data_dir, *columns).withColumn("space", bundle.cast("string"))
-
-
 def stored_centers(spark: SparkSession, data_dir: str) -> Centers:
     return Centers.load(read_table(spark, data_dir, "stored_centers"))
 

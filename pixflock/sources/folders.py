@@ -51,6 +51,7 @@ def stream_folder(spark: SparkSession, folder: str, notes: str, files_per_batch:
     if not (address := _reachable(spark, folder)):
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         return _binary_files(spark, reader, folder)
+    make_folder(spark, notes)
     note_new_files(spark, folder, notes, files_per_batch)
     noted = spark.readStream.options(maxFilesPerTrigger=1, **ANY_FILE_AGE).schema(MANIFEST).parquet(notes)
     dealt = noted.repartition(spark.sparkContext.defaultParallelism, "path")

@@ -26,7 +26,7 @@ from pixflock.names import RUN, Run, is_any_run, is_run
 from pixflock.operators.skew import with_position
 from pixflock.sources.page_index import PageIndex
 from pixflock.sources.result_files import sweep_curve
-from pixflock.storage import names_in, next_version, read_or_empty, replacing
+from pixflock.storage import names_in, next_version, partition_path, read_or_empty, replacing
 
 log = logging.getLogger(__name__)
 
@@ -119,12 +119,16 @@ class ResultStore:
                 log.warning("There is no run %s/%s in %s", feature, model, self.folder)
         return rows
 
-    def pages(self, feature: str, model: str) -> PageIndex:
-        """A run's page index. It is built at the first call, and again once the run's files have been replaced."""
-        rows, run = self.assignments().where(is_run(feature, model)), f"feature={feature}/model={model}".lower()
+    def pages(self, feature: str, model: str, kept_in: str | None = None) -> PageIndex:
+        """A run's page index. It is built at the first call, and again once the run's files have been replaced.
+
+        It lies in this store, unless it is to be ``kept_in`` another folder because this one is read-only.
+        """
+        run = partition_path(self.spark, feature=feature.lower(), model=model.lower())
         names = "/".join(sorted(names_in(self.spark, f"{self.folder}/assignments/{run}")))
-        folder = f"{self.folder}/pages/{run}/files={hashlib.sha256(names.encode()).hexdigest()[:16]}"
-        return PageIndex.load(self.spark, folder, "image_id") or PageIndex.build(rows, folder, "image_id")
+        folder = f"{kept_in or self.folder}/pages/{run}/files={hashlib.sha256(names.encode()).hexdigest()[:16]}"
+        stored = PageIndex.load(self.spark, folder, "image_id")
+        return stored or PageIndex.build(self.assignments().where(is_run(feature, model)), folder, "image_id")
 
     def scored_assignments(self) -> DataFrame:
         """The assignments of finished runs, each row with its run's scores."""

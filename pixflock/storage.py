@@ -146,6 +146,12 @@ def replacing(frame: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
 
 
+def partition_path(spark: SparkSession, **values: str) -> str:
+    """The folders, below a table, in which Spark stores the partition with these values."""
+    name_of = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join(name_of(*item) for item in values.items())
+
+
 def read_or_empty(spark: SparkSession, folder: str, schema: str, source: str = "parquet", **options) -> DataFrame:
     """The table at ``folder``, which has no rows as long as nothing has been written to it."""
     if not exists(spark, folder):

@@ -7,6 +7,7 @@ import shutil
 import numpy as np
 import pytest
 
+from pixflock.__main__ import main
 from pixflock.bounded import small_table
 from pixflock.operators.layout import LayoutSettings
 from pixflock.plans import exports
@@ -96,3 +97,15 @@ def test_the_best_fit_of_an_unlabelled_heap_is_exported_as_a_run(spark, tmp_path
     assert spark.read.parquet(f"{output}/rejected/skipped_files").first().path == "notes.txt"
     with pytest.raises(ValueError, match="Unknown model"):
         cluster_unlabelled_folder(spark, data, output, "hog", ["dbscan"])
+
+
+def test_the_command_line_discovers_bundles_browses_and_refreshes(spark, tmp_path, capsys):
+    data = str(write_files(tmp_path / "data", {f"{at % 2}/{at}.png": picture(190 * (at % 2), at) for at in range(6)}))
+    found, packed, kept = (str(tmp_path / name) for name in ("found", "packed", "kept"))
+    choices = "--feature gray_histogram --models kmeans --counts 2 --layout-steps 3 --no-early-stop"
+    main(["discover", "-d", data, "-o", found, *choices.split()])
+    main(["bundle", "-d", data, "-o", found, "--to", packed])
+    main(["browse", "gray_histogram", "kmeans", "-o", packed])
+    main(["refresh", "-d", data, "-o", kept, "--features", "glcm"])
+    shown = capsys.readouterr().out
+    assert "kmeans with 2 clusters" in shown and shown.count("images/") == 3 and "added" in shown

@@ -145,12 +145,14 @@ def test_image_lookup(folder):
 
 def test_bundled_pages(folder):
     digests, expected = {file.path: hashlib.md5(file.content).hexdigest() for file in folder.table("image_files")}, []
-    for (feature, model, cluster), rows in grouped(folder.table("assignments"), "feature", "model", "cluster").items():
-        members = sorted({(row.image_id, digests.get(tidy(row.image_path), "")) for row in rows})
+    distinct = {repr(row): row for row in folder.table("assignments")}.values()
+    for row in distinct:
+        row.feature, row.model = row.feature.lower(), row.model.lower()
+    for cluster, rows in grouped(distinct, "feature", "model", "cluster").items():
+        members = sorted((row.image_id, digests.get(tidy(row.image_path), "")) for row in rows)
         for at in range(0, len(members), 9):
             ids, found = map(list, zip(*members[at : at + 9]))
-            page = cluster, at // 9, len(members), ids, found, found.count("")
-            expected.append((feature.lower(), model.lower(), *page))
+            expected.append((*cluster, at // 9, len(members), ids, found, found.count("")))
     assert_same_rows(folder.run(browsing.bundle_runs_with_images), expected)
 
 

@@ -97,3 +97,9 @@ def test_a_stream_takes_the_choice_of_formats_and_the_pixel_limit(spark, tmp_pat
     assert [row.path for row in ingested_images(spark, output).collect()] == ["a/tiff"]
     skipped = spark.read.parquet(f"{output}/rejected/skipped_files").select("path", "reason")
     assert dict(skipped.collect()) == {"a/large": "too_large", "a/png": "unreadable"}
+
+
+def test_a_stream_may_start_on_an_empty_folder(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    ingest_folder(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert ingested_images(spark, str(tmp_path / "out")).count() == 0
