@@ -234,13 +234,24 @@ def _added_up(counts: Iterator[pa.Table]) -> Iterator[Columns]:
 def _blocks(batches: Batches, block_bytes: int):
     """Rows in compressed blocks of about ``block_bytes`` of lower-cased text."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in arrays.text_slices(batches, size=block_bytes):
+    for batch in arrays.text_slices((_cut_long_texts(batch, block_bytes) for batch in batches), size=block_bytes):
         block, content = batch.set_column(1, "text", pc.ascii_lower(batch["text"])), pa.BufferOutputStream()
         with pa.ipc.new_stream(content, block.schema, options=options) as stream:
             stream.write(block)
         yield {"bytes": block["text"].nbytes, "content": content.getvalue().to_pybytes()}
 
 
+def _cut_long_texts(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """If a text is longer than ``size``, cut about that often where a piece ends, which changes no count."""
+    text = arrays.Text.of(batch["text"])
+    if np.diff(text.bounds).max(initial=0) <= size:
+        return batch
+    ends = np.flatnonzero(_ENDS_PIECE[text.data])
+    cuts = arrays.distinct(np.append(text.bounds, ends[arrays.changes(ends // size)]))
+    languages = batch["lang"].take(text.bounds.searchsorted(cuts[:-1], "right") - 1)
+    return pa.record_batch({"lang": languages, "text": arrays.Text(text.data, cuts).column().view(pa.string())})
+
+
 def _bucket_of(records: np.ndarray, buckets: int, bits: int) -> np.ndarray:
     """By the fingerprint. Settled records need not meet any other, and are spread by their block."""
     prints, counts, blocks = records
