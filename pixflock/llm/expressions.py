@@ -39,7 +39,7 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty string; null if there are none.
 
-    Each has its ``value``, ``start`` and ``end`` (code points, end exclusive) and some text ``before`` and ``after`` it.
+    Each has its ``value``, ``start`` and ``end`` (code points, end exclusive) and text ``before`` and ``after`` it.
     """
 
     def place(parts: Column) -> Column:

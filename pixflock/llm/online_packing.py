@@ -119,7 +119,7 @@ class Levels:
         self._windows: dict[int, list[Window]] = defaultdict(list)
 
     def best_level(self, length: int) -> int:
-        """Where ``length`` tokens leave the smallest sum of squared counts; 0 opens a window. Ties go to the fullest."""
+        """Where ``length`` tokens leave the smallest sum of squared counts; 0 opens a window. Ties go higher."""
         left, reached = self.counts[: self.capacity - length + 1], self.counts[length:]
         # One window fewer takes 2n - 1 off a level's square, and one more adds 2n + 1.
         growth = np.where(left > 0, 2 * (reached - left + 1), np.iinfo(np.int64).max)

@@ -55,7 +55,8 @@ def test_small_cases_against_the_exhaustive_optimum():
         if not lengths:
             return len(fills)
         places = {fill: at for at, fill in enumerate((*fills, 0)) if fill + lengths[0] <= 30}
-        return min(fewest(lengths[1:], (*fills[:at], fill + lengths[0], *fills[at + 1 :])) for fill, at in places.items())
+        options = ((*fills[:at], fill + lengths[0], *fills[at + 1 :]) for fill, at in places.items())
+        return min(fewest(lengths[1:], option) for option in options)
 
     cases = -np.sort(-np.random.default_rng(0).integers(4, 17, (150, 9)))
     gaps = [len(improve_by_swaps(best_fit(case, 30), case, 30)) - fewest(case) for case in cases.tolist()]

@@ -68,8 +68,8 @@ def plain_learned_spans(text, model):
             odds = sum(map(model.weights.get, names)) if any(one.vote for one in fired) else model.base_odds[kind.name]
             value, before, after = (regex.findall(r"\p{L}+", field.lower()) for field in fields.values())
             marks = ("a" if c.islower() else "A" if c.isupper() else "9" if c.isdigit() else c for c in match[0][:32])
-            traits = {"shape": [re.sub(r"([aA9])\1+", r"\1", "".join(marks))], "before": before[-1:], "after": after[:1]}
-            traits |= {"first": value[:1], "last": value[-1:]}
+            traits = {"shape": [re.sub(r"([aA9])\1+", r"\1", "".join(marks))], "before": before[-1:]}
+            traits |= {"after": after[:1], "first": value[:1], "last": value[-1:]}
             if " ".join(before[-2:]) in fields["before"].lower():
                 traits["two_before"] = before[-2:]
             odds += sum(model.traits.get(f"{kind.name}/{name}={' '.join(words)}", 0) for name, words in traits.items())
@@ -83,10 +83,11 @@ def made_up_sentence(seed, listed_share):
     one, two = prose(seed, 2, vocabulary=10**9).title().split()
     listed = f"{rng.choice(GIVEN_NAMES.split())} {rng.choice(FAMILY_NAMES.split())}"
     name, house = listed if rng.random() < listed_share else f"{one} {two}", rng.randint(1, 300)
-    street = rng.choice([f"{house}B {one} Road", f"{one}straße {house}", f"{house} rue du {one}", f"calle {one} {house}"])
+    streets = [f"{house}B {one} Road", f"{one}straße {house}", f"{house} rue du {one}", f"calle {one} {house}"]
+    street = rng.choice(streets)
     frames, value, kind = rng.choice(
         [
-            (["our colleague {} joined today", "we interviewed {} yesterday", "the patient {} recovered"], name, "name"),
+            (["our colleague {} joined today", "we interviewed {} yesterday", "the patient {} rested"], name, "name"),
             (["deliver it to {} tomorrow", "wir treffen uns: {}", "rendez-vous au {} ce soir"], street, "address"),
             (["flights to {} were late", "they installed {} twice", "a bottle of {} costs more"], f"{one} {two}", None),
             (["ranked {} overall", "room for {} cartons"], f"{house} {one} {two}", None),
