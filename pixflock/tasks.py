@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from pixflock.session import ship_package
 from pixflock.storage import cached
+from pixflock.workers import tidy_task
 
 Columns = Mapping[str, object]
 Batches = Iterator[pa.RecordBatch]
@@ -35,8 +36,8 @@ def map_batches(
     struct, arrow = _prepare(frame, schema)
 
     def run(batches):
-        for columns in transform(batches):
-            yield _to_batch(columns, arrow)
+        with tidy_task():
+            yield from (_to_batch(columns, arrow) for columns in transform(batches))
 
     return frame.mapInArrow(run, struct)
 
