@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import math
 import os
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,6 +29,7 @@ from pixflock.llm.csr import Csr
 from pixflock.llm.tokens import encoder_for
 from pixflock.storage import scratch_table
 from pixflock.tasks import Batches, Columns, columns_of, map_batches, map_cogroups, map_groups
+from pixflock.workers import kept_between_tasks
 
 SLICE_BYTES = 256 << 10
 # A slab of the count table has about this many id pairs, and meets about this many of the documents' in a task.
@@ -99,7 +99,8 @@ def score_links(aligned: DataFrame) -> DataFrame:
     counts = scratch_table(pair_counts(aligned), "pairs")
     distinct, listed = counts.agg(F.count("*"), F.sum("documents")).first()
     n_slabs = max(1, math.ceil(distinct / SLAB_PAIRS))
-    slabs = map_groups(counts.withColumn("slab", F.col("a_id") % n_slabs), ["slab"], _pack_slab, "slab int, table binary")
+    counts = counts.withColumn("slab", F.col("a_id") % n_slabs)
+    slabs = map_groups(counts, ["slab"], _pack_slab, "slab int, table binary")
     if n_slabs > 1:
         scores = _score_by_slab(aligned.drop("row"), slabs, n_slabs, math.ceil(listed / n_slabs / CELL_PAIRS))
         scored = aligned.select("row", "number").join(scores, "number", "left").fillna(0)
@@ -272,6 +273,6 @@ class _Aligner:
         return arrays.Text(data, ends[a.bounds + b.bounds]).column().view(pa.string())
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _aligner_for(definition: str, piece_model: bytes) -> _Aligner:
     return _Aligner(definition, piece_model)

@@ -6,7 +6,7 @@ import json
 import os
 import re
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import islice
 from pathlib import Path
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pixflock.llm import arrays
+from pixflock.workers import kept_between_tasks
 
 REMEMBERED_WORDS = 500_000
 # The split pattern of word-end BPE vocabularies. No match of it holds white space.
@@ -107,7 +108,7 @@ class Encoder:
         return ["".join(part for part, _ in split) for split in splits]
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def encoder_for(definition: str) -> Encoder:
     """This worker's encoder. Spark supplies the parallelism, so the library's own threads are switched off."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
