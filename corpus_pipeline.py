@@ -17,6 +17,7 @@ from pixflock.llm.pii import fit_span_model, redact_personal_data
 from pixflock.llm.queries import packing_plan, training_labels
 from pixflock.llm.toxicity import drop_toxic, fit_toxicity
 from pixflock.storage import scratch_table
+from pixflock.workers import small_batches
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Each row is scored alone, so repeated rows stay or go together, and a score of exactly 0.7 goes. A very long
     text is scored whole, and its length alone never rejects it.
     """
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    with small_batches(spark):
+        return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The first in the document with the smallest id stays; null ids come last. Repeated rows count as one document
     and keep the same lines. Very long texts and lines are compared whole.
     """
-    return drop_duplicate_lines(docs)
+    with small_batches(spark):
+        return drop_duplicate_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null ids come last, and a hash of the text decides between equal ids. Very long texts count with all shingles.
     """
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A very long text gives as many pieces as it needs, and repeated rows give repeated pieces. Equally long pieces
     are placed in the order of their hashes.
     """
-    return packing_plan(docs)
+    with small_batches(spark):
+        return packing_plan(docs)
 
 
 STAGES = [
