@@ -37,11 +37,12 @@ SAMPLED_PER_TILE = 256
 MOST_OPEN_TILES = BLOCKS
 
 _ANY_BLOCK = -1
-_SET_BITS, _SIDE = 7, 16
+_SETS_AT_ONCE, _SIDE = 128, 16
 # A feature votes with a row of a Hadamard matrix or its negative. Rows weigh slightly differently, to break ties.
 _HADAMARD = np.where(np.bitwise_count(np.arange(_SIDE)[:, None] & np.arange(_SIDE)) & 1, -1, 1).astype(np.float32)
-_ROW_WEIGHTS = np.arange(4 * BITS, 5 * BITS, dtype=np.float32)[:, None]
+_WEIGHTED = _HADAMARD * np.arange(4 * BITS, 5 * BITS, dtype=np.float32).reshape(_SIDE, 1, _SIDE)
 _BIT_ORDER = arrays.mix(np.arange(BITS, dtype=np.uint64)).argsort()
+_BIT_VALUES = (128 >> np.arange(8)).astype(np.uint8)
 
 
 class Closeness(NamedTuple):
@@ -62,17 +63,22 @@ def simhashes(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     transform, done as two small products, count all votes. A tally stops a few deviations above its mean, so a
     feature that is repeated over and over cannot outvote the rest.
     """
-    prints, sets = [], 1 << _SET_BITS
-    for first in range(0, len(bounds) - 1, sets):
-        own = bounds[first : first + sets + 1]
-        counts, tally = np.diff(own), np.zeros((2 * BITS, sets), np.float32)
-        numbers, mean = np.arange(len(counts), dtype=np.uint32), counts.astype(np.float32) / (2 * BITS)
-        np.add.at(tally.ravel(), features[own[0] : own[-1]] >> 23 << _SET_BITS | numbers.repeat(counts), np.float32(1))
-        np.minimum(tally[:, : len(counts)], np.ceil(mean + 3 * np.sqrt(mean)), out=tally[:, : len(counts)])
-        weighted = (tally[:BITS] - tally[BITS:]) * _ROW_WEIGHTS
-        votes = _HADAMARD @ (_HADAMARD @ weighted.reshape(_SIDE, -1)).reshape(_SIDE, _SIDE, sets)
-        prints.append(np.packbits((votes.reshape(BITS, sets) > 0)[_BIT_ORDER].T[: len(numbers)].ravel()))
-    return np.concatenate(prints).reshape(-1, BLOCKS)
+    counts, sets = np.diff(bounds), _SETS_AT_ONCE
+    mean, prints = counts.astype(np.float32) / (2 * BITS), np.empty((len(counts), BLOCKS), np.uint8)
+    caps = np.ceil(mean + 3 * np.sqrt(mean))
+    for first in range(0, len(counts), sets):
+        part, width = slice(first, first + sets), len(counts[first : first + sets])
+        cells = features[bounds[first] : bounds[first + width]] >> 23
+        cells *= width
+        cells += np.arange(width, dtype=np.uint32).repeat(counts[part])
+        tally = np.zeros((2, BITS, width), np.float32)
+        np.add.at(tally.ravel(), cells, np.float32(1))
+        pros, cons = np.minimum(tally, caps[part], out=tally)
+        pros -= cons
+        votes = _HADAMARD @ (_WEIGHTED @ pros.reshape(_SIDE, _SIDE, width)).reshape(_SIDE, -1)
+        bits = (votes > 0).reshape(BITS, width)[_BIT_ORDER].reshape(BLOCKS, 8, width)
+        prints[part] = np.einsum("bis,i->sb", bits.view(np.uint8), _BIT_VALUES)
+    return prints
 
 
 def close_groups(entries: DataFrame, closeness: Closeness) -> DataFrame:
