@@ -37,7 +37,7 @@ MAX_TILE_ROWS = 16_384
 MAX_PIVOT_VALUES = 1 << 21
 SMALLEST_CELL = 32
 # A tile has up to this many micro-clusters, and all tiles together at most that many.
-MICRO_CLUSTERS, MAX_MICRO_CLUSTERS = 48, 2048
+MICRO_CLUSTERS, MAX_MICRO_CLUSTERS = 24, 2048
 # With fewer rows, summarising a space takes longer than the visits that it saves.
 SUMMARISED_ROWS = 16_384
 PIVOT_STOP = Stop(max_iter=4, min_gain=0.03)
