@@ -169,3 +169,17 @@ def test_spectral_clustering_separates_rings_that_kmeans_cannot(spark, model):
     rows = in_order(rows_of(cluster_points(point_table(spark, rings), model, [2])), "id", range(400))
     assert plain.label_scores(truth, column(rows, "cluster"))["ari"] == 1
     assert plain.label_scores(truth, plain.kmeans(rings, 2)[0])["ari"] < 0.5
+
+
+def test_a_large_graph_is_multiplied_in_few_tiles(spark, monkeypatch):
+    def counting(listings, tasks):
+        counts.append(listings.select("src_tile").distinct().count())
+        return graph_tiles(listings, tasks)
+
+    matrix, counts, graph_tiles = blobs([200] * 3, 8, spread=4)[0], [], spectral._graph_tiles
+    monkeypatch.setattr(spectral, "SUMMARISED_ROWS", 100, raising=False)
+    monkeypatch.setattr(spectral, "_graph_tiles", counting)
+    found = spectral_embedding(neighbours.graph_listings(point_table(spark, matrix), tile_rows=80), 3)
+    rows = in_order(rows_of(found), "id", range(600))
+    laws.assert_eigenvectors(plain.graph(matrix), np.array(rows[0].eigenvalues), column(rows, "vector"))
+    assert counts == [12]
