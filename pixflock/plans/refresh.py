@@ -27,6 +27,7 @@ from pixflock.sources.decoder import DEFAULT_FORMATS
 from pixflock.sources.folders import only_paths
 from pixflock.sources.image_files import dataset_files, scan_images, skipped_files
 from pixflock.storage import exists, latest_version, next_version, observed_table, set_aside, write_bytes
+from pixflock.workers import small_batches
 
 _LISTED = ("path", "label", "size_bytes", "modified_at")
 
@@ -72,7 +73,8 @@ class FolderStore:
         described = described.select(*_LISTED, "status", "detail", *self._descriptors())
         if reusable:
             described = described.unionByName(only_paths(self.files(), changes.where(is_kept)))
-        self._write(described)
+        with small_batches(self.spark):
+            self._write(described)
         return changes
 
     def files(self) -> DataFrame:

@@ -109,3 +109,11 @@ def test_the_command_line_discovers_bundles_browses_and_refreshes(spark, tmp_pat
     main(["refresh", "-d", data, "-o", kept, "--features", "glcm"])
     shown = capsys.readouterr().out
     assert "kmeans with 2 clusters" in shown and shown.count("images/") == 3 and "added" in shown
+
+
+def test_a_refresh_hands_pictures_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    limits, setting = [], "spark.sql.execution.arrow.maxBytesPerBatch"
+    monkeypatch.setattr(FolderStore, "_write", lambda *_: limits.append(spark.conf.get(setting, None)))
+    data = write_files(tmp_path / "data", {"dark/0": picture(0, 0)})
+    FolderStore(spark, str(tmp_path / "store"), ["glcm"]).refresh(str(data))
+    assert limits == [str(8 << 20)] and spark.conf.get(setting, None) is None
