@@ -14,7 +14,8 @@ from pixflock.operators.skew import join_lookup
 from pixflock.storage import materialize, scratch_table
 from pixflock.tasks import Batches, map_batches, split_by, task_count
 
-EDGES_PER_TASK = 2_000_000
+# A task holds its edges, and sorts copies of both their ends.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -50,7 +51,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
     """For each level until the rest fits one task: the ``parent`` that stands for each node ``id`` in the next."""
     edges = scratch_table(edges.select("space", "src", "dst"), "edges")
     for level in itertools.count():
-        tasks = task_count(edges.sparkSession, edges.count(), least=edges_per_task / 8, most=edges_per_task)
+        tasks = task_count(edges.sparkSession, edges.count(), least=edges_per_task / 2, most=edges_per_task)
         pieces = map_batches(_spread(edges, level, tasks), _pieces, "space string, id bigint, root bigint, rank bigint")
         if tasks == 1:
             yield pieces.select("space", "id", F.col("root").alias("parent"))
