@@ -77,9 +77,10 @@ class Runs(NamedTuple):
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``size`` bytes of text; a longer text is never cut."""
+    """The same rows in slices of about ``size`` bytes of text, or ``SLICE_BYTES``; a longer text is never cut."""
+    size = size or SLICE_BYTES
     for batch in filter(len, batches):
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         cuts = np.append(np.flatnonzero(changes(starts // size)), len(batch))
