@@ -1,5 +1,7 @@
 """Searches across many tiles move each point only a few times."""
 
+import pickle
+
 import numpy as np
 
 from pixflock.operators import neighbour_lists, neighbours, tiles
@@ -31,3 +33,18 @@ def test_a_tile_gets_one_answer_per_district_and_ties_stay_exact(spark, monkeypa
     found = neighbours.nearest_neighbours(point_table(spark, matrix), 7, tile_rows=100)
     assert (lists_of(rows_of(found), 7) == plain.neighbour_lists(matrix, 7)[0]).all()
     assert len(counts) > 12 and max(counts) <= 4
+
+
+def test_partners_met_in_the_own_district_keep_other_districts_from_offering_worse_ones(spark, monkeypatch):
+    def counting(state, answers, *arguments):
+        answers = materialize(answers)
+        offers.extend(len(pickle.loads(row.body).rows) for row in answers.collect())
+        return deliver(state, answers, *arguments)
+
+    offers, matrix = [], np.random.default_rng(0).standard_normal((1500, 24))
+    monkeypatch.setattr(tiles, "SUMMARISED_ROWS", 100)
+    monkeypatch.setattr(tiles, "FEWEST_DISTRICTS", 6)
+    monkeypatch.setattr(tiles, "deliver", counting)
+    found = neighbours.nearest_neighbours(point_table(spark, matrix), 20, tile_rows=100)
+    assert (lists_of(rows_of(found), 20) == plain.neighbour_lists(matrix, 20)[0]).all()
+    assert sum(offers) < 4 * 20 * len(matrix)
