@@ -183,3 +183,17 @@ def test_a_large_graph_is_multiplied_in_few_tiles(spark, monkeypatch):
     rows = in_order(rows_of(found), "id", range(600))
     laws.assert_eigenvectors(plain.graph(matrix), np.array(rows[0].eigenvalues), column(rows, "vector"))
     assert counts == [12]
+
+
+def test_edges_within_a_tile_add_nothing_to_the_shuffle_of_a_product(spark, monkeypatch):
+    def weighing(messages, *arguments, **options):
+        if "entries" in messages.columns:
+            sizes.append(messages.agg(F.sum(F.length("entries") + F.length("sums"))).first()[0])
+        return map_cogroups(messages, *arguments, **options)
+
+    matrix, sizes, block_bytes = blobs([100] * 3, 8, spread=4)[0], [], 300 * (3 + 16) * 4
+    monkeypatch.setattr(spectral, "map_cogroups", weighing)
+    found = spectral_embedding(neighbours.graph_listings(point_table(spark, matrix)), 3)
+    rows = in_order(rows_of(found), "id", range(300))
+    laws.assert_eigenvectors(plain.graph(matrix), np.array(rows[0].eigenvalues), column(rows, "vector"))
+    assert max(sizes) < 1.1 * block_bytes
