@@ -4,7 +4,7 @@ import pickle
 
 import numpy as np
 
-from pixflock.operators import neighbour_lists, neighbours, tiles
+from pixflock.operators import hashing, neighbour_lists, neighbours, tiles
 from pixflock.operators.messages import deliver
 from pixflock.storage import materialize
 from tests import plain_vectors as plain
@@ -48,3 +48,16 @@ def test_partners_met_in_the_own_district_keep_other_districts_from_offering_wor
     found = neighbours.nearest_neighbours(point_table(spark, matrix), 20, tile_rows=100)
     assert (lists_of(rows_of(found), 20) == plain.neighbour_lists(matrix, 20)[0]).all()
     assert sum(offers) < 4 * 20 * len(matrix)
+
+
+def test_a_larger_table_gets_larger_hash_buckets_instead_of_more(spark, monkeypatch):
+    def noting(*arguments):
+        sizes.append(arguments[-1])
+        return search_tables(*arguments)
+
+    sizes, search_tables, matrix = [], hashing.search_tables, blobs([6400] * 2, 4, spread=2)[0]
+    monkeypatch.setattr(hashing, "search_tables", noting)
+    found = neighbours.nearest_neighbours(point_table(spark, matrix), 5, 0.95, 240).where("src < 300")
+    truth = np.linalg.norm(matrix[:300, None] - matrix, axis=2).argsort(axis=1)[:, 1:6]
+    assert (lists_of(rows_of(found), 5)[:, :, None] == truth[:, None]).any(axis=2).mean() > 0.9
+    assert set(sizes) == {100}
