@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from pixflock.functions import distances
+from pixflock.operators import kmeans
 
 
 @pytest.mark.parametrize("count", [1, 16])
@@ -22,3 +23,18 @@ def test_merge_costs_are_exact_without_screening_rows_out_of_reach(monkeypatch,
     cheapest = [(at, row, own[row]) for at, own in enumerate(costs) for row in own.argsort(kind="stable")[:count]]
     assert list(zip(*found)) == [pair for pair in cheapest if pair[2] <= limits[pair[0]]]
     assert 0 < sum(screened) <= share * costs.size
+
+
+def test_a_pass_prepares_a_block_once_for_all_starts_and_ties_go_to_the_lowest_centre(monkeypatch):
+    def counting(left, right, dtype):
+        prepared.append(len(right))
+        return widened(left, right, dtype)
+
+    random, prepared, widened = np.random.default_rng(0), [], distances._widened
+    matrix, starts = (random.integers(0, 3, shape).astype(float) for shape in [(2000, 5), (4, 300, 5)])
+    starts[0] = starts[0, 0]
+    monkeypatch.setattr(distances, "_widened", counting)
+    for centers, sums in zip(starts, kmeans._cluster_sums(matrix, [starts]).reshape(4, 300, 7)):
+        members = ((matrix[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1) == np.arange(300)[:, None]
+        assert (sums[:, :5] == members @ matrix).all() and (sums[:, 5] == members.sum(axis=1)).all()
+    assert sum(prepared) == len(matrix)
