@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 
+from pixflock.functions import distances, micro_clusters
 from pixflock.functions.micro_clusters import MicroClusters
 from pixflock.operators import tiles, ward
 from pixflock.operators.ward import cut_tree, ward_tree
@@ -80,3 +81,31 @@ def test_micro_clusters_rule_out_most_far_tiles_and_never_a_near_one():
         assert summary.may_reach(home, matrix[own], cheapest, sizes[own])[other].all()
         if abs(home - other) > 1:
             assert summary.may_reach(home, matrix[own], cheapest / 4, sizes[own])[other].mean() < 0.2
+
+
+def test_only_near_micro_clusters_are_bounded_row_by_row(monkeypatch):
+    def counting(left, right):
+        bounded.append(len(left) * len(right))
+        return distances.squared_distances(left, right)
+
+    (matrix, truth), sizes, bounded = blobs([100] * 12, 32), np.ones(100, int), []
+    summary = MicroClusters.merged([MicroClusters.of_tile(at, matrix[truth == at], sizes, 4) for at in range(12)])
+    monkeypatch.setattr(micro_clusters, "squared_distances", counting)
+    summary = summary._replace(reaches=np.vstack([summary.reaches_of(at, matrix[truth == at]) for at in range(12)]))
+    assert summary.may_reach(0, matrix[truth == 0], np.ones(100), sizes)[0].all()
+    assert sum(bounded) == 100 * 4
+    assert np.all(list(summary.may_reach(0, matrix[truth == 0], np.full(100, np.inf), sizes).values()))
+
+
+def test_a_tile_is_not_searched_again_for_rows_that_wait_for_an_outside_partner(monkeypatch):
+    def counting(queries, *arguments, **options):
+        searched.append(len(queries))
+        return distances.closest_rows(queries, *arguments, **options)
+
+    matrix, searched = np.random.default_rng(0).standard_normal((400, 16)), []
+    tile = tiles.Tile(np.arange(100), np.ones(100, np.int64), matrix[:100])
+    outside = ((matrix[:100, None] - matrix[100:]) ** 2).sum(axis=2) / 2
+    monkeypatch.setattr(ward, "closest_rows", counting)
+    merges, _ = ward._agglomerate(tile, outside.min(axis=1), 100 + outside.argmin(axis=1))
+    assert set() < set(zip(merges.left, merges.right, merges.size)) < {tuple(one[:3]) for one in plain.ward(matrix)}
+    assert sum(searched) < 120
