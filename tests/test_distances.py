@@ -38,3 +38,13 @@ def test_a_pass_prepares_a_block_once_for_all_starts_and_ties_go_to_the_lowest_c
         members = ((matrix[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1) == np.arange(300)[:, None]
         assert (sums[:, :5] == members @ matrix).all() and (sums[:, 5] == members.sum(axis=1)).all()
     assert sum(prepared) == len(matrix)
+
+
+@pytest.mark.parametrize("scale", [1, 1e-30, 1e30])
+def test_many_centres_need_no_masks_and_ties_stay_exact(monkeypatch, scale):
+    random = np.random.default_rng(0)
+    matrix, centers = (scale * (1000 + random.integers(0, 4, (count, 5))) for count in (3000, 200))
+    monkeypatch.setattr(distances, "nearest_mask", None)
+    index, squares = distances.nearest_center(matrix.astype(float), centers.astype(float))
+    expected = distances.squared_norms(matrix[:, None] - centers)
+    assert (index == expected.argmin(axis=1)).all() and (squares == expected.min(axis=1)).all()
