@@ -197,3 +197,24 @@ def test_edges_within_a_tile_add_nothing_to_the_shuffle_of_a_product(spark, monk
     rows = in_order(rows_of(found), "id", range(300))
     laws.assert_eigenvectors(plain.graph(matrix), np.array(rows[0].eigenvalues), column(rows, "vector"))
     assert max(sizes) < 1.1 * block_bytes
+
+
+def test_a_tile_carries_one_block_through_the_shuffles_of_a_filter(spark, monkeypatch):
+    def weighing(messages, *arguments, **options):
+        if "entries" in messages.columns and len(sizes) < 3:
+            sizes.append(messages.where("sender < 0").agg(F.sum(F.length("entries") + F.length("sums"))).first()[0])
+        return map_cogroups(messages, *arguments, **options)
+
+    matrix, sizes, block_bytes = blobs([100] * 3, 8, spread=4)[0], [], 300 * (3 + 16) * 4
+    monkeypatch.setattr(spectral, "map_cogroups", weighing)
+    found = spectral_embedding(neighbours.graph_listings(point_table(spark, matrix), tile_rows=290), 3)
+    rows = in_order(rows_of(found), "id", range(300))
+    laws.assert_eigenvectors(plain.graph(matrix), np.array(rows[0].eigenvalues), column(rows, "vector"))
+    assert len(sizes) == 3 and max(sizes) < 1.1 * block_bytes
+
+
+@pytest.mark.parametrize("degree", [1, 2, 7, spectral.MAX_DEGREE])
+def test_the_factors_of_a_filter_give_its_polynomial_and_stay_small_on_the_way(degree):
+    line = np.linspace(-1, 1, 501)
+    products = np.cumprod([2 * (line - root) for root in spectral._roots(degree)], axis=0) / 2
+    assert np.allclose(products[-1], np.cos(degree * np.arccos(line))) and abs(products).max() <= 2 * degree
