@@ -218,3 +218,16 @@ def test_the_factors_of_a_filter_give_its_polynomial_and_stay_small_on_the_way(d
     line = np.linspace(-1, 1, 501)
     products = np.cumprod([2 * (line - root) for root in spectral._roots(degree)], axis=0) / 2
     assert np.allclose(products[-1], np.cos(degree * np.arccos(line))) and abs(products).max() <= 2 * degree
+
+
+@pytest.mark.parametrize(("most_rows", "groups"), [(1000, 12), (12, 12), (7, 36)])
+def test_tiles_are_joined_by_their_edges_and_within_the_bound(spark, monkeypatch, most_rows, groups):
+    # Twelve rings, each of which passes through three tiles whose numbers lie far apart.
+    ends = "id AS src", "(id + 12) % 144 AS dst", "int(id % 36) AS src_tile", "int((id + 12) % 36) AS dst_tile"
+    monkeypatch.setattr(spectral, "SUMMARISED_ROWS", 100)
+    monkeypatch.setattr(spectral, "JOINED_ROWS", most_rows)
+    listings, ((_, tiles),) = spectral._join_tiles(spark.range(144).selectExpr("'rings' AS space", *ends))
+    rows = listings.collect()
+    sizes = Counter(row.src_tile for row in rows)
+    assert sorted(sizes) == tiles and len(tiles) == groups and max(sizes.values()) <= most_rows
+    assert all(row.src_tile == row.dst_tile for row in rows) == (groups == 12)
