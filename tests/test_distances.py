@@ -48,3 +48,11 @@ def test_many_centres_need_no_masks_and_ties_stay_exact(monkeypatch, scale):
     index, squares = distances.nearest_center(matrix.astype(float), centers.astype(float))
     expected = distances.squared_norms(matrix[:, None] - centers)
     assert (index == expected.argmin(axis=1)).all() and (squares == expected.min(axis=1)).all()
+
+
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_pairs_are_ordered_exactly_even_if_costs_differ_in_their_last_bit(count):
+    random = np.random.default_rng(0)
+    rows, ties = random.integers(0, 40, count, np.int32), random.integers(-9, 9, count)
+    costs = random.choice([0, 5e-324, 1, np.nextafter(1, 2), np.inf, *random.random(99)], count)
+    assert (distances.order_by_row(rows, costs, ties) == np.lexsort((ties, costs, rows))).all()
